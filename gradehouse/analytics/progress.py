@@ -9,7 +9,7 @@ from gradehouse.functions import scales
 from gradehouse.functions.numbers import or_false, rounded_mean, rounded_ratio, sum_where
 from gradehouse.functions.text import translate_value
 from gradehouse.names import COURSE, CREDITS, ENROLMENT, FACULTY, GPA, MAJOR, PASSED, POINTS, STATUS, STUDENT, TERM
-from gradehouse.operators.joins import broadcast_if_small
+from gradehouse.operators.joins import broadcast_if_small, shuffle_if_large
 from gradehouse.sources import schemas
 from gradehouse.warehouse.conform import Datasets
 from gradehouse.warehouse.star import Star
@@ -77,7 +77,7 @@ def registrar_gpa(sources: Datasets) -> DataFrame:
     It trusts the points and pass flags that staff entered, so it can differ from the warehouse's summary.
     """
     best_attempts = (
-        sources[schemas.GRADES]
+        shuffle_if_large(sources[schemas.GRADES])
         .where(F.isnotnull(POINTS))
         .join(sources[schemas.ENROLMENTS], ENROLMENT)
         .groupBy(STUDENT, COURSE)

@@ -16,7 +16,7 @@ from gradehouse.warehouse.star import SourceStar
 
 def student_transcript(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every grade with its student, course, instructor and term."""
-    return students.transcript(SourceStar.from_folder(spark, data_dir))
+    return students.transcript(SourceStar.from_folder(spark, data_dir)).drop("tin_chi_mon")
 
 
 def at_risk_students(spark: SparkSession, data_dir: str) -> DataFrame:

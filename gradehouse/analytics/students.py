@@ -64,7 +64,9 @@ def transcript(star: Star) -> DataFrame:
             *student,
             *("ten_mon", CREDITS, "bat_buoc", "loai_hoc_phan"),
             *("ten_giang_vien", "chuc_danh", "nam_hoc", "hoc_ky"),
-            *(*COMPONENTS, TOTAL, LETTER, POINTS, PASSED, RETAKE, "diem_chat_luong"),
+            *(*COMPONENTS, TOTAL, LETTER, POINTS, PASSED, RETAKE),
+            F.col(CREDITS).alias("tin_chi_mon"),
+            "diem_chat_luong",
         )
     )
 

@@ -8,7 +8,7 @@ from gradehouse.functions import scales
 from gradehouse.functions.numbers import percentage
 from gradehouse.functions.statuses import STUDYING
 from gradehouse.names import GPA, PASSED, STATUS
-from gradehouse.warehouse.star import Star, StoredStar
+from gradehouse.warehouse.star import StoredStar
 
 VIEWS = {
     "v_student_performance": students.transcript,
@@ -25,11 +25,12 @@ VIEWS = {
 }
 
 
-def publish_views(star: Star) -> list[str]:
-    """Register the views in the session for `spark.sql`. They show the tables as they are now."""
+def publish_views(star: StoredStar) -> None:
+    """Register the warehouse's tables and the views by name for `spark.sql`, as they are stored now."""
+    for name in star.warehouse.tables:
+        star.warehouse.read(name).createOrReplaceTempView(name)
     for name, view in VIEWS.items():
         view(star).createOrReplaceTempView(name)
-    return list(VIEWS)
 
 
 def key_figures(star: StoredStar) -> DataFrame:

@@ -1,5 +1,6 @@
 """Joins and unions that stay safe as the data grows."""
 
+import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 from urllib.parse import unquote
@@ -9,8 +10,19 @@ from pyspark.sql import functions as F
 
 from gradehouse.storage.files import Location
 
-BROADCAST_BYTES = 8 * 1024 * 1024
-BROADCAST_FILES = 16
+# Limits on the compressed size of the files behind a frame, which unpack to twenty times that or more.
+CATALOGUE_BYTES = 8 * 1024 * 1024
+SMALL_FACT_BYTES = 1024 * 1024
+
+_FILES_MEASURED = 16
+
+
+def _stored_bytes(rows: DataFrame) -> float:
+    """The size of the files behind a frame: 0 without any, and infinite if they are too many to ask about."""
+    files = rows.inputFiles()
+    if len(files) > _FILES_MEASURED:
+        return math.inf
+    return sum(Location(rows.sparkSession, unquote(file)).size() for file in files)
 
 
 def broadcast_if_small(catalogue: DataFrame) -> DataFrame:
@@ -19,11 +31,16 @@ def broadcast_if_small(catalogue: DataFrame) -> DataFrame:
     Meant for terms, courses, majors and faculties, and for frames with no more rows than those. They have so
     few keys that shuffling facts by them would leave most of a cluster idle.
     """
-    files = catalogue.inputFiles()
-    if not 0 < len(files) <= BROADCAST_FILES:
-        return catalogue
-    size = sum(Location(catalogue.sparkSession, unquote(file)).size() for file in files)
-    return catalogue.hint("broadcast") if size <= BROADCAST_BYTES else catalogue
+    return catalogue.hint("broadcast") if 0 < _stored_bytes(catalogue) <= CATALOGUE_BYTES else catalogue
+
+
+def shuffle_if_large(fact: DataFrame) -> DataFrame:
+    """Mark one side of a join between two fact-sized tables for a sort-merge join, unless it is small.
+
+    Spark judges a table by its compressed size, and would broadcast millions of enrolments because they pack
+    into a few megabytes. A sort-merge join spills instead, and adaptive execution splits its hot keys.
+    """
+    return fact.hint("merge") if _stored_bytes(fact) > SMALL_FACT_BYTES else fact
 
 
 def without_match(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradehouse.analytics.views import publish_views
 from gradehouse.operators.joins import union_all
 from gradehouse.plans import jobs, stages
 from gradehouse.plans.lake import Lake
@@ -15,7 +14,6 @@ from gradehouse.storage.scratch import scratch_folder
 from gradehouse.storage.table import empty_frame
 from gradehouse.storage.zone import Zone
 from gradehouse.warehouse import controls
-from gradehouse.warehouse.star import StoredStar
 
 # The run id under which a folder of tables is loaded unless another is given.
 DEFAULT_RUN_ID = "2026-03-16_02-00"
@@ -41,7 +39,6 @@ def full_load(spark: SparkSession, data_dir: str, run_id: str = DEFAULT_RUN_ID)
     """The manual full load, with the views published: rows, students and control total per fact and term."""
     lake = scratch_lake(spark)
     jobs.run_load(lake, Sources.from_folder(spark, data_dir), run_id=run_id)
-    publish_views(StoredStar(lake.warehouse))
     return controls.term_totals(lake.warehouse)
 
 

@@ -10,7 +10,7 @@ from gradehouse.functions.numbers import number, or_zero
 from gradehouse.functions.statuses import DROPPED_OUT
 from gradehouse.functions.text import is_blank, trim
 from gradehouse.names import COMPONENTS, COURSE, ENROLMENT, FEED_TERM, INSTRUCTOR, LETTER, STATUS, STUDENT, TERM, TOTAL
-from gradehouse.operators.joins import union_all, without_match
+from gradehouse.operators.joins import shuffle_if_large, union_all, without_match
 from gradehouse.sources import schemas
 from gradehouse.warehouse.star import term_calendar
 
@@ -127,7 +127,7 @@ def grade_violations(grades: DataFrame, enrolments: DataFrame) -> DataFrame:
     rules = {name: ~F.col(name).between(0, scales.TOP_SCORE) for name in scores}
     return (
         _violations(grades, rules | {LETTER: ~F.col(LETTER).isin(*scales.LETTERS)})
-        .join(enrolments, ENROLMENT)
+        .join(shuffle_if_large(enrolments), ENROLMENT)
         .select(
             "ma_diem",
             "rule",

@@ -52,10 +52,6 @@ class Table:
         """What the last writer committed together with its rows."""
         return (self._manifest.current() or {}).get("notes", {})
 
-    def create_if_missing(self) -> None:
-        if not self.exists():
-            self._commit([], {})
-
     def read(self) -> DataFrame:
         """The current rows; none if the table has never been written."""
         paths = [(self._data / folder).path for folder in self.folders()]
@@ -92,8 +88,5 @@ class Table:
         else:
             count = write_counted(rows.to(self.schema), self._data / name)
             written = [name] if count else []
-        self._commit(kept + written, notes)
+        self._manifest.commit({"schema": " ".join(self._ddl.split()), "folders": kept + written, "notes": notes})
         return count
-
-    def _commit(self, folders: list[str], notes: dict[str, Any]) -> None:
-        self._manifest.commit({"schema": self._ddl, "folders": folders, "notes": notes})

@@ -29,7 +29,7 @@ from gradehouse.names import (
     TOTAL,
 )
 from gradehouse.operators.dedup import keep_first, keep_last
-from gradehouse.operators.joins import broadcast_if_small
+from gradehouse.operators.joins import broadcast_if_small, shuffle_if_large
 from gradehouse.sources import schemas
 from gradehouse.sources.bundle import Sources
 from gradehouse.storage.zone import Run
@@ -84,9 +84,8 @@ def grades(entered: DataFrame, enrolments: DataFrame) -> DataFrame:
     Letter, points and pass flag are derived from the total, since those entered by staff may contradict it.
     Unlike in the other facts, the student id is taken exactly as written.
     """
-    attempts = entered.select("ma_diem", ENROLMENT, *COMPONENTS, TOTAL, RETAKE).withColumn(
-        TOTAL, F.coalesce(TOTAL, scales.weighted_total())
-    )
+    total = F.coalesce(TOTAL, scales.weighted_total()).alias(TOTAL)
+    attempts = shuffle_if_large(entered).select("ma_diem", ENROLMENT, *COMPONENTS, total, RETAKE)
     enrolled = enrolments.select(ENROLMENT, STUDENT, COURSE, TERM, INSTRUCTOR)
     return keep_last(attempts.join(enrolled, ENROLMENT), model.GRADE_FACT.grain, ["ma_diem"]).withColumns(
         {LETTER: scales.letter(TOTAL), POINTS: scales.grade_points(TOTAL), PASSED: scales.has_passed(TOTAL)}

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gradehouse.names import COURSE, CREDITS, ENROLMENT, INSTRUCTOR, STUDENT, TERM
 from gradehouse.operators.dedup import keep_first
-from gradehouse.operators.joins import broadcast_if_small
+from gradehouse.operators.joins import broadcast_if_small, shuffle_if_large
 from gradehouse.operators.merge import ACTION, INSERTED, UPDATED, upsert
 from gradehouse.operators.tally import Tally
 from gradehouse.operators.versions import IS_CURRENT, VERSION
@@ -41,7 +41,9 @@ def _fact_key(fact: Fact) -> Column:
 
     That is unique without a counter, a sort or a look at the stored keys, and the same on every retry.
     """
-    parts = [(TERM_KEY, TERM_KEY_ROOM)] + [(COURSE_DIMENSION.key, COURSE_KEY_ROOM)] * (COURSE in fact.grain)
+    parts = [(TERM_KEY, TERM_KEY_ROOM)]
+    if COURSE in fact.grain:
+        parts.append((COURSE_DIMENSION.key, COURSE_KEY_ROOM))
     packed = F.col(STUDENT_KEY)
     for key, room in parts:
         too_large = F.raise_error(f"{key} has outgrown the {room} values that fact keys have room for")
@@ -147,7 +149,7 @@ def append_new_enrolments(table: Table, batch: DataFrame) -> dict[str, int]:
     """
     tally, keys = Tally(), list(ENROLMENT_FACT.grain)
     keyed = conform.enrolment_keys(tally.watch(batch, offered=True)).dropna(subset=keys)
-    added = table.append(keep_first(keyed, keys, [ENROLMENT]).join(table.read(), keys, "left_anti"))
+    added = table.append(keep_first(keyed, keys, [ENROLMENT]).join(shuffle_if_large(table.read()), keys, "left_anti"))
     counts = {"added": added, "ignored": tally["offered"] - added}
     log.info("enrolments: %s", counts)
     return counts

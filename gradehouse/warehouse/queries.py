@@ -13,7 +13,6 @@ from gradehouse.operators.tally import Tally
 from gradehouse.session import concurrently
 from gradehouse.sources import schemas
 from gradehouse.sources.bundle import Sources
-from gradehouse.sources.conduct import without_copies
 from gradehouse.storage.scratch import scratch_folder
 from gradehouse.storage.table import Table
 from gradehouse.warehouse import conform, dimensions, model, rejects, summary
@@ -93,10 +92,8 @@ def load_finance_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_reject_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the source rows of the four fact loads as loaded, superseded or rejected, and quarantine the last."""
-    sources = Sources.from_folder(spark, data_dir)
-    distinct = sources.replacing({schemas.CONDUCT: without_copies(sources[schemas.CONDUCT])})
     quarantine = Table(spark, scratch_folder(spark, "quarantine"), rejects.QUARANTINE_SCHEMA)
-    return rejects.account_for_rows(distinct, quarantine)
+    return rejects.account_for_rows(Sources.from_folder(spark, data_dir), quarantine)
 
 
 def repair_finance_records(spark: SparkSession, data_dir: str) -> DataFrame:
