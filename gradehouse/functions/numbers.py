@@ -26,6 +26,11 @@ def score_sum(score: Column | str) -> Column:
     return F.sum(as_column(score).cast("decimal(8,2)"))
 
 
+def weighted_score_sum(score: str, weight: str) -> Column:
+    """The exact sum of two-place scores times whole weights. Adding hundredths as longs avoids wide decimals."""
+    return F.expr(f"sum(CAST(rint(CAST({score} AS double) * 100) AS bigint) * {weight}) * 0.01")
+
+
 def rounded_ratio(numerator: Column | str, denominator: Column | str, digits: int, places: int) -> Column:
     """The quotient rounded half up to `decimal(digits, places)`; null if the denominator is 0.
 

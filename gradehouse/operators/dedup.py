@@ -1,25 +1,35 @@
 """One row per key, chosen by an explicit order.
 
-Spark turns "row number 1" into a top-1 that runs in every map task before the shuffle, so a key with
-millions of copies sends one row per task and never piles up in a reducer.
+The choice is made in every map task before the shuffle, so a key with millions of copies sends one row per
+task and never piles up in a reducer.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _keep_top(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("_place", place).where("_place = 1").drop("_place")
-
-
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """For each key, the whole row that comes first by `order`. Null keys are equal to each other."""
-    return _keep_top(rows, keys, [F.asc(name) for name in order])
+    """For each key, the whole row that comes first by the never-null `order`. Null keys are equal to each other."""
+    return _keep_one(rows, keys, order, last=False)
 
 
 def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """For each key, the whole row that comes last by `order`. Null keys are equal to each other."""
-    return _keep_top(rows, keys, [F.desc(name) for name in order])
+    """For each key, the whole row that comes last by the never-null `order`. Null keys are equal to each other."""
+    return _keep_one(rows, keys, order, last=True)
+
+
+def _keep_one(rows: DataFrame, keys: Sequence[str], order: Sequence[str], last: bool) -> DataFrame:
+    """Choose by an aggregate where one column gives the order, and else by a top-1 window.
+
+    The aggregate needs no sort at all when its reader uses only numbers and flags. Where Spark does sort, it
+    compares the first eight bytes first, which thousands of ids have in common; a leading hash tells them apart.
+    """
+    group = [F.hash(keys[0]), *keys]
+    if len(order) == 1:
+        choose = "max_by" if last else "min_by"
+        chosen = [F.expr(f"{choose}({name}, {order[0]}) AS {name}") for name in rows.columns if name not in keys]
+        return rows.groupBy(*group).agg(*chosen).selectExpr(*rows.columns)
+    best_first = Window.partitionBy(*group).orderBy(*map(F.desc if last else F.asc, order))
+    return rows.withColumn("_place", F.row_number().over(best_first)).where("_place = 1").drop("_place")

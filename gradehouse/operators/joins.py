@@ -1,4 +1,4 @@
-"""Joins and unions that stay safe as the data grows."""
+"""Joins, unions and shuffles that stay safe as the data grows."""
 
 import math
 from collections.abc import Iterable, Sequence
@@ -13,6 +13,7 @@ from gradehouse.storage.files import Location
 # Limits on the compressed size of the files behind a frame, which unpack to twenty times that or more.
 CATALOGUE_BYTES = 8 * 1024 * 1024
 SMALL_FACT_BYTES = 1024 * 1024
+BYTES_PER_CORE = 1024 * 1024
 
 _FILES_MEASURED = 16
 
@@ -43,6 +44,12 @@ def shuffle_if_large(fact: DataFrame) -> DataFrame:
     return fact.hint("merge") if _stored_bytes(fact) > SMALL_FACT_BYTES else fact
 
 
+def spread_if_small(rows: DataFrame, key: str) -> DataFrame:
+    """Deal rows that are costly to process over all cores, if their files are too small for Spark to do so."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, key) if 0 < _stored_bytes(rows) <= cores * BYTES_PER_CORE else rows
+
+
 def without_match(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys don't occur in `others`, where either side may have hot keys. Null matches nothing.
 

@@ -4,6 +4,8 @@ import csv
 import logging
 import re
 from collections import defaultdict
+from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +15,7 @@ from gradehouse.functions.text import matches_whole
 from gradehouse.names import FEED_TERM, STUDENT
 from gradehouse.operators.dedup import keep_last
 from gradehouse.operators.joins import union_all
+from gradehouse.sources.large_csv import whole_records
 from gradehouse.sources.schemas import CONDUCT, CONDUCT_CELLS, CONDUCT_ORDER, LANDED
 from gradehouse.storage.table import empty_frame
 
@@ -31,6 +34,9 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Above this size, the two shuffles that it takes to split a file cost less than waiting for a single task.
+LARGE_FILE_BYTES = 512 * 1024 * 1024
+
 
 def term_in_file_name(term: str) -> str:
     """A pattern for a term code in a file name, where '_' may stand for '-' and a suffix may follow."""
@@ -60,62 +66,83 @@ def latest_conduct(records: DataFrame) -> DataFrame:
     return keep_last(records, [STUDENT, FEED_TERM], CONDUCT_ORDER)
 
 
-def read_conduct_folder(spark: SparkSession, folder: str, term: str | None = None) -> DataFrame:
+def read_conduct_folder(
+    spark: SparkSession, folder: str, term: str | None = None, split_above: int = LARGE_FILE_BYTES
+) -> DataFrame:
     """The conduct records in a folder of CSV files, for all terms or from one term's files.
 
     Header names are matched trimmed and in any case, file by file; a missing column is logged and read as
-    null. `line_no` rises through each file but doesn't start at 1. Since a cell may hold line breaks, files
-    are the unit of parallel work.
+    null. `line_no` rises through each file but need not start at 1. A file is read by one task, or by many
+    if it has more than `split_above` bytes.
     """
     chosen = is_conduct_file(F.col("_metadata.file_name"), term)
-    layouts = _files_by_header(spark, folder, chosen)
+    layouts = _files_by_layout(spark, folder, chosen, split_above)
     if not layouts:
         log.warning("no conduct file in %s for %s", folder, term or "any term")
         return empty_frame(spark, LANDED[CONDUCT])
     parts = [
-        _read_layout(spark, folder, header, chosen if len(layouts) == 1 else F.col("_metadata.file_name").isin(files))
-        for header, files in layouts.items()
+        _read_layout(spark, folder, layout, chosen if len(layouts) == 1 else F.col("_metadata.file_name").isin(files))
+        for layout, files in layouts.items()
     ]
     return conduct_records(union_all(parts))
 
 
 def source_file_name() -> Column:
     """The name of the file that a row is read from, without the URL escapes that Spark puts in."""
-    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))).alias("file_name")
+
+
+class _Layout(NamedTuple):
+    """What files must have in common to be read in one scan."""
+
+    header: str
+    is_large: bool
 
 
-def _files_by_header(spark: SparkSession, folder: str, chosen: Column) -> dict[str, list[str]]:
-    """The chosen files grouped by their first line. This fetches one row per file, like a listing."""
+def _files_by_layout(spark: SparkSession, folder: str, chosen: Column, split_above: int) -> dict[_Layout, list[str]]:
+    """The chosen files grouped by their layout. This fetches one row per file, like a listing."""
     first_lines = (
         spark.read.text(folder)
         .where(chosen & (F.col("_metadata.file_block_start") == 0) & (F.col("value") != ""))
-        .select("_metadata.file_name", "value", F.monotonically_increasing_id().alias("serial"))
-        .groupBy("file_name")
+        .select("_metadata.file_name", "_metadata.file_size", "value", F.monotonically_increasing_id().alias("serial"))
+        .groupBy("file_name", "file_size")
         .agg(F.min_by("value", "serial"))
     )
     layouts = defaultdict(list)
-    for file_name, header in first_lines.collect():
-        layouts[header.removeprefix("\ufeff")].append(file_name)
+    for file_name, size, header in first_lines.collect():
+        layouts[_Layout(header.removeprefix("\ufeff"), size > split_above)].append(file_name)
     return layouts
 
 
-def _read_layout(spark: SparkSession, folder: str, header: str, chosen: Column) -> DataFrame:
-    written = next(csv.reader([header]))
+def _read_layout(spark: SparkSession, folder: str, layout: _Layout, chosen: Column) -> DataFrame:
+    written = next(csv.reader([layout.header]))
     names = [name.strip().lower() for name in written]
     if missing := [cell for cell in CONDUCT_CELLS if cell not in names]:
-        log.warning("conduct files with the header %r lack %s; reading null there", header, ", ".join(missing))
+        log.warning("conduct files with the header %r lack %s; reading null there", layout.header, ", ".join(missing))
 
     slots = [f"_c{index}" for index in range(len(names))]
-    declared = written if len(set(names)) == len(names) else slots
-    schema = StructType([StructField(name, StringType()) for name in declared])
+    if layout.is_large:
+        lines = _read_in_blocks(spark, folder, slots, chosen)
+    else:
+        declared = _text_schema(written if len(set(names)) == len(names) else slots)
+        whole_files = spark.read.csv(folder, schema=declared, **CSV_DIALECT).where(chosen)
+        lines = whole_files.select(source_file_name(), F.monotonically_increasing_id(), "*")
     cells = [
-        f"{'CAST(NULL AS string)' if cell in missing else slots[names.index(cell)]} AS {cell}"
-        for cell in CONDUCT_CELLS
+        f"{'CAST(NULL AS string)' if cell in missing else slots[names.index(cell)]} AS {cell}" for cell in CONDUCT_CELLS
     ]
-    return (
-        spark.read.csv(folder, schema=schema, **CSV_DIALECT)
+    return lines.toDF(*CONDUCT_ORDER, *slots).selectExpr(*CONDUCT_ORDER, *cells)
+
+
+def _read_in_blocks(spark: SparkSession, folder: str, slots: Sequence[str], chosen: Column) -> DataFrame:
+    lines = (
+        spark.read.text(folder, lineSep="\n")
         .where(chosen)
-        .select("*", source_file_name(), F.monotonically_increasing_id())
-        .toDF(*slots, *CONDUCT_ORDER)
-        .selectExpr(*CONDUCT_ORDER, *cells)
+        .select(source_file_name(), F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("text"))
     )
+    cells = F.from_csv("text", _text_schema(slots).toDDL(), CSV_DIALECT)
+    records = whole_records(lines).where("record_no > 0 AND text != ''")
+    return records.select("file_name", "record_no", F.inline(F.array(cells)))
+
+
+def _text_schema(names: Sequence[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in names])

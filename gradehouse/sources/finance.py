@@ -11,6 +11,7 @@ from gradehouse.functions.terms import clean_term
 from gradehouse.functions.text import clean_id
 from gradehouse.names import FEED_TERM, STUDENT
 from gradehouse.operators.dedup import keep_last
+from gradehouse.operators.joins import spread_if_small
 from gradehouse.session import literal_frame
 from gradehouse.sources.conduct import source_file_name, term_in_file_name
 from gradehouse.sources.schemas import FINANCE, FINANCE_FIELDS, FINANCE_ORDER, LANDED
@@ -41,17 +42,17 @@ def _opens_with(text: Column, bracket: str) -> Column:
 
 
 def _typed(name: str, kind: str) -> Column:
-    """A field's value if it is of the declared kind, else null. An amount may also be a number in a string."""
-    field = F.col(name)
-    found = F.schema_of_variant(field)
-    if kind != "double":
-        return F.when(found == kind.upper(), field.try_cast(kind)).alias(name)
-    value = field.try_cast("double")
-    return (
-        F.when(found == "STRING", number(field.try_cast("string")))
-        .when((found != "BOOLEAN") & (F.abs(value) < NUMBER_LIMIT), value)
-        .alias(name)
-    )
+    """A field's value if it is of the declared kind, else null. An amount may also be a number in a string.
+
+    Of all JSON values only a string casts to binary. That test is several times faster than asking for the type.
+    """
+    string, written = F.expr(f"CAST(try_cast({name} AS binary) AS string)"), F.col(name).try_cast("string")
+    if kind == "string":
+        return string.alias(name)
+    if kind == "boolean":
+        return F.when(string.isNull() & written.isin("true", "false"), written == "true").alias(name)
+    value = written.try_cast("double")
+    return F.when(string.isNotNull(), number(string)).when(F.abs(value) < NUMBER_LIMIT, value).alias(name)
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
@@ -64,7 +65,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     bare = _parse_whole(body, "array<string>")
     enveloped = _parse_whole(body, "struct<data: array<string>>")["data"]
     elements = F.get(F.when(_opens_with(body, "["), bare).when(_opens_with(body, "{"), enveloped), 0)
-    return responses.dropDuplicates(["payload_id"]).withColumn("elements", elements)
+    return spread_if_small(responses, "payload_id").dropDuplicates(["payload_id"]).withColumn("elements", elements)
 
 
 def records_of(parsed: DataFrame) -> DataFrame:
@@ -107,7 +108,7 @@ def read_finance_folder(spark: SparkSession, folder: str, term: str | None = Non
     numbered = [{"file_name": name, "payload_id": index} for index, name in enumerate(chosen, start=1)]
     responses = (
         spark.read.text([f"{folder}/{name}" for name in chosen], wholetext=True)
-        .select(source_file_name().alias("file_name"), F.regexp_replace("value", "\\A\ufeff", "").alias("body"))
+        .select(source_file_name(), F.regexp_replace("value", "\\A\ufeff", "").alias("body"))
         .join(literal_frame(spark, numbered, "file_name string, payload_id bigint"), "file_name")
     )
     records = finance_records(responses)

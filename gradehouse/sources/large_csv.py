@@ -1,0 +1,74 @@
+"""Parallel reading of CSV files that are too large for one task and have line breaks inside cells.
+
+Spark won't split such a file, since a task that starts in its middle can't know whether it is inside quotes.
+Here every block is followed under both assumptions; chaining the blocks of a file then shows which one held.
+"""
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+# A line that, read from the start of a record, ends inside quotes. A quote counts only at the start of a cell.
+_QUOTED_TEXT = '"(?:[^"]++|"")*+'
+_ENDS_IN_QUOTES = rf'\A(?:(?:{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+{_QUOTED_TEXT}\z'
+
+_BLOCK = ["file_name", "block"]
+
+
+def _chained(steps: DataFrame, order: WindowSpec) -> DataFrame:
+    """Turn the effect of single steps into that of all steps so far.
+
+    `from_outside` and `from_inside` are 1 if a step entered in that state ends inside quotes. Where the two
+    agree, the step settles the state whatever came before; any other step keeps it or flips it.
+    """
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    outside, inside, flips = F.col("from_outside"), F.col("from_inside"), F.col("flips")
+    settled = F.last(F.when(outside == inside, outside + flips), ignorenulls=True).over(so_far)
+    return steps.withColumn("flips", F.count_if(outside > inside).over(so_far)).withColumns(
+        {
+            "from_outside": (F.coalesce(settled, F.lit(0)) + flips) % 2,
+            "from_inside": (F.coalesce(settled, F.lit(1)) + flips) % 2,
+        }
+    )
+
+
+def _before(value: Column, order: WindowSpec) -> Column:
+    """The sum of the value over the earlier rows."""
+    return F.sum(value).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - value
+
+
+def whole_records(lines: DataFrame) -> DataFrame:
+    """The `text` of each record, with its `file_name` and its `record_no` in that file from 0.
+
+    `lines` comes straight from a text scan: `file_name`, `block` (where the line's block starts) and `text`.
+    """
+    in_block = Window.partitionBy(*_BLOCK).orderBy("serial")
+    in_file = Window.partitionBy("file_name").orderBy("block")
+    single_lines = lines.withColumns(
+        {
+            "serial": F.monotonically_increasing_id(),
+            "from_outside": F.col("text").rlike(_ENDS_IN_QUOTES).cast("int"),
+            "from_inside": F.concat(F.lit('"'), "text").rlike(_ENDS_IN_QUOTES).cast("int"),
+        }
+    )
+    followed = _chained(single_lines, in_block)
+
+    single_blocks = followed.groupBy(*_BLOCK).agg(
+        *[F.max_by(state, "serial").alias(state) for state in ("from_outside", "from_inside")],
+        *[F.count_if(F.col(state) == 0).alias(f"records_{state}") for state in ("from_outside", "from_inside")],
+    )
+    starts_inside = F.col("starts_inside")
+    records = F.when(starts_inside, F.col("records_from_inside")).otherwise(F.col("records_from_outside"))
+    block_starts = (
+        _chained(single_blocks, in_file)
+        .withColumn("starts_inside", F.lag("from_outside", default=0).over(in_file) == 1)
+        .select(*_BLOCK, "starts_inside", _before(records, in_file).alias("records_before"))
+    )
+
+    ends_record = 1 - F.when(starts_inside, F.col("from_inside")).otherwise(F.col("from_outside"))
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("block", "serial", "text")))["text"], "\n")
+    return (
+        followed.join(block_starts, _BLOCK)
+        .withColumn("record_no", F.col("records_before") + _before(ends_record, in_block))
+        .groupBy("file_name", "record_no")
+        .agg(F.regexp_replace(text, r"\r\z", "").alias("text"))
+    )

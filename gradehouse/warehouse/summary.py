@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradehouse.functions import scales
-from gradehouse.functions.numbers import or_false, or_zero, percentage, rounded_ratio, sum_where
+from gradehouse.functions.numbers import or_false, or_zero, percentage, rounded_ratio, sum_where, weighted_score_sum
 from gradehouse.functions.statuses import GRADUATED
 from gradehouse.names import COHORT, COURSE, CREDITS, GPA, MAJOR, PASSED, POINTS, RETAKE, STATUS, STUDENT, TERM, TOTAL
 from gradehouse.storage.scratch import materialise
@@ -38,7 +38,7 @@ def by_student(fact: DataFrame) -> DataFrame:
 
 def credit_weighted(score: str) -> Column:
     """Aggregate: the sum of a score times the credits."""
-    return F.sum(F.col(score) * F.col(CREDITS))
+    return weighted_score_sum(score, CREDITS)
 
 
 def best_attempt_totals(grades: DataFrame) -> DataFrame:
