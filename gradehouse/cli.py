@@ -5,20 +5,27 @@ import json
 import logging
 import os
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from gradehouse.analytics.views import publish_views
-from gradehouse.drills.runs import detection_report
+from gradehouse.analytics import money, progress, results, retakes, standing
+from gradehouse.analytics.views import VIEWS, publish_views
+from gradehouse.drills import runs as drills
+from gradehouse.drills.faults import GATE_DRILLS
+from gradehouse.models import difficulty, forecast, predictions, segments
 from gradehouse.plans import jobs
 from gradehouse.plans.lake import Lake
-from gradehouse.quality import gate, metrics
+from gradehouse.quality import gate, integrity, metrics
 from gradehouse.quality.audit import audit_sources
 from gradehouse.session import build_session
-from gradehouse.sources import exports, schemas
+from gradehouse.sources import exports, finance, schemas
 from gradehouse.sources.bundle import Sources
 from gradehouse.sources.conduct import without_copies
-from gradehouse.storage.zone import RunNotFound
+from gradehouse.storage.zone import RunNotFound, make_run_id
+from gradehouse.streaming.feeds import ConductStream, DebtStream, StatusStream
+from gradehouse.streaming.grades import OverdueGradesStream, WarningStream, WeeklyMarkingStream
 from gradehouse.warehouse.model import FINANCE_FACT
 from gradehouse.warehouse.rejects import account_for_rows
 from gradehouse.warehouse.star import StoredStar
@@ -30,6 +37,33 @@ JDBC_LOGIN = {"user": "GRADEHOUSE_JDBC_USER", "password": "GRADEHOUSE_JDBC_PASSW
 
 ROWS_SHOWN = 100
 
+REPORTS = {
+    **VIEWS,
+    "hardest-courses": results.hardest_courses,
+    "instructor-results": results.instructor_results,
+    "results-rollup": results.results_rollup,
+    "score-percentiles": results.score_percentiles,
+    "standing": standing.running_standing,
+    "attempts": retakes.attempt_sequence,
+    "outstanding-failures": retakes.outstanding_failures,
+    "retake-plan": retakes.retake_plan,
+    "progress": progress.programme_progress,
+    "billing": money.tuition_billing,
+    "scholarships": money.scholarship_allocation,
+    "course-difficulty": difficulty.course_difficulty,
+    "warning-forecast": forecast.warning_forecast,
+    "segments": segments.student_segments,
+}
+
+STREAMS = {
+    "conduct": ConductStream,
+    "debt": DebtStream,
+    "statuses": StatusStream,
+    "marking": WeeklyMarkingStream,
+    "overdue": OverdueGradesStream,
+    "warnings": WarningStream,
+}
+
 Arguments = argparse.Namespace
 
 
@@ -44,23 +78,30 @@ def _sources(lake: Lake, args: Arguments, term: str | None = None) -> Sources:
 
 def nightly(lake: Lake, args: Arguments) -> dict:
     """Land, validate, conform and load all sources."""
-    return jobs.run_nightly(lake, _sources(lake, args), args.run_id)
+    return jobs.run_nightly(lake, _sources(lake, args), args.run_id, args.day)
 
 
 def load(lake: Lake, args: Arguments) -> dict:
     """Load past the quality gate: everything, one term, or a run that is already landed."""
     sources = None if args.mode == jobs.RESUME else _sources(lake, args, args.term)
-    return jobs.run_load(lake, sources, args.mode, args.term, args.run_id)
+    return jobs.run_load(lake, sources, args.mode, args.term, args.run_id, args.day)
 
 
 def restart(lake: Lake, args: Arguments) -> dict:
     """Finish an interrupted load from its staged run."""
-    return jobs.restart_load(lake, args.run_id)
+    return jobs.restart_load(lake, args.run_id, args.day)
 
 
 def weekly(lake: Lake, args: Arguments) -> DataFrame:
     """Sync statuses, rebuild and validate the summary, and report the key figures."""
-    return jobs.run_weekly(lake, _sources(lake, args)[schemas.STUDENTS], args.run_id)
+    return jobs.run_weekly(lake, _sources(lake, args)[schemas.STUDENTS], args.run_id, args.day)
+
+
+def stream(lake: Lake, args: Arguments) -> DataFrame:
+    """Bring a streamed table up to date with the files in an inbox."""
+    job = STREAMS[args.name](lake.spark, f"{lake.path}/streams/{args.name}", _sources(lake, args))
+    job.start(args.inbox, args.every, args.files_per_batch).awaitTermination()
+    return job.result()
 
 
 def validate(lake: Lake, args: Arguments) -> DataFrame:
@@ -70,6 +111,13 @@ def validate(lake: Lake, args: Arguments) -> DataFrame:
     return gate.suite_report(gate.latest_results(lake.rule_results, run.run_id))
 
 
+def constraints(lake: Lake, args: Arguments) -> DataFrame:
+    """List the broken keys, references and value constraints of the warehouse or of a landed run."""
+    if args.zone == "raw":
+        return integrity.check_registrar(lake.raw.open(args.run_id), args.day).where("violations > 0")
+    return integrity.check_warehouse(lake.warehouse).where("violations > 0")
+
+
 def audit(lake: Lake, args: Arguments) -> DataFrame:
     """Check the three sources against each other."""
     audit_sources(_sources(lake, args), lake.findings)
@@ -83,7 +131,10 @@ def rejects(lake: Lake, args: Arguments) -> DataFrame:
 
 def drill(lake: Lake, args: Arguments) -> DataFrame:
     """Report which injected faults the quality gate would catch. The sources stay untouched."""
-    return detection_report(_sources(lake, args), suite_folder=lake.suite_folder)
+    sources = _sources(lake, args)
+    if not args.dry_run:
+        drills.write_damaged(drills.inject(sources, GATE_DRILLS), lake.drills, args.run_id or make_run_id())
+    return drills.detection_report(sources, suite_folder=lake.suite_folder)
 
 
 def export(lake: Lake, args: Arguments) -> dict:
@@ -96,6 +147,20 @@ def export(lake: Lake, args: Arguments) -> dict:
     }
 
 
+def fees(lake: Lake, args: Arguments) -> DataFrame:
+    """Look up the fee portal's records of a student or a term under any spelling, or else list its terms."""
+    records = _sources(lake, args)[schemas.FINANCE]
+    if not (args.student or args.term):
+        return finance.listed_terms(records)
+    records = finance.records_of_student(records, args.student) if args.student else records
+    return finance.records_of_term(records, args.term) if args.term else records
+
+
+def runs(lake: Lake, args: Arguments) -> DataFrame:
+    """List what each run in the raw zone holds, newest first."""
+    return lake.raw.contents().orderBy(F.desc("run_id"), "dataset")
+
+
 def alerts(lake: Lake, args: Arguments) -> DataFrame:
     """List the runs, newest first, with the alerts that their metrics raise."""
     stored = lake.metrics.read()
@@ -103,6 +168,26 @@ def alerts(lake: Lake, args: Arguments) -> DataFrame:
     return metrics.run_alerts(stored).orderBy("run_id", ascending=False)
 
 
+def superseded(lake: Lake, args: Arguments) -> dict:
+    """List the warehouse folders that hold no current row, for a retention policy to expire."""
+    return {name: table.superseded() for name, table in lake.warehouse.tables.items()}
+
+
+def report(lake: Lake, args: Arguments) -> DataFrame:
+    """Compute a view or a report from the warehouse."""
+    return REPORTS[args.name](StoredStar(lake.warehouse))
+
+
+def predict(lake: Lake, args: Arguments) -> DataFrame:
+    """Predict next term's warnings, a term's exam scores, or who will drop out."""
+    star = StoredStar(lake.warehouse)
+    if args.warnings_after:
+        return predictions.predict_next_warning(star, args.warnings_after)
+    if args.exams_of:
+        return predictions.predict_exams(star, args.exams_of)
+    return predictions.predict_dropout(star, args.dropout_from)
+
+
 def sql(lake: Lake, args: Arguments) -> DataFrame:
     """Run a Spark SQL statement over the warehouse's tables and views."""
     publish_views(StoredStar(lake.warehouse))
@@ -110,7 +195,7 @@ def sql(lake: Lake, args: Arguments) -> DataFrame:
 
 
 def _parser() -> argparse.ArgumentParser:
-    lake, sources, run, output = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    lake, sources, run, day, output = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     lake.add_argument("--lake", required=True, help="root path of the zones and the warehouse")
     lake.add_argument("--suites", help="local folder of edited quality suites")
     sources.add_argument("--tables", help="folder of delivered Parquet tables")
@@ -118,31 +203,61 @@ def _parser() -> argparse.ArgumentParser:
     sources.add_argument("--conduct-folder", help="the student office's CSV files")
     sources.add_argument("--finance-folder", help="the fee portal's saved JSON responses")
     run.add_argument("--run-id", help="by default a new id, or the latest run where one is read")
-    output.add_argument("--output", help=f"new folder for the whole result as Parquet; else {ROWS_SHOWN} rows are shown")
-    options = {
-        nightly: [sources, run],
-        load: [sources, run],
-        restart: [run],
-        weekly: [sources, run, output],
-        validate: [run, output],
-        audit: [sources, output],
-        rejects: [sources, output],
-        drill: [sources, output],
-        export: [sources],
-        alerts: [output],
-        sql: [output],
-    }
+    day.add_argument("--day", type=date.fromisoformat, help="the day to act on, as yyyy-mm-dd; by default today")
+    output.add_argument("--output", help=f"new folder for the whole result; else {ROWS_SHOWN} rows are shown")
+    output.add_argument("--format", choices=("parquet", "json", "csv"), default="parquet", help="of the output")
 
     parser = argparse.ArgumentParser(prog="gradehouse", description="Jobs of the academic-records warehouse.")
     commands = parser.add_subparsers(required=True, metavar="command")
-    for command, parents in options.items():
-        commands.add_parser(command.__name__, parents=[lake, *parents], help=command.__doc__).set_defaults(run=command)
-    commands.choices["load"].add_argument("--mode", choices=jobs.MODES, default=jobs.FULL)
-    commands.choices["load"].add_argument("--term", help="the term that the incremental mode replaces")
-    commands.choices["sql"].add_argument("statement")
+
+    def add(command, *options: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        added = commands.add_parser(command.__name__, parents=[lake, *options], help=command.__doc__)
+        added.set_defaults(run=command)
+        return added
+
+    add(nightly, sources, run, day)
+    loading = add(load, sources, run, day)
+    loading.add_argument("--mode", choices=jobs.MODES, default=jobs.FULL)
+    loading.add_argument("--term", help="the term that the incremental mode replaces")
+    add(restart, run, day)
+    add(weekly, sources, run, day, output)
+    streaming = add(stream, sources, output)
+    streaming.add_argument("name", choices=STREAMS)
+    streaming.add_argument("--inbox", required=True, help="folder with a sub-folder of arriving files per table")
+    streaming.add_argument("--every", help="keep running, with a batch at this interval, such as '5 minutes'")
+    streaming.add_argument("--files-per-batch", type=int)
+
+    add(validate, run, output)
+    add(constraints, run, day, output).add_argument("zone", choices=("warehouse", "raw"))
+    add(audit, sources, output)
+    add(rejects, sources, output)
+    add(drill, sources, run, output).add_argument("--dry-run", action="store_true", help="keep no damaged copies")
+
+    add(report, output).add_argument("name", choices=REPORTS)
+    question = add(predict, output).add_mutually_exclusive_group(required=True)
+    question.add_argument("--warnings-after", metavar="TERM")
+    question.add_argument("--exams-of", metavar="TERM")
+    question.add_argument("--dropout-from", metavar="COHORT", nargs="+", help="the cohorts to learn from")
+    add(sql, output).add_argument("statement")
+    lookup = add(fees, sources, output)
+    lookup.add_argument("--student")
+    lookup.add_argument("--term")
+    add(export, sources)
+
+    add(runs, output)
+    add(alerts, output)
+    add(superseded)
     return parser
 
 
+def _write(result: DataFrame, folder: str, file_format: str) -> None:
+    if file_format == "csv":
+        lists = {name: F.to_json(name) for name, kind in result.dtypes if kind.startswith("array")}
+        result.withColumns(lists).write.csv(folder, header=True, escape='"')
+    else:
+        result.write.save(folder, file_format)
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if the gate stopped it, and 2 if the request was wrong."""
     args = _parser().parse_args(argv)
@@ -157,7 +272,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     if isinstance(result, dict):
         print(json.dumps(result, indent=2))
     elif args.output:
-        result.write.parquet(args.output)
+        _write(result, args.output, args.format)
     else:
         result.show(ROWS_SHOWN, truncate=False)
     return 0

@@ -81,12 +81,12 @@ def _conduct_faults(dice: Dice) -> list[Fault]:
 def _finance_faults(dice: Dice) -> list[Fault]:
     day, waiver = "ngay_dong_cuoi", "so_tien_mien_giam"
     due, paid, waived = (or_zero(F.col(name).cast("bigint")) for name in ("hoc_phi_phai_dong", "da_dong", waiver))
-    miscount = dice.one_of("sign", -1, 1) * (1000 + dice.below(9001, "miscount"))
+    miscounted = due - paid + dice.one_of("sign", -1, 1) * (1000 + dice.below(9001, "miscount"))
     reformatted = dice.one_of("form", *[F.date_format(day_in_form(day), form) for form in ("dd/MM/yyyy", "yyyy.MM.dd")])
     sloppy_term = dice.one_of("term", _swap(FEED_TERM, "-", "_"), _swap(FEED_TERM, "HK", "Ky"))
     has_waiver = F.col("duoc_mien_giam") & (waived > 0)
     return [
-        Fault("balance", 0.03, {"con_no": F.greatest(due - paid + miscount, F.lit(0))}, watched_by=("between", "con_no")),
+        Fault("balance", 0.03, {"con_no": F.greatest(miscounted, F.lit(0))}, watched_by=("between", "con_no")),
         Fault("day_format", 0.025, {day: F.coalesce(reformatted, F.lit(FALLBACK_DAY))}),
         Fault("term", 0.025, {FEED_TERM: sloppy_term}, watched_by=("matches", FEED_TERM)),
         Fault("no_day", 0.008, {day: F.lit(None)}),

@@ -19,8 +19,8 @@ def _state(gpa: str) -> Column:
 
 def _one_term_on(steps: Column, _: Column) -> Column:
     """Append the next step: the last step's students, redistributed by the major's rates."""
-    now = F.element_at(steps, -1)
-    arriving = F.transform("rates_into", lambda rates: sum(now[origin] * rates[origin] for origin in range(len(STATES))))
+    now, origins = F.element_at(steps, -1), range(len(STATES))
+    arriving = F.transform("rates_into", lambda rates: sum(now[origin] * rates[origin] for origin in origins))
     return F.array_append(steps, arriving)
 
 

@@ -73,8 +73,9 @@ def predict_dropout(star: Star, older_cohorts: Sequence[str]) -> DataFrame:
     """For the students of all other cohorts, the chance of dropping out, judged by their first regular term."""
     is_first = F.row_number().over(Window.partitionBy(STUDENT).orderBy("regular_no")) == 1
     first_terms = regular_term_gpa(star).withColumn("is_first", is_first).where("is_first")
+    students = star.students.select(STUDENT, COHORT, STATUS)
     examples = materialise(
-        _with_conduct_and_finance(first_terms.join(star.students.select(STUDENT, COHORT, STATUS), STUDENT), star).select(
+        _with_conduct_and_finance(first_terms.join(students, STUDENT), star).select(
             STUDENT,
             F.col(COHORT).isin(*older_cohorts).alias("is_older"),
             or_false(F.col(STATUS) == DROPPED_OUT).alias("actual"),

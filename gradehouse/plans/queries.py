@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradehouse.operators.joins import union_all
 from gradehouse.plans import jobs, stages
 from gradehouse.plans.lake import Lake
 from gradehouse.quality import gate
@@ -11,8 +10,6 @@ from gradehouse.quality.metrics import recorded_run
 from gradehouse.sources import schemas
 from gradehouse.sources.bundle import Sources, as_landed
 from gradehouse.storage.scratch import scratch_folder
-from gradehouse.storage.table import empty_frame
-from gradehouse.storage.zone import Zone
 from gradehouse.warehouse import controls
 
 # The run id under which a folder of tables is loaded unless another is given.
@@ -42,30 +39,13 @@ def full_load(spark: SparkSession, data_dir: str, run_id: str = DEFAULT_RUN_ID)
     return controls.term_totals(lake.warehouse)
 
 
-def zone_contents(zone: Zone) -> DataFrame:
-    """The rows of every dataset of every run in a zone, counted from its files; newest run first."""
-    runs = [zone.open(run_id) for run_id in zone.run_ids()]
-    counts = [
-        run[dataset].agg(
-            F.lit(run.run_id).alias("run_id"),
-            F.lit(dataset).alias("dataset"),
-            F.count("*").alias("row_count"),
-            F.lit(run is runs[0]).alias("is_latest"),
-        )
-        for run in runs
-        for dataset in run.folders
-    ]
-    nothing = empty_frame(zone.spark, "run_id string, dataset string, row_count bigint, is_latest boolean")
-    return union_all([nothing, *counts])
-
-
 def land_raw_zone(spark: SparkSession, data_dir: str, run_id: str = DEFAULT_RUN_ID) -> DataFrame:
     """Land the archived student extracts as the runs they were, then all of today's sources; list the zone."""
     lake, sources = scratch_lake(spark), Sources.from_folder(spark, data_dir)
     lake.raw.write_archive(schemas.STUDENTS, sources[schemas.STUDENT_EXTRACTS].distinct())
     with recorded_run(lake.metrics, run_id) as metrics:
         stages.extract(lake, sources, run_id, metrics)
-    return zone_contents(lake.raw)
+    return lake.raw.contents()
 
 
 def validate_landed_run(spark: SparkSession, data_dir: str, run_id: str = DEFAULT_RUN_ID) -> DataFrame:

@@ -1,8 +1,10 @@
 """The quality checks over a folder of source tables. What they store goes to a scratch folder."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from gradehouse.quality import audit, consistency, metrics
+from gradehouse.quality import audit, consistency, integrity, metrics
 from gradehouse.quality.rules import evaluate, load_suite
 from gradehouse.sources import schemas
 from gradehouse.sources.bundle import Sources
@@ -91,6 +93,11 @@ def grade_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return consistency.grade_violations(sources[schemas.GRADES], sources[schemas.ENROLMENTS])
 
 
+def registrar_integrity(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
+    """Every key, reference and value constraint of the registrar's tables, with the rows that break it."""
+    return integrity.check_registrar(Sources.from_folder(spark, data_dir), day)
+
+
 def cross_source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit the three sources against each other: every failing check with its count and examples."""
     findings = Table(spark, scratch_folder(spark, "findings"), audit.FINDINGS_SCHEMA)

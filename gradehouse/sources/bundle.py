@@ -28,12 +28,8 @@ class Sources:
         return cls({name: partial(frames.get, name) for name in frames})
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str) -> "Sources":
-        """Sources from a folder with one `<table>.parquet` for each of `schemas.DELIVERED`."""
-
-        def read(name: str) -> DataFrame:
-            return spark.read.schema(schemas.DELIVERED[name]).parquet(f"{folder}/{name}.parquet")
-
+    def from_delivered(cls, read: Callable[[str], DataFrame]) -> "Sources":
+        """Sources from a function, such as `spark.table`, that gives each of `schemas.DELIVERED` by name."""
         return cls(
             {
                 **{name: partial(read, name) for name in schemas.DELIVERED},
@@ -42,6 +38,15 @@ class Sources:
             }
         )
 
+    @classmethod
+    def from_folder(cls, spark: SparkSession, folder: str) -> "Sources":
+        """Sources from a folder with one `<table>.parquet` for each of `schemas.DELIVERED`."""
+
+        def read(name: str) -> DataFrame:
+            return spark.read.schema(schemas.DELIVERED[name]).parquet(f"{folder}/{name}.parquet")
+
+        return cls.from_delivered(read)
+
     @classmethod
     def from_systems(
         cls,

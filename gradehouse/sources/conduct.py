@@ -96,21 +96,27 @@ class _Layout(NamedTuple):
     """What files must have in common to be read in one scan."""
 
     header: str
-    is_large: bool
+    in_blocks: bool
 
 
 def _files_by_layout(spark: SparkSession, folder: str, chosen: Column, split_above: int) -> dict[_Layout, list[str]]:
-    """The chosen files grouped by their layout. This fetches one row per file, like a listing."""
+    """The chosen files grouped by their layout. This fetches one row per file, like a listing.
+
+    Files with Windows line ends are read in blocks too: Spark's CSV scan would alter such line breaks in cells.
+    """
+    header = F.substring_index("value", "\r", 1)
+    in_blocks = (F.col("_metadata.file_size") > split_above) | matches_whole("value", r"[^\r]*\r")
     first_lines = (
-        spark.read.text(folder)
-        .where(chosen & (F.col("_metadata.file_block_start") == 0) & (F.col("value") != ""))
-        .select("_metadata.file_name", "_metadata.file_size", "value", F.monotonically_increasing_id().alias("serial"))
-        .groupBy("file_name", "file_size")
-        .agg(F.min_by("value", "serial"))
+        spark.read.text(folder, lineSep="\n")
+        .where(chosen & (F.col("_metadata.file_block_start") == 0) & (header != ""))
+        .select("_metadata.file_name", F.struct(header, in_blocks), F.monotonically_increasing_id())
+        .toDF("file_name", "layout", "serial")
+        .groupBy("file_name")
+        .agg(F.min_by("layout", "serial"))
     )
     layouts = defaultdict(list)
-    for file_name, size, header in first_lines.collect():
-        layouts[_Layout(header.removeprefix("\ufeff"), size > split_above)].append(file_name)
+    for file_name, (first_line, is_split) in first_lines.collect():
+        layouts[_Layout(first_line.removeprefix("\ufeff"), is_split)].append(file_name)
     return layouts
 
 
@@ -121,7 +127,7 @@ def _read_layout(spark: SparkSession, folder: str, layout: _Layout, chosen: Colu
         log.warning("conduct files with the header %r lack %s; reading null there", layout.header, ", ".join(missing))
 
     slots = [f"_c{index}" for index in range(len(names))]
-    if layout.is_large:
+    if layout.in_blocks:
         lines = _read_in_blocks(spark, folder, slots, chosen)
     else:
         declared = _text_schema(written if len(set(names)) == len(names) else slots)
@@ -140,8 +146,7 @@ def _read_in_blocks(spark: SparkSession, folder: str, slots: Sequence[str], chos
         .select(source_file_name(), F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("text"))
     )
     cells = F.from_csv("text", _text_schema(slots).toDDL(), CSV_DIALECT)
-    records = whole_records(lines).where("record_no > 0 AND text != ''")
-    return records.select("file_name", "record_no", F.inline(F.array(cells)))
+    return whole_records(lines).where("record_no > 0").select("file_name", "record_no", F.inline(F.array(cells)))
 
 
 def _text_schema(names: Sequence[str]) -> StructType:

@@ -27,14 +27,15 @@ _RECORD_SCHEMA = "struct<" + ", ".join(f"{name}: variant" for name in FINANCE_FI
 
 
 def _parse_whole(text: Column, schema: str) -> Column:
-    """An array with the one JSON value that makes up all of the text; empty or null for any other text.
+    """An array with the one JSON value that makes up all of the text; empty for any other text.
 
-    `from_json` overlooks whatever follows the first value. Parsing "[text,null]" shows whether the parser
-    arrives at the closing null right after one value.
+    `from_json` overlooks whatever follows the first value. Putting the text into a frame shows whether the
+    parser arrives at the frame's end right after one value.
     """
-    framed = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{schema}>", _STRICT_JSON)
-    whole = F.filter(F.array(framed), lambda values: (F.size(values) == 2) & F.isnull(F.get(values, 1)))
-    return F.array_compact(F.flatten(whole))
+    framed = F.concat(F.lit('{"values": ['), text, F.lit('], "is_whole": true}'))
+    parsed = F.from_json(framed, f"values array<{schema}>, is_whole boolean", _STRICT_JSON)
+    whole = F.filter(F.array(parsed), lambda frame: frame["is_whole"] & (F.size(frame["values"]) == 1))
+    return F.flatten(whole["values"])
 
 
 def _opens_with(text: Column, bracket: str) -> Column:

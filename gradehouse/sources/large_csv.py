@@ -12,6 +12,7 @@ _QUOTED_TEXT = '"(?:[^"]++|"")*+'
 _ENDS_IN_QUOTES = rf'\A(?:(?:{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+{_QUOTED_TEXT}\z'
 
 _BLOCK = ["file_name", "block"]
+_STATES = ("from_outside", "from_inside")
 
 
 def _chained(steps: DataFrame, order: WindowSpec) -> DataFrame:
@@ -37,7 +38,7 @@ def _before(value: Column, order: WindowSpec) -> Column:
 
 
 def whole_records(lines: DataFrame) -> DataFrame:
-    """The `text` of each record, with its `file_name` and its `record_no` in that file from 0.
+    """The `text` of each record, with its `file_name` and its `record_no` in that file from 0. Empty lines are none.
 
     `lines` comes straight from a text scan: `file_name`, `block` (where the line's block starts) and `text`.
     """
@@ -52,9 +53,12 @@ def whole_records(lines: DataFrame) -> DataFrame:
     )
     followed = _chained(single_lines, in_block)
 
+    def ends_record(state: Column) -> Column:
+        return (state == 0) & ~F.col("text").isin("", "\r")
+
     single_blocks = followed.groupBy(*_BLOCK).agg(
-        *[F.max_by(state, "serial").alias(state) for state in ("from_outside", "from_inside")],
-        *[F.count_if(F.col(state) == 0).alias(f"records_{state}") for state in ("from_outside", "from_inside")],
+        *[F.max_by(state, "serial").alias(state) for state in _STATES],
+        *[F.count_if(ends_record(F.col(state))).alias(f"records_{state}") for state in _STATES],
     )
     starts_inside = F.col("starts_inside")
     records = F.when(starts_inside, F.col("records_from_inside")).otherwise(F.col("records_from_outside"))
@@ -64,11 +68,12 @@ def whole_records(lines: DataFrame) -> DataFrame:
         .select(*_BLOCK, "starts_inside", _before(records, in_file).alias("records_before"))
     )
 
-    ends_record = 1 - F.when(starts_inside, F.col("from_inside")).otherwise(F.col("from_outside"))
+    state = F.when(starts_inside, F.col("from_inside")).otherwise(F.col("from_outside"))
     text = F.array_join(F.sort_array(F.collect_list(F.struct("block", "serial", "text")))["text"], "\n")
     return (
         followed.join(block_starts, _BLOCK)
-        .withColumn("record_no", F.col("records_before") + _before(ends_record, in_block))
+        .where((state == 1) | ends_record(state))
+        .withColumn("record_no", F.col("records_before") + _before(1 - state, in_block))
         .groupBy("file_name", "record_no")
         .agg(F.regexp_replace(text, r"\r\z", "").alias("text"))
     )

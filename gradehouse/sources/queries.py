@@ -43,6 +43,11 @@ def finance_lookup_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return finance.index_by_student(Sources.from_folder(spark, data_dir)[schemas.FINANCE])
 
 
+def finance_term_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The terms that the fee portal has records for, under their cleaned codes and in ascending order."""
+    return finance.listed_terms(Sources.from_folder(spark, data_dir)[schemas.FINANCE])
+
+
 def export_conduct_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the conduct records as CSV, per term and for all terms, and count what each export reads back as."""
     sources, path = Sources.from_folder(spark, data_dir), scratch_folder(spark, "conduct-export")

@@ -6,8 +6,10 @@ from datetime import datetime
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gradehouse.operators.joins import union_all
 from gradehouse.session import concurrently
 from gradehouse.storage.files import Location, Manifest, new_write_name
 from gradehouse.storage.table import empty_frame, write_counted
@@ -64,6 +66,22 @@ class Zone:
                 return Run(self, candidate, content["folders"], content["term"])
         raise RunNotFound(f"{self.root.path} holds no run {run_id or 'yet'}")
 
+    def contents(self) -> DataFrame:
+        """The rows of every dataset of every run, counted from its files."""
+        runs = [self.open(run_id) for run_id in self.run_ids()]
+        counts = [
+            run[dataset].agg(
+                F.lit(run.run_id).alias("run_id"),
+                F.lit(dataset).alias("dataset"),
+                F.count("*").alias("row_count"),
+                F.lit(run is runs[0]).alias("is_latest"),
+            )
+            for run in runs
+            for dataset in run.folders
+        ]
+        nothing = empty_frame(self.spark, "run_id string, dataset string, row_count bigint, is_latest boolean")
+        return union_all([nothing, *counts])
+
     def write(self, run_id: str, datasets: Mapping[str, DataFrame], term: str | None = None) -> dict[str, int]:
         """Store the datasets as one run, in place of an earlier run of that id, and return their row counts.
 

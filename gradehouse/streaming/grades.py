@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradehouse.functions.numbers import rounded_mean
@@ -24,8 +24,10 @@ MARKING_DAYS = 21
 class WeeklyMarkingStream(StreamJob):
     """Marks, failures and mean total per course and week of marking. The state is one row for each of those."""
 
+    inputs = (schemas.GRADES,)
+
     def __init__(self, spark: SparkSession, path: str, registrar: Sources):
-        super().__init__(spark, path)
+        super().__init__(spark, path, registrar)
         self.courses = registrar[schemas.ENROLMENTS].select(ENROLMENT, COURSE).dropna()
         schema = "ma_hoc_phan string, week_start date, marks bigint, failures bigint, mean_score decimal(4,2)"
         self.figures = KeyedTable(spark, f"{path}/weekly_marking", schema, [COURSE, "week_start"])
@@ -58,8 +60,10 @@ class OverdueGradesStream(StreamJob):
     enrolments, so a large university should choose the RocksDB state store.
     """
 
+    inputs = (schemas.ENROLMENTS, schemas.GRADES)
+
     def __init__(self, spark: SparkSession, path: str, registrar: Sources):
-        super().__init__(spark, path)
+        super().__init__(spark, path, registrar)
         self.term_ends = broadcast_if_small(registrar[schemas.TERMS].select(TERM, "ngay_ket_thuc").dropna())
         self.watched = KeyedTable(
             spark,
@@ -86,7 +90,7 @@ class OverdueGradesStream(StreamJob):
 
     def result(self, today: date | None = None) -> DataFrame:
         """The list as of `today`. An unmarked enrolment becomes overdue by waiting, without any new row."""
-        until: Column = F.coalesce("marked_on", F.lit(today or date.today()))
+        until = F.coalesce("marked_on", F.lit(today or date.today()))
         return (
             self.watched.read()
             .select(
@@ -104,20 +108,18 @@ class WarningStream(StreamJob):
     All attempts are kept, not just each course's best: a grade entered again may lower or blank the one before.
     """
 
+    inputs = (schemas.GRADES,)
+
     def __init__(self, spark: SparkSession, path: str, registrar: Sources):
-        super().__init__(spark, path)
-        self.registrar = registrar
+        super().__init__(spark, path, registrar)
         attempts = """
             ma_sinh_vien string, ma_hoc_phan string, ma_hoc_ky string, code_no int, ma_diem bigint, so_tin_chi int,
             diem_tong_ket decimal(4,2), diem_he_4 decimal(3,2), dat_mon boolean, hoc_lai boolean"""
+        standings = """
+            ma_sinh_vien string, graded_credits bigint, gpa_he_4 decimal(3,2), canh_bao_hoc_vu boolean,
+            graded boolean"""
         self.attempts = KeyedTable(spark, f"{path}/attempts", attempts, GRADE_FACT.grain, ["ma_diem"])
-        self.standings = KeyedTable(
-            spark,
-            f"{path}/standings",
-            "ma_sinh_vien string, graded_credits bigint, gpa_he_4 decimal(3,2), canh_bao_hoc_vu boolean, graded boolean",
-            [STUDENT],
-            listed="graded",
-        )
+        self.standings = KeyedTable(spark, f"{path}/standings", standings, [STUDENT], listed="graded")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.attempts.upsert(SourceStar(self.registrar.replacing({schemas.GRADES: batch})).grades, batch_id)

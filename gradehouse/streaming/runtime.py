@@ -1,25 +1,21 @@
-"""What the streaming jobs share: reading an inbox, a table that takes upserts cheaply, and starting a query."""
+"""What the streaming jobs share: a table that takes upserts cheaply, and following an inbox of files."""
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gradehouse.operators.dedup import keep_last
+from gradehouse.sources.bundle import Sources
 from gradehouse.sources.schemas import DELIVERED
 from gradehouse.storage.table import Table
 
 BATCH = "batch_id"
 
 
-def read_inbox(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files of a delivered table as a stream, as they arrive in a folder."""
-    reader = spark.readStream.schema(DELIVERED[table])
-    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
-
-
 class KeyedTable:
     """A stored table with one row per key, where an upsert costs only as much as the rows it brings.
 
@@ -62,11 +58,14 @@ class KeyedTable:
 class StreamJob(ABC):
     """A stream with its checkpoint and its tables under one path. Started again, it goes on where it stopped.
 
+    `inputs` names the delivered tables that it follows; everything else is looked up in `registrar`.
     No job sets a watermark: marks and corrections come months late and must still count.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path = spark, path
+    inputs: ClassVar[tuple[str, ...]]
+
+    def __init__(self, spark: SparkSession, path: str, registrar: Sources):
+        self.spark, self.path, self.registrar = spark, path, registrar
 
     def changes(self, *streams: DataFrame) -> DataFrame:
         """The stream whose batches `store` receives. A job overrides this to aggregate in Spark's state store."""
@@ -81,8 +80,16 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the stored tables say now."""
 
-    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Process what has arrived and stop, or with an interval such as '5 minutes' keep running."""
+    def start(self, inbox: str, every: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
+        """Process the Parquet files that have arrived in `<inbox>/<table>` and stop.
+
+        With an interval such as '5 minutes' as `every`, keep running instead.
+        """
+        limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+        streams = [
+            self.spark.readStream.schema(DELIVERED[table]).options(**limit).parquet(f"{inbox}/{table}")
+            for table in self.inputs
+        ]
         writer = self.changes(*streams).writeStream.outputMode("update").foreachBatch(self.store)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return writer.option("checkpointLocation", f"{self.path}/checkpoint").trigger(**trigger).start()

@@ -45,6 +45,11 @@ class Fact:
     staged_schema: str
     resolved_schema: str = ""
 
+    @property
+    def dimensions(self) -> tuple[Dimension, ...]:
+        """The dimensions whose keys it carries."""
+        return DIMENSIONS if COURSE in self.grain else (TERM_DIMENSION, STUDENT_DIMENSION)
+
     @property
     def schema(self) -> str:
         keys = f"{self.key} bigint, sinh_vien_key bigint, hoc_ky_key bigint"

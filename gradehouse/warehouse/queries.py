@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gradehouse.functions.statuses import canonical_enrolment_status, canonical_study_status
-from gradehouse.names import COHORT, COURSE, ENROLMENT, GPA, MAJOR, STATUS, STUDENT
+from gradehouse.names import COHORT, ENROLMENT, GPA, MAJOR, STATUS, STUDENT
 from gradehouse.operators.joins import union_all
 from gradehouse.operators.tally import Tally
 from gradehouse.session import concurrently
@@ -59,8 +59,7 @@ def _load_fact(spark: SparkSession, data_dir: str, fact: model.Fact, dataset: st
     """Load one fact and its dimensions into an empty warehouse, and read its business columns back."""
     sources, tally = Sources.from_folder(spark, data_dir), Tally()
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
-    needed = model.DIMENSIONS if COURSE in fact.grain else (model.TERM_DIMENSION, model.STUDENT_DIMENSION)
-    dimensions.merge_dimensions(warehouse, sources, needed)
+    dimensions.merge_dimensions(warehouse, sources, fact.dimensions)
 
     watched = sources.replacing({dataset: tally.watch(sources[dataset], read=True)})
     counts = upsert_fact(warehouse, fact, conform.conformed(watched, fact.name))

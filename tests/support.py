@@ -1,69 +1,116 @@
-"""Helpers for comparing Spark's results with SQL, and for building small tables."""
+"""Helpers for starting Spark, comparing its results with SQL, and looking at small results."""
 
 import os
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 from typing import Any
 
 import duckdb
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from gradehouse.session import literal_frame
+from gradehouse.session import build_session, literal_frame
 from gradehouse.sources import schemas
 
 
+def local_session(folder: Path) -> SparkSession:
+    """A session on this machine that keeps all its files under `folder`."""
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.checkpoint.dir": str(folder / "checkpoints"),
+        "spark.sql.warehouse.dir": str(folder / "catalog"),
+        "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "4g",
+    }
+    spark = build_session("local[*]", settings)
+    spark.sparkContext.setLogLevel("ERROR")
+    return spark
+
+
+@contextmanager
+def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the enclosed code."""
+    before = {name: spark.conf.get(name) for name in changed}
+    try:
+        for name, value in changed.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def sample_folder(scale: str) -> str:
-    """The folder of one set of sample tables. The test is skipped if an optional set isn't there."""
-    folder = Path(os.environ["TEST_DATA_DIR"]) / scale
-    if not scale.startswith("sf") and not folder.exists():
-        pytest.skip(f"no sample tables named {scale}")
-    return str(folder)
+    """The folder of one set of sample tables."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
-def sql_engine(folder: str) -> duckdb.DuckDBPyConnection:
-    """DuckDB with the folder's tables as views."""
+def sql_engine(folder: str, **replaced: str) -> duckdb.DuckDBPyConnection:
+    """DuckDB with the folder's tables as views. A `replaced` table is a statement over the `given_` ones."""
     connection = duckdb.connect()
-    for table in schemas.DELIVERED:
-        connection.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
+    for name in schemas.DELIVERED:
+        connection.execute(f"CREATE VIEW given_{name} AS FROM '{folder}/{name}.parquet'")
+    for name in schemas.DELIVERED:
+        connection.execute(f"CREATE VIEW {name} AS {replaced.get(name, f'FROM given_{name}')}")
     return connection
 
 
-def _split(row: Iterable[Any]) -> tuple[tuple, list[float]]:
-    exact = tuple(tuple(value) if isinstance(value, list) else "float" if isinstance(value, float) else value for value in row)
-    return exact, [value for value in row if isinstance(value, float)]
+def _exact_part(row: Iterable[Any]) -> tuple:
+    return tuple(tuple(cell) if isinstance(cell, list) else float if isinstance(cell, float) else cell for cell in row)
 
 
-def assert_same_rows(actual: Iterable[Iterable[Any]], expected: Iterable[Iterable[Any]]) -> None:
+def assert_same_rows(actual: Sequence[Iterable[Any]], expected: Sequence[Iterable[Any]]) -> None:
     """The same rows in any order: floats nearly equal, everything else exactly."""
-    actual, expected = list(map(_split, actual)), list(map(_split, expected))
-    found, wanted = Counter(exact for exact, _ in actual), Counter(exact for exact, _ in expected)
+    found, wanted = Counter(map(_exact_part, actual)), Counter(map(_exact_part, expected))
     surplus, missing = list(found - wanted), list(wanted - found)
     assert not surplus and not missing, f"{len(surplus)} surplus {surplus[:3]}, {len(missing)} missing {missing[:3]}"
 
     place = {exact: index for index, exact in enumerate(found)}
 
-    def floats(rows: list[tuple[tuple, list[float]]]) -> list[float]:
-        return [value for _, values in sorted((place[exact], values) for exact, values in rows) for value in values]
+    def floats(rows: Sequence[Iterable[Any]]) -> list[float]:
+        parts = sorted((place[_exact_part(row)], [cell for cell in row if isinstance(cell, float)]) for row in rows)
+        return [cell for _, cells in parts for cell in cells]
 
     assert floats(actual) == pytest.approx(floats(expected), rel=1e-9, abs=1e-9)
 
 
-def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
+def assert_matches_sql(result: DataFrame, folder: str, sql: str, **replaced: str) -> None:
     """The result has the statement's columns, in order, and its rows."""
-    cursor = sql_engine(folder).execute(sql)
+    cursor = sql_engine(folder, **replaced).execute(sql)
     assert result.columns == [column[0] for column in cursor.description]
     assert_same_rows(result.collect(), cursor.fetchall())
 
 
-def table(spark: SparkSession, name: str, *rows: Mapping[str, Any]) -> DataFrame:
-    """A source table or landed dataset with these rows; columns that a row doesn't give are null."""
-    return literal_frame(spark, rows, (schemas.DELIVERED | schemas.LANDED)[name])
+def frame(spark: SparkSession, schema: str, *rows: Sequence[Any]) -> DataFrame:
+    """A small frame from tuples, under a flat schema such as 'id int, name string'."""
+    names = [column.split()[0] for column in schema.split(", ")]
+    return literal_frame(spark, [dict(zip(names, row)) for row in rows], schema)
 
 
-def values(frame: DataFrame, *columns: str) -> list:
+def values(rows: DataFrame, *columns: str) -> list:
     """The chosen columns as sorted tuples, or as plain values for one column. Nulls sort first."""
-    rows = [tuple(row) for row in frame.select(*(columns or frame.columns)).collect()]
-    rows.sort(key=lambda row: [(value is not None, value) for value in row])
-    return [row[0] for row in rows] if len(columns) == 1 else rows
+    found = [tuple(row) for row in rows.select(*(columns or rows.columns)).collect()]
+    found.sort(key=lambda row: [(cell is not None, cell) for cell in row])
+    return [row[0] for row in found] if len(columns) == 1 else found
+
+
+def by_key(rows: DataFrame, key: str, *columns: str) -> dict:
+    """For each value of the unique `key`, the chosen columns as a tuple, or as a plain value for one column."""
+    found = rows.select(key, *columns).collect()
+    keyed = {row[0]: row[1] if len(columns) == 1 else tuple(row[1:]) for row in found}
+    assert len(keyed) == len(found), f"{key} is not unique"
+    return keyed
+
+
+def applied(spark: SparkSession, function: Callable[[str], Column], inputs: Iterable, kind: str = "string") -> dict:
+    """What a column function makes of each input."""
+    inputs = list(inputs)
+    rows = frame(spark, f"place int, input {kind}", *enumerate(inputs))
+    return {inputs[place]: output for place, output in rows.select("place", function("input")).collect()}
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text; the final one if the frame has been collected."""
+    return rows._jdf.queryExecution().executedPlan().toString()
