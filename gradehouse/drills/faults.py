@@ -120,7 +120,7 @@ def _finance_noise(dice: Dice) -> list[Fault]:
     reformatted = dice.one_of("form", *[F.date_format(day, form) for form in DAY_FORMS[1:]])
     return [
         Fault("orphan", 0.003, {STUDENT: _departed_student()}),
-        Fault("day_format", 0.025, {"ngay_dong_cuoi": reformatted}, day.isNotNull()),
+        Fault("day_variant", 0.025, {"ngay_dong_cuoi": reformatted}, day.isNotNull()),
         Fault("repeat", 0.008, copies=2),
     ]
 

@@ -2,6 +2,9 @@
 
 import pytest
 
+from gradehouse.plans.jobs import run_nightly
+from gradehouse.plans.lake import Lake
+from gradehouse.sources.bundle import Sources
 from tests.campus import Campus
 from tests.roughen import roughened_copy
 from tests.support import local_session, sample_folder
@@ -21,3 +24,11 @@ def campus(spark):
 def rough_tables(tmp_path_factory):
     """The sample tables with nulls, copies and hot keys wherever a delivery may have them."""
     return roughened_copy(sample_folder("sf0.01"), tmp_path_factory.mktemp("rough"))
+
+
+@pytest.fixture(scope="session")
+def loaded_lake(spark, tmp_path_factory):
+    """A lake after one nightly run on the smallest sample tables. A test that changes it works on a copy."""
+    lake = Lake(spark, str(tmp_path_factory.mktemp("lake")))
+    run_nightly(lake, Sources.from_folder(spark, sample_folder("sf0.001")), "night-1")
+    return lake
