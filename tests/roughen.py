@@ -30,7 +30,13 @@ HOT_KEYS = {
     schemas.GRADES: "ma_dang_ky",
     schemas.CONDUCT_LINES: "ma_sinh_vien",
 }
-LANDED_TWICE = (schemas.STUDENT_EXTRACTS, schemas.CONDUCT_LINES, schemas.FINANCE_RESPONSES)
+
+# The tables whose rows may be landed twice. Rows that are equal in these columns are equal throughout.
+LANDED_TWICE = {
+    schemas.STUDENT_EXTRACTS: ["run_id", "ma_sinh_vien"],
+    schemas.CONDUCT_LINES: ["file_name", "line_no"],
+    schemas.FINANCE_RESPONSES: ["payload_id"],
+}
 
 
 def roughened_copy(source: str, target: Path) -> str:
@@ -44,6 +50,8 @@ def roughened_copy(source: str, target: Path) -> str:
 
     for name in schemas.DELIVERED:
         table = pq.read_table(f"{source}/{name}.parquet")
+        if name in LANDED_TWICE:
+            table = table.filter(~table.select(LANDED_TWICE[name]).to_pandas().duplicated().to_numpy())
         if key := HOT_KEYS.get(name):
             table = overwritten(table, key, 0.1, table[key].drop_null()[0].as_py())
         if name == schemas.COURSES:
