@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 ACTION = "action"
-INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
+INSERTED, UPDATED, UNCHANGED, KEPT = "inserted", "updated", "unchanged", "kept"
 
 
 def pair_up(stored: DataFrame, incoming: DataFrame, keys: Sequence[str], how: str = "full") -> DataFrame:
@@ -25,21 +25,26 @@ def pair_up(stored: DataFrame, incoming: DataFrame, keys: Sequence[str], how: st
 def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str], update: Collection[str]) -> DataFrame:
     """The stored rows with the incoming ones merged in, plus an `action` column that tells what happened.
 
-    A matched row takes the `update` columns from the incoming row, nulls too, and keeps the rest. A new row
-    takes all it brings, and null for the columns it lacks. Both frames must be unique on `keys`.
+    A matched row takes the `update` columns from the incoming row, nulls too, and keeps the rest; it is
+    'unchanged' if that makes no difference. A new row takes all it brings, and null for the columns it lacks.
+    Both frames must be unique on `keys`.
     """
     offered = set(incoming.columns)
+    taken = offered.intersection(update).difference(keys)
 
     def merged(name: str) -> str:
         if name in keys:
             return name
         if name not in offered:
             return f"old_{name} AS {name}"
-        if name in update:
+        if name in taken:
             return f"IF(is_incoming, new_{name}, old_{name}) AS {name}"
         return f"IF(is_stored, old_{name}, new_{name}) AS {name}"
 
-    action = f"CASE WHEN is_stored IS NULL THEN '{INSERTED}' WHEN is_incoming THEN '{UPDATED}' ELSE '{KEPT}' END"
+    same = " AND ".join(["true", *[f"old_{name} <=> new_{name}" for name in stored.columns if name in taken]])
+    action = f"""
+        CASE WHEN is_stored IS NULL THEN '{INSERTED}' WHEN is_incoming IS NULL THEN '{KEPT}'
+             WHEN {same} THEN '{UNCHANGED}' ELSE '{UPDATED}' END"""
     return pair_up(stored, incoming, keys).selectExpr(*map(merged, stored.columns), f"{action} AS {ACTION}")
 
 

@@ -1,8 +1,9 @@
-"""Session set-up, and two conveniences for jobs that run in one."""
+"""Session set-up, and a few conveniences for jobs that run in one."""
 
 import json
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -31,9 +32,20 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.config(map={"spark.ui.enabled": "false", **TUNING, **(settings or {})}).getOrCreate()
 
 
-def concurrently(
-    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
-) -> dict[Item, Result]:
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, apply those of the settings that the session hasn't chosen a value for."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    try:
+        for name in unset:
+            spark.conf.set(name, settings[name])
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
+def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:
     """Submit `work` for all items at once, so that small tables don't leave the cluster idle.
 
     All of them run to their end; the first failure is raised afterwards.

@@ -58,7 +58,7 @@ def conduct_records(lines: DataFrame) -> DataFrame:
 
 def without_copies(records: DataFrame) -> DataFrame:
     """Each line once, however often it was landed. Jobs that keep one record per key can skip this shuffle."""
-    return records.dropDuplicates(list(CONDUCT_ORDER))
+    return records.dropDuplicates(["line_no", "file_name"])
 
 
 def latest_conduct(records: DataFrame) -> DataFrame:

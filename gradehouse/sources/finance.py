@@ -43,17 +43,17 @@ def _opens_with(text: Column, bracket: str) -> Column:
 
 
 def _typed(name: str, kind: str) -> Column:
-    """A field's value if it is of the declared kind, else null. An amount may also be a number in a string.
-
-    Of all JSON values only a string casts to binary. That test is several times faster than asking for the type.
-    """
-    string, written = F.expr(f"CAST(try_cast({name} AS binary) AS string)"), F.col(name).try_cast("string")
-    if kind == "string":
-        return string.alias(name)
-    if kind == "boolean":
-        return F.when(string.isNull() & written.isin("true", "false"), written == "true").alias(name)
-    value = written.try_cast("double")
-    return F.when(string.isNotNull(), number(string)).when(F.abs(value) < NUMBER_LIMIT, value).alias(name)
+    """A field's value if it is of the declared kind, else null. An amount may also be a number in a string."""
+    field = F.col(name)
+    found = F.schema_of_variant(field)
+    if kind != "double":
+        return F.when(found == kind.upper(), field.try_cast(kind)).alias(name)
+    value = field.try_cast("double")
+    return (
+        F.when(found == "STRING", number(field.try_cast("string")))
+        .when((found != "BOOLEAN") & (F.abs(value) < NUMBER_LIMIT), value)
+        .alias(name)
+    )
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:

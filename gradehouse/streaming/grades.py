@@ -5,14 +5,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradehouse.functions.numbers import rounded_mean
+from gradehouse.functions.numbers import rounded_ratio, score_sum
 from gradehouse.functions.scales import PASS_MARK, is_warned
 from gradehouse.functions.statuses import WITHDRAWN
 from gradehouse.names import COURSE, ENROLMENT, GPA, INSTRUCTOR, STUDENT, TERM, TOTAL
-from gradehouse.operators.joins import broadcast_if_small
+from gradehouse.operators.joins import broadcast_if_small, shuffle_if_large
 from gradehouse.sources import schemas
 from gradehouse.sources.bundle import Sources
-from gradehouse.streaming.runtime import KeyedTable, StreamJob
+from gradehouse.storage.table import Table
+from gradehouse.streaming.runtime import KeyedTable, StreamJob, has_batch
 from gradehouse.warehouse.model import GRADE_FACT
 from gradehouse.warehouse.star import SourceStar
 from gradehouse.warehouse.summary import best_attempt_totals
@@ -22,42 +23,48 @@ MARKING_DAYS = 21
 
 
 class WeeklyMarkingStream(StreamJob):
-    """Marks, failures and mean total per course and week of marking. The state is one row for each of those."""
+    """Marks, failures and mean total per course and week of marking.
+
+    The stored sums are the only state. Each batch is added to them and committed together with its batch id,
+    so it counts exactly once. Grades are summed per enrolment before the join, which defuses a hot one.
+    """
 
     inputs = (schemas.GRADES,)
 
     def __init__(self, spark: SparkSession, path: str, registrar: Sources):
         super().__init__(spark, path, registrar)
-        self.courses = registrar[schemas.ENROLMENTS].select(ENROLMENT, COURSE).dropna()
-        schema = "ma_hoc_phan string, week_start date, marks bigint, failures bigint, mean_score decimal(4,2)"
-        self.figures = KeyedTable(spark, f"{path}/weekly_marking", schema, [COURSE, "week_start"])
+        schema = "ma_hoc_phan string, week_start date, marks bigint, failures bigint, totals bigint, sum decimal(18,2)"
+        self.sums = Table(spark, f"{path}/weekly_marking", schema)
 
-    def changes(self, *streams: DataFrame) -> DataFrame:
-        (grades,) = streams
-        return (
-            grades.where(F.isnotnull("ngay_cham"))
-            .join(self.courses, ENROLMENT)
-            .groupBy(COURSE, F.trunc(F.to_date("ngay_cham"), "week").alias("week_start"))
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        if has_batch(self.sums, batch_id):
+            return
+        arrived = (
+            batch.where(F.isnotnull("ngay_cham"))
+            .groupBy(ENROLMENT, F.trunc(F.to_date("ngay_cham"), "week").alias("week_start"))
             .agg(
                 F.count("*").alias("marks"),
                 F.count_if(F.col(TOTAL) < PASS_MARK).alias("failures"),
-                rounded_mean(TOTAL, 4).alias("mean_score"),
+                F.count(TOTAL).alias("totals"),
+                score_sum(TOTAL).alias("sum"),
             )
+            .join(shuffle_if_large(self.registrar[schemas.ENROLMENTS]).select(ENROLMENT, COURSE).dropna(), ENROLMENT)
+            .drop(ENROLMENT)
         )
-
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.figures.upsert(batch, batch_id)
+        added = [F.sum(name).alias(name) for name in ("marks", "failures", "totals", "sum")]
+        weeks = arrived.unionByName(self.sums.read()).groupBy(COURSE, "week_start")
+        self.sums.replace(weeks.agg(*added), batch_id=batch_id)
 
     def result(self) -> DataFrame:
-        return self.figures.read()
+        return self.sums.read().withColumn("mean_score", rounded_ratio("sum", "totals", 4, 2)).drop("totals", "sum")
 
 
 class OverdueGradesStream(StreamJob):
     """Enrolments marked late or not at all, from the streams of enrolments and of grades.
 
     A stream-stream outer join would need a watermark, and would give up on grades behind it. Instead both
-    streams feed one aggregate per enrolment, so either side may come first. Its state grows with the
-    enrolments, so a large university should choose the RocksDB state store.
+    streams feed one aggregate per enrolment, so either side may come first. Its state is one small row per
+    enrolment, kept on disk.
     """
 
     inputs = (schemas.ENROLMENTS, schemas.GRADES)

@@ -9,12 +9,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gradehouse.operators.dedup import keep_last
+from gradehouse.session import default_settings
 from gradehouse.sources.bundle import Sources
 from gradehouse.sources.schemas import DELIVERED
 from gradehouse.storage.table import Table
 
 BATCH = "batch_id"
 
+# State that never expires would outgrow the heap, where Spark keeps it by default.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+
+def has_batch(table: Table, batch_id: int) -> bool:
+    """Whether a table whose writes note their `batch_id` already holds this batch."""
+    return table.notes().get(BATCH, -1) >= batch_id
+
 
 class KeyedTable:
     """A stored table with one row per key, where an upsert costs only as much as the rows it brings.
@@ -92,4 +107,5 @@ class StreamJob(ABC):
         ]
         writer = self.changes(*streams).writeStream.outputMode("update").foreachBatch(self.store)
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return writer.option("checkpointLocation", f"{self.path}/checkpoint").trigger(**trigger).start()
+        with default_settings(self.spark, STATE_ON_DISK):
+            return writer.option("checkpointLocation", f"{self.path}/checkpoint").trigger(**trigger).start()

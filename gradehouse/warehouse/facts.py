@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from gradehouse.names import COURSE, CREDITS, ENROLMENT, INSTRUCTOR, STUDENT, TERM
 from gradehouse.operators.dedup import keep_first
 from gradehouse.operators.joins import broadcast_if_small, shuffle_if_large
-from gradehouse.operators.merge import ACTION, INSERTED, UPDATED, upsert
+from gradehouse.operators.merge import ACTION, INSERTED, UNCHANGED, UPDATED, upsert
 from gradehouse.operators.tally import Tally
 from gradehouse.operators.versions import IS_CURRENT, VERSION
 from gradehouse.session import concurrently
+from gradehouse.storage.scratch import materialise
 from gradehouse.storage.table import Table
 from gradehouse.warehouse import conform
 from gradehouse.warehouse.model import (
@@ -73,27 +74,40 @@ def resolve_keys(warehouse: Warehouse, fact: Fact, conformed: DataFrame) -> Data
 
 
 def upsert_fact(warehouse: Warehouse, fact: Fact, conformed: DataFrame) -> dict[str, int]:
-    """Upsert conformed rows into a fact, and count those `inserted`, `updated` and `unresolved`.
+    """Upsert conformed rows into a fact, and count those `inserted`, `updated`, `unchanged` and `unresolved`.
 
     A stored row keeps its key, its enrolment id and its first load time. Only the terms that occur in
-    `conformed` are read and rewritten; finding them reads it once more, so it is best a stored table.
+    `conformed` are compared; finding them reads it once more, so it is best a stored table.
     """
     table, tally = warehouse.tables[fact.name], Tally()
     incoming = resolve_keys(warehouse, fact, tally.watch(conformed, offered=True))
+    counts = dict.fromkeys((INSERTED, UPDATED, UNCHANGED), 0)
     if table.folders():
-        terms = _term_keys(warehouse, conformed.select(TERM).distinct())
+        stored = table.read().where(F.col(TERM_KEY).isin(_term_keys(warehouse, conformed.select(TERM).distinct())))
         update = set(incoming.columns) - {fact.key, ENROLMENT, "ngay_load"}
-        merged = upsert(table.read().where(F.col(TERM_KEY).isin(terms)), incoming, fact.grain, update)
-        action = F.col(ACTION)
-        table.replace_partitions(tally.watch(merged, inserted=action == INSERTED, updated=action == UPDATED), terms)
-        counts = {INSERTED: tally[INSERTED], UPDATED: tally[UPDATED]}
+        merged = upsert(stored, incoming, fact.grain, update)
+        merged = tally.watch(merged, **{action: F.col(ACTION) == action for action in counts})
+        _apply_changes(table, fact.key, merged.where(F.col(ACTION).isin(INSERTED, UPDATED)).drop(ACTION))
+        counts = {action: tally[action] for action in counts}
     else:
-        counts = {INSERTED: table.replace(incoming), UPDATED: 0}
+        counts[INSERTED] = table.replace(incoming)
     counts["unresolved"] = tally["offered"] - sum(counts.values())
     log.info("%s: %s", fact.name, counts)
     return counts
 
 
+def _apply_changes(table: Table, key: str, changes: DataFrame) -> None:
+    """Rewrite only the terms that have changed rows.
+
+    A night brings all rows again but changes few. Once those are written Spark knows how few, and swaps them
+    in without shuffling the others a second time.
+    """
+    changes = materialise(changes, "changes")
+    if terms := [term for (term,) in changes.select(TERM_KEY).distinct().collect()]:
+        others = table.read().where(F.col(TERM_KEY).isin(terms)).join(changes.select(key), key, "left_anti")
+        table.replace_partitions(others.unionByName(changes), terms)
+
+
 def replace_term(warehouse: Warehouse, fact: Fact, conformed: DataFrame, term: str) -> int:
     """Put the conformed rows of one term in place of all its stored rows, and count them."""
     terms = warehouse.members(TERM_DIMENSION).where(F.col(TERM) == term).select(TERM)
@@ -113,14 +127,14 @@ def repoint_facts(warehouse: Warehouse) -> dict[str, int]:
     What to move is read from the dimension, not handed over by the merge. So a job that stopped between
     the two steps is put right by the next one. Terms without such rows are not rewritten.
     """
-    tables = {name: warehouse.tables[name] for name in [*(fact.name for fact in FACTS), SUMMARY]}
-    counts = dict.fromkeys(tables, 0)
-    if filled := [name for name, table in tables.items() if table.folders()]:
-        students = warehouse.read(STUDENT_DIMENSION.name)
-        closed = students.where(~F.col(IS_CURRENT)).select(STUDENT, STUDENT_KEY)
+    counts = dict.fromkeys([*(fact.name for fact in FACTS), SUMMARY], 0)
+    students = warehouse.read(STUDENT_DIMENSION.name)
+    closed = students.where(~F.col(IS_CURRENT)).select(STUDENT, STUDENT_KEY)
+    if not closed.isEmpty():
         current = students.where(F.col(IS_CURRENT) & (F.col(VERSION) > 1))
         moves = closed.join(current.select(STUDENT, F.col(STUDENT_KEY).alias("current_key")), STUDENT).drop(STUDENT)
-        counts |= concurrently(warehouse.spark, lambda name: _repoint(tables[name], moves), filled)
+        moves = materialise(moves, "moves")
+        counts = concurrently(warehouse.spark, lambda name: _repoint(warehouse.tables[name], moves), counts)
     log.info("rows moved to current student versions: %s", counts)
     return counts
 

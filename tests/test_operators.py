@@ -33,12 +33,13 @@ def test_one_whole_row_is_kept_per_key(spark, order):
 
 
 def test_upsert_overwrites_only_the_update_columns_and_those_with_nulls_too(spark):
-    stored = frame(spark, "id int, name string, born int, serial int", (1, "old", 1990, 7), (2, "old", 1991, 8))
-    incoming = frame(spark, "id int, name string, born int", (2, None, 2001), (3, "new", 2002))
+    stored = frame(spark, "id int, name string, born int, serial int", (1, "old", 1990, 7), (2, "old", 1991, 8), [4])
+    incoming = frame(spark, "id int, name string, born int", (2, None, 2001), (3, "new", 2002), (4, None, 2003))
     assert values(upsert(stored, incoming, ["id"], update=["name"])) == [
         (1, "old", 1990, 7, "kept"),
         (2, None, 1991, 8, "updated"),
         (3, "new", 2002, None, "inserted"),
+        (4, None, None, None, "unchanged"),
     ]
 
 

@@ -1,6 +1,7 @@
 """The streaming jobs, stopped and started anew between deliveries that come late, twice or out of order."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,7 +12,7 @@ from gradehouse.session import literal_frame
 from gradehouse.sources import schemas
 from gradehouse.streaming.feeds import ConductStream, DebtStream, StatusStream
 from gradehouse.streaming.grades import OverdueGradesStream, WarningStream, WeeklyMarkingStream
-from gradehouse.streaming.runtime import KeyedTable
+from gradehouse.streaming.runtime import STATE_ON_DISK, KeyedTable
 from tests.campus import AUTUMN, SPRING, SPRING_2
 from tests.support import by_key, frame, values
 
@@ -105,6 +106,8 @@ def test_enrolments_and_grades_find_each_other_in_either_order(campus, deliver):
     assert overdue(job) == {in_time: (50, "missing")}
     job = deliver(OverdueGradesStream, others, [campus.grade(in_time, 5, ngay_cham="2024-02-04T23:00:00")], crash=True)
     assert overdue(job) == {late: (22, "late"), missing: (50, "missing")}
+    assert any(Path(job.path).glob("checkpoint/state/**/*.changelog"))
+    assert not any(job.spark.conf.get(name, None) for name in STATE_ON_DISK)
 
 
 def test_a_gpa_rises_with_a_retake_and_vanishes_with_a_blanked_grade(campus, deliver):

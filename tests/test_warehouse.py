@@ -74,7 +74,7 @@ def test_the_status_sync_compares_exactly_and_takes_nothing_else(warehouse, camp
     }
 
 
-def test_an_upsert_keeps_identity_and_rewrites_only_the_terms_it_brings(warehouse, campus):
+def test_an_upsert_keeps_identity_and_rewrites_only_the_terms_that_change(warehouse, campus):
     campus.students("S1", "S2")
     campus.course("C1")
     campus.attempt("S1", "C1", AUTUMN, 5)
@@ -86,10 +86,10 @@ def test_an_upsert_keeps_identity_and_rewrites_only_the_terms_it_brings(warehous
     campus.attempt("S1", "C1", SPRING, 8)
     campus.grade(campus.enrol("S2", "C1", SPRING, ma_giang_vien="unknown"), 6)
     campus.attempt("S9", "C1", SPRING, 7)
-    counts = facts.upsert_fact(warehouse, GRADES, conform.conformed(campus.sources().for_term(SPRING), GRADES.name))
+    counts = facts.upsert_fact(warehouse, GRADES, conform.conformed(campus.sources(), GRADES.name))
     after = warehouse.read(GRADES.name)
 
-    assert counts == {"inserted": 1, "updated": 1, "unresolved": 1}
+    assert counts == {"inserted": 1, "updated": 1, "unchanged": 1, "unresolved": 1}
     expected = [("S1", AUTUMN, 5, "T1"), ("S1", SPRING, 8, "T1"), ("S2", SPRING, 6, None)]
     assert values(after, STUDENT, TERM, TOTAL, "ma_giang_vien") == expected
     identity = (STUDENT, TERM, GRADES.key, ENROLMENT, "ngay_load", "nguon_du_lieu")
