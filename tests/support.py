@@ -23,6 +23,8 @@ def local_session(folder: Path) -> SparkSession:
         "spark.sql.warehouse.dir": str(folder / "catalog"),
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
+        # On so few rows the optimising compiler never earns back the time it takes.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
     spark = build_session("local[*]", settings)
     spark.sparkContext.setLogLevel("ERROR")
