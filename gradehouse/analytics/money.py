@@ -6,9 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradehouse.analytics.standing import running_standing
-from gradehouse.functions.numbers import or_zero
+from gradehouse.functions.columns import first_match, or_zero, translate_value
 from gradehouse.functions.terms import is_summer
-from gradehouse.functions.text import translate_value
 from gradehouse.names import COHORT, CREDITS, MAJOR, STUDENT, TERM
 from gradehouse.operators.ranking import rank_large_groups
 from gradehouse.warehouse.star import Star
@@ -59,16 +58,16 @@ def scholarship_allocation(star: Star, quota_percent: int = 10) -> DataFrame:
     There are only some hundred such groups and each grows with the university, so they are ranked without a
     window. Ineligible candidates rank last: they count towards the quota but take nobody's place.
     """
-    reaches = [
-        F.when((F.col("diem_rl") >= conduct) & (F.col("gpa_in_term") >= Decimal(gpa)), tier)
+    best_tier = first_match(
+        ((F.col("diem_rl") >= conduct) & (F.col("gpa_in_term") >= Decimal(gpa)), tier)
         for tier, (conduct, gpa, _, _) in enumerate(SCHOLARSHIP_TIERS)
-    ]
+    )
     candidates = (
         running_standing(star)
         .select(STUDENT, TERM, "gpa_in_term")
         .join(star.students.select(STUDENT, MAJOR, COHORT), STUDENT)
         .join(star.conduct, [STUDENT, TERM])
-        .withColumn("tier", F.when(~F.col("bi_ky_luat"), F.coalesce(*reaches)))
+        .withColumn("tier", F.when(~F.col("bi_ky_luat"), best_tier))
         .select(STUDENT, TERM, MAJOR, COHORT, "gpa_in_term", "diem_rl", "tier")
     )
     merit = [F.isnull("tier").asc(), F.desc("gpa_in_term"), F.desc("diem_rl"), F.asc(STUDENT)]
@@ -78,7 +77,7 @@ def scholarship_allocation(star: Star, quota_percent: int = 10) -> DataFrame:
         .withColumn("quota", F.greatest(_percent_of(F.col("group_size"), quota_percent), F.lit(1)))
         .where(F.isnotnull("tier") & (F.col("place") <= F.col("quota")))
         .select(
-            *(STUDENT, TERM, MAJOR, COHORT, "gpa_in_term", "diem_rl", "quota", "place"),
+            STUDENT, TERM, MAJOR, COHORT, "gpa_in_term", "diem_rl", "quota", "place",
             F.get(F.lit(names), "tier").alias("loai_hoc_bong"),
             F.get(F.lit(amounts), "tier").cast("bigint").alias("muc_tien"),
         )

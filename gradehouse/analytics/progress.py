@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradehouse.functions import scales
-from gradehouse.functions.numbers import or_false, rounded_mean, rounded_ratio, sum_where
-from gradehouse.functions.text import translate_value
+from gradehouse.functions.columns import or_false, translate_value
+from gradehouse.functions.numbers import rounded_mean, rounded_ratio, sum_where
 from gradehouse.names import COURSE, CREDITS, ENROLMENT, FACULTY, GPA, MAJOR, PASSED, POINTS, STATUS, STUDENT, TERM
 from gradehouse.operators.joins import broadcast_if_small, shuffle_if_large
 from gradehouse.sources import schemas

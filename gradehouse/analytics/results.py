@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gradehouse.functions.numbers import or_false, percentage, rounded_mean, rounded_ratio, score_sum, sum_where
+from gradehouse.functions.columns import or_false
+from gradehouse.functions.numbers import percentage, rounded_mean, rounded_ratio, score_sum, sum_where
 from gradehouse.functions.text import clean_id
 from gradehouse.names import COURSE, CREDITS, FACULTY, INSTRUCTOR, MAJOR, PASSED, POINTS, STUDENT, TERM, TOTAL
 from gradehouse.operators.joins import broadcast_if_small
@@ -48,8 +49,8 @@ def term_performance(star: Star) -> DataFrame:
         .withColumnsRenamed({"so_dat": "tong_dat", "so_khong_dat": "tong_khong_dat"})
         .join(star.calendar, TERM)
         .select(
-            *(TERM, "nam_hoc", "hoc_ky", "ngay_bat_dau", "tong_sinh_vien", "tong_luot_hoc"),
-            *("diem_trung_binh", "gpa_trung_binh", "tong_dat", "tong_khong_dat", "ty_le_dat_pct"),
+            TERM, "nam_hoc", "hoc_ky", "ngay_bat_dau", "tong_sinh_vien", "tong_luot_hoc",
+            "diem_trung_binh", "gpa_trung_binh", "tong_dat", "tong_khong_dat", "ty_le_dat_pct",
         )
         .orderBy(F.asc_nulls_last("ngay_bat_dau"), TERM)
     )

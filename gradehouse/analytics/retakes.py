@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gradehouse.functions.numbers import or_false
+from gradehouse.functions.columns import or_false
 from gradehouse.functions.statuses import STUDYING
 from gradehouse.functions.terms import SUMMER
 from gradehouse.names import COURSE, CREDITS, PASSED, RETAKE, STATUS, STUDENT, TERM, TOTAL

@@ -5,10 +5,10 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gradehouse.functions.numbers import or_zero, percentage, rounded_mean, rounded_ratio, sum_where
+from gradehouse.functions.columns import or_zero, translate_value
+from gradehouse.functions.numbers import percentage, rounded_mean, rounded_ratio, sum_where
 from gradehouse.functions.scales import is_warned
 from gradehouse.functions.statuses import DROPPED_OUT, GRADUATED, ON_LEAVE, STUDY_STATUSES
-from gradehouse.functions.text import translate_value
 from gradehouse.names import COHORT, CREDITS, MAJOR, PASSED, POINTS, STATUS, STUDENT, TERM, TOTAL
 from gradehouse.warehouse.star import Star
 from gradehouse.warehouse.summary import by_student, credit_weighted

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradehouse.functions import scales
-from gradehouse.functions.numbers import or_false, percentage, rounded_mean
+from gradehouse.functions.columns import or_false, translate_value
+from gradehouse.functions.numbers import percentage, rounded_mean
 from gradehouse.functions.statuses import GRADUATED
-from gradehouse.functions.text import translate_value
 from gradehouse.names import (
     COHORT,
     COMPONENTS,
@@ -60,11 +60,11 @@ def transcript(star: Star) -> DataFrame:
         .join(courses, COURSE)
         .join(star.calendar.select(TERM, "nam_hoc", "hoc_ky"), TERM)
         .select(
-            *(STUDENT, COURSE, TERM),
+            STUDENT, COURSE, TERM,
             *student,
-            *("ten_mon", CREDITS, "bat_buoc", "loai_hoc_phan"),
-            *("ten_giang_vien", "chuc_danh", "nam_hoc", "hoc_ky"),
-            *(*COMPONENTS, TOTAL, LETTER, POINTS, PASSED, RETAKE),
+            "ten_mon", CREDITS, "bat_buoc", "loai_hoc_phan",
+            "ten_giang_vien", "chuc_danh", "nam_hoc", "hoc_ky",
+            *COMPONENTS, TOTAL, LETTER, POINTS, PASSED, RETAKE,
             F.col(CREDITS).alias("tin_chi_mon"),
             "diem_chat_luong",
         )
@@ -77,9 +77,9 @@ def at_risk_students(star: Star) -> DataFrame:
         star.with_summary(star.students_in_full, debt=True)
         .where(F.col("canh_bao_hoc_vu") | (F.col("muc_do_rui_ro") == scales.HIGH_RISK))
         .select(
-            *(STUDENT, "ho_ten", "ten_khoa", "ten_nganh", "ten_lop", COHORT, STATUS, "ten_co_van"),
-            *(GPA, "gpa_he_10", "xep_loai_hoc_luc", "muc_do_rui_ro", "so_mon_khong_dat", "so_mon_hoc_lai"),
-            *("ty_le_dat", "canh_bao_hoc_vu", "ngay_cap_nhat"),
+            STUDENT, "ho_ten", "ten_khoa", "ten_nganh", "ten_lop", COHORT, STATUS, "ten_co_van",
+            GPA, "gpa_he_10", "xep_loai_hoc_luc", "muc_do_rui_ro", "so_mon_khong_dat", "so_mon_hoc_lai",
+            "ty_le_dat", "canh_bao_hoc_vu", "ngay_cap_nhat",
         )
         .orderBy(GPA, STUDENT)
     )
@@ -115,9 +115,9 @@ def combined_risk(star: Star) -> DataFrame:
         star.with_summary(star.students_in_full, conduct=True, debt=True)
         .where(F.col("muc_do_rui_ro").isin(scales.MEDIUM_RISK, scales.HIGH_RISK))
         .select(
-            *(STUDENT, "ho_ten", COHORT, "ten_nganh", "ten_lop", "ten_co_van"),
-            *(GPA, "xep_loai_hoc_luc", "so_mon_khong_dat", "canh_bao_hoc_vu"),
-            *("diem_rl_trung_binh", "xep_loai_rl_gan_nhat", "tong_no_hoc_phi", "co_no_hoc_phi", "muc_do_rui_ro"),
+            STUDENT, "ho_ten", COHORT, "ten_nganh", "ten_lop", "ten_co_van",
+            GPA, "xep_loai_hoc_luc", "so_mon_khong_dat", "canh_bao_hoc_vu",
+            "diem_rl_trung_binh", "xep_loai_rl_gan_nhat", "tong_no_hoc_phi", "co_no_hoc_phi", "muc_do_rui_ro",
             *[sign.alias(name) for name, sign in signs.items()],
             sum(sign.cast("int") for sign in signs.values()).alias("diem_rui_ro"),
             "ngay_cap_nhat",
@@ -135,8 +135,8 @@ def scholarship_review(star: Star) -> DataFrame:
         .where(F.col(GPA) >= scales.MERIT_GPA)
         .join(disciplined, STUDENT, "left")
         .select(
-            *(STUDENT, "ho_ten", COHORT, "ten_nganh", "ten_lop", GPA, "xep_loai_hoc_luc"),
-            *("diem_rl_trung_binh", "xep_loai_rl_gan_nhat", "co_no_hoc_phi", "duoc_mien_giam"),
+            STUDENT, "ho_ten", COHORT, "ten_nganh", "ten_lop", GPA, "xep_loai_hoc_luc",
+            "diem_rl_trung_binh", "xep_loai_rl_gan_nhat", "co_no_hoc_phi", "duoc_mien_giam",
             scales.band(GPA, PROPOSED_SCHOLARSHIPS).alias("loai_hoc_bong_de_xuat"),
             (well_behaved & ~F.col("co_no_hoc_phi")).alias("du_dieu_kien"),
         )
@@ -183,7 +183,7 @@ def graduate_downgrades(star: Star) -> DataFrame:
         .withColumn("tong_tc_ct", translate_value(MAJOR, scales.PROGRAMME_CREDITS).cast("bigint"))
         .where(~scales.is_warned(GPA) & failed_more_than(DOWNGRADE_PERCENT))
         .select(
-            *(STUDENT, "ho_ten", "ten_nganh", COHORT, GPA),
+            STUDENT, "ho_ten", "ten_nganh", COHORT, GPA,
             earned.alias("xep_loai_bang_goc"),
             "tc_rot_lan_dau",
             "tong_tc_ct",

@@ -23,6 +23,7 @@ from gradehouse.session import build_session
 from gradehouse.sources import exports, finance, schemas
 from gradehouse.sources.bundle import Sources
 from gradehouse.sources.conduct import without_copies
+from gradehouse.sources.registrar import RegistrarDatabase
 from gradehouse.storage.zone import RunNotFound, make_run_id
 from gradehouse.streaming.feeds import ConductStream, DebtStream, StatusStream
 from gradehouse.streaming.grades import OverdueGradesStream, WarningStream, WeeklyMarkingStream
@@ -73,7 +74,8 @@ def _sources(lake: Lake, args: Arguments, term: str | None = None) -> Sources:
     if not (args.jdbc_url and args.conduct_folder and args.finance_folder):
         raise ValueError("name the sources: --tables, or --jdbc-url with --conduct-folder and --finance-folder")
     login = {key: os.environ[variable] for key, variable in JDBC_LOGIN.items() if variable in os.environ}
-    return Sources.from_systems(lake.spark, args.jdbc_url, args.conduct_folder, args.finance_folder, login, term)
+    registrar = RegistrarDatabase(lake.spark, args.jdbc_url, login)
+    return Sources.from_systems(registrar, args.conduct_folder, args.finance_folder, term)
 
 
 def nightly(lake: Lake, args: Arguments) -> dict:

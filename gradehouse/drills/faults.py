@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from gradehouse.drills.injection import Dice, Drill, Fault
 from gradehouse.functions import scales
+from gradehouse.functions.columns import or_false, or_zero, translate_value
 from gradehouse.functions.dates import DAY_FORMS, day_in_form
-from gradehouse.functions.numbers import number, or_false, or_zero
+from gradehouse.functions.numbers import number
 from gradehouse.functions.statuses import ENROLMENT_STATUSES, STUDY_STATUSES, STUDYING, canonical_study_status
-from gradehouse.functions.text import translate_value, trim
+from gradehouse.functions.text import trim
 from gradehouse.names import ENROLMENT, EXAM, FEED_TERM, LETTER, PASSED, POINTS, STATUS, STUDENT, TOTAL
 from gradehouse.sources import schemas
 

@@ -11,6 +11,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gradehouse.functions.columns import first_match
+
 DEFAULT_SEED = 2024
 
 _RESOLUTION = 10**9
@@ -66,10 +68,8 @@ class Injection:
         self.drill, self.rows, self.faults = drill, rows, drill.catalogue(dice)
         throw = dice.below(_RESOLUTION, "fault")
         bounds = accumulate(round(fault.rate * _RESOLUTION) for fault in self.faults)
-        hit = F
-        for fault, bound in zip(self.faults, bounds):
-            hit = hit.when(throw < bound, F.when(F.lit(fault.eligible), fault.name))
-        self._marked = rows.withColumn("fault", hit)
+        names = [F.when(F.lit(fault.eligible), fault.name) for fault in self.faults]
+        self._marked = rows.withColumn("fault", first_match(zip((throw < bound for bound in bounds), names)))
 
     def damaged(self) -> DataFrame:
         """The rows as the faults leave them, in their own columns and types."""
@@ -105,7 +105,4 @@ class Injection:
 
 
 def _by_fault(values: Mapping[str, Column], otherwise: Column | None = None) -> Column:
-    chain = F
-    for name, value in values.items():
-        chain = chain.when(F.col("fault") == name, value)
-    return chain.otherwise(otherwise)
+    return first_match((F.col("fault") == name, value) for name, value in values.items()).otherwise(otherwise)

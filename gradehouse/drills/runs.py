@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from gradehouse.drills.faults import GATE_DRILLS
 from gradehouse.drills.injection import DEFAULT_SEED, Drill, Injection
-from gradehouse.functions.numbers import or_false, or_zero, percentage
+from gradehouse.functions.columns import or_false, or_zero
+from gradehouse.functions.numbers import percentage
 from gradehouse.operators.joins import union_all
 from gradehouse.quality.gate import LANDING_SUITES
 from gradehouse.quality.rules import Suite, evaluate, load_suite

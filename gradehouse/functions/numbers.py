@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gradehouse.functions.text import as_column, trim
+from gradehouse.functions.columns import as_column, or_zero
+from gradehouse.functions.text import trim
 
 # Anything of this size or more is a typing accident, not an amount or a score.
 NUMBER_LIMIT = 10**12
@@ -52,16 +53,6 @@ def rounded_mean(score: Column | str, digits: int) -> Column:
     return rounded_ratio(score_sum(score), F.count(score), digits, 2)
 
 
-def or_zero(value: Column | str) -> Column:
-    """The value, or 0 if it is null."""
-    return F.coalesce(value, F.lit(0))
-
-
-def or_false(flag: Column | str) -> Column:
-    """The flag, or false if it is null."""
-    return F.coalesce(flag, F.lit(False))
-
-
 def sum_where(condition: Column, value: Column | str) -> Column:
     """Aggregate: the sum of the value over the rows that meet the condition, 0 without any."""
     return or_zero(F.sum(F.when(condition, as_column(value))))

@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gradehouse.functions.text import as_column, translate_value
+from gradehouse.functions.columns import as_column, first_match, translate_value
 from gradehouse.names import COMPONENTS
 
 # The weights of attendance, coursework, midterm and exam in a course's total.
@@ -57,10 +57,9 @@ def band(value: Column | str, steps: Sequence[tuple[Any, Any]], rest: Any = None
     Values below every step or above `top` get `rest`; null stays null. Bounds given as text are exact decimals.
     """
     value = as_column(value)
-    chain = F if top is None else F.when(value > top, rest)
-    for bound, label in steps:
-        chain = chain.when(value >= (Decimal(bound) if isinstance(bound, str) else bound), label)
-    return chain.when(value.isNotNull(), rest)
+    too_high = [] if top is None else [(value > top, rest)]
+    reached = [(value >= (Decimal(bound) if isinstance(bound, str) else bound), label) for bound, label in steps]
+    return first_match([*too_high, *reached, (value.isNotNull(), rest)])
 
 
 def weighted_total() -> Column:
@@ -70,10 +69,12 @@ def weighted_total() -> Column:
 
 
 def letter(total: Column | str) -> Column:
+    """The letter that a total earns; null for an unmarked grade."""
     return band(total, [(bound, name) for bound, name, _ in GRADES], "F", TOP_SCORE)
 
 
 def grade_points(total: Column | str) -> Column:
+    """The points from 0 to 4 that a total earns; null for an unmarked grade."""
     steps = [(bound, Decimal(points)) for bound, _, points in GRADES]
     return band(total, steps, Decimal("0.0"), TOP_SCORE).cast("decimal(3,2)")
 
@@ -84,6 +85,7 @@ def has_passed(total: Column | str) -> Column:
 
 
 def academic_class(gpa: Column | str) -> Column:
+    """The class that a GPA earns, down to weak."""
     return band(gpa, CLASSES, WEAK)
 
 
@@ -99,6 +101,7 @@ def one_class_lower(name: Column | str) -> Column:
 
 
 def is_warned(gpa: Column | str) -> Column:
+    """Whether the GPA is under the line for an academic warning."""
     return as_column(gpa) < WARNING_GPA
 
 

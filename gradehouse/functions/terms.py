@@ -3,13 +3,15 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gradehouse.functions.text import as_column, clean_id
+from gradehouse.functions.columns import as_column
+from gradehouse.functions.text import clean_id
 from gradehouse.names import TERM
 
 SUMMER = "HK3"
 
 
 def is_summer(code: Column | str = TERM) -> Column:
+    """Whether the code names a summer term. All other terms are called regular."""
     return as_column(code).contains(SUMMER)
 
 

@@ -1,11 +1,10 @@
 """Cleaning of hand-entered text."""
 
-from collections.abc import Mapping
-from typing import Any
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from gradehouse.functions.columns import as_column
+
 # The characters with Unicode's White_Space property. Spark's own trim drops only the plain space.
 WHITE_SPACE = (
     " \t\n\x0b\x0c\r\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
@@ -16,10 +15,6 @@ WHITE_SPACE = (
 PLACEHOLDERS = ("", "none", "nan")
 
 
-def as_column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
-
-
 def trim(text: Column | str) -> Column:
     """Drop Unicode white space, such as tabs and no-break spaces, at both ends."""
     return F.btrim(text, F.lit(WHITE_SPACE))
@@ -57,9 +52,3 @@ def full_name(family: Column | str = "ho", given: Column | str = "ten") -> Colum
 def matches_whole(text: Column | str, pattern: str) -> Column:
     """Whether all of the text matches; unlike with `$`, a final line break is not overlooked."""
     return as_column(text).rlike(rf"\A(?:{pattern})\z")
-
-
-def translate_value(value: Column | str, mapping: Mapping[Any, Any]) -> Column:
-    """Look the value up in a short fixed list; null if it isn't listed."""
-    entries = [F.lit(part) for entry in mapping.items() for part in entry]
-    return F.try_element_at(F.create_map(*entries), as_column(value))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradehouse.analytics.standing import TERM_GPA, regular_term_gpa
-from gradehouse.functions.numbers import or_false, or_zero
+from gradehouse.functions.columns import or_false, or_zero
 from gradehouse.functions.scales import TOP_CONDUCT, TOP_SCORE, is_warned
 from gradehouse.functions.statuses import DROPPED_OUT
 from gradehouse.models.learning import FEATURES, feature_array, fit_mean, fit_probability

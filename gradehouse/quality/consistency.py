@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradehouse.functions import scales
-from gradehouse.functions.numbers import number, or_zero
+from gradehouse.functions.columns import first_match, or_zero
+from gradehouse.functions.numbers import number
 from gradehouse.functions.statuses import DROPPED_OUT
 from gradehouse.functions.text import is_blank, trim
 from gradehouse.names import COMPONENTS, COURSE, ENROLMENT, FEED_TERM, INSTRUCTOR, LETTER, STATUS, STUDENT, TERM, TOTAL
@@ -88,7 +89,7 @@ def _violations(rows: DataFrame, broken: Mapping[str, Column]) -> DataFrame:
 
 
 def _by_rule(columns: Mapping[str, str]) -> Column:
-    return F.coalesce(*[F.when(F.col("rule") == rule, F.col(column)) for rule, column in columns.items()])
+    return first_match((F.col("rule") == rule, F.col(column)) for rule, column in columns.items())
 
 
 def finance_violations(records: DataFrame) -> DataFrame:
@@ -133,6 +134,6 @@ def grade_violations(grades: DataFrame, enrolments: DataFrame) -> DataFrame:
             "rule",
             _by_rule({name: name for name in scores}).alias("bad_score"),
             _by_rule({LETTER: LETTER}).alias("bad_letter"),
-            *(STUDENT, COURSE, TERM, INSTRUCTOR),
+            STUDENT, COURSE, TERM, INSTRUCTOR,
         )
     )

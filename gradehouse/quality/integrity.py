@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradehouse.functions.numbers import or_zero
+from gradehouse.functions.columns import or_zero
 from gradehouse.functions.scales import TOP_SCORE
 from gradehouse.names import COMPONENTS, COURSE, CREDITS, ENROLMENT, FACULTY, INSTRUCTOR, MAJOR, STUDENT, TERM, TOTAL
 from gradehouse.operators.joins import union_all

@@ -24,7 +24,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradehouse.functions.numbers import number, or_zero, percentage
+from gradehouse.functions.columns import or_zero
+from gradehouse.functions.numbers import number, percentage
 from gradehouse.functions.text import matches_whole
 from gradehouse.operators.joins import union_all
 
@@ -99,8 +100,8 @@ def evaluate(rows: DataFrame, suite: Suite, by: Sequence[str] = ()) -> DataFrame
     success = F.col("checked") - F.col("unexpected") >= F.col("checked") * F.col("minimum")
     message = F.format_string(
         "[%s] %s: %s on %s(%s) finds %s%% unexpected (%d of %d); at least %s must be good",
-        *("suite", "rule", "kind", "dataset", "columns"),
-        *(percentage("unexpected", "checked"), "unexpected", "checked", F.col("minimum").cast("double")),
+        "suite", "rule", "kind", "dataset", "columns",
+        percentage("unexpected", "checked"), "unexpected", "checked", F.col("minimum").cast("double"),
     )
     return results.withColumns({"success": success, "message": F.when(~success, message)})
 

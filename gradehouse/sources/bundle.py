@@ -12,7 +12,7 @@ from gradehouse.operators.joins import shuffle_if_large
 from gradehouse.sources import schemas
 from gradehouse.sources.conduct import conduct_records, latest_conduct, read_conduct_folder
 from gradehouse.sources.finance import finance_records, latest_finance, read_finance_folder
-from gradehouse.sources.registrar import read_registrar
+from gradehouse.sources.registrar import RegistrarDatabase
 
 
 class Sources:
@@ -49,20 +49,16 @@ class Sources:
 
     @classmethod
     def from_systems(
-        cls,
-        spark: SparkSession,
-        jdbc_url: str,
-        conduct_folder: str,
-        finance_folder: str,
-        jdbc_properties: Mapping[str, str] | None = None,
-        term: str | None = None,
+        cls, registrar: RegistrarDatabase, conduct_folder: str, finance_folder: str, term: str | None = None
     ) -> "Sources":
         """Sources from the registrar's database and the two folders of feed files, whole or for one term."""
-        feeds = {
-            schemas.CONDUCT: partial(read_conduct_folder, spark, conduct_folder, term),
-            schemas.FINANCE: partial(read_finance_folder, spark, finance_folder, term),
-        }
-        return cls(feeds).replacing(read_registrar(spark, jdbc_url, jdbc_properties, term))
+        return cls(
+            {
+                **{table: partial(registrar.read, table, term) for table in schemas.REGISTRAR},
+                schemas.CONDUCT: partial(read_conduct_folder, registrar.spark, conduct_folder, term),
+                schemas.FINANCE: partial(read_finance_folder, registrar.spark, finance_folder, term),
+            }
+        )
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:

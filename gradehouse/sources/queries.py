@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradehouse.functions.numbers import or_zero
+from gradehouse.functions.columns import or_zero
 from gradehouse.names import STUDENT
 from gradehouse.operators.tally import Tally
 from gradehouse.sources import exports, finance, schemas

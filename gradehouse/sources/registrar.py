@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -9,57 +10,55 @@ from pyspark.sql.types import StructType
 from gradehouse.session import concurrently
 from gradehouse.sources import schemas
 
-# The tables that grow, and the column by whose ranges each is read in parallel.
-SPLIT_COLUMNS = {
+# The tables that grow, and the number or day by whose ranges each is read in parallel.
+SPLIT_BY = {
     schemas.INSTRUCTORS: "ngay_tuyen_dung",
-    schemas.CLASSES: "ngay_tao",
+    schemas.CLASSES: "CAST(ngay_tao AS DATE)",
     schemas.STUDENTS: "ngay_sinh",
     schemas.ENROLMENTS: "ma_dang_ky",
     schemas.GRADES: "ma_diem",
 }
 
 
-def read_registrar(
-    spark: SparkSession,
-    url: str,
-    properties: Mapping[str, str] | None = None,
-    term: str | None = None,
-    connections: int = 8,
-) -> dict[str, DataFrame]:
-    """The registrar's nine tables in their declared schemas, whole or with one term's enrolments and grades.
+@dataclass(frozen=True)
+class RegistrarDatabase:
+    """The database at `url`, with JDBC `properties` such as the login. A table takes up to `connections` at once."""
 
-    The database does the term filtering. A growing table is read over up to `connections` connections.
-    """
-    if term is not None and not re.fullmatch(r"[\w-]+", term):
-        raise ValueError(f"{term!r} is not a term code")
+    spark: SparkSession
+    url: str
+    properties: Mapping[str, str] = field(default_factory=dict, repr=False)
+    connections: int = 8
 
-    def load(query: str, **options: str) -> DataFrame:
-        reader = spark.read.format("jdbc").options(url=url, fetchsize="10000", preferTimestampNTZ="true")
-        return reader.options(**{**(properties or {}), **options}, dbtable=f"({query}) extracted").load()
+    def read_all(self, term: str | None = None) -> dict[str, DataFrame]:
+        """All nine tables by name."""
+        return concurrently(self.spark, lambda table: self.read(table, term), schemas.REGISTRAR)
 
-    def read_table(table: str) -> DataFrame:
+    def read(self, table: str, term: str | None = None) -> DataFrame:
+        """A table in its declared schema. With `term`, the database sends only that term's enrolments and grades."""
         schema = StructType.fromDDL(schemas.REGISTRAR[table])
         columns, rows = ", ".join(schema.names), f"FROM {table} {_term_condition(table, term)}"
-        if table not in SPLIT_COLUMNS:
-            return load(f"SELECT {columns} {rows}").to(schema)
+        if table not in SPLIT_BY:
+            return self._query(f"SELECT {columns} {rows}").to(schema)
 
-        split = SPLIT_COLUMNS[table]
-        if schema[split].dataType.typeName() == "timestamp_ntz":
-            split = f"CAST({split} AS DATE)"
-        lowest, highest = load(f"SELECT MIN({split}) AS lowest, MAX({split}) AS highest {rows}").first()
+        split = SPLIT_BY[table]
+        lowest, highest = self._query(f"SELECT MIN({split}) AS lowest, MAX({split}) AS highest {rows}").first()
         ranges = {
             "partitionColumn": "split_by",
             "lowerBound": str(lowest),
             "upperBound": str(highest),
-            "numPartitions": str(connections),
+            "numPartitions": str(self.connections),
         }
         query = f"SELECT {columns}, {split} AS split_by {rows}"
-        return load(query, **({} if lowest is None else ranges)).to(schema)
+        return self._query(query, **({} if lowest is None else ranges)).to(schema)
 
-    return concurrently(spark, read_table, schemas.REGISTRAR)
+    def _query(self, query: str, **options: str) -> DataFrame:
+        reader = self.spark.read.format("jdbc").options(url=self.url, fetchsize="10000", preferTimestampNTZ="true")
+        return reader.options(**{**self.properties, **options}, dbtable=f"({query}) extracted").load()
 
 
 def _term_condition(table: str, term: str | None) -> str:
+    if term is not None and not re.fullmatch(r"[\w-]+", term):
+        raise ValueError(f"{term!r} is not a term code")
     in_term = f"WHERE ma_hoc_ky = '{term}'"
     if term and table == schemas.ENROLMENTS:
         return in_term

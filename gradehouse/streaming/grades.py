@@ -101,7 +101,7 @@ class OverdueGradesStream(StreamJob):
         return (
             self.watched.read()
             .select(
-                *(ENROLMENT, TERM, INSTRUCTOR, "marked_on"),
+                ENROLMENT, TERM, INSTRUCTOR, "marked_on",
                 F.datediff(until, "ngay_ket_thuc").alias("days_waited"),
                 F.when(F.isnull("marked_on"), "missing").otherwise("late").alias("state"),
             )

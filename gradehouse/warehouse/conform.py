@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradehouse.functions import scales
+from gradehouse.functions.columns import or_false, or_zero
 from gradehouse.functions.dates import day_in_form
-from gradehouse.functions.numbers import or_false, or_zero, whole_number
+from gradehouse.functions.numbers import whole_number
 from gradehouse.functions.statuses import ENROLLED
 from gradehouse.functions.text import blank_to_null, clean_id, full_name, trim
 from gradehouse.names import (

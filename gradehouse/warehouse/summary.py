@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradehouse.functions import scales
-from gradehouse.functions.numbers import or_false, or_zero, percentage, rounded_ratio, sum_where, weighted_score_sum
+from gradehouse.functions.columns import or_false, or_zero
+from gradehouse.functions.numbers import percentage, rounded_ratio, sum_where, weighted_score_sum
 from gradehouse.functions.statuses import GRADUATED
 from gradehouse.names import COHORT, COURSE, CREDITS, GPA, MAJOR, PASSED, POINTS, RETAKE, STATUS, STUDENT, TERM, TOTAL
 from gradehouse.storage.scratch import materialise

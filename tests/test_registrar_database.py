@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from gradehouse.sources import schemas
 from gradehouse.sources.bundle import Sources
-from gradehouse.sources.registrar import read_registrar
+from gradehouse.sources.registrar import RegistrarDatabase
 from tests.campus import AUTUMN, SPRING, Campus
 from tests.support import values
 
@@ -44,7 +44,7 @@ def url(spark, registrar, tmp_path_factory):
 
 
 def test_every_table_arrives_whole_in_its_declared_schema(spark, registrar, url):
-    tables = read_registrar(spark, url, connections=3)
+    tables = RegistrarDatabase(spark, url, connections=3).read_all()
     assert tables.keys() == schemas.REGISTRAR.keys()
     for name, rows in tables.items():
         assert rows.dtypes == registrar.table(name).dtypes
@@ -53,7 +53,7 @@ def test_every_table_arrives_whole_in_its_declared_schema(spark, registrar, url)
 
 
 def test_a_term_extract_has_that_terms_facts_and_all_students(spark, registrar, url, tmp_path):
-    sources = Sources.from_systems(spark, url, str(tmp_path), str(tmp_path), term=SPRING)
+    sources = Sources.from_systems(RegistrarDatabase(spark, url), str(tmp_path), str(tmp_path), term=SPRING)
     expected = registrar.sources().for_term(SPRING)
     assert sources[schemas.GRADES].count() == 4
     for name in (schemas.STUDENTS, schemas.ENROLMENTS, schemas.GRADES, schemas.CONDUCT, schemas.FINANCE):
@@ -62,4 +62,4 @@ def test_a_term_extract_has_that_terms_facts_and_all_students(spark, registrar,
 
 def test_a_term_cannot_smuggle_sql_in(spark, url):
     with pytest.raises(ValueError, match="not a term code"):
-        read_registrar(spark, url, term="x' OR '1'='1")
+        RegistrarDatabase(spark, url).read(schemas.GRADES, term="x' OR '1'='1")
