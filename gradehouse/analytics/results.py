@@ -19,20 +19,32 @@ from gradehouse.warehouse.summary import by_student
 SKETCH_PRECISION = 14
 
 
+def _partial_figures() -> list[Column]:
+    """Aggregates that can be added up again on a coarser level."""
+    return [F.count("*").alias("attempts"), score_sum(TOTAL).alias("score"), F.count_if(PASSED).alias("passes")]
+
+
 def _result_figures(marked: DataFrame, group: str) -> DataFrame:
     """Attempts, students, means and pass rate per group.
 
-    Spark counts distinct students by first grouping on the student too, which spreads a course that
-    everybody takes over the whole cluster.
+    Summing per student first makes distinct students a plain count, and spreads a course that everybody
+    takes over the whole cluster.
     """
-    return marked.groupBy(group).agg(
-        F.count("*").alias("tong_luot_hoc"),
-        F.count_distinct(STUDENT).alias("tong_sinh_vien"),
-        rounded_mean(TOTAL, 4).alias("diem_trung_binh"),
-        rounded_mean(POINTS, 3).alias("gpa_trung_binh"),
-        F.count_if(PASSED).alias("so_dat"),
-        F.count_if(~F.col(PASSED)).alias("so_khong_dat"),
-        percentage(F.count_if(PASSED), F.count("*")).alias("ty_le_dat_pct"),
+    attempts, passes = F.sum("attempts"), F.sum("passes")
+    return (
+        by_student(marked)
+        .groupBy(STUDENT, group)
+        .agg(*_partial_figures(), score_sum(POINTS).alias("points"))
+        .groupBy(group)
+        .agg(
+            attempts.alias("tong_luot_hoc"),
+            F.count("*").alias("tong_sinh_vien"),
+            rounded_ratio(F.sum("score"), attempts, 4, 2).alias("diem_trung_binh"),
+            rounded_ratio(F.sum("points"), attempts, 3, 2).alias("gpa_trung_binh"),
+            passes.alias("so_dat"),
+            (attempts - passes).alias("so_khong_dat"),
+            percentage(passes, attempts).alias("ty_le_dat_pct"),
+        )
     )
 
 
@@ -78,11 +90,6 @@ def hardest_courses(star: Star, top: int = 5, min_attempts: int = 20) -> DataFra
     )
 
 
-def _partial_figures() -> list[Column]:
-    """Aggregates that can be added up again on a coarser level."""
-    return [F.count("*").alias("attempts"), score_sum(TOTAL).alias("score"), F.count_if(PASSED).alias("passes")]
-
-
 def _mean_and_pass_rate() -> list[Column]:
     attempts = F.sum("attempts")
     return [

@@ -36,6 +36,9 @@ log = logging.getLogger(__name__)
 TERM_KEY_ROOM = 2**9
 COURSE_KEY_ROOM = 2**16
 
+# The most changed rows whose keys, eight bytes each, are broadcast.
+FEW_CHANGES = 1_000_000
+
 
 def _fact_key(fact: Fact) -> Column:
     """A new fact's key: its dimension keys packed into one number.
@@ -99,13 +102,14 @@ def upsert_fact(warehouse: Warehouse, fact: Fact, conformed: DataFrame) -> dict[
 def _apply_changes(table: Table, key: str, changes: DataFrame) -> None:
     """Rewrite only the terms that have changed rows.
 
-    A night brings all rows again but changes few. Once those are written Spark knows how few, and swaps them
-    in without shuffling the others a second time.
+    A night brings all rows again but usually changes few. Their keys are then broadcast, which swaps them in
+    without shuffling the others a second time.
     """
     changes = materialise(changes, "changes")
-    if terms := [term for (term,) in changes.select(TERM_KEY).distinct().collect()]:
-        others = table.read().where(F.col(TERM_KEY).isin(terms)).join(changes.select(key), key, "left_anti")
-        table.replace_partitions(others.unionByName(changes), terms)
+    if per_term := dict(changes.groupBy(TERM_KEY).count().collect()):
+        changed_keys = changes.select(key).hint("broadcast" if sum(per_term.values()) <= FEW_CHANGES else "merge")
+        others = table.read().where(F.col(TERM_KEY).isin(*per_term)).join(changed_keys, key, "left_anti")
+        table.replace_partitions(others.unionByName(changes), per_term)
 
 
 def replace_term(warehouse: Warehouse, fact: Fact, conformed: DataFrame, term: str) -> int:

@@ -154,8 +154,9 @@ SUMMARY_SCHEMA = """
     ty_le_dat decimal(5,2), tong_mon_dang_ky bigint, so_mon_dat bigint, so_mon_khong_dat bigint,
     so_mon_hoc_lai bigint, diem_rl_trung_binh decimal(14,1), xep_loai_rl_gan_nhat string,
     tong_no_hoc_phi bigint, co_no_hoc_phi boolean, duoc_mien_giam boolean, muc_do_rui_ro string,
-    canh_bao_hoc_vu boolean, hoc_ky_gan_nhat string, tc_rot_lan_dau bigint, ty_le_tc_rot decimal(9,2),
-    xep_loai_bang_goc string, xep_loai_bang_chinh_thuc string, bi_ha_bac_bang boolean, ngay_cap_nhat timestamp"""
+    canh_bao_hoc_vu boolean, hoc_ky_gan_nhat string, hoc_ky_key_gan_nhat bigint, tc_rot_lan_dau bigint,
+    ty_le_tc_rot decimal(9,2), xep_loai_bang_goc string, xep_loai_bang_chinh_thuc string,
+    bi_ha_bac_bang boolean, ngay_cap_nhat timestamp"""
 
 STUDENT_KEY = STUDENT_DIMENSION.key
 TERM_KEY = TERM_DIMENSION.key

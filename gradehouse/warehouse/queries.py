@@ -157,4 +157,4 @@ def student_summary_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild and store the summary: one row per student with grades, conduct, debt, risk and degree class."""
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
     rebuild_summary(warehouse, SourceStar.from_folder(spark, data_dir))
-    return warehouse.read(model.SUMMARY).drop(model.STUDENT_KEY, "ngay_cap_nhat")
+    return warehouse.read(model.SUMMARY).drop(model.STUDENT_KEY, "hoc_ky_key_gan_nhat", "ngay_cap_nhat")

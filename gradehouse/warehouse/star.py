@@ -131,6 +131,11 @@ class SourceStar(Star):
     def students_with_major(self) -> DataFrame:
         return conform.students_with_major(self.sources)
 
+    @cached_property
+    def calendar(self) -> DataFrame:
+        """With the keys that a first load would give, which follow the codes."""
+        return term_calendar(self.members(model.TERM_DIMENSION)).withColumn(model.TERM_KEY, F.col("code_no"))
+
     def members(self, dimension: Dimension) -> DataFrame:
         return conform.conformed(self.sources, dimension.name)
 

@@ -13,6 +13,7 @@ from gradehouse.functions.numbers import percentage, rounded_ratio, sum_where, w
 from gradehouse.functions.statuses import GRADUATED
 from gradehouse.names import COHORT, COURSE, CREDITS, GPA, MAJOR, PASSED, POINTS, RETAKE, STATUS, STUDENT, TERM, TOTAL
 from gradehouse.storage.scratch import materialise
+from gradehouse.warehouse.model import TERM_KEY
 
 # Failing more than this percentage of the programme's credits at the first attempt lowers a degree class.
 DOWNGRADE_PERCENT = 5
@@ -78,7 +79,7 @@ def with_results(students: DataFrame, grades: DataFrame, calendar: DataFrame) ->
 
     `hoc_ky_gan_nhat` is the greatest term code, as the warehouse's users know it, not the latest term in time.
     """
-    latest_terms = calendar.select("code_no", F.col(TERM).alias("hoc_ky_gan_nhat"))
+    latest_terms = calendar.selectExpr("code_no", f"{TERM} AS hoc_ky_gan_nhat", f"{TERM_KEY} AS hoc_ky_key_gan_nhat")
     return (
         students.join(best_attempt_totals(grades), STUDENT, "left")
         .join(latest_terms, "code_no", "left")

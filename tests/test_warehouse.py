@@ -74,7 +74,9 @@ def test_the_status_sync_compares_exactly_and_takes_nothing_else(warehouse, camp
     }
 
 
-def test_an_upsert_keeps_identity_and_rewrites_only_the_terms_that_change(warehouse, campus):
+@pytest.mark.parametrize("few_changes", [facts.FEW_CHANGES, 1], ids=["broadcast", "shuffled"])
+def test_an_upsert_keeps_identity_and_rewrites_only_the_terms_that_change(warehouse, campus, monkeypatch, few_changes):
+    monkeypatch.setattr(facts, "FEW_CHANGES", few_changes)
     campus.students("S1", "S2")
     campus.course("C1")
     campus.attempt("S1", "C1", AUTUMN, 5)
