@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradehouse.functions.columns import or_false
-from gradehouse.functions.numbers import percentage, rounded_mean, rounded_ratio, score_sum, sum_where
+from gradehouse.functions.numbers import percentage, rounded_ratio, score_sum, sum_where
 from gradehouse.functions.text import clean_id
 from gradehouse.names import COURSE, CREDITS, FACULTY, INSTRUCTOR, MAJOR, PASSED, POINTS, STUDENT, TERM, TOTAL
 from gradehouse.operators.joins import broadcast_if_small

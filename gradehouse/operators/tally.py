@@ -6,7 +6,11 @@ from pyspark.sql import functions as F
 
 
 class Tally:
-    """Named counters on the rows that pass chosen points of a plan. Read them once the plan has run."""
+    """Named counters on the rows that pass chosen points of a plan. Read them once the plan has run.
+
+    A counter in the last stage is exact. One before a shuffle counts again what a lost executor had done, so
+    it suits logs and metrics but no decisions.
+    """
 
     def __init__(self) -> None:
         self._observations: dict[str, Observation] = {}

@@ -33,7 +33,8 @@ class WeeklyMarkingStream(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str, registrar: Sources):
         super().__init__(spark, path, registrar)
-        schema = "ma_hoc_phan string, week_start date, marks bigint, failures bigint, totals bigint, sum decimal(18,2)"
+        schema = """
+            ma_hoc_phan string, week_start date, marks bigint, failures bigint, scored bigint, score decimal(18,2)"""
         self.sums = Table(spark, f"{path}/weekly_marking", schema)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
@@ -45,18 +46,18 @@ class WeeklyMarkingStream(StreamJob):
             .agg(
                 F.count("*").alias("marks"),
                 F.count_if(F.col(TOTAL) < PASS_MARK).alias("failures"),
-                F.count(TOTAL).alias("totals"),
-                score_sum(TOTAL).alias("sum"),
+                F.count(TOTAL).alias("scored"),
+                score_sum(TOTAL).alias("score"),
             )
             .join(shuffle_if_large(self.registrar[schemas.ENROLMENTS]).select(ENROLMENT, COURSE).dropna(), ENROLMENT)
             .drop(ENROLMENT)
         )
-        added = [F.sum(name).alias(name) for name in ("marks", "failures", "totals", "sum")]
+        added = [F.sum(name).alias(name) for name in ("marks", "failures", "scored", "score")]
         weeks = arrived.unionByName(self.sums.read()).groupBy(COURSE, "week_start")
         self.sums.replace(weeks.agg(*added), batch_id=batch_id)
 
     def result(self) -> DataFrame:
-        return self.sums.read().withColumn("mean_score", rounded_ratio("sum", "totals", 4, 2)).drop("totals", "sum")
+        return self.sums.read().withColumn("mean_score", rounded_ratio("score", "scored", 4, 2)).drop("scored", "score")
 
 
 class OverdueGradesStream(StreamJob):
