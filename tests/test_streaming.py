@@ -106,7 +106,7 @@ def test_enrolments_and_grades_find_each_other_in_either_order(campus, deliver):
     assert overdue(job) == {in_time: (50, "missing")}
     job = deliver(OverdueGradesStream, others, [campus.grade(in_time, 5, ngay_cham="2024-02-04T23:00:00")], crash=True)
     assert overdue(job) == {late: (22, "late"), missing: (50, "missing")}
-    assert any(Path(job.path).glob("checkpoint/state/**/*.changelog"))
+    assert any(Path(job.path).glob("checkpoint/state/**/*.sst"))
     assert not any(job.spark.conf.get(name, None) for name in STATE_ON_DISK)
 
 
