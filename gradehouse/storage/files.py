@@ -2,6 +2,8 @@
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -65,6 +67,16 @@ class Location:
         system.deleteOnExit(path)
         return child
 
+    @contextmanager
+    def transient_child(self, label: str) -> Iterator["Location"]:
+        """Make a folder under a new unique name, and remove that same folder when the block ends."""
+        child = self.temporary_child(label)
+        system, path = child._resolve()
+        try:
+            yield child
+        finally:
+            system.delete(path, True)
+
 
 class Manifest:
     """Says which of the files under a folder are current, as numbered JSON documents of which the last counts.

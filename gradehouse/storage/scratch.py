@@ -1,6 +1,7 @@
 """Working space in the shared folder that the cluster names in `spark.checkpoint.dir`."""
 
 import tempfile
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +22,11 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return Location(spark, _shared_root(spark)).temporary_child(f"gradehouse-{label}").path
 
 
+def transient_folder(spark: SparkSession, label: str) -> AbstractContextManager[Location]:
+    """A new empty folder that all executors share, kept until the `with` block ends."""
+    return Location(spark, _shared_root(spark)).transient_child(f"gradehouse-{label}")
+
+
 def materialise(rows: DataFrame, label: str) -> DataFrame:
     """Compute the rows once for several readers.
 
