@@ -1,4 +1,4 @@
-"""Arrow batches of bounded size, and the array helpers that tasks use on them."""
+"""Runs vectorised functions over Arrow batches of bounded size."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
@@ -13,25 +13,38 @@ BATCH_BYTES = 4 << 20
 BATCH_ROWS = 1 << 16
 
 
-def bounded_batches(batches: Iterable[pa.RecordBatch], max_bytes: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about `max_bytes` of `text` and at most BATCH_ROWS rows. No row is ever cut."""
-    held, held_bytes, held_rows = [], 0, 0
+def arrow_schema(schema: str) -> pa.Schema:
+    """The Arrow form of a Spark schema given as text."""
+    return to_arrow_schema(StructType.fromDDL(schema))
+
+
+def bounded_batches(
+    batches: Iterable[pa.RecordBatch], max_size: int = BATCH_BYTES, source: str = "text"
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most BATCH_ROWS rows and about `max_size` bytes or items in `source`.
+
+    No row is ever cut.
+    """
+    held, held_size, held_rows = [], 0, 0
     for batch in batches:
-        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
+        measure = pc.list_value_length if pa.types.is_list(batch[source].type) else pc.binary_length
+        sizes = measure(batch[source]).fill_null(0).to_numpy()
         while len(sizes):
-            wanted = min(int(np.searchsorted(np.cumsum(sizes), max_bytes - held_bytes)) + 1, BATCH_ROWS - held_rows)
+            wanted = min(int(np.searchsorted(np.cumsum(sizes), max_size - held_size)) + 1, BATCH_ROWS - held_rows)
             held.append(batch[:wanted])
-            held_bytes, held_rows = held_bytes + int(sizes[:wanted].sum()), held_rows + len(held[-1])
+            held_size, held_rows = held_size + int(sizes[:wanted].sum()), held_rows + len(held[-1])
             batch, sizes = batch[wanted:], sizes[wanted:]
-            if held_bytes >= max_bytes or held_rows == BATCH_ROWS:
+            if held_size >= max_size or held_rows == BATCH_ROWS:
                 yield pa.concat_batches(held)
-                held, held_bytes, held_rows = [], 0, 0
+                held, held_size, held_rows = [], 0, 0
     if held:
         yield pa.concat_batches(held)
 
 
-def annotate(docs: DataFrame, compute: Callable[[pa.Array], Sequence], schema: str, keep: Sequence[str]) -> DataFrame:
-    """The columns `keep`, then those of `schema`, which `compute` makes from an array of texts, without a shuffle.
+def annotate(
+    rows: DataFrame, compute: Callable[[pa.Array], Sequence], schema: str, keep: Sequence[str], source: str = "text"
+) -> DataFrame:
+    """The columns `keep`, then those of `schema`, which `compute` makes from the column `source`, without a shuffle.
 
     A computed column replaces a kept one of the same name.
     """
@@ -40,57 +53,9 @@ def annotate(docs: DataFrame, compute: Callable[[pa.Array], Sequence], schema: s
     kept = [name for name in keep if name.lower() not in added.names]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded_batches(batches):
-            computed = pa.record_batch(list(compute(batch["text"])), schema=added_fields)
+        for batch in bounded_batches(batches, source=source):
+            computed = pa.record_batch(list(compute(batch[source])), schema=added_fields)
             yield pa.record_batch(batch.select(kept).columns + computed.columns, names=kept + added.names)
 
-    needed = docs.drop(*(name for name in docs.columns if name not in (*kept, "text")))
-    return needed.mapInArrow(run, StructType([docs.schema[name] for name in kept] + added.fields))
-
-
-def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all texts end to end, and the offsets that bound each text. Null counts as empty."""
-    texts = texts.cast(pa.large_binary()).fill_null(b"")
-    _, offset_buffer, data = texts.buffers()
-    offsets = np.frombuffer(offset_buffer, np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
-
-
-def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    """The inverse of `flat_bytes`."""
-    buffers = [None, pa.py_buffer(np.ascontiguousarray(offsets, np.int64)), pa.py_buffer(np.ascontiguousarray(data))]
-    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
-
-
-def offsets_of(lengths: np.ndarray | Sequence[int]) -> np.ndarray:
-    """The bounds of consecutive segments of these lengths, from 0."""
-    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
-
-
-def owners(lengths: np.ndarray) -> np.ndarray:
-    """For each item of consecutive segments, the number of its segment."""
-    return np.repeat(np.arange(len(lengths)), lengths)
-
-
-def places_within(lengths: np.ndarray) -> np.ndarray:
-    """For each item of consecutive segments, its place in its segment, from 0."""
-    offsets = offsets_of(lengths)
-    return np.arange(offsets[-1]) - np.repeat(offsets[:-1], lengths)
-
-
-def starts_run(values: np.ndarray) -> np.ndarray:
-    """Whether each value differs from the one before it."""
-    differs = np.ones(len(values), bool)
-    np.not_equal(values[1:], values[:-1], out=differs[1:])
-    return differs
-
-
-def scrambled(values: np.ndarray) -> np.ndarray:
-    """A one-to-one hash of 64-bit integers: the finaliser of SplitMix64."""
-    mixed = values.astype(np.uint64)
-    mixed ^= mixed >> 30
-    mixed *= 0xBF58476D1CE4E5B9
-    mixed ^= mixed >> 27
-    mixed *= 0x94D049BB133111EB
-    mixed ^= mixed >> 31
-    return mixed
+    needed = rows.drop(*(name for name in rows.columns if name not in (*kept, source)))
+    return needed.mapInArrow(run, StructType([rows.schema[name] for name in kept] + added.fields))

@@ -14,7 +14,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradehouse.llm.batches import annotate, flat_bytes, owners, places_within
+from gradehouse.llm.arrays import flat_bytes, owners, places_within
+from gradehouse.llm.batches import annotate
 from gradehouse.llm.frames import balanced_sample
 from gradehouse.llm.gru import PADDING, BidirectionalGru
 from gradehouse.llm.optimiser import minimise
