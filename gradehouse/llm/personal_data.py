@@ -56,21 +56,26 @@ def matches_with_gaps(pattern: str) -> Column:
     return F.arrays_zip(values.alias("value"), F.split("text", pattern).alias("gap"))
 
 
-def located(rows: DataFrame) -> DataFrame:
-    """Turn one row per `doc` and `kind` with `matches` into one per match, with `start` and `end` in code points."""
-    so_far = Window.partitionBy("doc", "kind").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+def located(rows: DataFrame, key: str) -> DataFrame:
+    """Turn rows of `key`, `kind` and `matches` into one per match, with `start` and `end` in code points.
+
+    Rows that are equal count once, and `copies` tells how many they were.
+    """
+    so_far = Window.partitionBy(key, "kind").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        rows.select("doc", "kind", F.posexplode_outer("matches").alias("place", "match"))
-        .select("doc", "kind", "place", "match.value", F.length("match.gap").alias("gap"))
+        rows.select(key, "kind", F.posexplode_outer("matches").alias("place", "match"))
+        .select(key, "kind", "place", "match.value", F.length("match.gap").alias("gap"))
         .dropna(subset="value")
-        .distinct()
+        .repartition(key)
+        .groupBy(key, "kind", "place", "value", "gap")
+        .agg(F.count("*").alias("copies"))
         .withColumn("end", F.sum(F.col("gap") + F.length("value")).over(so_far))
-        .select("doc", "kind", (F.col("end") - F.length("value")).alias("start"), "end", "value")
+        .select(key, "kind", (F.col("end") - F.length("value")).alias("start"), "end", "value", "copies")
     )
 
 
 def find_identifiers(texts: DataFrame, detectors: tuple[Detector, ...] = DETECTORS) -> DataFrame:
-    """The identifiers in rows of `doc` and `text`: `doc`, `kind`, `start`, `end` (exclusive) and `value`.
+    """The identifiers in rows of `doc` and `text`: `doc`, `kind`, `start`, `end` (exclusive), `value` and `copies`.
 
     Kinds are matched independently and may overlap. A match that fails its check is dropped without a retry.
     """
@@ -79,4 +84,4 @@ def find_identifiers(texts: DataFrame, detectors: tuple[Detector, ...] = DETECTO
         for kind, clue, pattern, _ in detectors
     ]
     accepted = F.coalesce(*(F.when(F.col("kind") == kind, accepts(F.col("value"))) for kind, _, _, accepts in detectors))
-    return located(texts.select("doc", F.inline(F.array(*searches)))).where(accepted)
+    return located(texts.select("doc", F.inline(F.array(*searches))), "doc").where(accepted)

@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gradehouse.llm.frames import document_key, evaluated_once, stored, text_or_empty
+from gradehouse.llm.frames import broadcast_if_few, document_key, evaluated_once, stored, text_or_empty
 from gradehouse.llm.personal_data import DETECTORS, Detector, find_identifiers, located, matches_with_gaps
 
 MAX_DISCLOSURE = 0.9
@@ -38,66 +38,57 @@ def _forms(texts: DataFrame, generalise: Generaliser) -> DataFrame:
     )
 
 
-def _disclosing_forms(
-    texts: DataFrame, holders: DataFrame, generalise: Generaliser, max_disclosure: float, min_support: int
-) -> DataFrame:
-    """The pairs of `content` and `form` where the form discloses too much of an entity in that text.
+def _protected_entities(identifiers: DataFrame, min_support: int) -> DataFrame:
+    """The entities that at least `min_support` distinct texts hold, once per text (`content`) with its `copies`.
 
-    `holders` has one row per distinct text with protected entities, weighted by its `copies`.
+    `entity_docs` counts all documents with the entity.
     """
+    entity = F.xxhash64("kind", F.lower("value")).alias("entity")
+    # Copies of a text have the same spans, so any one place of the entity counts them.
+    places = identifiers.groupBy("doc.content", entity, "start").agg(F.sum("copies").alias("copies"))
+    mentions = stored(places.drop("start").distinct())
+    counts = mentions.groupBy("entity").agg(F.sum("copies").alias("entity_docs"), F.count("*").alias("support"))
+    supported = stored(counts.where(F.col("support") >= min_support).drop("support"))
+    return stored(mentions.join(broadcast_if_few(supported), "entity"))
+
+
+def _disclosing_forms(
+    texts: DataFrame, holders: DataFrame, protected: DataFrame, generalise: Generaliser, limit: float, min_support: int
+) -> DataFrame:
+    """The pairs of `content` and `form` where a form discloses more than `limit` of an entity in that text."""
     n = float(texts.count())
 
-    def discloses(together: Column, entity_docs: Column) -> Column:
-        revealed = F.log(n * together / entity_docs / F.col("form_docs"))
-        return revealed > max_disclosure * F.log(n / entity_docs)
+    def discloses(together: Column) -> Column:
+        revealed = F.log(n * together / F.col("entity_docs") / F.col("form_docs"))
+        return revealed > limit * F.log(n / F.col("entity_docs"))
 
     frequencies = _forms(texts.select("text"), generalise).groupBy("form").agg(F.count("*").alias("form_docs"))
-    # A form meets an entity no more often than either occurs, which rules out common words before any pair is made.
-    commonest = F.array_max("entities.docs")
+    frequencies = stored(frequencies.where(F.col("form_docs") >= min_support))
+    # A form meets an entity no more often than either occurs, which rules out common words before pairs are counted.
     meetings = stored(
-        _forms(holders.select("content", "text", commonest.alias("commonest")), generalise)
-        .join(frequencies.where(F.col("form_docs") >= min_support), "form")
-        .where(discloses(F.least("commonest", "form_docs"), F.least("commonest", "form_docs")))
-        .join(holders.select("content", "copies", F.inline("entities")), "content")
-        .where(discloses(F.least("docs", "form_docs"), F.col("docs")))
+        _forms(holders, generalise)
+        .join(broadcast_if_few(frequencies), "form")
+        .join(protected, "content")
+        .where(discloses(F.least("entity_docs", "form_docs")))
     )
-    risky = (
-        meetings.groupBy("entity", "docs", "form", "form_docs")
+    risky = stored(
+        meetings.groupBy("entity", "entity_docs", "form", "form_docs")
         .agg(F.sum("copies").alias("together"), F.count("*").alias("support"))
-        .where((F.col("support") >= min_support) & discloses(F.col("together"), F.col("docs")))
-    )
-    return meetings.join(risky, ["entity", "form"], "left_semi").select("content", "form").distinct()
-
-
-def _entity_holders(texts: DataFrame, identifiers: DataFrame, min_support: int) -> DataFrame:
-    """Each distinct text that holds entities found in at least `min_support` distinct texts, with those entities."""
-    mentions = identifiers.select("doc.content", F.struct("kind", F.lower("value").alias("value")).alias("entity"))
-    distinct_texts = stored(
-        texts.join(identifiers, "doc", "left_semi").groupBy("doc.content", "text").agg(F.count("*").alias("copies"))
-    )
-    mentions = mentions.distinct().join(distinct_texts.drop("text"), "content")
-    entities = mentions.groupBy("entity").agg(F.sum("copies").alias("docs"), F.count("*").alias("support"))
-    return (
-        mentions.join(entities.where(F.col("support") >= min_support), "entity")
-        .groupBy("content")
-        .agg(F.collect_list(F.struct("entity", "docs")).alias("entities"))
-        .join(distinct_texts, "content")
+        .where((F.col("support") >= min_support) & discloses(F.col("together")))
     )
+    return stored(meetings.join(broadcast_if_few(risky), ["entity", "form"], "left_semi").select("content", "form"))
 
 
 def _term_spans(holders: DataFrame, disclosing: DataFrame, generalise: Generaliser) -> DataFrame:
     """Where each text (`content`) has a disclosing term, and what takes its place."""
-    terms = holders.select(F.col("content").alias("doc"), F.lit(TERM_KIND).alias("kind"), "text")
-    too_close = disclosing.select("content", F.col("form").alias("broader"), F.lit(True).alias("too_close"))
-    return (
-        located(terms.withColumn("matches", matches_with_gaps(_TERM)))
-        .select(F.col("doc").alias("content"), "kind", "start", "end", F.lower("value").alias("form"))
-        .join(disclosing, ["content", "form"], "left_semi")
-        .withColumn("broader", generalise(F.col("form")))
-        .join(too_close, ["content", "broader"], "left")
-        .withColumn("replacement", F.coalesce(F.when(F.isnull("too_close"), F.col("broader")), F.lit("")))
-        .select("content", "kind", "start", "end", "replacement")
-    )
+    disclosing = broadcast_if_few(disclosing)
+    affected = holders.join(disclosing, "content", "left_semi")
+    terms = located(affected.withColumns({"kind": F.lit(TERM_KIND), "matches": matches_with_gaps(_TERM)}), "content")
+    terms = terms.select("content", "kind", "start", "end", F.lower("value").alias("form"))
+    spans = stored(terms.join(disclosing, ["content", "form"], "left_semi").withColumn("form", generalise(F.col("form"))))
+    generalised = spans.join(disclosing, ["content", "form"], "left_anti").fillna("", "form")
+    removed = spans.join(disclosing, ["content", "form"], "left_semi").withColumn("form", F.lit(""))
+    return stored(generalised.unionByName(removed).withColumnRenamed("form", "replacement"))
 
 
 def _rewritten() -> Column:
@@ -130,14 +121,16 @@ def sanitise(
     """
     texts = docs.select(document_key().alias("doc"), text_or_empty().alias("text"))
     identifiers = stored(find_identifiers(texts, detectors))
-    holders = stored(_entity_holders(texts, identifiers, min_support))
-    disclosing = stored(_disclosing_forms(texts, holders, generalise, max_disclosure, min_support))
+    protected = broadcast_if_few(_protected_entities(identifiers, min_support))
+    holders = stored(texts.select("doc.content", "text").join(protected, "content", "left_semi").distinct())
+    disclosing = _disclosing_forms(texts, holders, protected, generalise, max_disclosure, min_support)
 
-    terms = identifiers.select("doc", "doc.content").distinct().join(_term_spans(holders, disclosing, generalise), "content")
+    term_spans = broadcast_if_few(_term_spans(holders, disclosing, generalise))
+    terms = identifiers.select("doc").distinct().select("doc", "doc.content").join(term_spans, "content")
     masks = identifiers.withColumn("replacement", F.format_string("[%s]", F.upper("kind")))
     earlier = Window.partitionBy("doc").orderBy("start", F.desc("end"), "kind").rowsBetween(Window.unboundedPreceding, -1)
     edits = (
-        masks.drop("value")
+        masks.drop("value", "copies")
         .unionByName(terms.drop("content"))
         .withColumn("covered", F.coalesce(F.max("end").over(earlier), F.lit(0)))
         .groupBy("doc")
