@@ -5,10 +5,19 @@ from pyspark.sql import functions as F
 
 from gradehouse.llm.boilerplate import drop_boilerplate
 from gradehouse.llm.decontamination import contamination
+from gradehouse.llm.jaccard_join import JaccardJoin
 from gradehouse.llm.language_id import identify_language, train_identifier
+from gradehouse.llm.language_model import score_texts, train_model
+from gradehouse.llm.neighbours import nearest_neighbours
 from gradehouse.llm.personal_data import DETECTORS
+from gradehouse.llm.pieces import decode, encode, load_model
+from gradehouse.llm.quality import score_quality, train_quality_model
+from gradehouse.llm.repeats import RepeatIndex
 from gradehouse.llm.sanitisation import TERM_KIND, sanitise
 
+PIECE_MODEL = "piece_bpe_32k.model"
+MIN_QUALITY = 0.3
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table `name` of the folder."""
@@ -20,6 +29,11 @@ def in_fold(fold: int, folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds == fold
 
 
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest neighbours, among all embeddings, of those whose id is divisible by 100."""
+    return nearest_neighbours(read_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learned from three quarters of them."""
     docs, held_out = read_table(spark, folder, "documents"), in_fold(2, 4)
@@ -27,6 +41,32 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the strings of 50 bytes that an earlier document has too."""
+    return RepeatIndex(read_table(spark, folder, "documents"), min_length=50).without_repeats().select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Unigram and trigram log probabilities of every document, learned from nine tenths of them."""
+    docs, held_out = read_table(spark, folder, "documents"), in_fold(0, 10)
+    model = train_model(docs.where(~held_out))
+    return score_texts(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+    )
+
+
 def texts_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that are boilerplate in its source."""
     cleaned = drop_boilerplate(read_table(spark, folder, "documents"), host="source")
@@ -49,6 +89,36 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of every document, learned from four fifths of the labels."""
+    docs, held_out = read_table(spark, folder, "documents"), in_fold(0, 5)
+    model = train_quality_model(docs, read_table(spark, folder, "labels").where(~held_out))
+    predicted = (F.col("score") >= MIN_QUALITY).cast("int").alias("predicted")
+    return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of every document, where documents link if they share nine tenths of their three-word shingles."""
+    return JaccardJoin(read_table(spark, folder, "documents"), shingle_words=3, threshold=0.9).groups()
+
+
+def piece_round_trip(docs: DataFrame) -> DataFrame:
+    """The piece `ids` of every document with their number and digest, and the digest of the text they decode to."""
+    model = load_model(PIECE_MODEL)
+    return decode(encode(docs, model), model, keep=["doc_id", "ids"]).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+        "ids",
+    )
+
+
+def piece_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document encoded into pieces and decoded again, as digests."""
+    return piece_round_trip(read_table(spark, folder, "documents")).drop("ids")
+
+
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document is benchmark text, and of which items."""
     found = contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
