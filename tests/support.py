@@ -12,7 +12,6 @@ import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from gradehouse.session import build_session, literal_frame
-from gradehouse.sources import schemas
 
 
 def local_session(folder: Path) -> SparkSession:
@@ -46,15 +45,17 @@ def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
 
 def sample_folder(scale: str) -> str:
     """The folder of one set of sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
 def sql_engine(folder: str, **replaced: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with the folder's tables as views. A `replaced` table is a statement over the `given_` ones."""
-    connection = duckdb.connect()
-    for name in schemas.DELIVERED:
+    connection, names = duckdb.connect(), [file.stem for file in Path(folder).glob("*.parquet")]
+    for name in names:
         connection.execute(f"CREATE VIEW given_{name} AS FROM '{folder}/{name}.parquet'")
-    for name in schemas.DELIVERED:
+    for name in names:
         connection.execute(f"CREATE VIEW {name} AS {replaced.get(name, f'FROM given_{name}')}")
     return connection
 
@@ -116,3 +117,21 @@ def applied(spark: SparkSession, function: Callable[[str], Column], inputs: Iter
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text; the final one if the frame has been collected."""
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that, after the block, holds the final plans of everything that ran in it, writes included."""
+    store, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def next_id() -> int:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        executions = store.executionsList()
+        return executions.last().executionId() + 1 if executions.nonEmpty() else 0
+
+    first = next_id()
+    with settings(spark, {"spark.sql.ui.explainMode": "simple", "spark.sql.maxMetadataStringLength": "999"}):
+        yield plans
+    found = map(store.execution, range(first, next_id()))
+    described = [execution.get().physicalPlanDescription() for execution in found if execution.isDefined()]
+    plans += [plan.rsplit("== Initial Plan ==", 1)[0] for plan in described]
