@@ -200,6 +200,7 @@ def _parser() -> argparse.ArgumentParser:
     lake, sources, run, day, output = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     lake.add_argument("--lake", required=True, help="root path of the zones and the warehouse")
     lake.add_argument("--suites", help="local folder of edited quality suites")
+    lake.add_argument("--buckets", type=int, help="buckets of students per term in new facts; by default by their number")
     sources.add_argument("--tables", help="folder of delivered Parquet tables")
     sources.add_argument("--jdbc-url", help="the registrar's database")
     sources.add_argument("--conduct-folder", help="the student office's CSV files")
@@ -266,7 +267,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
-        result = args.run(Lake(build_session(), args.lake, args.suites), args)
+        result = args.run(Lake(build_session(), args.lake, args.suites, args.buckets), args)
     except (gate.QualityGateError, RunNotFound, ValueError) as error:
         log.error("%s", error)
         return 1 if isinstance(error, gate.QualityGateError) else 2

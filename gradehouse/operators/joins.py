@@ -9,12 +9,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradehouse.storage.files import Location
+from gradehouse.storage.scratch import materialise
 
 # Limits on the compressed size of the files behind a frame, which unpack to twenty times that or more.
 CATALOGUE_BYTES = 8 * 1024 * 1024
 SMALL_FACT_BYTES = 1024 * 1024
 BYTES_PER_CORE = 1024 * 1024
 
+# The most rows of a few short columns that are broadcast.
+FEW_ROWS = 300_000
+
 _FILES_MEASURED = 16
 
 
@@ -44,6 +48,19 @@ def shuffle_if_large(fact: DataFrame) -> DataFrame:
     return fact.hint("merge") if _stored_bytes(fact) > SMALL_FACT_BYTES else fact
 
 
+def broadcast_if_few(stored: DataFrame) -> DataFrame:
+    """Mark stored narrow rows for broadcast if a count shows that they are few; else leave the join to Spark."""
+    return stored.hint("broadcast") if stored.count() <= FEW_ROWS else stored
+
+
+def measured(rows: DataFrame, label: str) -> DataFrame:
+    """Compute the side of a join that is usually small ahead of the join, and mark it for broadcast if it is.
+
+    Adaptive execution would find that out only after it had begun to shuffle the large side.
+    """
+    return broadcast_if_few(materialise(rows, label))
+
+
 def spread_if_small(rows: DataFrame, key: str) -> DataFrame:
     """Deal rows that are costly to process over all cores, if their files are too small for Spark to do so."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

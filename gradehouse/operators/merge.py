@@ -2,7 +2,7 @@
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ACTION = "action"
@@ -22,12 +22,14 @@ def pair_up(stored: DataFrame, incoming: DataFrame, keys: Sequence[str], how: st
     return side(stored, "old_", "is_stored").join(side(incoming, "new_", "is_incoming"), list(keys), how)
 
 
-def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str], update: Collection[str]) -> DataFrame:
+def upsert(
+    stored: DataFrame, incoming: DataFrame, keys: Sequence[str], update: Collection[str], quiet: Collection[str] = ()
+) -> DataFrame:
     """The stored rows with the incoming ones merged in, plus an `action` column that tells what happened.
 
     A matched row takes the `update` columns from the incoming row, nulls too, and keeps the rest; it is
-    'unchanged' if that makes no difference. A new row takes all it brings, and null for the columns it lacks.
-    Both frames must be unique on `keys`.
+    'unchanged' if that makes no difference outside the `quiet` ones. A new row takes all it brings, and null for
+    the columns it lacks. Both frames must be unique on `keys`.
     """
     offered = set(incoming.columns)
     taken = offered.intersection(update).difference(keys)
@@ -41,21 +43,31 @@ def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str], update:
             return f"IF(is_incoming, new_{name}, old_{name}) AS {name}"
         return f"IF(is_stored, old_{name}, new_{name}) AS {name}"
 
-    same = " AND ".join(["true", *[f"old_{name} <=> new_{name}" for name in stored.columns if name in taken]])
+    compared = taken.difference(quiet)
+    same = " AND ".join(["true", *[f"old_{name} <=> new_{name}" for name in stored.columns if name in compared]])
     action = f"""
         CASE WHEN is_stored IS NULL THEN '{INSERTED}' WHEN is_incoming IS NULL THEN '{KEPT}'
              WHEN {same} THEN '{UNCHANGED}' ELSE '{UPDATED}' END"""
     return pair_up(stored, incoming, keys).selectExpr(*map(merged, stored.columns), f"{action} AS {ACTION}")
 
 
-def fill_surrogate_keys(rows: DataFrame, stored: DataFrame, key: str, code: str, lanes: int) -> DataFrame:
+def number_in_lanes(
+    rows: DataFrame, stored: DataFrame, key: str, lane: Column, lanes: Column | int, order: Sequence[str]
+) -> DataFrame:
     """Give every row whose `key` is null a key above all that `stored` has used.
 
-    New rows are dealt into `lanes` by a hash of their `code`, and lane i hands out every lanes-th number
-    from i on. So numbering is parallel, and a retried task gives the same keys again. With one lane the keys
-    are gapless and in code order, which suits only small catalogues.
+    Lane i of `lanes` hands out every lanes-th number from i on, in `order`. So numbering is parallel, a retried
+    task gives the same keys again, and there is no limit but that of a long. Each lane ends up in one task.
     """
     highest = F.coalesce(stored.agg(F.max(key)).scalar(), F.lit(0))
-    lane = F.pmod(F.xxhash64(code), F.lit(lanes))
-    turn = F.row_number().over(Window.partitionBy(lane, F.isnull(key)).orderBy(code)).cast("bigint")
-    return rows.withColumn(key, F.coalesce(key, highest + (turn - 1) * lanes + lane + 1))
+    turn = F.row_number().over(Window.partitionBy("_lane").orderBy(F.isnotnull(key), *order)).cast("bigint")
+    fresh = highest + (turn - 1) * lanes + F.col("_lane") + 1
+    return rows.withColumn("_lane", lane).withColumn(key, F.coalesce(key, fresh)).drop("_lane")
+
+
+def fill_surrogate_keys(rows: DataFrame, stored: DataFrame, key: str, code: str, lanes: int) -> DataFrame:
+    """Number the new members of a dimension, dealt into `lanes` by a hash of their `code`.
+
+    With one lane the keys are gapless and in code order, which suits only small catalogues.
+    """
+    return number_in_lanes(rows, stored, key, F.pmod(F.xxhash64(code), F.lit(lanes)), lanes, [code])

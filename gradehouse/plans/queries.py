@@ -1,5 +1,7 @@
 """Whole jobs run from a folder of source tables into a new lake in a scratch folder, with what they stored."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,17 +23,30 @@ def scratch_lake(spark: SparkSession) -> Lake:
     return Lake(spark, scratch_folder(spark, "lake"))
 
 
-def daily_warehouse_load(spark: SparkSession, data_dir: str, run_id: str = DEFAULT_RUN_ID) -> DataFrame:
-    """The nightly job: the gate's decision, and the rows and control total of each warehouse table afterwards."""
-    lake, status = scratch_lake(spark), gate.OK
+def _gate_of_nightly_run(lake: Lake, sources: Sources, run_id: str, day: date | None = None) -> str:
     try:
-        jobs.run_nightly(lake, Sources.from_folder(spark, data_dir), run_id)
+        jobs.run_nightly(lake, sources, run_id, day)
     except gate.QualityGateError as stopped:
-        status = stopped.verdict.status
+        return stopped.verdict.status
+    return gate.OK
+
+
+def daily_warehouse_load(spark: SparkSession, data_dir: str, run_id: str = DEFAULT_RUN_ID) -> DataFrame:
+    """The nightly job: the gate's decision, and the rows and control total of each warehouse table afterwards."""
+    lake = scratch_lake(spark)
+    status = _gate_of_nightly_run(lake, Sources.from_folder(spark, data_dir), run_id)
     totals = controls.table_totals(lake.warehouse)
     return totals.select("table_name", F.lit(status).alias("gate"), "row_count", "control_total")
 
 
+def nightly_changes(lake: Lake, sources: Sources, run_id: str, day: date | None = None) -> DataFrame:
+    """The nightly job on a filled warehouse: the gate's decision, and for each table what changed and its totals."""
+    before = {name: table.read() for name, table in lake.warehouse.tables.items()}
+    status = _gate_of_nightly_run(lake, sources, run_id, day)
+    report = controls.table_changes(before, lake.warehouse).join(controls.table_totals(lake.warehouse), "table_name")
+    return report.select("table_name", F.lit(status).alias("gate"), *report.columns[1:])
+
+
 def full_load(spark: SparkSession, data_dir: str, run_id: str = DEFAULT_RUN_ID) -> DataFrame:
     """The manual full load, with the views published: rows, students and control total per fact and term."""
     lake = scratch_lake(spark)

@@ -1,15 +1,18 @@
 """A Parquet table whose every change is all or nothing."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import cached_property
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gradehouse.operators.tally import Tally
 from gradehouse.storage.files import Location, Manifest, new_write_name
 
+BUCKET = "bucket"
+
 
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """No rows, in a way that the optimiser sees: joins and unions with it cost nothing."""
@@ -17,76 +20,142 @@ def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
 
 
 def write_counted(rows: DataFrame, folder: Location, *partition_by: str) -> int:
-    """Write the rows as Parquet into a new folder and return their number."""
+    """Write the rows as Parquet into a new folder and return their number.
+
+    Callers publish nothing that counts as empty, so a count of 0 is taken from the files themselves.
+    """
     tally = Tally()
     tally.watch(rows, rows=True).write.partitionBy(*partition_by).parquet(folder.path)
-    return tally["rows"]
+    return tally["rows"] or rows.sparkSession.read.schema(rows.schema).parquet(folder.path).count()
 
 
 class Table:
-    """A stored table with a declared schema, optionally partitioned by one integer column.
+    """A stored table with a declared schema, in folders that can be replaced one by one.
+
+    There is a folder for each value of the integer column `partition_by`, and within it for each hash bucket of the
+    column `bucket_by`; both are optional. The number of `buckets` is settled whenever all rows are replaced.
 
     A DataFrame from `read` keeps showing the state it was read in, so it can feed the table's own
     replacement. A table has one writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition_by: str | None = None,
+        bucket_by: str | None = None,
+        buckets: Callable[[], int] = lambda: 1,
+    ):
         self.spark = spark
-        self.partition_by = partition_by
-        self._ddl = schema
+        self.partition_by, self.bucket_by = partition_by, bucket_by
+        self.folder_columns = [name for name in (partition_by, bucket_by and BUCKET) if name]
+        self._ddl, self._wanted_buckets = schema, buckets
         self._data = Location(spark, path) / "data"
         self._manifest = Manifest(Location(spark, path))
+        self._opened: dict[tuple[str, ...], DataFrame] = {}
 
     @cached_property
     def schema(self) -> StructType:
         return StructType.fromDDL(self._ddl)
 
+    def _stated(self, name: str, default: Any) -> Any:
+        return (self._manifest.current() or {}).get(name, default)
+
     def exists(self) -> bool:
         return self._manifest.current() is not None
 
     def folders(self) -> list[str]:
         """The folders that hold the current rows; none if the table is empty."""
-        return (self._manifest.current() or {}).get("folders", [])
+        return self._stated("folders", [])
 
     def notes(self) -> dict[str, Any]:
         """What the last writer committed together with its rows."""
-        return (self._manifest.current() or {}).get("notes", {})
+        return self._stated("notes", {})
+
+    def rows_last_written(self) -> int:
+        """How many rows the last change wrote, which after `replace` are all."""
+        return self._stated("rows_written", 0)
+
+    def buckets(self) -> int:
+        """The number of buckets that the stored rows are dealt into."""
+        return self._stated("buckets", 1) if self.folders() else self._wanted_buckets()
+
+    def bucket(self, buckets: int | None = None) -> Column:
+        """The bucket that a row belongs in."""
+        return F.pmod(F.xxhash64(self.bucket_by), F.lit(buckets or self.buckets())).cast("int")
+
+    def folder(self) -> Column:
+        """The name of the folder that a row with its `bucket` belongs in. A filter on it skips all other files."""
+        return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), name) for name in self.folder_columns))
 
     def read(self) -> DataFrame:
         """The current rows; none if the table has never been written."""
-        paths = [(self._data / folder).path for folder in self.folders()]
-        if not paths:
-            return empty_frame(self.spark, self._ddl)
-        reader = self.spark.read.schema(self._ddl).option("basePath", self._data.path)
-        return reader.parquet(*paths).to(self.schema)
+        return self.read_with_bucket().to(self.schema)
+
+    def read_with_bucket(self) -> DataFrame:
+        """The current rows, and if the table has buckets, each with its `bucket`."""
+        folders, ddl = tuple(self.folders()), f"{self._ddl}, {BUCKET} int" if self.bucket_by else self._ddl
+        if not folders:
+            return empty_frame(self.spark, ddl)
+        if folders not in self._opened:
+            reader = self.spark.read.schema(ddl).option("basePath", self._data.path)
+            rows = reader.parquet(*((self._data / folder).path for folder in folders))
+            self._opened = {folders: rows.to(StructType.fromDDL(ddl))}
+        return self._opened[folders]
+
+    def read_buckets_of(self, wanted: DataFrame) -> DataFrame:
+        """Like `read_with_bucket`, but only the buckets into which some `wanted` row would fall."""
+        if not self.bucket_by or not self.folders():
+            return self.read_with_bucket()
+        [buckets] = wanted.agg(F.collect_set(self.bucket())).first()
+        return self.read_with_bucket().where(F.col(BUCKET).isin(buckets))
 
     def replace(self, rows: DataFrame, **notes: Any) -> int:
         """Put `rows` in place of all stored rows and return their number."""
-        return self._write(rows, [], notes)
+        return self._write(rows, [], notes, self._wanted_buckets())
 
     def replace_partitions(self, rows: DataFrame, values: Iterable[int]) -> int:
         """Put `rows` in place of the named partitions, whose other rows vanish. The rest isn't touched."""
-        replaced = tuple(f"/{self.partition_by}={value}" for value in values)
-        return self._write(rows, [folder for folder in self.folders() if not folder.endswith(replaced)], {})
+        return self.replace_folders(rows, (f"{self.partition_by}={value}" for value in values))
+
+    def replace_folders(self, rows: DataFrame, names: Iterable[str]) -> int:
+        """Put `rows` in place of those whose `folder` is named. The files of all others stay as they are."""
+        replaced = set(names)
+        enclosing = {"", *(name.rpartition("/")[0] for name in replaced)}
+
+        def survivors(folder: str) -> list[str]:
+            name = folder.partition("/")[2]
+            if name in replaced or name not in enclosing:
+                return [] if name in replaced else [folder]
+            parts = [part for part in (self._data / folder).names() if "=" in part]
+            return [kept for part in parts for kept in survivors(f"{folder}/{part}")]
+
+        return self._write(rows, [kept for folder in self.folders() for kept in survivors(folder)], {}, self.buckets())
 
     def append(self, rows: DataFrame, **notes: Any) -> int:
         """Add `rows` without rewriting anything and return their number."""
-        return self._write(rows, self.folders(), notes)
+        return self._write(rows, self.folders(), notes, self.buckets())
 
     def superseded(self) -> list[str]:
         """Paths of earlier or abandoned writes that hold no current row, for a retention policy to expire."""
         in_use = {folder.split("/")[0] for folder in self.folders()}
         return [(self._data / name).path for name in self._data.names() if name not in in_use]
 
-    def _write(self, rows: DataFrame, kept: list[str], notes: dict[str, Any]) -> int:
-        name = new_write_name()
+    def _write(self, rows: DataFrame, kept: list[str], notes: dict[str, Any], buckets: int) -> int:
+        name, rows = new_write_name(), rows.to(self.schema)
         self._manifest.current()
-        if self.partition_by:
-            count = write_counted(rows.to(self.schema), self._data / name, self.partition_by)
-            parts = [part for part in (self._data / name).names() if part.startswith(f"{self.partition_by}=")]
-            written = [f"{name}/{part}" for part in parts]
-        else:
-            count = write_counted(rows.to(self.schema), self._data / name)
-            written = [name] if count else []
-        self._manifest.commit({"schema": " ".join(self._ddl.split()), "folders": kept + written, "notes": notes})
+        if self.bucket_by:
+            rows = rows.withColumn(BUCKET, self.bucket(buckets))
+        count = write_counted(rows, self._data / name, *self.folder_columns)
+        self._manifest.commit(
+            {
+                "schema": " ".join(self._ddl.split()),
+                "folders": [*kept, name] if count else kept,
+                "buckets": buckets,
+                "rows_written": count,
+                "notes": notes,
+            }
+        )
         return count

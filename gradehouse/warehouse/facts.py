@@ -2,18 +2,18 @@
 
 import logging
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradehouse.names import COURSE, CREDITS, ENROLMENT, INSTRUCTOR, STUDENT, TERM
 from gradehouse.operators.dedup import keep_first
-from gradehouse.operators.joins import broadcast_if_small, shuffle_if_large
-from gradehouse.operators.merge import ACTION, INSERTED, UNCHANGED, UPDATED, upsert
+from gradehouse.operators.joins import broadcast_if_small, measured, shuffle_if_large
+from gradehouse.operators.merge import ACTION, INSERTED, UNCHANGED, UPDATED, number_in_lanes, upsert
 from gradehouse.operators.tally import Tally
 from gradehouse.operators.versions import IS_CURRENT, VERSION
 from gradehouse.session import concurrently
 from gradehouse.storage.scratch import materialise
-from gradehouse.storage.table import Table
+from gradehouse.storage.table import BUCKET, Table
 from gradehouse.warehouse import conform
 from gradehouse.warehouse.model import (
     COURSE_DIMENSION,
@@ -32,31 +32,23 @@ from gradehouse.warehouse.model import (
 
 log = logging.getLogger(__name__)
 
-# How many term and course keys a fact's own key has room for.
-TERM_KEY_ROOM = 2**9
-COURSE_KEY_ROOM = 2**16
+REPOINTED = "repointed"
 
 # The most changed rows whose keys, eight bytes each, are broadcast.
 FEW_CHANGES = 1_000_000
 
 
-def _fact_key(fact: Fact) -> Column:
-    """A new fact's key: its dimension keys packed into one number.
-
-    That is unique without a counter, a sort or a look at the stored keys, and the same on every retry.
-    """
-    parts = [(TERM_KEY, TERM_KEY_ROOM)]
-    if COURSE in fact.grain:
-        parts.append((COURSE_DIMENSION.key, COURSE_KEY_ROOM))
-    packed = F.col(STUDENT_KEY)
-    for key, room in parts:
-        too_large = F.raise_error(f"{key} has outgrown the {room} values that fact keys have room for")
-        packed = packed * room + F.when(F.col(key) < room, F.col(key)).otherwise(too_large)
-    return packed
+def _keyed(warehouse: Warehouse, fact: Fact, rows: DataFrame) -> DataFrame:
+    """Give new facts their own keys. Each folder of the table is a lane, so it is also written as one file."""
+    table = warehouse.tables[fact.name]
+    terms = warehouse.read(TERM_DIMENSION.name).agg(F.max(TERM_KEY)).scalar()
+    lane = (F.col(TERM_KEY) - 1) * table.buckets() + table.bucket()
+    order = [STUDENT_KEY, COURSE_DIMENSION.key] if COURSE in fact.grain else [STUDENT_KEY]
+    return number_in_lanes(rows.to(table.schema), table.read(), fact.key, lane, terms * table.buckets(), order)
 
 
 def resolve_keys(warehouse: Warehouse, fact: Fact, conformed: DataFrame) -> DataFrame:
-    """Conformed rows as they are stored: with surrogate keys, course credits, source and load time.
+    """Conformed rows as they are stored: with dimension keys, course credits, source and load time.
 
     Rows of an unknown student, course or term are dropped. An unknown instructor becomes null.
     """
@@ -72,50 +64,53 @@ def resolve_keys(warehouse: Warehouse, fact: Fact, conformed: DataFrame) -> Data
     if fact == GRADE_FACT:
         rows = conform.with_quality_points(rows)
     return rows.join(warehouse.members(STUDENT_DIMENSION).select(STUDENT, STUDENT_KEY), STUDENT).withColumns(
-        {fact.key: _fact_key(fact), "nguon_du_lieu": F.lit(fact.source), "ngay_load": F.current_timestamp()}
+        {"nguon_du_lieu": F.lit(fact.source), "ngay_load": F.current_timestamp()}
     )
 
 
 def upsert_fact(warehouse: Warehouse, fact: Fact, conformed: DataFrame) -> dict[str, int]:
     """Upsert conformed rows into a fact, and count those `inserted`, `updated`, `unchanged` and `unresolved`.
 
-    A stored row keeps its key, its enrolment id and its first load time. Only the terms that occur in
-    `conformed` are compared; finding them reads it once more, so it is best a stored table.
+    A stored row keeps its key, its enrolment id and its first load time. If its student has a new version it
+    moves there, which counts as `repointed` besides. Only the terms that occur in `conformed` are compared;
+    finding them reads it once more, so it is best a stored table.
     """
     table, tally = warehouse.tables[fact.name], Tally()
     incoming = resolve_keys(warehouse, fact, tally.watch(conformed, offered=True))
-    counts = dict.fromkeys((INSERTED, UPDATED, UNCHANGED), 0)
+    actions = {action: F.col(ACTION) == action for action in (INSERTED, UPDATED, UNCHANGED)}
+    counts = dict.fromkeys([*actions, REPOINTED], 0)
     if table.folders():
         stored = table.read().where(F.col(TERM_KEY).isin(_term_keys(warehouse, conformed.select(TERM).distinct())))
-        update = set(incoming.columns) - {fact.key, ENROLMENT, "ngay_load"}
-        merged = upsert(stored, incoming, fact.grain, update)
-        merged = tally.watch(merged, **{action: F.col(ACTION) == action for action in counts})
-        _apply_changes(table, fact.key, merged.where(F.col(ACTION).isin(INSERTED, UPDATED)).drop(ACTION))
-        counts = {action: tally[action] for action in counts}
+        stored = stored.withColumn("earlier_version", F.col(STUDENT_KEY))
+        merged = upsert(stored, incoming, fact.grain, set(incoming.columns) - {ENROLMENT, "ngay_load"}, [STUDENT_KEY])
+        moved = F.col("earlier_version") != F.col(STUDENT_KEY)
+        merged = tally.watch(merged, **actions, **{REPOINTED: moved})
+        _apply_changes(warehouse, fact, merged.where(actions[INSERTED] | actions[UPDATED] | moved).to(table.schema))
+        counts = {outcome: tally[outcome] for outcome in counts}
     else:
-        counts[INSERTED] = table.replace(incoming)
-    counts["unresolved"] = tally["offered"] - sum(counts.values())
+        counts[INSERTED] = table.replace(_keyed(warehouse, fact, incoming))
+    counts["unresolved"] = tally["offered"] - sum(counts[action] for action in actions)
     log.info("%s: %s", fact.name, counts)
     return counts
 
 
-def _apply_changes(table: Table, key: str, changes: DataFrame) -> None:
-    """Rewrite only the terms that have changed rows.
+def _apply_changes(warehouse: Warehouse, fact: Fact, changes: DataFrame) -> None:
+    """Rewrite only the buckets of the terms that have changed rows.
 
-    A night brings all rows again but usually changes few. Their keys are then broadcast, which swaps them in
-    without shuffling the others a second time.
+    A night brings all rows again but usually changes few. Their keys are then broadcast to swap them in.
     """
-    changes = materialise(changes, "changes")
-    if per_term := dict(changes.groupBy(TERM_KEY).count().collect()):
-        changed_keys = changes.select(key).hint("broadcast" if sum(per_term.values()) <= FEW_CHANGES else "merge")
-        others = table.read().where(F.col(TERM_KEY).isin(*per_term)).join(changed_keys, key, "left_anti")
-        table.replace_partitions(others.unionByName(changes), per_term)
+    table, changes = warehouse.tables[fact.name], materialise(changes, "changes")
+    if per_folder := dict(changes.withColumn(BUCKET, table.bucket()).groupBy(table.folder()).count().collect()):
+        changed_keys = changes.select(fact.key).hint("broadcast" if sum(per_folder.values()) <= FEW_CHANGES else "merge")
+        touched = table.read_with_bucket().where(table.folder().isin(*per_folder))
+        others = touched.drop(BUCKET).join(changed_keys, fact.key, "left_anti")
+        table.replace_folders(_keyed(warehouse, fact, others.unionByName(changes)), per_folder)
 
 
 def replace_term(warehouse: Warehouse, fact: Fact, conformed: DataFrame, term: str) -> int:
     """Put the conformed rows of one term in place of all its stored rows, and count them."""
     terms = warehouse.members(TERM_DIMENSION).where(F.col(TERM) == term).select(TERM)
-    incoming = resolve_keys(warehouse, fact, conformed.where(F.col(TERM) == term))
+    incoming = _keyed(warehouse, fact, resolve_keys(warehouse, fact, conformed.where(F.col(TERM) == term)))
     return warehouse.tables[fact.name].replace_partitions(incoming, _term_keys(warehouse, terms))
 
 
@@ -128,35 +123,32 @@ def _term_keys(warehouse: Warehouse, codes: DataFrame) -> list[int]:
 def repoint_facts(warehouse: Warehouse) -> dict[str, int]:
     """Move facts and summary rows from closed student versions to the current ones; count them by table.
 
-    What to move is read from the dimension, not handed over by the merge. So a job that stopped between
-    the two steps is put right by the next one. Terms without such rows are not rewritten.
+    What to move is read from the dimension: the versions opened since this last finished. So a job that stopped
+    after the merge is put right by the next one, and a night without new versions reads no fact. Only the buckets
+    of the students concerned are read, and only the folders that have rows of theirs are rewritten.
     """
     counts = dict.fromkeys([*(fact.name for fact in FACTS), SUMMARY], 0)
-    students = warehouse.read(STUDENT_DIMENSION.name)
-    closed = students.where(~F.col(IS_CURRENT)).select(STUDENT, STUDENT_KEY)
-    if not closed.isEmpty():
-        current = students.where(F.col(IS_CURRENT) & (F.col(VERSION) > 1))
-        moves = closed.join(current.select(STUDENT, F.col(STUDENT_KEY).alias("current_key")), STUDENT).drop(STUDENT)
-        moves = materialise(moves, "moves")
+    students, done = warehouse.read(STUDENT_DIMENSION.name), warehouse.repointed.current() or {STUDENT_KEY: 0}
+    opened = students.where(F.col(IS_CURRENT) & (F.col(VERSION) > 1) & (F.col(STUDENT_KEY) > done[STUDENT_KEY]))
+    if highest := opened.agg(F.max(STUDENT_KEY)).first()[0]:
+        closed = students.where(~F.col(IS_CURRENT)).select(STUDENT, STUDENT_KEY)
+        moves = measured(closed.join(opened.select(STUDENT, F.col(STUDENT_KEY).alias("current_key")), STUDENT), "moves")
         counts = concurrently(warehouse.spark, lambda name: _repoint(warehouse.tables[name], moves), counts)
+        warehouse.repointed.commit({STUDENT_KEY: highest})
     log.info("rows moved to current student versions: %s", counts)
     return counts
 
 
 def _repoint(table: Table, moves: DataFrame) -> int:
-    rows = table.read()
-    partition = F.col(table.partition_by) if table.partition_by else F.lit("whole")
-    stale = dict(rows.join(moves, STUDENT_KEY).groupBy(partition).count().collect())
+    rows, moves = table.read_buckets_of(moves), moves.drop(STUDENT)
+    stale = dict(rows.join(moves, STUDENT_KEY).groupBy(table.folder()).count().collect())
     if stale:
         moved = (
-            rows.where(partition.isin(list(stale)))
+            rows.where(table.folder().isin(*stale))
             .join(moves, STUDENT_KEY, "left")
             .withColumn(STUDENT_KEY, F.coalesce("current_key", STUDENT_KEY))
         )
-        if table.partition_by:
-            table.replace_partitions(moved, stale)
-        else:
-            table.replace(moved)
+        table.replace_folders(moved, stale)
     return sum(stale.values())
 
 

@@ -6,11 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gradehouse.names import COURSE, CREDITS, FACULTY, INSTRUCTOR, MAJOR, STATUS, STUDENT, TERM, TOTAL
 from gradehouse.operators.versions import IS_CURRENT
+from gradehouse.storage.files import Location, Manifest
 from gradehouse.storage.table import Table
 
 # Dimensions that grow hand out their keys in this many parallel lanes.
 KEY_LANES = 4096
 
+# Unless told otherwise, a term of a fact gets a bucket for so many students, and never fewer than the minimum.
+STUDENTS_PER_BUCKET = 250_000
+FEWEST_BUCKETS = 8
+
 
 @dataclass(frozen=True)
 class Dimension:
@@ -166,15 +171,28 @@ STAGED = {table.name: table.staged_schema for table in (*DIMENSIONS, *FACTS)}
 
 
 class Warehouse:
-    """The stored star schema under one path. Facts are partitioned by term."""
+    """The stored star schema under one path. Facts are partitioned by term, and in it by `buckets` of students.
+
+    `repointed` records up to which student key the facts have been moved to current versions.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
+        def bucket_count() -> int:
+            students = self.tables[STUDENT_DIMENSION.name].rows_last_written()
+            return buckets or max(students // STUDENTS_PER_BUCKET, FEWEST_BUCKETS)
+
+        def table(name: str, schema: str, *layout) -> tuple[str, Table]:
+            return name, Table(spark, f"{path}/{name}", schema, *layout)
 
-    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.tables = {
-            **{dim.name: Table(spark, f"{path}/{dim.name}", dim.schema) for dim in DIMENSIONS},
-            **{fact.name: Table(spark, f"{path}/{fact.name}", fact.schema, TERM_KEY) for fact in FACTS},
-            SUMMARY: Table(spark, f"{path}/{SUMMARY}", SUMMARY_SCHEMA),
-        }
+        self.repointed = Manifest(Location(spark, f"{path}/repointed"))
+        self.tables = dict(
+            [
+                *(table(dimension.name, dimension.schema) for dimension in DIMENSIONS),
+                *(table(fact.name, fact.schema, TERM_KEY, STUDENT, bucket_count) for fact in FACTS),
+                table(SUMMARY, SUMMARY_SCHEMA),
+            ]
+        )
 
     def read(self, name: str) -> DataFrame:
         """A table's rows. A table that doesn't exist yet is empty, and its first write creates it."""

@@ -7,6 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from gradehouse.operators.tally import Tally
 from gradehouse.storage.files import Location, Manifest
 from gradehouse.storage.scratch import materialise, scratch_folder
 from gradehouse.storage.table import Table
@@ -59,6 +60,23 @@ def test_replacing_partitions_leaves_the_files_of_the_others_alone(spark, table)
     assert untouched and untouched < set(table.read().inputFiles())
 
 
+def test_rows_are_published_even_if_their_counter_is_lost(spark, table, monkeypatch):
+    monkeypatch.setattr(Tally, "__getitem__", lambda tally, name: 0)
+    assert table.replace(frame(spark, SCHEMA, (4, 1))) == 1
+    assert values(table.read()) == [(4, 1)]
+
+
+def test_stored_rows_keep_their_number_of_buckets_until_all_are_replaced(spark, tmp_path):
+    def opened(buckets):
+        return Table(spark, str(tmp_path), "id bigint", bucket_by="id", buckets=lambda: buckets)
+
+    opened(4).replace(spark.range(0, 50, 1, 1))
+    opened(3).append(spark.range(0, 50, 1, 1))
+    found = values(opened(3).read_buckets_of(spark.range(1)), "id")
+    assert opened(3).buckets() == 4 and found.count(0) == 2 and len(found) < 50
+    assert opened(3).replace(opened(3).read()) == 100 and opened(4).buckets() == 3
+
+
 def test_superseded_writes_are_listed_but_not_removed(spark, table):
     table.append(frame(spark, SCHEMA, (4, 1)))
     assert table.superseded() == []

@@ -3,6 +3,8 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gradehouse.functions.statuses import GRADUATED, ON_LEAVE, STUDYING
 from gradehouse.names import ENROLMENT, STATUS, STUDENT, TERM, TOTAL
@@ -13,7 +15,7 @@ from gradehouse.warehouse import conform, controls, facts, model
 from gradehouse.warehouse.dimensions import merge_dimension, merge_dimensions, sync_statuses
 from gradehouse.warehouse.star import rebuild_summary
 from tests.campus import AUTUMN, SPRING
-from tests.support import by_key, values
+from tests.support import by_key, executed_plans, values
 
 MONDAY, TUESDAY, WEDNESDAY = (date(2026, 3, day) for day in (16, 17, 18))
 STUDENTS, GRADES = model.STUDENT_DIMENSION, model.GRADE_FACT
@@ -91,7 +93,7 @@ def test_an_upsert_keeps_identity_and_rewrites_only_the_terms_that_change(wareho
     counts = facts.upsert_fact(warehouse, GRADES, conform.conformed(campus.sources(), GRADES.name))
     after = warehouse.read(GRADES.name)
 
-    assert counts == {"inserted": 1, "updated": 1, "unchanged": 1, "unresolved": 1}
+    assert counts == {"inserted": 1, "updated": 1, "unchanged": 1, "repointed": 0, "unresolved": 1}
     expected = [("S1", AUTUMN, 5, "T1"), ("S1", SPRING, 8, "T1"), ("S2", SPRING, 6, None)]
     assert values(after, STUDENT, TERM, TOTAL, "ma_giang_vien") == expected
     identity = (STUDENT, TERM, GRADES.key, ENROLMENT, "ngay_load", "nguon_du_lieu")
@@ -131,6 +133,52 @@ def test_facts_and_summary_follow_a_student_to_the_new_version(warehouse, campus
     assert not any(facts.repoint_facts(warehouse).values())
 
 
+def test_one_changed_student_leaves_the_files_of_all_other_buckets_alone(spark, warehouse, campus):
+    fact, students = model.CONDUCT_FACT, [campus.student(f"S{number}") for number in range(40)]
+    lines = [campus.conduct(student[STUDENT], term, 70) for student in students for term in (AUTUMN, SPRING)]
+
+    def files_after_loading():
+        facts.upsert_fact(warehouse, fact, conform.conformed(campus.sources(), fact.name))
+        return set(warehouse.read(fact.name).inputFiles())
+
+    merge_dimensions(warehouse, campus.sources(), fact.dimensions, MONDAY)
+    first = files_after_loading()
+    lines[0]["diem_ren_luyen"] = 90
+    second = files_after_loading()
+    students[0][STATUS] = GRADUATED
+    merge(warehouse, campus, STUDENTS, TUESDAY)
+    assert facts.repoint_facts(warehouse)[fact.name] == 2
+    third = set(warehouse.read(fact.name).inputFiles())
+
+    assert len(first) == len(second) == len(third) == 2 * model.FEWEST_BUCKETS
+    assert (len(first - second), len(second - third)) == (1, 2)
+    with executed_plans(spark) as plans:
+        facts.repoint_facts(warehouse)
+    assert plans and not any(fact.name in plan for plan in plans)
+
+
+def test_fact_keys_stay_unique_and_stable_with_many_terms_and_courses(spark, tmp_path):
+    warehouse, fact = model.Warehouse(spark, str(tmp_path), buckets=1), model.ENROLMENT_FACT
+    codes = spark.range(70_000).selectExpr(
+        f"id AS {ENROLMENT}",
+        f"'S1' AS {STUDENT}",
+        "format_string('C%05d', id) AS ma_hoc_phan",
+        f"format_string('T%03d', id % 600) AS {TERM}",
+        "'nobody' AS ma_giang_vien",
+    )
+    for dimension in (model.TERM_DIMENSION, model.COURSE_DIMENSION, STUDENTS):
+        members = codes.select(dimension.code).distinct().to(StructType.fromDDL(dimension.staged_schema))
+        merge_dimension(warehouse, dimension, members)
+    enrolments = codes.withColumn(TERM, F.expr(f"IF({ENROLMENT} % 2 = 0, 'T000', 'T599')"))
+
+    facts.upsert_fact(warehouse, fact, enrolments.where(f"{ENROLMENT} % 3 > 0"))
+    earlier = by_key(warehouse.read(fact.name), fact.key, ENROLMENT)
+    facts.upsert_fact(warehouse, fact, enrolments)
+    later = by_key(warehouse.read(fact.name), fact.key, ENROLMENT)
+    assert len(later) == 70_000 and earlier.items() < later.items()
+    assert warehouse.read(fact.name).selectExpr("max(hoc_ky_key)", "max(hoc_phan_key)").first() == (600, 70_000)
+
+
 def test_appending_enrolments_adds_each_new_key_once(spark, campus, tmp_path):
     table = Table(spark, str(tmp_path), schemas.REGISTRAR[schemas.ENROLMENTS])
     campus.enrol("S1", "C1", AUTUMN)
