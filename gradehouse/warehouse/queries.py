@@ -18,7 +18,7 @@ from gradehouse.storage.table import Table
 from gradehouse.warehouse import conform, dimensions, model, rejects, summary
 from gradehouse.warehouse.facts import upsert_fact
 from gradehouse.warehouse.model import Warehouse
-from gradehouse.warehouse.star import SourceStar, rebuild_summary
+from gradehouse.warehouse.star import KeyedSourceStar, SourceStar, rebuild_summary
 
 log = logging.getLogger(__name__)
 
@@ -155,6 +155,7 @@ def degree_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def student_summary_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild and store the summary: one row per student with grades, conduct, debt, risk and degree class."""
-    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
-    rebuild_summary(warehouse, SourceStar.from_folder(spark, data_dir))
+    sources, warehouse = Sources.from_folder(spark, data_dir), Warehouse(spark, scratch_folder(spark, "warehouse"))
+    dimensions.merge_dimensions(warehouse, sources, [model.TERM_DIMENSION, model.STUDENT_DIMENSION])
+    rebuild_summary(warehouse, KeyedSourceStar(sources, warehouse))
     return warehouse.read(model.SUMMARY).drop(model.STUDENT_KEY, "hoc_ky_key_gan_nhat", "ngay_cap_nhat")

@@ -152,6 +152,15 @@ class SourceStar(Star):
         return self.summarise(students, conduct, debt)
 
 
+class KeyedSourceStar(SourceStar):
+    """Facts derived from the sources, for the terms and the current student versions that a warehouse has stored."""
+
+    def __init__(self, sources: conform.Datasets, warehouse: Warehouse):
+        super().__init__(sources)
+        self.students = self.students_with_major = self.students_in_full = warehouse.members(model.STUDENT_DIMENSION)
+        self.calendar = term_calendar(warehouse.members(model.TERM_DIMENSION))
+
+
 class StoredStar(Star):
     """The warehouse as it is stored, with the summary as of its last rebuild."""
 
@@ -178,8 +187,8 @@ def rebuild_summary(warehouse: Warehouse, star: Star | None = None) -> int:
     It is worked out from the warehouse's own facts unless another `star` is given.
     """
     star = star or StoredStar(warehouse)
-    identity = [name for name in star.students.columns if name in (model.STUDENT_KEY, STUDENT, MAJOR, COHORT, STATUS)]
-    rows = summary.with_degree_classes(star.summarise(star.students.select(*identity)))
+    students = star.students.select(model.STUDENT_KEY, STUDENT, MAJOR, COHORT, STATUS)
+    rows = summary.with_degree_classes(star.summarise(students))
     count = warehouse.tables[model.SUMMARY].replace(rows)
     log.info("%s: %d rows", model.SUMMARY, count)
     return count

@@ -13,7 +13,7 @@ from gradehouse.sources import schemas
 from gradehouse.storage.table import Table
 from gradehouse.warehouse import conform, controls, facts, model
 from gradehouse.warehouse.dimensions import merge_dimension, merge_dimensions, sync_statuses
-from gradehouse.warehouse.star import rebuild_summary
+from gradehouse.warehouse.star import KeyedSourceStar, rebuild_summary
 from tests.campus import AUTUMN, SPRING
 from tests.support import by_key, executed_plans, values
 
@@ -133,6 +133,19 @@ def test_facts_and_summary_follow_a_student_to_the_new_version(warehouse, campus
     assert not any(facts.repoint_facts(warehouse).values())
 
 
+def test_a_summary_from_the_sources_carries_the_key_of_the_current_version(warehouse, campus):
+    student = campus.student("S1")
+    campus.course("C1")
+    campus.attempt("S1", "C1", AUTUMN, 7)
+    merge_dimensions(warehouse, campus.sources(), [model.TERM_DIMENSION, STUDENTS], MONDAY)
+    student[STATUS] = GRADUATED
+    merge(warehouse, campus, STUDENTS, TUESDAY)
+
+    assert rebuild_summary(warehouse, KeyedSourceStar(campus.sources(), warehouse)) == 1
+    keys = by_key(warehouse.read(STUDENTS.name), "phien_ban", STUDENTS.key)
+    assert values(warehouse.read(model.SUMMARY), STUDENTS.key, "gpa_he_4") == [(keys[2], 3)]
+
+
 def test_one_changed_student_leaves_the_files_of_all_other_buckets_alone(spark, warehouse, campus):
     fact, students = model.CONDUCT_FACT, [campus.student(f"S{number}") for number in range(40)]
     lines = [campus.conduct(student[STUDENT], term, 70) for student in students for term in (AUTUMN, SPRING)]
