@@ -4,19 +4,20 @@ import csv
 import logging
 import re
 from collections import defaultdict
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from gradehouse.functions.text import matches_whole
-from gradehouse.names import FEED_TERM, STUDENT
+from gradehouse.names import FEED_TERM, STUDENT, TERM
 from gradehouse.operators.dedup import keep_last
 from gradehouse.operators.joins import union_all
-from gradehouse.sources.large_csv import whole_records
+from gradehouse.session import literal_frame
+from gradehouse.sources.csv_records import whole_records
+from gradehouse.sources.feed_files import files_of_set, scan_text
 from gradehouse.sources.schemas import CONDUCT, CONDUCT_CELLS, CONDUCT_ORDER, LANDED
+from gradehouse.storage.files import Location
 from gradehouse.storage.table import empty_frame
 
 log = logging.getLogger(__name__)
@@ -34,26 +35,18 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# Above this size, the two shuffles that it takes to split a file cost less than waiting for a single task.
-LARGE_FILE_BYTES = 512 * 1024 * 1024
+# The names of the files that count. All-terms files and backups only repeat the others.
+COUNTED_FILE = r"(?s)ctsv_(?!.*[Aa][Ll][Ll]).*\.csv"
 
-
-def term_in_file_name(term: str) -> str:
-    """A pattern for a term code in a file name, where '_' may stand for '-' and a suffix may follow."""
-    return "[-_]".join(map(re.escape, term.split("-"))) + "(?:_.*)?"
-
-
-def is_conduct_file(name: Column, term: str | None = None) -> Column:
-    """Whether a file counts, for all terms or for one. All-terms files and backups only repeat the others."""
-    counts = name.startswith("ctsv_") & name.endswith(".csv") & ~name.rlike("(?i)all")
-    return counts & matches_whole(name, rf"ctsv_{term_in_file_name(term)}\.csv") if term else counts
+_HEADER_BYTES = 1 << 16
+_FIRST_LINE = re.compile(r"[\r\n]*([^\r\n]+)(\r(?!\n))?")
 
 
 def conduct_records(lines: DataFrame) -> DataFrame:
     """The lines of the files that count, with empty cells as nulls. A line landed twice is still there twice."""
     tokens = ", ".join(f"'{token}'" for token in NULL_CELLS)
     cells = [f"IF({cell} IN ({tokens}), NULL, {cell}) AS {cell}" for cell in CONDUCT_CELLS]
-    return lines.where(is_conduct_file(F.col("file_name"))).selectExpr(*CONDUCT_ORDER, *cells)
+    return lines.where(matches_whole("file_name", COUNTED_FILE)).selectExpr(*CONDUCT_ORDER, *cells)
 
 
 def without_copies(records: DataFrame) -> DataFrame:
@@ -66,88 +59,65 @@ def latest_conduct(records: DataFrame) -> DataFrame:
     return keep_last(records, [STUDENT, FEED_TERM], CONDUCT_ORDER)
 
 
-def read_conduct_folder(
-    spark: SparkSession, folder: str, term: str | None = None, split_above: int = LARGE_FILE_BYTES
-) -> DataFrame:
-    """The conduct records in a folder of CSV files, for all terms or from one term's files.
-
-    Header names are matched trimmed and in any case, file by file; a missing column is logged and read as
-    null. `line_no` rises through each file but need not start at 1. A file is read by one task, or by many
-    if it has more than `split_above` bytes.
-    """
-    chosen = is_conduct_file(F.col("_metadata.file_name"), term)
-    layouts = _files_by_layout(spark, folder, chosen, split_above)
-    if not layouts:
-        log.warning("no conduct file in %s for %s", folder, term or "any term")
-        return empty_frame(spark, LANDED[CONDUCT])
-    parts = [
-        _read_layout(spark, folder, layout, chosen if len(layouts) == 1 else F.col("_metadata.file_name").isin(files))
-        for layout, files in layouts.items()
-    ]
-    return conduct_records(union_all(parts))
-
+def _counted_files(folder: Location) -> list[str]:
+    return [name for name in folder.names() if re.fullmatch(COUNTED_FILE, name)]
 
-def source_file_name() -> Column:
-    """The name of the file that a row is read from, without the URL escapes that Spark puts in."""
-    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))).alias("file_name")
 
+def _files_of_term(folder: Location, names: Sequence[str], term: str | None) -> list[str]:
+    """All the files, or one term's: under its code as written, or failing that with '_' for '-'."""
+    files = files_of_set(names, "ctsv_", (term, term.replace("-", "_")), ".csv") if term else list(names)
+    if not files:
+        log.warning("no conduct file in %s for %s", folder.path, term or "any term")
+    return files
 
-class _Layout(NamedTuple):
-    """What files must have in common to be read in one scan."""
 
-    header: str
-    in_blocks: bool
+def read_conduct_lines(spark: SparkSession, folder: str, term: str | None = None) -> DataFrame:
+    """The lines in a folder of CSV files, for all terms or from one term's files, with their cells as written.
 
-
-def _files_by_layout(spark: SparkSession, folder: str, chosen: Column, split_above: int) -> dict[_Layout, list[str]]:
-    """The chosen files grouped by their layout. This fetches one row per file, like a listing.
-
-    Files with Windows line ends are read in blocks too: Spark's CSV scan would alter such line breaks in cells.
+    Header names are matched trimmed and in any case, file by file; a missing column is logged and read as
+    null. `line_no` numbers a file's records from 1. Raises ValueError if a quote is never closed.
     """
-    header = F.substring_index("value", "\r", 1)
-    in_blocks = (F.col("_metadata.file_size") > split_above) | matches_whole("value", r"[^\r]*\r")
-    first_lines = (
-        spark.read.text(folder, lineSep="\n")
-        .where(chosen & (F.col("_metadata.file_block_start") == 0) & (header != ""))
-        .select("_metadata.file_name", F.struct(header, in_blocks), F.monotonically_increasing_id())
-        .toDF("file_name", "layout", "serial")
-        .groupBy("file_name")
-        .agg(F.min_by("layout", "serial"))
-    )
-    layouts = defaultdict(list)
-    for file_name, (first_line, is_split) in first_lines.collect():
-        layouts[_Layout(first_line.removeprefix("\ufeff"), is_split)].append(file_name)
-    return layouts
-
-
-def _read_layout(spark: SparkSession, folder: str, layout: _Layout, chosen: Column) -> DataFrame:
-    written = next(csv.reader([layout.header]))
-    names = [name.strip().lower() for name in written]
-    if missing := [cell for cell in CONDUCT_CELLS if cell not in names]:
-        log.warning("conduct files with the header %r lack %s; reading null there", layout.header, ", ".join(missing))
-
-    slots = [f"_c{index}" for index in range(len(names))]
-    if layout.in_blocks:
-        lines = _read_in_blocks(spark, folder, slots, chosen)
-    else:
-        declared = _text_schema(written if len(set(names)) == len(names) else slots)
-        whole_files = spark.read.csv(folder, schema=declared, **CSV_DIALECT).where(chosen)
-        lines = whole_files.select(source_file_name(), F.monotonically_increasing_id(), "*")
-    cells = [
-        f"{'CAST(NULL AS string)' if cell in missing else slots[names.index(cell)]} AS {cell}" for cell in CONDUCT_CELLS
+    location = Location(spark, folder)
+    return _read_files(location, _files_of_term(location, _counted_files(location), term))
+
+
+def read_conduct_folder(spark: SparkSession, folder: str, term: str | None = None) -> DataFrame:
+    """The conduct records in a folder of CSV files, for all terms or from one term's files."""
+    return conduct_records(read_conduct_lines(spark, folder, term))
+
+
+def read_conduct_terms(spark: SparkSession, folder: str, terms: Iterable[str]) -> DataFrame:
+    """All records of each term's own files, under that term's code, whichever term the records themselves name."""
+    location = Location(spark, folder)
+    names = _counted_files(location)
+    owned = [{TERM: term, "file_name": name} for term in terms if term for name in _files_of_term(location, names, term)]
+    records = conduct_records(_read_files(location, sorted({file["file_name"] for file in owned})))
+    owners = F.broadcast(literal_frame(spark, owned, f"{TERM} string, file_name string"))
+    return records.join(owners, "file_name").select(TERM, "file_name", F.col("line_no").alias("position"), *CONDUCT_CELLS)
+
+
+def _read_files(folder: Location, names: Sequence[str]) -> DataFrame:
+    """A file's first line gives its columns, and the line break at which the file is cut into blocks."""
+    by_header, by_separator = defaultdict(list), defaultdict(list)
+    for name in names:
+        if first_line := _FIRST_LINE.match((folder / name).read_start(_HEADER_BYTES).decode("utf-8-sig", "replace")):
+            by_header[first_line[1]].append(name)
+            by_separator[first_line[2] or "\n"].append(name)
+    if not by_header:
+        return empty_frame(folder.spark, LANDED[CONDUCT])
+    scans = [
+        scan_text(folder, files, lineSep=separator).withColumn("value", F.concat("value", F.lit(separator)))
+        for separator, files in by_separator.items()
     ]
-    return lines.toDF(*CONDUCT_ORDER, *slots).selectExpr(*CONDUCT_ORDER, *cells)
+    records = whole_records(union_all(scans)).where("record_no > 0")
+    return union_all(_cells(records.where(F.col("file_name").isin(files)), header) for header, files in by_header.items())
 
 
-def _read_in_blocks(spark: SparkSession, folder: str, slots: Sequence[str], chosen: Column) -> DataFrame:
-    lines = (
-        spark.read.text(folder, lineSep="\n")
-        .where(chosen)
-        .select(source_file_name(), F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("text"))
-    )
-    cells = F.from_csv("text", _text_schema(slots).toDDL(), CSV_DIALECT)
-    return whole_records(lines).where("record_no > 0").select("file_name", "record_no", F.inline(F.array(cells)))
-
-
-def _text_schema(names: Sequence[str]) -> StructType:
-    return StructType([StructField(name, StringType()) for name in names])
+def _cells(records: DataFrame, header: str) -> DataFrame:
+    names = [name.strip().lower() for name in next(csv.reader([header]))]
+    if missing := [cell for cell in CONDUCT_CELLS if cell not in names]:
+        log.warning("conduct files with the header %r lack %s; reading null there", header, ", ".join(missing))
+    slots = F.from_csv("text", ", ".join(f"_c{index} string" for index in range(len(names))), CSV_DIALECT)
+    cells = [f"{'string(NULL)' if cell in missing else f'_c{names.index(cell)}'} AS {cell}" for cell in CONDUCT_CELLS]
+    parsed = records.select("file_name", F.col("record_no").alias("line_no"), F.inline(F.array(slots)))
+    return parsed.selectExpr(*CONDUCT_ORDER, *cells)

@@ -47,6 +47,15 @@ class Location:
         finally:
             stream.close()
 
+    def read_start(self, size: int) -> bytes:
+        """The first `size` bytes of this file, or all if it is shorter."""
+        system, path = self._resolve()
+        stream = system.open(path)
+        try:
+            return bytes(stream.readNBytes(size))
+        finally:
+            stream.close()
+
     def create_text(self, text: str) -> None:
         """Make this file appear with all of its text at once. An existing file is never replaced."""
         system, path = self._resolve()

@@ -2,11 +2,12 @@
 
 import csv
 import random
+from itertools import cycle
 
 import pytest
 
 from gradehouse.sources import exports, schemas
-from gradehouse.sources.conduct import LARGE_FILE_BYTES, read_conduct_folder
+from gradehouse.sources.conduct import CSV_DIALECT, read_conduct_folder, read_conduct_terms
 from gradehouse.sources.queries import read_conduct_files
 from tests.campus import AUTUMN, SPRING
 from tests.support import settings, values
@@ -14,46 +15,56 @@ from tests.support import settings, values
 REASON = "ly_do_ky_luat"
 AWKWARD = [" padded ", "a,b", 'said "no"', '"', "back\\", '\\"', "two\nlines", "\n\n", "cr\r\nlf", '",\n"', "Đ", "#1"]
 
-whole_or_in_blocks = pytest.mark.parametrize("split_above", [LARGE_FILE_BYTES, 0], ids=["whole", "in_blocks"])
+block_sizes = pytest.mark.parametrize("block_bytes", ["128m", "1000"], ids=["whole", "in_blocks"])
 
 
-def write_csv(path, *rows, header=("ma_sinh_vien", "hoc_ky", REASON), line_end="\n", encoding="utf-8"):
+def write_csv(path, *rows, header=("ma_sinh_vien", "hoc_ky", REASON), encoding="utf-8"):
     with path.open("w", encoding=encoding, newline="") as file:
-        csv.writer(file, lineterminator=line_end).writerows([header, *rows])
+        csv.writer(file, lineterminator="\n").writerows([header, *rows])
 
 
 def in_order(records, *columns):
     return [tuple(row) for row in records.orderBy(*schemas.CONDUCT_ORDER).select(*columns).collect()]
 
 
-@whole_or_in_blocks
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=["lf", "crlf"])
-def test_cells_and_order_survive_whatever_the_block_boundaries(spark, tmp_path, split_above, line_end):
-    dice = random.Random(4)
-    rows = [(f"S{number}", dice.choice(AWKWARD), dice.choice([*AWKWARD, "long\n" * 200])) for number in range(120)]
-    write_csv(tmp_path / "ctsv_a.csv", *rows[:80], line_end=line_end)
-    write_csv(tmp_path / "ctsv_b.csv", *rows[80:], line_end=line_end)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
-        records = read_conduct_folder(spark, str(tmp_path), split_above=split_above)
-        assert in_order(records, "ma_sinh_vien", "hoc_ky", REASON) == rows
+@block_sizes
+def test_cells_and_order_survive_any_line_ends_and_block_boundaries(spark, tmp_path, block_bytes):
+    dice, cells = random.Random(4), [*AWKWARD, "lone\rreturn", "\r", "long\n" * 300]
+    rows = [(f"S{number}", dice.choice(AWKWARD), dice.choice(cells)) for number in range(60)]
+    line_ends = {"cr": ["\r"], "cr_mixed": ["\r", "\r\n", "\n"], "crlf": ["\r\n"], "lf": ["\n"], "mixed": ["\n", "\r\n", "\r"]}
+    for name, ends in line_ends.items():
+        with (tmp_path / f"ctsv_{name}.csv").open("w", encoding="utf-8", newline="") as file:
+            for row, end in zip([("ma_sinh_vien", "hoc_ky", REASON), *rows], cycle(ends)):
+                csv.writer(file, lineterminator=end, quoting=csv.QUOTE_ALL if "\r" in row[2] else csv.QUOTE_MINIMAL).writerow(row)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": block_bytes}):
+        records = read_conduct_folder(spark, str(tmp_path))
+    numbered = [(line_no, *row) for line_no, row in enumerate(rows, 1)]
+    assert in_order(records, "line_no", "ma_sinh_vien", "hoc_ky", REASON) == numbered * len(line_ends)
 
 
-@whole_or_in_blocks
-def test_a_stray_quote_an_empty_line_or_a_ragged_line_spoils_no_other(spark, tmp_path, split_above):
+@block_sizes
+def test_a_quote_that_is_never_closed_fails_clearly(spark, tmp_path, block_bytes):
+    (tmp_path / "ctsv_a.csv").write_text(f'ma_sinh_vien,{REASON}\nS1,fine\nS2,"open\n' + "S3,swallowed\n" * 300)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": block_bytes}):
+        with pytest.raises(ValueError, match="ctsv_a.csv: a quote in record 2"):
+            read_conduct_folder(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("block_bytes", ["128m", "8"], ids=["whole", "in_blocks"])
+def test_a_stray_quote_an_empty_line_or_a_ragged_line_spoils_no_other(spark, tmp_path, block_bytes):
     lines = ["", f"ma_sinh_vien,{REASON}", 'S1,a 5" nail', "", "S2", 'S3,"x\ny",surplus', "S4,last"]
     (tmp_path / "ctsv_a.csv").write_text("\n".join(lines))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "8"}):
-        records = in_order(read_conduct_folder(spark, str(tmp_path), split_above=split_above), "ma_sinh_vien", REASON)
-    assert records == [("S1", 'a 5" nail'), ("S2", None), ("S3", "x\ny"), ("S4", "last")]
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": block_bytes}):
+        records = read_conduct_folder(spark, str(tmp_path))
+    assert in_order(records, "ma_sinh_vien", REASON) == [("S1", 'a 5" nail'), ("S2", None), ("S3", "x\ny"), ("S4", "last")]
 
 
-@whole_or_in_blocks
-def test_each_file_is_read_by_its_own_header(spark, tmp_path, caplog, split_above):
-    write_csv(tmp_path / "ctsv_a b+c.csv", (AUTUMN, "S1"), header=(" HOC_KY ", "Ma_Sinh_Vien"), encoding="utf-8-sig")
+def test_each_file_is_read_by_its_own_header(spark, tmp_path, caplog):
+    write_csv(tmp_path / "ctsv_a b+[c].csv", (AUTUMN, "S1"), header=(" HOC_KY ", "Ma_Sinh_Vien"), encoding="utf-8-sig")
     write_csv(tmp_path / "ctsv_d.csv", ("x", "S2", "why"), header=("note", "ma_sinh_vien", REASON))
-    records = read_conduct_folder(spark, str(tmp_path), split_above=split_above)
+    records = read_conduct_folder(spark, str(tmp_path))
     assert in_order(records, "file_name", "ma_sinh_vien", "hoc_ky", REASON) == [
-        ("ctsv_a b+c.csv", "S1", AUTUMN, None),
+        ("ctsv_a b+[c].csv", "S1", AUTUMN, None),
         ("ctsv_d.csv", "S2", None, "why"),
     ]
     assert "lack hoc_ky" in caplog.text
@@ -66,14 +77,17 @@ def test_only_the_exact_null_words_are_null(spark, tmp_path):
     assert read == [None, None, None, None, "Null", " N/A", "NaN"]
 
 
-def test_files_are_chosen_by_name(spark, tmp_path):
-    autumn = ["ctsv_HK1-2023-24_late.csv", "ctsv_HK1_2023_24.csv"]
-    for name in [*autumn, "ctsv_HK2_2023_24.csv", "ctsv_ALL.csv", "ctsv_HK1_2023_24.csv.gz", "old_ctsv_1.csv"]:
+def test_files_are_chosen_by_name_and_a_code_as_written_comes_first(spark, tmp_path, caplog):
+    counted = ["ctsv_HK1-2023-24_late.csv", "ctsv_HK1_2023_24.csv", "ctsv_HK2_2023_24.csv", "ctsv_HK2_2023_240.csv"]
+    for name in [*counted, "ctsv_ALL.csv", "ctsv_HK2-2023-24_all.csv", "ctsv_HK1_2023_24.csv.gz", "old_ctsv_1.csv"]:
         write_csv(tmp_path / name, ("S1", AUTUMN, ""))
 
-    assert values(read_conduct_folder(spark, str(tmp_path)), "file_name") == [*autumn, "ctsv_HK2_2023_24.csv"]
-    assert values(read_conduct_folder(spark, str(tmp_path), AUTUMN), "file_name") == autumn
+    assert values(read_conduct_folder(spark, str(tmp_path)), "file_name") == counted
+    assert values(read_conduct_folder(spark, str(tmp_path), AUTUMN), "file_name") == counted[:1]
     assert read_conduct_folder(spark, str(tmp_path), "HK3-1999-00").isEmpty()
+    by_term = read_conduct_terms(spark, str(tmp_path), [AUTUMN, SPRING, "HK3-2000-01"])
+    assert values(by_term, "ma_hoc_ky", "file_name", "position") == [(AUTUMN, counted[0], 1), (SPRING, counted[2], 1)]
+    assert "for HK3-2000-01" in caplog.text
 
 
 def test_the_last_line_of_the_last_file_wins(spark, tmp_path, caplog):
