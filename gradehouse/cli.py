@@ -19,10 +19,10 @@ from gradehouse.plans import jobs
 from gradehouse.plans.lake import Lake
 from gradehouse.quality import gate, integrity, metrics
 from gradehouse.quality.audit import audit_sources
-from gradehouse.session import build_session
+from gradehouse.session import build_session, literal_frame
 from gradehouse.sources import exports, finance, schemas
-from gradehouse.sources.bundle import Sources
-from gradehouse.sources.conduct import without_copies
+from gradehouse.sources.bundle import Sources, without_copies
+from gradehouse.sources.finance_index import BY_STUDENT, BY_TERM, REQUEST_SCHEMA
 from gradehouse.sources.registrar import RegistrarDatabase
 from gradehouse.storage.zone import RunNotFound, make_run_id
 from gradehouse.streaming.feeds import ConductStream, DebtStream, StatusStream
@@ -150,11 +150,14 @@ def export(lake: Lake, args: Arguments) -> dict:
 
 
 def fees(lake: Lake, args: Arguments) -> DataFrame:
-    """Look up the fee portal's records of a student or a term under any spelling, or else list its terms."""
-    records = _sources(lake, args)[schemas.FINANCE]
+    """Look up a student's or a term's finance records in the index, or else list its terms. Sources rebuild it."""
+    index = lake.finance_index
+    if args.tables or args.jdbc_url or not index.table.exists():
+        index.rebuild(_sources(lake, args)[schemas.FINANCE])
     if not (args.student or args.term):
-        return finance.listed_terms(records)
-    records = finance.records_of_student(records, args.student) if args.student else records
+        return index.terms()
+    request = {"kind": BY_STUDENT if args.student else BY_TERM, "request": args.student or args.term}
+    records = index.look_up(literal_frame(lake.spark, [request], REQUEST_SCHEMA)).drop(*request)
     return finance.records_of_term(records, args.term) if args.term else records
 
 
@@ -200,7 +203,7 @@ def _parser() -> argparse.ArgumentParser:
     lake, sources, run, day, output = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     lake.add_argument("--lake", required=True, help="root path of the zones and the warehouse")
     lake.add_argument("--suites", help="local folder of edited quality suites")
-    lake.add_argument("--buckets", type=int, help="buckets of students per term in new facts; by default by their number")
+    lake.add_argument("--buckets", type=int, help="hash buckets of new facts, stream state and the finance index")
     sources.add_argument("--tables", help="folder of delivered Parquet tables")
     sources.add_argument("--jdbc-url", help="the registrar's database")
     sources.add_argument("--conduct-folder", help="the student office's CSV files")

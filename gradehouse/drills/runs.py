@@ -14,8 +14,7 @@ from gradehouse.quality.gate import LANDING_SUITES
 from gradehouse.quality.rules import Suite, evaluate, load_suite
 from gradehouse.session import concurrently, literal_frame
 from gradehouse.sources import schemas
-from gradehouse.sources.bundle import Sources, as_landed
-from gradehouse.sources.conduct import without_copies
+from gradehouse.sources.bundle import Sources, as_landed, without_copies
 from gradehouse.storage.scratch import materialise
 from gradehouse.storage.zone import Zone
 

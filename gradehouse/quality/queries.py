@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from gradehouse.quality import audit, consistency, integrity, metrics
 from gradehouse.quality.rules import evaluate, load_suite
 from gradehouse.sources import schemas
-from gradehouse.sources.bundle import Sources
-from gradehouse.sources.conduct import latest_conduct, without_copies
+from gradehouse.sources.bundle import Sources, without_copies
+from gradehouse.sources.conduct import latest_conduct
 from gradehouse.sources.finance import latest_finance
 from gradehouse.storage.scratch import scratch_folder
 from gradehouse.storage.table import Table
@@ -55,7 +55,7 @@ def run_metrics_and_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _feed_keys(sources: Sources) -> DataFrame:
-    return consistency.feed_keys(without_copies(sources[schemas.CONDUCT]), sources[schemas.FINANCE])
+    return consistency.feed_keys(without_copies(sources[schemas.CONDUCT]), without_copies(sources[schemas.FINANCE]))
 
 
 def unmatched_feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +79,7 @@ def feed_counts_by_term(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def finance_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finance records whose amounts don't add up or have the wrong sign."""
-    return consistency.finance_violations(Sources.from_folder(spark, data_dir)[schemas.FINANCE])
+    return consistency.finance_violations(without_copies(Sources.from_folder(spark, data_dir)[schemas.FINANCE]))
 
 
 def conduct_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:

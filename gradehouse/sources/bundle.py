@@ -10,8 +10,9 @@ from gradehouse.functions.text import trim
 from gradehouse.names import ENROLMENT, FEED_TERM, TERM
 from gradehouse.operators.joins import shuffle_if_large
 from gradehouse.sources import schemas
-from gradehouse.sources.conduct import conduct_records, latest_conduct, read_conduct_folder
-from gradehouse.sources.finance import finance_records, latest_finance, read_finance_folder
+from gradehouse.sources.conduct import conduct_records, latest_conduct, read_conduct_folder, read_conduct_lines
+from gradehouse.sources.finance import finance_records, latest_finance
+from gradehouse.sources.finance_files import FinanceFolder
 from gradehouse.sources.registrar import RegistrarDatabase
 
 
@@ -56,7 +57,9 @@ class Sources:
             {
                 **{table: partial(registrar.read, table, term) for table in schemas.REGISTRAR},
                 schemas.CONDUCT: partial(read_conduct_folder, registrar.spark, conduct_folder, term),
-                schemas.FINANCE: partial(read_finance_folder, registrar.spark, finance_folder, term),
+                schemas.CONDUCT_LINES: partial(read_conduct_lines, registrar.spark, conduct_folder, term),
+                schemas.FINANCE: lambda: FinanceFolder(registrar.spark, finance_folder).read(term),
+                schemas.FINANCE_RESPONSES: lambda: FinanceFolder(registrar.spark, finance_folder).responses(),
             }
         )
 
@@ -83,6 +86,12 @@ class Sources:
         )
 
 
+def without_copies(records: DataFrame) -> DataFrame:
+    """Each record of a feed once, however often it was landed. Jobs that keep one record per key skip this shuffle."""
+    order = schemas.CONDUCT_ORDER if set(schemas.CONDUCT_ORDER) <= set(records.columns) else schemas.FINANCE_ORDER
+    return records.dropDuplicates(list(reversed(order)))
+
+
 def as_landed(dataset: str, rows: DataFrame) -> DataFrame:
     """A dataset as the raw zone keeps it: a table unchanged, a feed with its last record per student and term."""
     if dataset == schemas.CONDUCT:

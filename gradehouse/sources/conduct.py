@@ -49,11 +49,6 @@ def conduct_records(lines: DataFrame) -> DataFrame:
     return lines.where(matches_whole("file_name", COUNTED_FILE)).selectExpr(*CONDUCT_ORDER, *cells)
 
 
-def without_copies(records: DataFrame) -> DataFrame:
-    """Each line once, however often it was landed. Jobs that keep one record per key can skip this shuffle."""
-    return records.dropDuplicates(["line_no", "file_name"])
-
-
 def latest_conduct(records: DataFrame) -> DataFrame:
     """The last record for each student and term, both taken as written."""
     return keep_last(records, [STUDENT, FEED_TERM], CONDUCT_ORDER)

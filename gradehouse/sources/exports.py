@@ -13,11 +13,11 @@ from gradehouse.functions.terms import is_summer
 from gradehouse.names import FEED_TERM, STUDENT, TERM
 from gradehouse.operators.joins import broadcast_if_small
 from gradehouse.sources.conduct import CSV_DIALECT
+from gradehouse.sources.finance_files import ALL_TERMS
 from gradehouse.sources.schemas import CONDUCT_CELL_SCHEMA, CONDUCT_CELLS, FINANCE_FIELD_SCHEMA, FINANCE_FIELDS
 from gradehouse.storage.files import Location, Manifest, new_write_name
 
 EXPORT = "export_name"
-ALL_TERMS = "all"
 
 # A CSV file with quoted line breaks, or a JSON document, can't be split for reading, so both are kept small.
 LINES_PER_FILE = 1_000_000

@@ -1,9 +1,8 @@
 """The fee portal's JSON responses: tuition, payments, debt and waivers per student and term."""
 
-import logging
-import re
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradehouse.functions.numbers import NUMBER_LIMIT, number
@@ -12,13 +11,7 @@ from gradehouse.functions.text import clean_id
 from gradehouse.names import FEED_TERM, STUDENT
 from gradehouse.operators.dedup import keep_last
 from gradehouse.operators.joins import spread_if_small
-from gradehouse.session import literal_frame
-from gradehouse.sources.conduct import source_file_name, term_in_file_name
-from gradehouse.sources.schemas import FINANCE, FINANCE_FIELDS, FINANCE_ORDER, LANDED
-from gradehouse.storage.files import Location
-from gradehouse.storage.table import empty_frame
-
-log = logging.getLogger(__name__)
+from gradehouse.sources.schemas import FINANCE_FIELDS, FINANCE_ORDER
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -26,16 +19,31 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _RECORD_SCHEMA = "struct<" + ", ".join(f"{name}: variant" for name in FINANCE_FIELDS) + ">"
 
 
-def _parse_whole(text: Column, schema: str) -> Column:
-    """An array with the one JSON value that makes up all of the text; empty for any other text.
+def _framed(text: Column) -> Column:
+    """The text as the `values` of an object that ends with a `seal`.
 
-    `from_json` overlooks whatever follows the first value. Putting the text into a frame shows whether the
-    parser arrives at the frame's end right after one value.
+    Spark's JSON parsers overlook whatever follows the first value. In the frame, only a text that is one whole value
+    lets the parser reach the seal. That is the text's own hash, so no text can close the frame early and forge it.
     """
-    framed = F.concat(F.lit('{"values": ['), text, F.lit('], "is_whole": true}'))
-    parsed = F.from_json(framed, f"values array<{schema}>, is_whole boolean", _STRICT_JSON)
-    whole = F.filter(F.array(parsed), lambda frame: frame["is_whole"] & (F.size(frame["values"]) == 1))
-    return F.flatten(whole["values"])
+    return F.concat(F.lit('{"values": ['), text, F.lit('], "seal": '), F.xxhash64(text).cast("string"), F.lit("}"))
+
+
+def _unframed(parsed: Column, text: Column) -> Column:
+    """The one value that makes up all of the text, from its parsed frame; null for any other text."""
+    whole = F.filter(F.array(parsed), lambda frame: (frame["seal"] == F.xxhash64(text)) & (F.size(frame["values"]) == 1))
+    return F.get(F.flatten(whole["values"]), 0)
+
+
+def _frame_schema(schema: str) -> str:
+    return f"struct<values: array<{schema}>, seal: bigint>"
+
+
+def _parse_as(text: Column, schema: str) -> Column:
+    return _unframed(F.from_json(_framed(text), _frame_schema(schema), _STRICT_JSON), text)
+
+
+def _parse_as_variants(text: Column, schema: str) -> Column:
+    return _unframed(F.try_parse_json(_framed(text)).try_cast(_frame_schema(schema)), text)
 
 
 def _opens_with(text: Column, bracket: str) -> Column:
@@ -44,7 +52,7 @@ def _opens_with(text: Column, bracket: str) -> Column:
 
 def _typed(name: str, kind: str) -> Column:
     """A field's value if it is of the declared kind, else null. An amount may also be a number in a string."""
-    field = F.col(name)
+    field = F.col("record")[name]
     found = F.schema_of_variant(field)
     if kind != "double":
         return F.when(found == kind.upper(), field.try_cast(kind)).alias(name)
@@ -57,32 +65,41 @@ def _typed(name: str, kind: str) -> Column:
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
-    """Each response once, with `elements`: its list, bare or from under "data", or null if it is unusable.
+    """The responses with `elements`: their list as variants, bare or from under "data", or null if it is unusable.
 
-    An element comes as its JSON text and a string as its content, so a record that was encoded twice looks
-    like any other. Dropping the copies first also spreads the parsing evenly over the cluster.
+    Bodies are parsed where they are scanned. A variant keeps every value's kind but can't hold an object that repeats
+    a key, so the elements of such a body come as their JSON text instead, like records that were encoded twice.
     """
     body = F.col("body")
-    bare = _parse_whole(body, "array<string>")
-    enveloped = _parse_whole(body, "struct<data: array<string>>")["data"]
-    elements = F.get(F.when(_opens_with(body, "["), bare).when(_opens_with(body, "{"), enveloped), 0)
-    return spread_if_small(responses, "payload_id").dropDuplicates(["payload_id"]).withColumn("elements", elements)
 
+    def listed(parse: Callable[[Column, str], Column], element: str) -> Column:
+        bare, enveloped = parse(body, f"array<{element}>"), parse(body, f"struct<data: array<{element}>>")["data"]
+        return F.when(_opens_with(body, "["), bare).when(_opens_with(body, "{"), enveloped)
+
+    elements = F.coalesce(listed(_parse_as_variants, "variant"), listed(_parse_as, "string").cast("array<variant>"))
+    return spread_if_small(responses, "payload_id").withColumn("elements", elements)
+
+
+def record_in(element: Column, schema: str) -> Column:
+    """An element that is an object, or a string whose text is one, in that schema; null for any other element."""
+    text = element.try_cast("string")
+    return F.coalesce(element.try_cast(schema), F.when(_opens_with(text, "{"), _parse_as(text, schema)))
 
-def records_of(parsed: DataFrame) -> DataFrame:
-    """The records in parsed responses. `position` counts all elements from 1, also those that are junk."""
-    element = F.col("col")
-    record = F.when(_opens_with(element, "{"), _parse_whole(element, _RECORD_SCHEMA))
+
+def records_of(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The records in parsed responses, after their columns `keep`. `position` counts all elements from 1, junk too."""
+    position = (F.col("pos") + 1).cast("bigint").alias("position")
     return (
-        parsed.select("payload_id", F.posexplode_outer("elements"))
-        .select("payload_id", (F.col("pos") + 1).cast("bigint").alias("position"), F.inline(record))
-        .select(*FINANCE_ORDER, *[_typed(name, kind) for name, kind in FINANCE_FIELDS.items()])
+        parsed.select(*keep, "payload_id", F.posexplode_outer("elements"))
+        .select(*keep, "payload_id", position, F.explode(F.array(record_in(F.col("col"), _RECORD_SCHEMA))).alias("record"))
+        .where(F.isnotnull("record"))
+        .select(*keep, *FINANCE_ORDER, *[_typed(name, kind) for name, kind in FINANCE_FIELDS.items()])
     )
 
 
-def finance_records(responses: DataFrame) -> DataFrame:
-    """All records in the responses. Cut-off bodies, error pages and junk elements give none."""
-    return records_of(parse_responses(responses))
+def finance_records(responses: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """All records in the responses; those of one landed twice are there twice. Unusable bodies give none."""
+    return records_of(parse_responses(responses), keep)
 
 
 def latest_finance(records: DataFrame) -> DataFrame:
@@ -90,37 +107,6 @@ def latest_finance(records: DataFrame) -> DataFrame:
     return keep_last(records, [STUDENT, FEED_TERM], FINANCE_ORDER)
 
 
-def read_finance_folder(spark: SparkSession, folder: str, term: str | None = None) -> DataFrame:
-    """The finance records in a folder of saved responses, one per file, numbered in file name order.
-
-    For all terms, an all-terms file is preferred to the term files that repeat it. For one term, its own
-    files are preferred, and an all-terms file is searched only where there are none.
-    """
-    names = [name for name in Location(spark, folder).names() if re.fullmatch(r"taichinh_.*\.json", name)]
-
-    def named(part: str) -> list[str]:
-        return [name for name in names if re.fullmatch(rf"taichinh_{term_in_file_name(part)}\.json", name)]
-
-    chosen = (named(term) or named("all")) if term else (named("all") or names)
-    if not chosen:
-        log.warning("no finance file in %s for %s", folder, term or "any term")
-        return empty_frame(spark, LANDED[FINANCE])
-
-    numbered = [{"file_name": name, "payload_id": index} for index, name in enumerate(chosen, start=1)]
-    responses = (
-        spark.read.text([f"{folder}/{name}" for name in chosen], wholetext=True)
-        .select(source_file_name(), F.regexp_replace("value", "\\A\ufeff", "").alias("body"))
-        .join(literal_frame(spark, numbered, "file_name string, payload_id bigint"), "file_name")
-    )
-    records = finance_records(responses)
-    return records_of_term(records, term) if term else records
-
-
-def records_of_student(records: DataFrame, student: str) -> DataFrame:
-    """One student's records over all terms, however the id is spelt in the request or the records."""
-    return records.where(clean_id(STUDENT) == clean_id(F.lit(student)))
-
-
 def records_of_term(records: DataFrame, term: str) -> DataFrame:
     """One term's records, however the code is spelt in the request or the records."""
     return records.where(clean_term(FEED_TERM) == clean_term(F.lit(term)))

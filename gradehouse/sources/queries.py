@@ -1,21 +1,30 @@
 """Reading and exporting the feeds in a folder of source tables. What is written goes to a scratch folder."""
 
 import logging
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradehouse.functions.columns import or_zero
-from gradehouse.names import STUDENT
+from gradehouse.functions.statuses import ON_LEAVE
+from gradehouse.names import FEED_TERM, STATUS, STUDENT
+from gradehouse.operators.dedup import keep_last
 from gradehouse.operators.tally import Tally
+from gradehouse.session import literal_frame
 from gradehouse.sources import exports, finance, schemas
-from gradehouse.sources.bundle import Sources
-from gradehouse.sources.conduct import latest_conduct, read_conduct_folder, without_copies
+from gradehouse.sources.bundle import Sources, without_copies
+from gradehouse.sources.conduct import latest_conduct, read_conduct_folder
+from gradehouse.sources.finance_files import FILE_SET, FinanceFolder
+from gradehouse.sources.finance_index import BY_STUDENT, BY_TERM, REQUEST_SCHEMA, FinanceIndex
 from gradehouse.storage.scratch import materialise, scratch_folder
 from gradehouse.warehouse.star import SourceStar
 
 log = logging.getLogger(__name__)
 
+# The last two summer terms, spelt as people ask for them.
+REQUESTED_TERMS = (" hk3_2024_25", "HK3-2025-26")
+
 
 def read_conduct_files(spark: SparkSession, folder: str, term: str | None = None) -> DataFrame:
     """The last line for each student and term in a folder of the student office's CSV files."""
@@ -38,9 +47,33 @@ def read_finance_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest.select(*schemas.FINANCE_FIELDS, "payload_id")
 
 
+def read_finance_files(spark: SparkSession, folder: str, terms: Iterable[str]) -> DataFrame:
+    """The last record for each student and term in a folder's all-terms set, or failing that in each term's set."""
+    tally = Tally()
+    records = tally.watch(FinanceFolder(spark, folder).read_sets(terms), read=True)
+    latest = keep_last(records, [STUDENT, FEED_TERM, FILE_SET], schemas.FINANCE_ORDER)
+    latest = materialise(tally.watch(latest, kept=True), "finance")
+    log.info("finance: %d records kept, %d repeats dropped", tally["kept"], tally["read"] - tally["kept"])
+    return latest.select(FILE_SET, *schemas.FINANCE_FIELDS)
+
+
+def finance_indexed_lookup(spark: SparkSession, data_dir: str, requests: DataFrame | None = None) -> DataFrame:
+    """Store the index of the whole finance feed, and answer `requests` from it.
+
+    By default they ask, in careless spelling, for every student on leave and for the last two summer terms.
+    """
+    sources, index = Sources.from_folder(spark, data_dir), FinanceIndex(spark, scratch_folder(spark, "finance-index"))
+    index.rebuild(sources[schemas.FINANCE])
+    if requests is None:
+        on_leave = sources[schemas.STUDENTS].where(F.col(STATUS) == ON_LEAVE)
+        terms = literal_frame(spark, [{"kind": BY_TERM, "request": term} for term in REQUESTED_TERMS], REQUEST_SCHEMA)
+        requests = terms.union(on_leave.select(F.lit(BY_STUDENT), F.concat(F.lower(STUDENT), F.lit(" "))))
+    return index.look_up(requests)
+
+
 def finance_lookup_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each student, under any spelling of the id, the terms and responses that hold their finance records."""
-    return finance.index_by_student(Sources.from_folder(spark, data_dir)[schemas.FINANCE])
+    return finance.index_by_student(without_copies(Sources.from_folder(spark, data_dir)[schemas.FINANCE]))
 
 
 def finance_term_list(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,6 +68,13 @@ class Location:
         if system.exists(path) or not system.rename(draft, path):
             raise FileExistsError(f"another writer has just created {self.path}")
 
+    def move_to(self, target: "Location") -> None:
+        """Give this file or folder another path on the same file system. Nothing there is ever replaced."""
+        (system, path), (_, new_path) = self._resolve(), target._resolve()
+        system.mkdirs(new_path.getParent())
+        if system.exists(new_path) or not system.rename(path, new_path):
+            raise OSError(f"{self.path} can't be moved to {target.path}")
+
     def temporary_child(self, label: str) -> "Location":
         """Make a folder under a new unique name. It is removed again when the application ends."""
         child = self / f"{label}-{uuid.uuid4().hex}"

@@ -98,7 +98,7 @@ def load_reject_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
 def repair_finance_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover the term codes and payment days that the finance load can't read."""
     sources = Sources.from_folder(spark, data_dir)
-    return rejects.repair_finance(sources[schemas.FINANCE], sources[schemas.TERMS])
+    return rejects.repair_finance(without_copies(sources[schemas.FINANCE]), sources[schemas.TERMS])
 
 
 def student_gpa(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,11 @@ from pathlib import Path
 import pytest
 
 from gradehouse.sources import exports, finance, schemas
+from gradehouse.sources.bundle import without_copies
+from gradehouse.sources.finance_files import FinanceFolder
+from gradehouse.sources.finance_index import REQUEST_SCHEMA, FinanceIndex
 from tests.campus import AUTUMN, SPRING, SUMMER
-from tests.support import by_key, values
+from tests.support import by_key, frame, plan_of, values
 
 RECORD = '{"ma_sinh_vien": "S1"}'
 
@@ -24,6 +27,7 @@ def test_a_list_is_read_bare_or_from_its_envelope(campus):
 def test_any_other_body_gives_no_records(campus):
     cut_off = [f"[{RECORD}, {RECORD[:9]}", f'{{"data": [{RECORD}]', f"[{RECORD}"]
     run_on = [f"[{RECORD}] and more", f"[{RECORD}][{RECORD}]", f"[{RECORD}], null", f"[{RECORD}], null]"]
+    run_on += [f'[{RECORD}]], "x": [1', f'[{RECORD}]], "seal": 0}}']
     lax = ["[{'ma_sinh_vien': 'S1'}]", '[{"con_no": NaN}]', f"[{RECORD},]"]
     other = [None, "", "<html>502</html>", RECORD, f'{{"data": {RECORD}}}', json.dumps(f"[{RECORD}]"), '{"data": null}']
     for body in cut_off + run_on + lax + other:
@@ -66,7 +70,8 @@ def test_junk_elements_count_as_positions_and_encoded_records_are_read(campus):
     record = json.loads(RECORD)
     campus.response(json.dumps([None, 7, "text", [record], record, RECORD, f"[{RECORD}]", RECORD + "x", {}]))
     campus.rows[schemas.FINANCE_RESPONSES] *= 2
-    assert values(campus.sources()[schemas.FINANCE], "position", "ma_sinh_vien") == [(5, "S1"), (6, "S1"), (9, None)]
+    records = without_copies(campus.sources()[schemas.FINANCE])
+    assert values(records, "position", "ma_sinh_vien") == [(5, "S1"), (6, "S1"), (9, None)]
 
 
 def test_a_field_of_another_kind_is_null(campus):
@@ -92,10 +97,17 @@ def test_a_field_of_another_kind_is_null(campus):
     assert {value: read[number] for number, value in enumerate(expected, start=1)} == expected
 
 
-@pytest.mark.parametrize(
-    "field",
-    ["con_no", pytest.param("hoc_ky", marks=pytest.mark.xfail(strict=True, reason="Spark rewrites it as 'Infinity'"))],
-)
+def test_a_repeated_key_spoils_no_record_and_its_last_value_counts(campus):
+    campus.response(f'[{{"ma_sinh_vien": "S0", "ma_sinh_vien": "S2"}}, 5, {RECORD}]')
+    assert values(campus.sources()[schemas.FINANCE], "position", "ma_sinh_vien") == [(1, "S2"), (3, "S1")]
+
+
+def test_bodies_are_parsed_without_being_shuffled(campus):
+    campus.fees("S1", AUTUMN)
+    assert "Exchange" not in plan_of(campus.sources()[schemas.FINANCE])
+
+
+@pytest.mark.parametrize("field", ["con_no", "hoc_ky"])
 def test_a_number_too_large_for_a_double_is_null(campus, field):
     campus.response(f'[{{"{field}": 1e999}}]')
     assert values(campus.sources()[schemas.FINANCE], field) == [None]
@@ -108,34 +120,47 @@ def test_the_last_record_by_response_and_position_wins(campus):
     assert values(finance.latest_finance(campus.sources()[schemas.FINANCE]), "con_no") == [3, 4]
 
 
-def test_lookups_ignore_the_spelling_of_requests_and_records(campus):
+def test_lookups_ignore_the_spelling_of_requests_and_records(spark, campus, tmp_path):
     campus.fees("S1", SPRING)
     campus.fees(" s1", "hk1_2023_24")
     campus.fees("S2", " ")
     campus.fees(" ", AUTUMN)
     records = campus.sources()[schemas.FINANCE]
-    assert values(finance.records_of_student(records, "s1\t"), "payload_id") == [1, 2]
+    FinanceIndex(spark, str(tmp_path)).rebuild(records.union(records))
+    index = FinanceIndex(spark, str(tmp_path))
+    requests = [("student", "s1\t"), ("student", "S1"), ("student", " "), ("student", AUTUMN), ("term", " HK1_2023-24")]
+    found = index.look_up(frame(spark, REQUEST_SCHEMA, *requests))
+    assert values(found, "request", "payload_id") == [(AUTUMN, 2), (AUTUMN, 4), ("S1", 1), ("S1", 2)]
+    assert "PartitionFilters: [bucket" in plan_of(found) and "json" not in plan_of(found).lower()
+    assert index.terms().collect() == finance.listed_terms(records).collect()
     assert values(finance.records_of_term(records, " HK1_2023-24"), "payload_id") == [2, 4]
     assert [term for (term,) in finance.listed_terms(records).collect()] == [AUTUMN, SPRING]
     assert values(finance.index_by_student(records)) == [("S1", 2, [AUTUMN, SPRING], [1, 2]), ("S2", 1, [], [3])]
 
 
-def test_an_all_terms_file_is_preferred_unless_a_term_has_its_own(spark, tmp_path):
+def test_an_all_terms_file_is_preferred_unless_a_term_has_its_own(spark, tmp_path, caplog):
     def save(name, *terms):
         body = {"data": [{"ma_sinh_vien": name, "hoc_ky": term} for term in terms]}
         (tmp_path / f"taichinh_{name}.json").write_text(json.dumps(body, indent=2), encoding="utf-8-sig")
 
     def read(term=None):
-        return values(finance.read_finance_folder(spark, str(tmp_path), term), "payload_id", "ma_sinh_vien", "hoc_ky")
+        return values(FinanceFolder(spark, str(tmp_path)).read(term), "payload_id", "ma_sinh_vien", "hoc_ky")
 
     assert read() == []
     save("HK1_2023_24", AUTUMN)
     save("HK3_2023_24", SUMMER)
     assert read() == [(1, "HK1_2023_24", AUTUMN), (2, "HK3_2023_24", SUMMER)]
     save("all", AUTUMN, SPRING)
-    assert read() == [(1, "all", AUTUMN), (1, "all", SPRING)]
+    assert read() == [(3, "all", AUTUMN), (3, "all", SPRING)]
     assert read(AUTUMN) == [(1, "HK1_2023_24", AUTUMN)]
-    assert read(SPRING) == [(1, "all", SPRING)]
+    assert read(SPRING) == [(3, "all", SPRING)]
+
+    save(AUTUMN, AUTUMN)
+    save(f"{SPRING}_1", SUMMER)
+    (tmp_path / "taichinh_all.json").write_text(f"[{RECORD}")
+    sets = FinanceFolder(spark, str(tmp_path)).read_sets([AUTUMN, SPRING, "HK3-1999-00"])
+    assert values(sets, "file_set", "ma_sinh_vien") == [(AUTUMN, "HK1_2023_24"), (SPRING, f"{SPRING}_1")]
+    assert "taichinh_all.json is unusable" in caplog.text and "for HK3-1999-00" in caplog.text
 
 
 def test_an_export_is_split_into_envelopes_that_the_reader_accepts(spark, tmp_path, campus):
