@@ -1,7 +1,8 @@
 """Exports in the feeds' own formats: one set of files per term, and one named 'all' for all terms.
 
-Each export is written to a new folder and then made current, so a reader sees either the earlier export or
-the new one, never a mixture. Inside it, every set has a folder `export_name=<term or all>`.
+Every set has a folder `export_name=<term or all>`. An export is written out of sight, under a name that Spark and
+Hadoop skip, and then changes places with the one before. So a plain read of the path sees only the latest complete
+export, and the earlier ones wait in `_retired` for a retention policy.
 """
 
 from collections.abc import Callable
@@ -19,6 +20,8 @@ from gradehouse.storage.files import Location, Manifest, new_write_name
 
 EXPORT = "export_name"
 
+_PENDING, _RETIRED = "_pending", "_retired"
+
 # A CSV file with quoted line breaks, or a JSON document, can't be split for reading, so both are kept small.
 LINES_PER_FILE = 1_000_000
 RECORDS_PER_ENVELOPE = 10_000
@@ -34,19 +37,35 @@ ENVELOPE_SCHEMA = f"""
     data array<struct<{FINANCE_FIELD_SCHEMA.replace("double", "bigint")}>>"""
 
 
+def _settled(root: Location) -> Location | None:
+    """Show the export that was committed last, and no longer the one it replaces. Finishes an interrupted swap."""
+    content = Manifest(root).current()
+    if content is None:
+        return None
+    name, earlier = content["folder"], content.get("replaces")
+    if earlier and (root / earlier).exists():
+        (root / earlier).move_to(root / _RETIRED / earlier)
+    if (root / _PENDING / name).exists():
+        (root / _PENDING / name).move_to(root / name)
+    return root / name
+
+
 def current_export(spark: SparkSession, path: str) -> str:
     """The folder of the latest complete export under `path`."""
-    content = Manifest(Location(spark, path)).current()
-    if content is None:
+    folder = _settled(Location(spark, path))
+    if folder is None:
         raise FileNotFoundError(f"nothing has been exported to {path}")
-    return f"{path}/{content['folder']}"
+    return folder.path
 
 
 def _publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> str:
-    name = new_write_name()
-    write(f"{path}/{name}")
-    Manifest(Location(spark, path)).commit({"folder": name})
-    return f"{path}/{name}"
+    root, name = Location(spark, path), new_write_name()
+    _settled(root)
+    manifest = Manifest(root)
+    earlier = (manifest.current() or {}).get("folder")
+    write((root / _PENDING / name).path)
+    manifest.commit({"folder": name, "replaces": earlier})
+    return current_export(spark, path)
 
 
 def _into_exports(term: str) -> Column:

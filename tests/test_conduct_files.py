@@ -5,6 +5,7 @@ import random
 from itertools import cycle
 
 import pytest
+from pyspark.sql import functions as F
 
 from gradehouse.sources import exports, schemas
 from gradehouse.sources.conduct import CSV_DIALECT, read_conduct_folder, read_conduct_terms
@@ -114,3 +115,8 @@ def test_an_export_reads_back_unchanged_and_replaces_the_one_before(spark, tmp_p
     campus.conduct("S2", "unknown term")
     expected = [(name, cell, cell) for name in (AUTUMN, "all") for cell in cells]
     assert export() == sorted([*expected, ("all", "S2", None)])
+
+    failing = campus.sources()[schemas.CONDUCT].withColumn(REASON, F.raise_error("disk full").cast("string"))
+    with pytest.raises(Exception, match="disk full"):
+        exports.export_conduct(failing, campus.table(schemas.TERMS), str(tmp_path))
+    assert spark.read.csv(str(tmp_path), **CSV_DIALECT).count() == len(expected) + 1
