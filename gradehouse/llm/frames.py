@@ -5,12 +5,11 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gradehouse.operators.joins import broadcast_if_few
 from gradehouse.session import default_settings
 from gradehouse.storage.files import Location
 from gradehouse.storage.scratch import scratch_folder
 
-BROADCAST_ROWS = 300_000
-
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 # Rows may be megabytes long, so the writer has to look at its buffer after each one.
@@ -76,8 +75,3 @@ def balanced_sample(docs: DataFrame, label: str, size: int) -> DataFrame:
         .where(F.col("draw") * F.col("label_rows") < share)
         .drop("label_rows")
     )
-
-
-def broadcast_if_few(table: DataFrame) -> DataFrame:
-    """Mark a stored table of narrow rows for broadcast if a count shows that they are few; else leave it to Spark."""
-    return table.hint("broadcast") if table.count() <= BROADCAST_ROWS else table

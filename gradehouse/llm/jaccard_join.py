@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from gradehouse.llm.blocks import BLOCK_BYTES
 from gradehouse.llm.components import connected_components
-from gradehouse.llm.frames import broadcast_if_few, stored, total
+from gradehouse.llm.frames import stored, total
 from gradehouse.llm.prefix_signatures import CLASS_FREQUENCIES
 from gradehouse.llm.shingles import signed_sets
+from gradehouse.operators.joins import broadcast_if_few
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8

@@ -10,8 +10,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gradehouse.llm.frames import broadcast_if_few, document_key, evaluated_once, stored, text_or_empty
+from gradehouse.llm.frames import document_key, evaluated_once, stored, text_or_empty
 from gradehouse.llm.personal_data import DETECTORS, Detector, find_identifiers, located, matches_with_gaps
+from gradehouse.operators.joins import broadcast_if_few
 
 MAX_DISCLOSURE = 0.9
 MIN_SUPPORT = 3
