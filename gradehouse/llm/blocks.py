@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from gradehouse.llm.arrays import narrowed, starts_run
 from gradehouse.llm.batches import BATCH_ROWS, arrow_schema, bounded_batches
-from gradehouse.llm.frames import stored, total
+from gradehouse.llm.frames import stored_in_buckets, total
 from gradehouse.llm.packing import Values, concatenated, pack, unpack
 from gradehouse.storage.files import Location
 
@@ -26,6 +26,7 @@ PACKS = "block long, bucket long, cell binary"
 Parts = Mapping[str, Sequence[Values]]
 
 _BLOCKS_PER_TASK = 1 << 20
+_EXPANSION = 16
 
 
 class Block:
@@ -71,7 +72,7 @@ def store_blocks(
 ) -> DataFrame:
     """Store rows with `doc_id` and `text` as blocks, whose `parts` are what `encode` makes of their rows.
 
-    Being written, the blocks stay the same when tasks that read them are retried.
+    Being written, the blocks stay the same when tasks that read them are retried. They are never shuffled.
     """
     schema = block_schema(parts)
     fields = arrow_schema(schema)
@@ -82,7 +83,9 @@ def store_blocks(
             row = _block_row(serial * BATCH_ROWS, batch["text"].nbytes, batch["doc_id"], encode(batch))
             yield pa.record_batch(row, schema=fields)
 
-    return stored(docs.mapInArrow(run, schema), folder)
+    # Spark's estimate is of compressed bytes. It only sets how many tasks later share the blocks.
+    estimate = int(str(docs._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return stored_in_buckets(docs.mapInArrow(run, schema), "block", _EXPANSION * estimate // block_bytes + 1, folder)
 
 
 def bucket_count(blocks: DataFrame, text_bytes_per_bucket: int) -> int:

@@ -2,7 +2,7 @@
 
 import uuid
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradehouse.operators.joins import broadcast_if_few
@@ -20,18 +20,37 @@ _PARQUET_OPTIONS = {
 }
 
 
+def _new_path(spark: SparkSession, folder: Location | None) -> str:
+    return f"{folder.path if folder else scratch_folder(spark, 'corpus')}/{uuid.uuid4().hex}"
+
+
 def stored(rows: DataFrame, folder: Location | None = None) -> DataFrame:
     """Write the rows to shared storage and read them back, releasing the shuffle files that led to them.
 
     The table outlives any executor. It lasts as long as `folder`, or else until the application ends.
     """
-    spark = rows.sparkSession
-    path = f"{folder.path if folder else scratch_folder(spark, 'corpus')}/{uuid.uuid4().hex}"
+    spark, path = rows.sparkSession, _new_path(rows.sparkSession, folder)
     with default_settings(spark, _RELEASE_SHUFFLES):
         rows.write.options(**_PARQUET_OPTIONS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def stored_in_buckets(rows: DataFrame, key: str, buckets: int, folder: Location | None = None) -> DataFrame:
+    """Like `stored`, but bucketed, so that joins on `key` shuffle only their other side.
+
+    Spark knows of buckets only through its catalog. The entry is needed just to open the table, and goes at once.
+    """
+    spark, name = rows.sparkSession, f"bucketed_{uuid.uuid4().hex}"
+    buckets = min(buckets, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    writer = rows.write.format("parquet").options(**_PARQUET_OPTIONS, path=_new_path(spark, folder))
+    with default_settings(spark, _RELEASE_SHUFFLES):
+        writer.bucketBy(buckets, key).saveAsTable(name)
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def text_or_empty() -> Column:
     """The `text` column, with null read as empty."""
     return F.coalesce("text", F.lit(""))

@@ -32,7 +32,7 @@ from gradehouse.llm.blocks import (
     store_blocks,
     with_answers,
 )
-from gradehouse.llm.frames import stored, total
+from gradehouse.llm.frames import total
 from gradehouse.llm.ngram_trie import MISSING, Level, NgramTrie, distinct_prefixes
 from gradehouse.llm.vocabulary import BETWEEN_TEXTS, END, Vocabulary, build_vocabulary, with_word_ids
 from gradehouse.llm.words import WORD_PARTS, word_parts
@@ -173,7 +173,7 @@ def train_model(
             shards = bucket_count(blocks, block_bytes)
             vocabulary = build_vocabulary(blocks, folder, shards // _BLOCKS_PER_VOCABULARY_SHARD + 1)
             model = LanguageModel(vocabulary, shards, total(blocks, F.size("doc_ids")), smoothing)
-            blocks = stored(with_word_ids(blocks, vocabulary), space)
+            blocks = with_word_ids(blocks, vocabulary, space)
         counted = map_blocks(blocks, partial(_trigram_packs, model, True), PACKS)
         trigrams = total(reduce_buckets(counted, shards, model.write_shard, "trigrams long"), "trigrams")
     description.create_text(json.dumps(model._asdict() | {"vocabulary": vocabulary._asdict(), "trigrams": trigrams}))
@@ -203,7 +203,7 @@ def score_texts(docs: DataFrame, model: LanguageModel, block_bytes: int = BLOCK_
     """
     with transient_folder(docs.sparkSession, "words") as space:
         words = store_blocks(docs.select("doc_id", "text"), word_parts, WORD_PARTS, space, block_bytes)
-        blocks = stored(with_word_ids(words, model.vocabulary))
-    answers = stored(answered(map_blocks(blocks, partial(_trigram_packs, model, False), PACKS), model.look_up))
+        blocks = with_word_ids(words, model.vocabulary)
+    answers = answered(map_blocks(blocks, partial(_trigram_packs, model, False), PACKS), model.look_up)
     schema = "doc_id long, n_tokens long, n_known long, unigram_score double, score double"
     return with_answers(blocks, answers, model.score_block, schema)

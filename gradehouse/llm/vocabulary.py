@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradehouse.llm.blocks import PACKS, Block, answered, block_schema, dealt, map_blocks, reduce_buckets, with_answers
+from gradehouse.llm.frames import stored_in_buckets
 from gradehouse.llm.mapped_files import map_arrays, write_arrays
 from gradehouse.llm.words import word_hashes
+from gradehouse.storage.files import Location
 
 BETWEEN_TEXTS, END, UNKNOWN, FIRST_WORD = range(4)
 
@@ -56,8 +58,8 @@ def build_vocabulary(word_blocks: DataFrame, folder: str, shards: int) -> Vocabu
     return Vocabulary(folder, shards, *written.agg(F.sum("words"), F.sum("occurrences")).first())
 
 
-def with_word_ids(word_blocks: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """The blocks with a part `entries`, the ids and training counts of their dictionary, in place of its words."""
+def with_word_ids(word_blocks: DataFrame, vocabulary: Vocabulary, folder: Location | None = None) -> DataFrame:
+    """Store the blocks with `entries`, the ids and training counts of their dictionary, in place of its `words`."""
 
     def ask(block: Block) -> list[list]:
         [words] = block["words"]
@@ -67,4 +69,5 @@ def with_word_ids(word_blocks: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         return block.rewritten({"codes": block["codes"], "entries": [ids, counts]})
 
     answers = answered(map_blocks(word_blocks.drop("codes"), ask, PACKS), vocabulary.look_up)
-    return with_answers(word_blocks.drop("words"), answers, replace_words, block_schema(["codes", "entries"]))
+    blocks = with_answers(word_blocks.drop("words"), answers, replace_words, block_schema(["codes", "entries"]))
+    return stored_in_buckets(blocks, "block", 2 * word_blocks.count() + 1, folder)
