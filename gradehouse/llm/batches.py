@@ -18,6 +18,12 @@ def arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Workers are reused, and would otherwise each keep their peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def bounded_batches(
     batches: Iterable[pa.RecordBatch], max_size: int = BATCH_BYTES, source: str = "text"
 ) -> Iterator[pa.RecordBatch]:
@@ -35,10 +41,19 @@ def bounded_batches(
             held_size, held_rows = held_size + int(sizes[:wanted].sum()), held_rows + len(held[-1])
             batch, sizes = batch[wanted:], sizes[wanted:]
             if held_size >= max_size or held_rows == BATCH_ROWS:
-                yield pa.concat_batches(held)
-                held, held_size, held_rows = [], 0, 0
+                yield _joined(held)
+                held_size, held_rows = 0, 0
     if held:
-        yield pa.concat_batches(held)
+        yield _joined(held)
+    release_memory()
+
+
+def _joined(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """Empty the list into one batch."""
+    batch = held[0] if len(held) == 1 else pa.concat_batches(held)
+    held.clear()
+    release_memory()
+    return batch
 
 
 def annotate(

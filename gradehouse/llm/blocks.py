@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradehouse.llm.arrays import narrowed, starts_run
-from gradehouse.llm.batches import BATCH_ROWS, arrow_schema, bounded_batches
+from gradehouse.llm.batches import BATCH_ROWS, arrow_schema, bounded_batches, release_memory
 from gradehouse.llm.frames import stored_in_buckets, total
 from gradehouse.llm.packing import Values, concatenated, pack, unpack
 from gradehouse.storage.files import Location
@@ -63,6 +63,13 @@ def _block_row(number: int, size: int, doc_ids: pa.Array, parts: Parts) -> list[
     return [[number], [size], [doc_ids.to_pylist()], *([pack(columns)] for columns in parts.values())]
 
 
+def _rows(columns: Iterable, fields: pa.Schema) -> pa.Table:
+    """The result of the work on one block or bucket, whose working memory is now free."""
+    rows = pa.table(list(columns), schema=fields)
+    release_memory()
+    return rows
+
+
 def store_blocks(
     docs: DataFrame,
     encode: Callable[[pa.RecordBatch], Parts],
@@ -100,7 +107,7 @@ def map_blocks(blocks: DataFrame, work: Callable[[Block], Sequence], schema: str
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for index in range(len(batch)):
-                yield pa.record_batch(list(work(Block(batch.slice(index, 1)))), schema=fields)
+                yield from _rows(work(Block(batch.slice(index, 1))), fields).to_batches()
 
     return blocks.mapInArrow(run, schema)
 
@@ -110,7 +117,7 @@ def join_blocks(blocks: DataFrame, rows: DataFrame, work: Callable[[Block, pa.Ta
     fields = arrow_schema(schema)
 
     def run(block: pa.Table, own: pa.Table) -> pa.Table:
-        return pa.table(list(work(Block(block), own)), schema=fields)
+        return _rows(work(Block(block), own), fields)
 
     return blocks.groupBy("block").cogroup(rows.groupBy("block")).applyInArrow(run, schema)
 
@@ -132,7 +139,7 @@ def reduce_buckets(packs: DataFrame, buckets: int, work: Callable[..., Sequence]
 
     def run(bucket: pa.Table, own: pa.Table) -> pa.Table:
         columns = concatenated([unpack(cell.as_py())[1:] for cell in own["cell"]])
-        return pa.table([[value] for value in work(bucket["id"][0].as_py(), *columns)], schema=fields)
+        return _rows([[value] for value in work(bucket["id"][0].as_py(), *columns)], fields)
 
     every_bucket = packs.sparkSession.range(buckets, numPartitions=1)
     return every_bucket.groupBy("id").cogroup(packs.groupBy("bucket")).applyInArrow(run, schema)
@@ -149,7 +156,7 @@ def answered(packs: DataFrame, answer: Callable[..., Sequence[Values]]) -> DataF
         answers = answer(own["bucket"][0].as_py(), *received)
         ends = np.cumsum([len(steps) for steps in slots]).tolist()
         cells = [pack([steps, *(column[end - len(steps) : end] for column in answers)]) for steps, end in zip(slots, ends)]
-        return pa.table([own["block"], own["bucket"], cells], schema=fields)
+        return _rows([own["block"], own["bucket"], cells], fields)
 
     return packs.groupBy("bucket").applyInArrow(run, PACKS)
 

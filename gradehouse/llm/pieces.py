@@ -13,6 +13,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
@@ -55,11 +56,17 @@ def _chunks(marked: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return binary_array(data, bounds), np.diff(np.searchsorted(bounds, offsets))
 
 
-def encode(docs: DataFrame, model: bytes, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def _decoded(model: bytes, ids: pa.Array) -> pa.Array:
+    processor, ends = SentencePieceProcessor(model_proto=model), np.cumsum(ids.value_lengths().fill_null(0))
+    rows = np.split(ids.flatten().to_numpy(), ends[:-1])
+    return pa.array([processor.decode(row).encode() if len(row) else b"" for row in rows], pa.string())
+
+
+def encode(docs: DataFrame, model: bytes, round_trip: bool = False, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """One row per input row: `doc_id` and the `ids` that the model gives its text, without begin or end ids.
 
-    A null or empty text has no ids; null ids and repeated rows pass through. Raises ValueError for a model whose
-    pieces can cross white space.
+    With `round_trip` the ids are decoded again on the spot, into `decoded`. A null or empty text has no ids; null
+    ids and repeated rows pass through. Raises ValueError for a model whose pieces can cross white space.
     """
     processor = SentencePieceProcessor(model_proto=model)
     _require_separable_words(processor)
@@ -85,22 +92,21 @@ def encode(docs: DataFrame, model: bytes, block_bytes: int = BLOCK_BYTES) -> Dat
         table = binary_array(flat.view(np.uint8), offsets_of(list(map(len, ids))) * flat.itemsize)
         return [table.take(distinct.indices)]
 
-    def assemble(block: Block, chunk_ids: pa.Array) -> list[pa.Array]:
+    def joined_ids(block: Block, chunk_ids: pa.Array) -> pa.Array:
         lengths, codes = block["codes"]
-        data, offsets = flat_bytes(chunk_ids.take(codes))
-        bounds = offsets[offsets_of(lengths)] // id_type.itemsize
-        return [block.doc_ids, pa.ListArray.from_arrays(bounds, data.view(id_type).astype(np.int32))]
+        by_text = pa.ListArray.from_arrays(offsets_of(lengths), chunk_ids.cast(pa.binary()).take(codes))
+        data, offsets = flat_bytes(pc.binary_join(by_text, b""))
+        return pa.ListArray.from_arrays(offsets // id_type.itemsize, data.view(id_type).astype(np.int32))
+
+    def assemble(block: Block, chunk_ids: pa.Array) -> list[pa.Array]:
+        ids = joined_ids(block, chunk_ids)
+        return [block.doc_ids, ids, _decoded(model, ids)] if round_trip else [block.doc_ids, ids]
 
     segmented = answered(map_blocks(blocks.drop("codes"), ask, PACKS), segment)
-    return with_answers(blocks.drop("words"), segmented, assemble, "doc_id long, ids array<int>")
+    schema = "doc_id long, ids array<int>" + (", decoded string" if round_trip else "")
+    return with_answers(blocks.drop("words"), segmented, assemble, schema)
 
 
 def decode(encoded: DataFrame, model: bytes, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """One row per input row: the columns `keep` and the `text` that its `ids` stand for; empty for null or no ids."""
-
-    def texts(ids: pa.Array) -> list[list[str]]:
-        processor = SentencePieceProcessor(model_proto=model)
-        flat, ends = ids.flatten().to_numpy(), np.cumsum(ids.value_lengths().fill_null(0))
-        return [[processor.decode(row) if len(row) else "" for row in np.split(flat, ends[:-1])]]
-
-    return annotate(encoded, texts, "text string", keep, source="ids")
+    return annotate(encoded, lambda ids: [_decoded(model, ids)], "text string", keep, source="ids")

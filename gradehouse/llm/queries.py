@@ -10,7 +10,7 @@ from gradehouse.llm.language_id import identify_language, train_identifier
 from gradehouse.llm.language_model import score_texts, train_model
 from gradehouse.llm.neighbours import nearest_neighbours
 from gradehouse.llm.personal_data import DETECTORS
-from gradehouse.llm.pieces import decode, encode, load_model
+from gradehouse.llm.pieces import encode, load_model
 from gradehouse.llm.quality import score_quality, train_quality_model
 from gradehouse.llm.repeats import RepeatIndex
 from gradehouse.llm.sanitisation import TERM_KIND, sanitise
@@ -104,12 +104,11 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def piece_round_trip(docs: DataFrame) -> DataFrame:
     """The piece `ids` of every document with their number and digest, and the digest of the text they decode to."""
-    model = load_model(PIECE_MODEL)
-    return decode(encode(docs, model), model, keep=["doc_id", "ids"]).select(
+    return encode(docs, load_model(PIECE_MODEL), round_trip=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
         "ids",
     )
 
