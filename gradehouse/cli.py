@@ -135,7 +135,7 @@ def drill(lake: Lake, args: Arguments) -> DataFrame:
     """Report which injected faults the quality gate would catch. The sources stay untouched."""
     sources = _sources(lake, args)
     if not args.dry_run:
-        drills.write_damaged(drills.inject(sources, GATE_DRILLS), lake.drills, args.run_id or make_run_id())
+        drills.write_damaged(drills.inject(sources, GATE_DRILLS), sources, lake.drills, args.run_id or make_run_id())
     return drills.detection_report(sources, suite_folder=lake.suite_folder)
 
 

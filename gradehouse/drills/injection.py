@@ -70,6 +70,7 @@ class Injection:
         bounds = accumulate(round(fault.rate * _RESOLUTION) for fault in self.faults)
         names = [F.when(F.lit(fault.eligible), fault.name) for fault in self.faults]
         self._marked = rows.withColumn("fault", first_match(zip((throw < bound for bound in bounds), names)))
+        self._copies = _by_fault({fault.name: F.lit(fault.copies) for fault in self.faults}, F.lit(1))
 
     def damaged(self) -> DataFrame:
         """The rows as the faults leave them, in their own columns and types."""
@@ -80,9 +81,18 @@ class Injection:
             ).cast(self.rows.schema[name].dataType)
             for name in names
         }
-        copies = _by_fault({fault.name: F.lit(fault.copies) for fault in self.faults}, F.lit(1))
-        repeated = self._marked.withColumns(changed).withColumn("_copy", F.explode(F.sequence(F.lit(1), copies)))
-        return repeated.select(*self.rows.columns)
+        each_copy = F.explode(F.sequence(F.lit(1), self._copies))
+        return self._marked.withColumns(changed).withColumn("_copy", each_copy).select(*self.rows.columns)
+
+    def edits(self) -> DataFrame:
+        """The key of each row that is hit, its `changes` as variants by column, and its number of `copies`."""
+
+        def changes(fault: Fault) -> Column:
+            entries = (part for name, value in fault.changes.items() for part in (F.lit(name), value.cast("variant")))
+            return F.create_map(*entries).cast("map<string, variant>")
+
+        by_fault = _by_fault({fault.name: changes(fault) for fault in self.faults}).alias("changes")
+        return self._marked.dropna(subset="fault").select(*self.drill.key, by_fault, self._copies.alias("copies"))
 
     def report(self) -> DataFrame:
         """Every row's key with its fault and the reported column's old and new value; null if untouched.

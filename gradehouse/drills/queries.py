@@ -11,9 +11,11 @@ from gradehouse.storage.zone import Zone, make_run_id
 
 
 def _run(spark: SparkSession, data_dir: str, dry_run: bool, *drills: Drill) -> list[Injection]:
-    injections = runs.inject(Sources.from_folder(spark, data_dir), drills)
+    sources = Sources.from_folder(spark, data_dir)
+    injections = runs.inject(sources, drills)
     if not dry_run:
-        runs.write_damaged(injections, Zone(spark, scratch_folder(spark, "drill"), schemas.LANDED), make_run_id())
+        zone = Zone(spark, scratch_folder(spark, "drill"), schemas.DELIVERED)
+        runs.write_damaged(injections, sources, zone, make_run_id())
     return injections
 
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gradehouse.drills.delivery import damaged_delivery, delivered_as
 from gradehouse.drills.faults import GATE_DRILLS
 from gradehouse.drills.injection import DEFAULT_SEED, Drill, Injection
 from gradehouse.functions.columns import or_false, or_zero
@@ -21,7 +22,7 @@ from gradehouse.storage.zone import Zone
 
 def _rows_for(drill: Drill, sources: Sources) -> DataFrame:
     rows = sources[drill.dataset]
-    return without_copies(rows) if drill.dataset == schemas.CONDUCT else rows
+    return rows if drill.dataset in schemas.REGISTRAR else without_copies(rows)
 
 
 def inject(sources: Sources, drills: Sequence[Drill], seed: int = DEFAULT_SEED) -> list[Injection]:
@@ -29,9 +30,9 @@ def inject(sources: Sources, drills: Sequence[Drill], seed: int = DEFAULT_SEED)
     return [Injection(drill, _rows_for(drill, sources), seed) for drill in drills]
 
 
-def write_damaged(injections: Sequence[Injection], zone: Zone, run_id: str) -> dict[str, int]:
-    """Write the damaged copies as a run of their own, where the gate can be tried on them; count their rows."""
-    return zone.write(run_id, {injection.drill.dataset: injection.damaged() for injection in injections})
+def write_damaged(injections: Sequence[Injection], sources: Sources, zone: Zone, run_id: str) -> dict[str, int]:
+    """Write the damaged copies as a run of delivered tables, which any job accepts as sources; count their rows."""
+    return zone.write(run_id, {delivered_as(each.drill.dataset): damaged_delivery(each, sources) for each in injections})
 
 
 def combined_report(injections: Sequence[Injection]) -> DataFrame:
@@ -48,8 +49,11 @@ def combined_report(injections: Sequence[Injection]) -> DataFrame:
     )
 
 
-def _gate_response(injection: Injection, suite: Suite) -> DataFrame:
-    """For each fault its hits, and the counts of the rule that watches it, before and after the damage."""
+def _gate_response(injection: Injection, sources: Sources, suite: Suite) -> DataFrame:
+    """For each fault its hits, and the counts of the rule that watches it, before and after the damage.
+
+    The damaged delivery is read and landed like a real one. `own_rise` counts only the rows that the fault hit.
+    """
     dataset = injection.drill.dataset
     catalogue = [
         {
@@ -60,15 +64,21 @@ def _gate_response(injection: Injection, suite: Suite) -> DataFrame:
         }
         for fault in injection.faults
     ]
-    before = evaluate(as_landed(dataset, injection.rows), suite).select(
-        "rule", F.col("unexpected").alias("unexpected_before")
-    )
-    after = evaluate(as_landed(dataset, injection.damaged()), suite).drop("dataset")
+    delivery = materialise(damaged_delivery(injection, sources), "delivery")
+    landed = materialise(as_landed(dataset, Sources.from_delivered(lambda _: delivery)[dataset]), "landed")
+    sound, damaged = as_landed(dataset, injection.rows).withColumn("sign", F.lit(-1)), landed.withColumn("sign", F.lit(1))
+    both = sound.unionByName(damaged).join(injection.report(), list(injection.drill.key))
+    by_fault = materialise(evaluate(both, suite, by=["sign", "fault"]), "by-fault")
+
+    before = by_fault.where("sign < 0").groupBy("rule").agg(F.sum("unexpected").alias("unexpected_before"))
+    rises = by_fault.groupBy("fault", "rule").agg(F.sum(F.col("sign") * F.col("unexpected")).alias("own_rise"))
+    after = evaluate(landed, suite).drop("dataset")
     schema = "fault string, rate double, mended_by string, kind string, columns string"
     return (
         literal_frame(injection.rows.sparkSession, catalogue, schema)
         .join(injection.hits(), "fault", "left")
         .join(after.join(before, "rule"), ["kind", "columns"], "left")
+        .join(rises, ["fault", "rule"], "left")
         .withColumn("dataset", F.lit(dataset))
     )
 
@@ -76,8 +86,8 @@ def _gate_response(injection: Injection, suite: Suite) -> DataFrame:
 def detection_report(sources: Sources, seed: int = DEFAULT_SEED, suite_folder: str | None = None) -> DataFrame:
     """Inject all twenty faults, run the gate's suites before and after, and give each fault an outcome.
 
-    It is 'caught' if its rule fails and finds more than it did before; 'mended' if the load repairs it anyway;
-    'tolerated' if its rule finds more but stays within its minimum; and 'unnoticed' otherwise.
+    It is 'caught' if its rule fails and finds more than before in the rows that the fault hit; 'mended' if the
+    load repairs it anyway; 'tolerated' if its rule finds more there but holds; and 'unnoticed' otherwise.
     `detection_pct`, the same in every row, is the share of the faults that were caught.
     """
     suites = {suite.dataset: suite for suite in (load_suite(name, suite_folder) for name in LANDING_SUITES)}
@@ -85,10 +95,10 @@ def detection_report(sources: Sources, seed: int = DEFAULT_SEED, suite_folder: s
     def respond(drill: Drill) -> DataFrame:
         rows = _rows_for(drill, sources)
         rows = rows if drill.dataset in schemas.REGISTRAR else materialise(rows, drill.dataset)
-        return materialise(_gate_response(Injection(drill, rows, seed), suites[drill.dataset]), "gate-response")
+        return materialise(_gate_response(Injection(drill, rows, seed), sources, suites[drill.dataset]), "gate-response")
 
     responses = concurrently(sources[schemas.STUDENTS].sparkSession, respond, GATE_DRILLS)
-    noticed = or_false(F.col("unexpected") > F.col("unexpected_before")) & F.isnotnull("rows_hit")
+    noticed = or_false(F.col("own_rise") > 0)
     caught = noticed & ~F.col("success")
     outcome = F.when(caught, "caught").when(F.isnotnull("mended_by"), "mended").when(noticed, "tolerated")
     all_faults = Window.partitionBy()
@@ -102,6 +112,7 @@ def detection_report(sources: Sources, seed: int = DEFAULT_SEED, suite_folder: s
         "checked",
         "unexpected_before",
         "unexpected",
+        "own_rise",
         percentage("unexpected", "checked").alias("unexpected_pct"),
         caught.alias("caught"),
         outcome.otherwise("unnoticed").alias("outcome"),

@@ -1,5 +1,6 @@
 """Fault injection, checked by comparing every damaged row with its original in plain Python."""
 
+import json
 import math
 import re
 from collections import Counter
@@ -11,13 +12,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from gradehouse.drills import faults, queries, runs
-from gradehouse.drills.injection import Injection
+from gradehouse.drills.delivery import damaged_delivery
+from gradehouse.drills.injection import Drill, Fault, Injection
 from gradehouse.functions.scales import GRADES, LETTERS
 from gradehouse.functions.statuses import ENROLMENT_STATUSES
 from gradehouse.names import EXAM, FEED_TERM, LETTER, PASSED, POINTS, STATUS, STUDENT, TOTAL
 from gradehouse.sources import schemas
-from gradehouse.sources.bundle import Sources
-from tests.support import sample_folder, values
+from gradehouse.sources.bundle import Sources, without_copies
+from gradehouse.sources.conduct import conduct_records
+from tests.support import by_key, sample_folder, values
 
 DAY, WAIVER = "ngay_dong_cuoi", "so_tien_mien_giam"
 OLD_STATUSES = ["dang hoc", "bao luu", "thoi hoc", "tot nghiep", "DANG_HOC", "BAO_LUU", "THOI_HOC", "TOT_NGHIEP"]
@@ -131,6 +134,36 @@ def test_faults_hit_at_their_rates_and_change_only_what_they_report(sources, dri
         assert abs(hits[fault.name] - expected) <= 2 + 5 * math.sqrt(expected)
 
 
+@pytest.mark.parametrize("drill", [faults.CONDUCT_FAULTS, faults.FINANCE_FAULTS], ids=lambda drill: drill.dataset)
+def test_the_real_reader_finds_the_damage_in_the_delivered_copy(sources, drill):
+    (injection,) = runs.inject(sources, [drill])
+    read = Sources.from_delivered(lambda _: damaged_delivery(injection, sources))[drill.dataset]
+    expected = conduct_records(injection.damaged()) if drill.dataset == schemas.CONDUCT else injection.damaged()
+    assert values(without_copies(read)) == values(without_copies(expected))
+
+
+def test_a_damaged_delivery_keeps_all_else_as_it_was_written(campus):
+    def delivered(dataset, key, changes):
+        drill = Drill(dataset, key, lambda dice: [Fault("sure", 1, changes, F.col(STUDENT) == "hit")])
+        return damaged_delivery(*runs.inject(campus.sources(), [drill]), campus.sources())
+
+    def envelope(day):
+        hit = {STUDENT: "hit", "con_no": "1.500.000", "more": [None, {"a": 1.5}], "da_dong": None, **day}
+        return {"metadata": {"n": 3}, "data": [7, hit, None, {STUDENT: "spared", DAY: "2024-01-01"}]}
+
+    campus.conduct("hit", "N/A", "NULL", xep_loai_rl="Khá")
+    campus.conduct("hit", "", xep_loai_rl="Khá", file_name="backup.csv")
+    lines = delivered(schemas.CONDUCT, schemas.CONDUCT_ORDER, {"xep_loai_rl": F.lit("")})
+    assert values(lines, FEED_TERM, "diem_ren_luyen", "xep_loai_rl") == [("", None, "Khá"), ("N/A", "NULL", "")]
+
+    twice_encoded = [json.dumps({STUDENT: "hit", DAY: "2024-01-01"})]
+    for body in (json.dumps(envelope({DAY: "2024-01-01"})), json.dumps(twice_encoded), "<html>"):
+        campus.response(body)
+    bodies = by_key(delivered(schemas.FINANCE, schemas.FINANCE_ORDER, {DAY: F.lit(None)}), "payload_id", "body")
+    assert json.loads(bodies[1]) == envelope({}) and bodies[3] == "<html>"
+    assert json.loads(*json.loads(bodies[2])) == {STUDENT: "hit"}
+
+
 def test_the_same_seed_hits_the_same_rows_however_they_are_partitioned(sources):
     def report(partitions, seed):
         students = sources[schemas.STUDENTS].repartition(partitions)
