@@ -61,6 +61,16 @@ def measured(rows: DataFrame, label: str) -> DataFrame:
     return broadcast_if_few(materialise(rows, label))
 
 
+def narrowed_to(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose key is among the `measured` values of `wanted`'s one column.
+
+    The keys' range reaches the scan, and if they are few, no row is shuffled to find the matches.
+    """
+    [key] = wanted.columns
+    lowest, highest = wanted.agg(F.min(key), F.max(key)).first()
+    return rows.where(F.col(key).between(lowest, highest)).join(wanted, key, "left_semi")
+
+
 def spread_if_small(rows: DataFrame, key: str) -> DataFrame:
     """Deal rows that are costly to process over all cores, if their files are too small for Spark to do so."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

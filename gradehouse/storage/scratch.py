@@ -1,12 +1,16 @@
 """Working space in the shared folder that the cluster names in `spark.checkpoint.dir`."""
 
 import tempfile
-from contextlib import AbstractContextManager
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gradehouse.storage.files import Location
 
+_scope: ContextVar[Location | None] = ContextVar("scratch_scope", default=None)
+
 
 def _shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -18,8 +22,8 @@ def _shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new empty folder that all executors share, kept until the application ends."""
-    return Location(spark, _shared_root(spark)).temporary_child(f"gradehouse-{label}").path
+    """A new empty folder that all executors share, kept until the application or the `scratch_scope` ends."""
+    return (_scope.get() or Location(spark, _shared_root(spark))).temporary_child(f"gradehouse-{label}").path
 
 
 def transient_folder(spark: SparkSession, label: str) -> AbstractContextManager[Location]:
@@ -27,6 +31,17 @@ def transient_folder(spark: SparkSession, label: str) -> AbstractContextManager[
     return Location(spark, _shared_root(spark)).transient_child(f"gradehouse-{label}")
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession, label: str) -> Iterator[None]:
+    """Scratch folders that this thread makes in the block end with it, so a job that runs for ever piles none up."""
+    with transient_folder(spark, label) as folder:
+        outer = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
+
+
 def materialise(rows: DataFrame, label: str) -> DataFrame:
     """Compute the rows once for several readers.
 

@@ -9,9 +9,9 @@ from gradehouse.functions.numbers import rounded_ratio, score_sum
 from gradehouse.functions.scales import PASS_MARK, is_warned
 from gradehouse.functions.statuses import WITHDRAWN
 from gradehouse.names import COURSE, ENROLMENT, GPA, INSTRUCTOR, STUDENT, TERM, TOTAL
-from gradehouse.operators.joins import broadcast_if_small, shuffle_if_large
+from gradehouse.operators.joins import broadcast_if_small, measured, narrowed_to
 from gradehouse.sources import schemas
-from gradehouse.sources.bundle import Sources
+from gradehouse.storage.scratch import materialise
 from gradehouse.storage.table import Table
 from gradehouse.streaming.runtime import KeyedTable, StreamJob, has_batch
 from gradehouse.warehouse.model import GRADE_FACT
@@ -22,6 +22,11 @@ from gradehouse.warehouse.summary import best_attempt_totals
 MARKING_DAYS = 21
 
 
+def _enrolments_of(grades: DataFrame, enrolments: DataFrame) -> DataFrame:
+    """Only the enrolments that a batch of grades names, so that no others are shuffled."""
+    return narrowed_to(enrolments, measured(grades.select(ENROLMENT).distinct(), "enrolments"))
+
+
 class WeeklyMarkingStream(StreamJob):
     """Marks, failures and mean total per course and week of marking.
 
@@ -31,8 +36,7 @@ class WeeklyMarkingStream(StreamJob):
 
     inputs = (schemas.GRADES,)
 
-    def __init__(self, spark: SparkSession, path: str, registrar: Sources):
-        super().__init__(spark, path, registrar)
+    def open_tables(self, spark: SparkSession, path: str) -> None:
         schema = """
             ma_hoc_phan string, week_start date, marks bigint, failures bigint, scored bigint, score decimal(18,2)"""
         self.sums = Table(spark, f"{path}/weekly_marking", schema)
@@ -40,6 +44,7 @@ class WeeklyMarkingStream(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         if has_batch(self.sums, batch_id):
             return
+        enrolments = _enrolments_of(batch, self.registrar[schemas.ENROLMENTS])
         arrived = (
             batch.where(F.isnotnull("ngay_cham"))
             .groupBy(ENROLMENT, F.trunc(F.to_date("ngay_cham"), "week").alias("week_start"))
@@ -49,7 +54,7 @@ class WeeklyMarkingStream(StreamJob):
                 F.count(TOTAL).alias("scored"),
                 score_sum(TOTAL).alias("score"),
             )
-            .join(shuffle_if_large(self.registrar[schemas.ENROLMENTS]).select(ENROLMENT, COURSE).dropna(), ENROLMENT)
+            .join(enrolments.select(ENROLMENT, COURSE).dropna(), ENROLMENT)
             .drop(ENROLMENT)
         )
         added = [F.sum(name).alias(name) for name in ("marks", "failures", "scored", "score")]
@@ -70,9 +75,8 @@ class OverdueGradesStream(StreamJob):
 
     inputs = (schemas.ENROLMENTS, schemas.GRADES)
 
-    def __init__(self, spark: SparkSession, path: str, registrar: Sources):
-        super().__init__(spark, path, registrar)
-        self.term_ends = broadcast_if_small(registrar[schemas.TERMS].select(TERM, "ngay_ket_thuc").dropna())
+    def open_tables(self, spark: SparkSession, path: str) -> None:
+        self.term_ends = broadcast_if_small(self.registrar[schemas.TERMS].select(TERM, "ngay_ket_thuc").dropna())
         self.watched = KeyedTable(
             spark,
             f"{path}/unmarked_or_late",
@@ -118,20 +122,24 @@ class WarningStream(StreamJob):
 
     inputs = (schemas.GRADES,)
 
-    def __init__(self, spark: SparkSession, path: str, registrar: Sources):
-        super().__init__(spark, path, registrar)
+    def open_tables(self, spark: SparkSession, path: str) -> None:
         attempts = """
             ma_sinh_vien string, ma_hoc_phan string, ma_hoc_ky string, code_no int, ma_diem bigint, so_tin_chi int,
             diem_tong_ket decimal(4,2), diem_he_4 decimal(3,2), dat_mon boolean, hoc_lai boolean"""
         standings = """
             ma_sinh_vien string, graded_credits bigint, gpa_he_4 decimal(3,2), canh_bao_hoc_vu boolean,
             graded boolean"""
-        self.attempts = KeyedTable(spark, f"{path}/attempts", attempts, GRADE_FACT.grain, ["ma_diem"])
+        self.attempts = KeyedTable(
+            spark, f"{path}/attempts", attempts, GRADE_FACT.grain, ["ma_diem"], buckets=self.buckets
+        )
         self.standings = KeyedTable(spark, f"{path}/standings", standings, [STUDENT], listed="graded")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.attempts.upsert(SourceStar(self.registrar.replacing({schemas.GRADES: batch})).grades, batch_id)
-        touched = self.attempts.written_in(batch_id).select(STUDENT).distinct()
+        enrolments = materialise(_enrolments_of(batch, self.registrar[schemas.ENROLMENTS]), "enrolments")
+        touched = measured(enrolments.select(STUDENT).distinct(), "students")
+        students = narrowed_to(self.registrar[schemas.STUDENTS], touched)
+        concerned = {schemas.GRADES: batch, schemas.ENROLMENTS: enrolments, schemas.STUDENTS: students}
+        self.attempts.upsert(SourceStar(self.registrar.replacing(concerned)).grades, batch_id)
         totals = best_attempt_totals(self.attempts.read(only=touched)).fillna(0, [GPA])
         graded = F.col("so_mon_dat") + F.col("so_mon_khong_dat") > 0
         self.standings.upsert(totals.withColumns({"canh_bao_hoc_vu": is_warned(GPA), "graded": graded}), batch_id)

@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gradehouse.operators.dedup import keep_last
+from gradehouse.operators.joins import narrowed_to
 from gradehouse.session import default_settings
 from gradehouse.sources.bundle import Sources
 from gradehouse.sources.schemas import DELIVERED
+from gradehouse.storage.scratch import scratch_scope
 from gradehouse.storage.table import Table
 
 BATCH = "batch_id"
+STATE_BUCKETS = 8
 
 # State that never expires would outgrow the heap, where Spark keeps it by default.
 STATE_ON_DISK = {
@@ -36,6 +39,7 @@ class KeyedTable:
     Upserts are appended, and reading keeps each key's last row by `order`, by default the batch it came in.
     So a batch that is applied twice changes nothing. Every `compact_after` upserts the table is rewritten
     without its outdated rows. A key whose last row fails the SQL condition `listed` counts as deleted.
+    With `buckets`, rows are stored by a hash of their first key, and reading some keys skips the other buckets.
     """
 
     def __init__(
@@ -47,23 +51,21 @@ class KeyedTable:
         order: Sequence[str] = (BATCH,),
         listed: str = "true",
         compact_after: int = 24,
+        buckets: int | None = None,
     ):
-        self.table = Table(spark, path, f"{schema}, {BATCH} bigint")
+        layout = {"bucket_by": keys[0], "buckets": lambda: buckets} if buckets else {}
+        self.table = Table(spark, path, f"{schema}, {BATCH} bigint", **layout)
         self.keys, self.order, self.listed, self.compact_after = keys, order, listed, compact_after
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        self.table.append(rows.withColumn(BATCH, F.lit(batch_id)))
+        self.table.append(rows.withColumn(BATCH, F.lit(batch_id)), batch_id=batch_id)
         if len(self.table.folders()) > self.compact_after:
-            self.table.replace(self._latest(self.table.read()))
+            self.table.replace(self._latest(self.table.read()), batch_id=batch_id)
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows, or with `only`, distinct values of some key columns, the rows that have those."""
-        rows = self.table.read()
-        return self._latest(rows if only is None else rows.join(only, only.columns)).drop(BATCH)
-
-    def written_in(self, batch_id: int) -> DataFrame:
-        """The stored rows that came with one batch, whether or not they are current."""
-        return self.table.read().where(F.col(BATCH) == batch_id)
+        """The current rows, or with `only`, `measured` values of the first key, the rows that have those."""
+        rows = self.table.read() if only is None else narrowed_to(self.table.read_buckets_of(only), only)
+        return self._latest(rows.to(self.table.schema)).drop(BATCH)
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         return keep_last(rows, self.keys, self.order).where(self.listed)
@@ -78,8 +80,13 @@ class StreamJob(ABC):
 
     inputs: ClassVar[tuple[str, ...]]
 
-    def __init__(self, spark: SparkSession, path: str, registrar: Sources):
-        self.spark, self.path, self.registrar = spark, path, registrar
+    def __init__(self, spark: SparkSession, path: str, registrar: Sources, buckets: int | None = None):
+        self.spark, self.path, self.registrar, self.buckets = spark, path, registrar, buckets or STATE_BUCKETS
+        self.open_tables(spark, path)
+
+    @abstractmethod
+    def open_tables(self, spark: SparkSession, path: str) -> None:
+        """Set up the job's stored tables. Those that are looked up by student get `self.buckets`."""
 
     def changes(self, *streams: DataFrame) -> DataFrame:
         """The stream whose batches `store` receives. A job overrides this to aggregate in Spark's state store."""
@@ -94,6 +101,10 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the stored tables say now."""
 
+    def _store_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(self.spark, "batch"):
+            self.store(batch, batch_id)
+
     def start(self, inbox: str, every: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
         """Process the Parquet files that have arrived in `<inbox>/<table>` and stop.
 
@@ -104,7 +115,7 @@ class StreamJob(ABC):
             self.spark.readStream.schema(DELIVERED[table]).options(**limit).parquet(f"{inbox}/{table}")
             for table in self.inputs
         ]
-        writer = self.changes(*streams).writeStream.outputMode("update").foreachBatch(self.store)
+        writer = self.changes(*streams).writeStream.outputMode("update").foreachBatch(self._store_batch)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         with default_settings(self.spark, STATE_ON_DISK):
             return writer.option("checkpointLocation", f"{self.path}/checkpoint").trigger(**trigger).start()

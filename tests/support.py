@@ -1,6 +1,7 @@
 """Helpers for starting Spark, comparing its results with SQL, and looking at small results."""
 
 import os
+import re
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -135,3 +136,17 @@ def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
     found = map(store.execution, range(first, next_id()))
     described = [execution.get().physicalPlanDescription() for execution in found if execution.isDefined()]
     plans += [plan.rsplit("== Initial Plan ==", 1)[0] for plan in described]
+
+
+def shuffled_whole(plans: Iterable[str], table: str) -> bool:
+    """Whether some plan sends a scan of the table into a shuffle before any join has narrowed it."""
+    for plan in plans:
+        above: dict[int, str] = {}
+        for line in plan.splitlines():
+            depth = len(line) - len(line.lstrip(" :+-"))
+            above = {level: step for level, step in above.items() if level < depth}
+            if "FileScan" in line and table in line and list(above.values())[-1:] == ["Exchange"]:
+                return True
+            if step := re.search(r"\bExchange|Join\b", line):
+                above[depth] = step[0]
+    return False

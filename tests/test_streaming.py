@@ -10,11 +10,12 @@ from gradehouse.functions.statuses import WITHDRAWN
 from gradehouse.names import ENROLMENT, STUDENT
 from gradehouse.session import literal_frame
 from gradehouse.sources import schemas
+from gradehouse.sources.bundle import Sources
 from gradehouse.streaming.feeds import ConductStream, DebtStream, StatusStream
 from gradehouse.streaming.grades import OverdueGradesStream, WarningStream, WeeklyMarkingStream
 from gradehouse.streaming.runtime import STATE_ON_DISK, KeyedTable
 from tests.campus import AUTUMN, SPRING, SPRING_2
-from tests.support import by_key, frame, values
+from tests.support import by_key, executed_plans, frame, sample_folder, settings, shuffled_whole, values
 
 
 @pytest.fixture
@@ -51,6 +52,32 @@ def test_compaction_keeps_the_current_rows_and_drops_the_rest(spark, tmp_path):
     assert values(debts.read()) == values(debts.table.read(), "id", "owed") == [(1, 7), (3, 5)]
 
 
+@pytest.mark.parametrize(
+    ("kind", "large_tables"),
+    [
+        (WeeklyMarkingStream, [schemas.ENROLMENTS]),
+        (WarningStream, [schemas.ENROLMENTS, "sinh_vien.parquet", "attempts/data"]),
+        (StatusStream, ["status_log/data"]),
+    ],
+)
+def test_a_small_batch_shuffles_no_large_table_whole(spark, tmp_path, kind, large_tables):
+    sources = Sources.from_folder(spark, sample_folder("sf0.001"))
+    job, arrived = kind(spark, str(tmp_path), sources), sources[kind.inputs[0]]
+    job.store(arrived, 0)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), executed_plans(spark) as plans:
+        job.store(arrived.limit(3), 1)
+    for table in large_tables:
+        assert any(table in plan for plan in plans) and not shuffled_whole(plans, table)
+
+
+def test_the_status_log_is_compacted_without_losing_an_event(spark, campus, tmp_path):
+    job = StatusStream(spark, str(tmp_path), campus.sources())
+    job.log.compact_after, schema = 1, f"run_id string, {STUDENT} string, trang_thai_hoc_tap string"
+    for batch_id in (0, 1, 1):
+        job.store(frame(spark, schema, (f"run-{batch_id}", "S1", "AB"[batch_id])), batch_id)
+    assert len(job.log.table.folders()) == 1 and values(job.result()) == [("S1", "run-1", "A", "B", 1)]
+
+
 def test_a_late_conduct_line_never_replaces_one_that_follows_it(campus, deliver):
     campus.students("S1", "S2")
     first, second, third, fourth = (campus.conduct(f"S{1 + score % 2}", AUTUMN, score) for score in (70, 71, 72, 73))
