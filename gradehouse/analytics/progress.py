@@ -71,15 +71,16 @@ def programme_progress(star: Star, electives: int = 1) -> DataFrame:
     )
 
 
-def registrar_gpa(sources: Datasets) -> DataFrame:
+def registrar_gpa(sources: Datasets, enrolled_grades: DataFrame | None = None) -> DataFrame:
     """The registrar's GPA table, with each student's status.
 
     It trusts the points and pass flags that staff entered, so it can differ from the warehouse's summary.
+    It is worked out from all grades, or from `enrolled_grades` that already have their student and course.
     """
+    if enrolled_grades is None:
+        enrolled_grades = shuffle_if_large(sources[schemas.GRADES]).join(sources[schemas.ENROLMENTS], ENROLMENT)
     best_attempts = (
-        shuffle_if_large(sources[schemas.GRADES])
-        .where(F.isnotnull(POINTS))
-        .join(sources[schemas.ENROLMENTS], ENROLMENT)
+        enrolled_grades.where(F.isnotnull(POINTS))
         .groupBy(STUDENT, COURSE)
         .agg(F.max(POINTS).alias(POINTS), F.bool_or(PASSED).alias(PASSED))
         .join(broadcast_if_small(sources[schemas.COURSES].select(COURSE, CREDITS)), COURSE)

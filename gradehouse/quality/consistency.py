@@ -1,6 +1,8 @@
 """Checks of the uncleaned sources against themselves and each other. Each lists the offending rows."""
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from gradehouse.functions.numbers import number
 from gradehouse.functions.statuses import DROPPED_OUT
 from gradehouse.functions.text import is_blank, trim
 from gradehouse.names import COMPONENTS, COURSE, ENROLMENT, FEED_TERM, INSTRUCTOR, LETTER, STATUS, STUDENT, TERM, TOTAL
-from gradehouse.operators.joins import shuffle_if_large, union_all, without_match
+from gradehouse.operators.joins import measured, union_all, without_match
 from gradehouse.sources import schemas
 from gradehouse.warehouse.star import term_calendar
 
@@ -20,6 +22,8 @@ FEEDS = ("conduct", "finance")
 # By how many dong the amount owed may differ from the amount due minus the amount paid.
 BALANCE_TOLERANCE = 100
 
+_SCORES = (*COMPONENTS, TOTAL)
+
 
 def feed_keys(conduct: DataFrame, finance: DataFrame) -> DataFrame:
     """The student and term of every record of both feeds, with the `source`, `origin` and `position` it came from."""
@@ -122,18 +126,25 @@ def conduct_violations(records: DataFrame) -> DataFrame:
     return found.select(*schemas.CONDUCT_ORDER, "rule", STUDENT, FEED_TERM, "expected_label")
 
 
+def _grade_rules() -> dict[str, Column]:
+    rules = {name: ~F.col(name).between(0, scales.TOP_SCORE) for name in _SCORES}
+    return rules | {LETTER: ~F.col(LETTER).isin(*scales.LETTERS)}
+
+
+def breaks_a_grade_rule() -> Column:
+    """Whether a grade has a score out of range or an invalid letter."""
+    return reduce(or_, _grade_rules().values())
+
+
+def broken_grades(grades: DataFrame) -> DataFrame:
+    """Each grade once for every `rule`, named after its column, that it breaks as staff entered it."""
+    return _violations(grades, _grade_rules())
+
+
 def grade_violations(grades: DataFrame, enrolments: DataFrame) -> DataFrame:
     """Scores out of range and invalid letters as staff entered them, with the instructor who can correct them."""
-    scores = (*COMPONENTS, TOTAL)
-    rules = {name: ~F.col(name).between(0, scales.TOP_SCORE) for name in scores}
-    return (
-        _violations(grades, rules | {LETTER: ~F.col(LETTER).isin(*scales.LETTERS)})
-        .join(shuffle_if_large(enrolments), ENROLMENT)
-        .select(
-            "ma_diem",
-            "rule",
-            _by_rule({name: name for name in scores}).alias("bad_score"),
-            _by_rule({LETTER: LETTER}).alias("bad_letter"),
-            STUDENT, COURSE, TERM, INSTRUCTOR,
-        )
-    )
+    bad_score, bad_letter = _by_rule({name: name for name in _SCORES}), _by_rule({LETTER: LETTER})
+    found = broken_grades(grades).withColumns({"bad_score": bad_score, "bad_letter": bad_letter})
+    own = ["ma_diem", "rule", "bad_score", "bad_letter"]
+    offenders = measured(found.select(ENROLMENT, *own), "offenders")
+    return enrolments.join(offenders, ENROLMENT).select(*own, STUDENT, COURSE, TERM, INSTRUCTOR)

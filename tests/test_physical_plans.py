@@ -9,11 +9,12 @@ from gradehouse.analytics import queries as analytics
 from gradehouse.names import TERM
 from gradehouse.operators import joins
 from gradehouse.operators.dedup import keep_last
+from gradehouse.quality import queries as quality
 from gradehouse.sources import schemas
 from gradehouse.sources.bundle import Sources
 from gradehouse.warehouse import model
 from gradehouse.warehouse import queries as warehouse
-from tests.support import plan_of, sample_folder, settings
+from tests.support import executed_plans, plan_of, sample_folder, settings, shuffled_whole
 
 
 @pytest.fixture(autouse=True)
@@ -42,6 +43,17 @@ def test_a_report_scans_the_grades_once_and_shuffles_them_by_student_once(spark,
     assert not re.search(r"SortMergeJoin \[(ma_hoc_phan|ma_hoc_ky|ma_nganh)", plan)
 
 
+def test_the_audit_joins_the_grades_to_their_enrolments_once(spark, tables):
+    with executed_plans(spark) as plans:
+        quality.cross_source_audit(spark, tables)
+    assert len(re.findall(r"Join(?:\(skew=true\))? \[ma_dang_ky", "".join(plans))) == 1
+    assert shuffled_whole(plans, schemas.GRADES)
+
+
+def test_a_few_offending_grades_find_their_enrolments_without_a_shuffle(spark, tables):
+    assert "hashpartitioning" not in plan_of(quality.grade_rule_violations(spark, tables))
+
+
 def test_a_lookup_table_is_broadcast_only_while_it_is_small(spark, tables, monkeypatch):
     sources = Sources.from_folder(spark, tables)
 
