@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gradehouse.analytics import money, progress, results, retakes, standing, students
 from gradehouse.names import COHORT, MAJOR
-from gradehouse.quality.gate import check
+from gradehouse.quality.gate import GPA_SUITE, check
 from gradehouse.quality.rules import load_suite
 from gradehouse.sources import schemas
 from gradehouse.sources.bundle import Sources
@@ -138,7 +138,7 @@ def registrar_gpa_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     table = Table(spark, scratch_folder(spark, "registrar-gpa"), progress.REGISTRAR_GPA_SCHEMA)
     table.replace(progress.registrar_gpa(Sources.from_folder(spark, data_dir)))
     stored = table.read()
-    check({load_suite("registrar_gpa"): stored})
+    check({load_suite(GPA_SUITE): stored})
     return stored
 
 

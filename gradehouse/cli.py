@@ -6,6 +6,7 @@ import logging
 import os
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from gradehouse.plans import jobs
 from gradehouse.plans.lake import Lake
 from gradehouse.quality import gate, integrity, metrics
 from gradehouse.quality.audit import audit_sources
+from gradehouse.quality.star_audit import audit_star
 from gradehouse.session import build_session, literal_frame
 from gradehouse.sources import exports, finance, schemas
 from gradehouse.sources.bundle import Sources, without_copies
@@ -70,12 +72,16 @@ Arguments = argparse.Namespace
 
 def _sources(lake: Lake, args: Arguments, term: str | None = None) -> Sources:
     if args.tables:
-        return Sources.from_folder(lake.spark, args.tables)
-    if not (args.jdbc_url and args.conduct_folder and args.finance_folder):
+        sources = Sources.from_folder(lake.spark, args.tables)
+        read_gpa = partial(lake.spark.read.parquet, f"{args.tables}/{schemas.REGISTRAR_GPA}.parquet")
+    elif args.jdbc_url and args.conduct_folder and args.finance_folder:
+        login = {key: os.environ[variable] for key, variable in JDBC_LOGIN.items() if variable in os.environ}
+        registrar = RegistrarDatabase(lake.spark, args.jdbc_url, login, args.jdbc_connections)
+        sources = Sources.from_systems(registrar, args.conduct_folder, args.finance_folder, term)
+        read_gpa = registrar.read_gpa
+    else:
         raise ValueError("name the sources: --tables, or --jdbc-url with --conduct-folder and --finance-folder")
-    login = {key: os.environ[variable] for key, variable in JDBC_LOGIN.items() if variable in os.environ}
-    registrar = RegistrarDatabase(lake.spark, args.jdbc_url, login)
-    return Sources.from_systems(registrar, args.conduct_folder, args.finance_folder, term)
+    return sources.replacing({schemas.REGISTRAR_GPA: read_gpa()}) if args.with_gpa else sources
 
 
 def nightly(lake: Lake, args: Arguments) -> dict:
@@ -109,8 +115,10 @@ def stream(lake: Lake, args: Arguments) -> DataFrame:
 def validate(lake: Lake, args: Arguments) -> DataFrame:
     """Check a landed run against the quality suites."""
     run = lake.raw.open(args.run_id)
-    gate.validate_run(run, lake.rule_results, lake.suite_folder)
-    return gate.suite_report(gate.latest_results(lake.rule_results, run.run_id))
+    verdict = gate.validate_run(run, lake.rule_results, lake.suite_folder)
+    if verdict.status != gate.OK:
+        raise gate.QualityGateError(run.run_id, verdict)
+    return gate.suite_report(gate.latest_results(lake.rule_results, run.run_id), gate.suites_for(run))
 
 
 def constraints(lake: Lake, args: Arguments) -> DataFrame:
@@ -120,6 +128,11 @@ def constraints(lake: Lake, args: Arguments) -> DataFrame:
     return integrity.check_warehouse(lake.warehouse).where("violations > 0")
 
 
+def keys(lake: Lake, args: Arguments) -> DataFrame:
+    """Audit the warehouse for doubled rows, dangling keys and facts on closed student versions."""
+    return audit_star(lake.warehouse, lake.star_findings).orderBy("table_name", "rule")
+
+
 def audit(lake: Lake, args: Arguments) -> DataFrame:
     """Check the three sources against each other."""
     audit_sources(_sources(lake, args), lake.findings)
@@ -206,6 +219,8 @@ def _parser() -> argparse.ArgumentParser:
     lake.add_argument("--buckets", type=int, help="hash buckets of new facts, stream state and the finance index")
     sources.add_argument("--tables", help="folder of delivered Parquet tables")
     sources.add_argument("--jdbc-url", help="the registrar's database")
+    sources.add_argument("--jdbc-connections", type=int, default=RegistrarDatabase.connections, help="per table")
+    sources.add_argument("--with-gpa", action="store_true", help="land and check the registrar's GPA table too")
     sources.add_argument("--conduct-folder", help="the student office's CSV files")
     sources.add_argument("--finance-folder", help="the fee portal's saved JSON responses")
     run.add_argument("--run-id", help="by default a new id, or the latest run where one is read")
@@ -235,6 +250,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add(validate, run, output)
     add(constraints, run, day, output).add_argument("zone", choices=("warehouse", "raw"))
+    add(keys, output)
     add(audit, sources, output)
     add(rejects, sources, output)
     add(drill, sources, run, output).add_argument("--dry-run", action="store_true", help="keep no damaged copies")

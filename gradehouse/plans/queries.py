@@ -63,10 +63,22 @@ def land_raw_zone(spark: SparkSession, data_dir: str, run_id: str = DEFAULT_RUN_
     return lake.raw.contents()
 
 
+def land_and_validate(lake: Lake, sources: Sources, run_id: str) -> gate.Verdict:
+    """The quality gate alone: land only the sources that it checks, validate them and store the results."""
+    checked = (schemas.STUDENTS, schemas.GRADES, schemas.CONDUCT, schemas.FINANCE, schemas.REGISTRAR_GPA)
+    lake.raw.write(run_id, {name: as_landed(name, sources[name]) for name in checked if name in sources})
+    return gate.validate_run(lake.raw.open(run_id), lake.rule_results, lake.suite_folder)
+
+
 def validate_landed_run(spark: SparkSession, data_dir: str, run_id: str = DEFAULT_RUN_ID) -> DataFrame:
-    """The quality gate alone: land the four checked sources, and report each suite's status and the run's."""
-    lake, sources = scratch_lake(spark), Sources.from_folder(spark, data_dir)
-    checked = (schemas.STUDENTS, schemas.GRADES, schemas.CONDUCT, schemas.FINANCE)
-    lake.raw.write(run_id, {name: as_landed(name, sources[name]) for name in checked})
-    gate.validate_run(lake.raw.open(), lake.rule_results)
+    """Land and validate the four checked sources, and report each suite's status and the run's."""
+    lake = scratch_lake(spark)
+    land_and_validate(lake, Sources.from_folder(spark, data_dir), run_id)
     return gate.suite_report(gate.latest_results(lake.rule_results, run_id))
+
+
+def registrar_gpa_results(lake: Lake, sources: Sources, run_id: str) -> DataFrame:
+    """Land and validate sources that bring the registrar's GPA table: its rules' results, and the run's status."""
+    status = F.lit(land_and_validate(lake, sources, run_id).status).alias("run_status")
+    results = gate.latest_results(lake.rule_results, run_id).where(F.col("suite") == gate.GPA_SUITE)
+    return results.select("rule", "checked", "unexpected", "success", status)

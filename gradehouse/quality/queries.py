@@ -14,6 +14,9 @@ from gradehouse.storage.scratch import scratch_folder
 from gradehouse.storage.table import Table
 from gradehouse.warehouse.queries import student_summary_rebuild
 
+# The day as of which a folder of tables is judged unless another is given.
+DELIVERY_DAY = date(2026, 3, 16)
+
 
 def _rule_results(rows: DataFrame, suite: str) -> DataFrame:
     return evaluate(rows, load_suite(suite)).select("rule", "checked", "unexpected", "success")
@@ -93,8 +96,8 @@ def grade_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return consistency.grade_violations(sources[schemas.GRADES], sources[schemas.ENROLMENTS])
 
 
-def registrar_integrity(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
-    """Every key, reference and value constraint of the registrar's tables, with the rows that break it."""
+def registrar_integrity(spark: SparkSession, data_dir: str, day: date = DELIVERY_DAY) -> DataFrame:
+    """Every key, reference and value constraint of the registrar's tables, with the rows that break it on `day`."""
     return integrity.check_registrar(Sources.from_folder(spark, data_dir), day)
 
 

@@ -63,6 +63,9 @@ class Sources:
             }
         )
 
+    def __contains__(self, name: str) -> bool:
+        return name in self._readers
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
             self._opened[name] = self._readers[name]()

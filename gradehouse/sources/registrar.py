@@ -51,6 +51,11 @@ class RegistrarDatabase:
         query = f"SELECT {columns}, {split} AS split_by {rows}"
         return self._query(query, **({} if lowest is None else ranges)).to(schema)
 
+    def read_gpa(self) -> DataFrame:
+        """The registrar's own GPA table, with the columns it has, named in lower case."""
+        rows = self._query(f"SELECT * FROM {schemas.REGISTRAR_GPA}")
+        return rows.toDF(*map(str.lower, rows.columns))
+
     def _query(self, query: str, **options: str) -> DataFrame:
         reader = self.spark.read.format("jdbc").options(url=self.url, fetchsize="10000", preferTimestampNTZ="true")
         return reader.options(**{**self.properties, **options}, dbtable=f"({query}) extracted").load()

@@ -37,14 +37,15 @@ class Run:
 
     def __getitem__(self, dataset: str) -> DataFrame:
         """The dataset's rows; a dataset that the run lacks counts as empty."""
-        spark, schema = self.zone.spark, self.zone.schemas[dataset]
+        spark, schemas = self.zone.spark, self.zone.schemas
         if dataset not in self.folders:
-            return empty_frame(spark, schema)
-        return spark.read.schema(schema).parquet((self.zone.root / self.folders[dataset]).path)
+            return empty_frame(spark, schemas[dataset])
+        reader = spark.read.schema(schemas[dataset]) if dataset in schemas else spark.read
+        return reader.parquet((self.zone.root / self.folders[dataset]).path)
 
 
 class Zone:
-    """Runs of datasets with declared schemas. A run becomes visible only when all of it is written."""
+    """Runs of datasets, in their declared schemas if they have any. A run is visible only when all of it is written."""
 
     def __init__(self, spark: SparkSession, path: str, schemas: Mapping[str, str]):
         self.spark = spark
@@ -90,7 +91,7 @@ class Zone:
         folder = f"{_run_folder(run_id)}/{new_write_name()}"
 
         def write_dataset(name: str) -> int:
-            rows = datasets[name].to(StructType.fromDDL(self.schemas[name]))
+            rows = datasets[name].to(StructType.fromDDL(self.schemas[name])) if name in self.schemas else datasets[name]
             return write_counted(rows, self.root / folder / name)
 
         counts = concurrently(self.spark, write_dataset, datasets)

@@ -6,9 +6,10 @@ import pytest
 
 from gradehouse.cli import main
 from gradehouse.plans.lake import Lake
+from gradehouse.sources.registrar import RegistrarDatabase
 from gradehouse.sql_definitions import definition
 from tests.roughen import emptied_copy
-from tests.support import assert_matches_sql, sample_folder
+from tests.support import assert_matches_sql, by_key, frame, sample_folder
 
 
 @pytest.fixture(scope="module")
@@ -26,6 +27,7 @@ def tables():
     [
         (["validate", "--run-id", "night-1"], "|ok "),
         (["constraints", "raw", "--run-id", "night-1"], "|reference"),
+        (["keys"], "|one_current"),
         (["runs"], "|night-1"),
         (["alerts"], "|night-1"),
         (["superseded"], '"fact_hoc_tap": []'),
@@ -95,3 +97,27 @@ def test_the_exit_status_tells_a_closed_gate_from_a_wrong_request(spark, tables,
     assert main(["load", *lake, "--tables", tables, "--mode", "incremental"]) == 2
     assert main(["restart", *lake]) == 2
     assert main(["nightly", *lake, "--tables", emptied_copy(tables, tmp_path)]) == 1
+    assert main(["validate", *lake]) == 1
+
+
+def test_a_faulty_gpa_table_stops_the_nightly_job(spark, tables, tmp_path, caplog):
+    delivery = shutil.copytree(tables, tmp_path / "delivery")
+    delivery.chmod(0o700)
+    gpas = frame(spark, "ma_sinh_vien string, gpa_he_4 double", ("S1", 4), ("S2", 7.5), (None, None))
+    gpas.write.parquet(str(delivery / "tong_hop_ket_qua.parquet"))
+    assert main(["nightly", "--lake", str(tmp_path), "--tables", str(delivery), "--with-gpa"]) == 1
+
+    lake = Lake(spark, str(tmp_path))
+    results = by_key(lake.rule_results.read().where("suite = 'registrar_gpa'"), "rule", "checked", "unexpected")
+    assert results == {"TH-01": (3, 0), "TH-02": (3, 0), "TH-03": (3, 1), "TH-04": (2, 1), "TH-05": (3, 1)}
+    assert "canh_bao_hoc_vu" in caplog.text and lake.staging.run_ids() == []
+
+
+def test_the_number_of_database_connections_can_be_chosen(spark, tmp_path, monkeypatch, caplog):
+    def refuse(registrar, table, term):
+        raise ValueError(f"asked for {registrar.connections} connections")
+
+    monkeypatch.setattr(RegistrarDatabase, "read", refuse)
+    systems = ["--jdbc-url", "jdbc:none", "--conduct-folder", ".", "--finance-folder", "."]
+    assert main(["weekly", "--lake", str(tmp_path), *systems, "--jdbc-connections", "3"]) == 2
+    assert "asked for 3 connections" in caplog.text

@@ -6,6 +6,7 @@ from decimal import Decimal
 
 import pytest
 
+from gradehouse.analytics.queries import registrar_gpa_summary
 from gradehouse.functions.statuses import DROPPED_OUT
 from gradehouse.names import STUDENT, TERM
 from gradehouse.quality import audit, consistency, gate, integrity, metrics, queries
@@ -13,7 +14,7 @@ from gradehouse.quality.rules import Rule, Suite, evaluate, load_suite
 from gradehouse.sources import schemas
 from gradehouse.storage.table import Table
 from tests.campus import AUTUMN, AUTUMN_2, SPRING, SUMMER
-from tests.support import assert_same_rows, by_key, frame, sql_engine, values
+from tests.support import assert_same_rows, by_key, frame, sample_folder, sql_engine, values
 
 
 def outcomes(rows, *rules, **numbers):
@@ -117,6 +118,17 @@ def test_constraint_counts_equal_checking_each_constraint_in_sql(spark, rough_ta
     assert_same_rows(queries.registrar_integrity(spark, rough_tables, day).drop("example").collect(), expected)
 
 
+def test_ages_are_judged_on_a_fixed_day_unless_another_is_given(spark, monkeypatch):
+    monkeypatch.setattr(integrity, "check_registrar", lambda sources, day: day)
+    assert queries.registrar_integrity(spark, "any folder") == date(2026, 3, 16)
+
+
+def test_the_stored_gpa_table_is_checked_against_its_five_rules(spark, caplog):
+    with caplog.at_level("INFO", "gradehouse"):
+        registrar_gpa_summary(spark, sample_folder("sf0.001"))
+    assert "5 quality rules evaluated, 0 failed" in caplog.text
+
+
 def test_a_broken_constraint_comes_with_an_example(spark):
     people = frame(spark, "id int, boss int, age int", (1, None, 40), (2, 1, None), (2, 8, 3), (3, 7, 30))
     declared = integrity.Constraints("id", ["age"], references={"boss": "people"}, checks={"age": "age >= 18"})

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from gradehouse.functions.statuses import GRADUATED, ON_LEAVE, STUDYING
 from gradehouse.names import ENROLMENT, STATUS, STUDENT, TERM, TOTAL
 from gradehouse.quality.integrity import check_warehouse
+from gradehouse.quality.star_audit import STAR_FINDINGS_SCHEMA, audit_star
 from gradehouse.sources import schemas
 from gradehouse.storage.table import Table
 from gradehouse.warehouse import conform, controls, facts, model
@@ -114,7 +115,7 @@ def test_replacing_a_term_with_nothing_empties_it(warehouse, campus):
     assert values(warehouse.read(fact.name), TERM) == [SPRING]
 
 
-def test_facts_and_summary_follow_a_student_to_the_new_version(warehouse, campus):
+def test_facts_and_summary_follow_a_student_to_the_new_version(warehouse, campus, tmp_path):
     changing, _ = campus.student("S1"), campus.student("S2")
     for student, term in (("S1", AUTUMN), ("S1", SPRING), ("S2", SPRING)):
         campus.conduct(student, term, 70)
@@ -126,6 +127,11 @@ def test_facts_and_summary_follow_a_student_to_the_new_version(warehouse, campus
     merge(warehouse, campus, STUDENTS, TUESDAY)
     left_behind = {"fact_ctsv": 2, model.SUMMARY: 1}
     assert by_key(check_warehouse(warehouse).where("violations > 0"), "table_name", "violations") == left_behind
+    findings = audit_star(warehouse, Table(warehouse.spark, str(tmp_path / "findings"), STAR_FINDINGS_SCHEMA))
+    assert values(findings.where("violations > 0")) == [
+        (model.SUMMARY, "closed_version", 2, 1),
+        ("fact_ctsv", "closed_version", 3, 2),
+    ]
 
     assert {table: rows for table, rows in facts.repoint_facts(warehouse).items() if rows} == left_behind
     reached = by_key(controls.versions_reached(warehouse), STUDENT, "fact_rows", "phien_ban", "la_ban_hien_tai")
