@@ -19,31 +19,25 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _RECORD_SCHEMA = "struct<" + ", ".join(f"{name}: variant" for name in FINANCE_FIELDS) + ">"
 
 
-def _framed(text: Column) -> Column:
-    """The text as the `values` of an object that ends with a `seal`.
+def _whole(text: Column, parse_list: Callable[[Column], Column]) -> Column:
+    """The one JSON value that makes up all of the text; null for any other text.
 
-    Spark's JSON parsers overlook whatever follows the first value. In the frame, only a text that is one whole value
-    lets the parser reach the seal. That is the text's own hash, so no text can close the frame early and forge it.
+    Spark's parsers overlook whatever follows the first value. So the text is put into a list before a seal, which
+    must come out as the second element. The seal is the text's own hash, so no text can close the list and forge it.
     """
-    return F.concat(F.lit('{"values": ['), text, F.lit('], "seal": '), F.xxhash64(text).cast("string"), F.lit("}"))
-
-
-def _unframed(parsed: Column, text: Column) -> Column:
-    """The one value that makes up all of the text, from its parsed frame; null for any other text."""
-    whole = F.filter(F.array(parsed), lambda frame: (frame["seal"] == F.xxhash64(text)) & (F.size(frame["values"]) == 1))
-    return F.get(F.flatten(whole["values"]), 0)
-
-
-def _frame_schema(schema: str) -> str:
-    return f"struct<values: array<{schema}>, seal: bigint>"
+    seal = F.xxhash64(text).cast("string")
+    parsed = parse_list(F.concat(F.lit("["), text, F.lit(", "), seal, F.lit("]")))
+    sealed = F.filter(F.array(parsed), lambda items: (F.size(items) == 2) & (F.get(items, 1).cast("string") == seal))
+    return F.get(F.get(sealed, 0), 0)
 
 
 def _parse_as(text: Column, schema: str) -> Column:
-    return _unframed(F.from_json(_framed(text), _frame_schema(schema), _STRICT_JSON), text)
+    is_whole = _whole(text, lambda listed: F.from_json(listed, "array<string>", _STRICT_JSON)).isNotNull()
+    return F.when(is_whole, F.from_json(text, schema, _STRICT_JSON))
 
 
 def _parse_as_variants(text: Column, schema: str) -> Column:
-    return _unframed(F.try_parse_json(_framed(text)).try_cast(_frame_schema(schema)), text)
+    return _whole(text, lambda listed: F.try_parse_json(listed).cast("array<variant>")).try_cast(schema)
 
 
 def _opens_with(text: Column, bracket: str) -> Column:
