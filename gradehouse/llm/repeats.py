@@ -2,13 +2,13 @@
 
 The suffix array is distributed by seed, the first `min_length` bytes of a suffix, so each part is a whole subtree of
 the interval tree. It holds only suffixes at which a maximal repeat can start, cut where no repeat can go on. Equal
-stretches of text, and then equal suffixes, are merged by partial aggregation beforehand: a passage in a billion
-documents enters the array once for each different repeated text that follows it.
+stretches of repeated text are merged by partial aggregation beforehand: a passage in a billion documents enters the
+array once for each different repeated text around it.
 """
 
 import hashlib
 from collections.abc import Callable, Iterable, Iterator
-from itertools import groupby, islice
+from itertools import chain, groupby, islice
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +29,31 @@ MAX_LENGTH = 8192
 _ROWS_PER_BATCH = 50_000
 
 
-def _digest(text: str) -> Column:
-    return F.unhex(F.sha2(text, 256))
+def _digest(text: Column | str) -> Column:
+    return F.unhex(F.substring(F.sha2(text, 256), 1, 32))
+
+
+def _cores(seeded: DataFrame) -> DataFrame:
+    """Cut seeded stretches down to their `core`: from the first seed to the end of the last repeat.
+
+    What surrounds a frequent passage differs from document to document, and would keep its stretches apart.
+    """
+    shift = F.get("seeds", 0)
+    text, left = F.substring("text", shift + 1, F.col("end") - shift), _byte_before(shift, DIVERSE)
+    return seeded.select(
+        "stretch",
+        "doc_id",
+        "copies",
+        _digest(F.concat(F.format_string("%d:", left).cast("binary"), text)).alias("core"),
+        shift.alias("shift"),
+        left.alias("left"),
+        text.alias("text"),
+        F.transform("seeds", lambda seed: seed - shift).alias("seeds"),
+    )
+
+
+def _byte_before(offset: Column, at_start: Column | int) -> Column:
+    return F.when(offset > 0, F.conv(F.hex(F.substring("text", offset, 1)), 16, 10).cast("int")).otherwise(at_start)
 
 
 def _without_spans(block: Block, spans: pa.Table) -> list:
@@ -76,53 +99,46 @@ class RepeatIndex:
         stretches = stored(stretches.withColumn("stretch", _digest("text")))
         distinct = stretches.groupBy("stretch", "text").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
         with transient_folder(docs.sparkSession, "stretches") as space:
-            seeded = stored(seeded_stretches(distinct, min_length, block_bytes, space))
+            self._cores = stored(_cores(seeded_stretches(distinct, min_length, block_bytes, space)))
+        origin = (F.col("start") + F.col("shift")).alias("origin")
+        places = stretches.join(self._cores.select("stretch", "core", "shift"), "stretch")
+        self._places = places.select("core", "row", "doc_id", origin)
 
-        self._places = stretches.select("stretch", "row", "doc_id", F.col("start").alias("origin"))
+    def _suffixes(self) -> DataFrame:
+        """One row per distinct `core` and `seed` in it, with the fields of the `Excerpt` that starts there."""
         seed = F.col("seed")
-        byte_before = F.conv(F.hex(F.substring("text", seed, 1)), 16, 10).cast("int")
-        self._suffixes = seeded.withColumn("seed", F.explode("seeds")).select(
-            "stretch",
-            "seed",
-            "doc_id",
-            "copies",
-            F.substring("text", seed + 1, F.col("end") - seed).alias("excerpt"),
-            F.when(seed > 0, byte_before).otherwise(DIVERSE).alias("left"),
+        return (
+            self._cores.groupBy("core", "left", "text", "seeds")
+            .agg(F.sum("copies").alias("occurrences"), F.min("doc_id").alias("first_doc"))
+            .withColumn("seed", F.explode("seeds"))
+            .withColumns({"text": F.substr("text", seed + 1), "left": _byte_before(seed, F.col("left"))})
+            .select("core", "seed", *Excerpt._fields)
         )
 
-    def _scanned(self, report: Callable[[Excerpt, list], Iterable[tuple]], schema: str) -> DataFrame:
-        """What `report` finds in each excerpt, as rows of `schema` and `stretch`. `start` and `end` count in that."""
-        min_length, schema = self._min_length, f"suffix binary, {schema}"
+    def _scanned(self, report: Callable[[Excerpt, list], Iterable[tuple]], details: str) -> DataFrame:
+        """The spans that `report` finds in each excerpt: `core`, `start` and `end` in that core, and `details`."""
+        min_length, schema = self._min_length, f"core binary, start long, end long, {details}"
         fields = arrow_schema(schema)
 
         def findings(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-            excerpts = (Excerpt(*row) for batch in batches for row in zip(*batch.to_pydict().values()))
-            for seed, part in groupby(excerpts, lambda excerpt: excerpt.text[:min_length]):
-                part = list(part)
-                for excerpt, longest in zip(part, longest_repeats(part, seed)):
-                    digest = hashlib.sha256(excerpt.text).digest()
-                    yield from ((digest, *finding) for finding in report(excerpt, longest))
+            rows = chain.from_iterable(zip(*(np.asarray(column).tolist() for column in batch.columns)) for batch in batches)
+            for seed, part in groupby(rows, lambda row: row[2][:min_length]):
+                cores, offsets, *columns = zip(*part)
+                excerpts = list(map(Excerpt, *columns))
+                for core, offset, excerpt, longest in zip(cores, offsets, excerpts, longest_repeats(excerpts, seed)):
+                    for start, end, *rest in report(excerpt, longest):
+                        yield core, offset + start, offset + end, *rest
 
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = findings(batches)
             while some := list(islice(rows, _ROWS_PER_BATCH)):
                 yield pa.record_batch(list(map(list, zip(*some))), schema=fields)
 
-        left = F.when(F.min("left") == F.max("left"), F.min("left")).otherwise(DIVERSE)
-        seed = F.substring("excerpt", 1, min_length)
-        return (
-            self._suffixes.groupBy("excerpt")
-            .agg(F.sum("copies").alias("occurrences"), F.min("doc_id").alias("first_doc"), left.alias("left"))
-            .repartition(seed)
-            .sortWithinPartitions(F.xxhash64(seed), "excerpt")
-            .mapInArrow(run, schema)
-            .join(self._suffixes.select("stretch", "seed", _digest("excerpt").alias("suffix")), "suffix")
-            .withColumns({bound: F.col(bound) + F.col("seed") for bound in ("start", "end")})
-            .drop("suffix", "seed")
-        )
+        seed = F.substring("text", 1, min_length)
+        return self._suffixes().repartition(seed).sortWithinPartitions(F.xxhash64(seed), "text").mapInArrow(run, schema)
 
     def _in_documents(self, spans: DataFrame) -> DataFrame:
-        located = spans.join(self._places, "stretch")
+        located = spans.join(self._places, "core")
         return located.withColumns({bound: F.col(bound) + F.col("origin") for bound in ("start", "end")})
 
     def maximal_repeats(self) -> DataFrame:
@@ -137,7 +153,7 @@ class RepeatIndex:
                 name = hashlib.sha256(repeat.suffix[: repeat.length]).hexdigest()
                 yield offset, offset + repeat.length, name, repeat.occurrences, repeat.first_doc
 
-        found = self._scanned(report, "start long, end long, repeat string, occurrences long, first_doc long")
+        found = self._scanned(report, "repeat string, occurrences long, first_doc long")
         return self._in_documents(found).select("repeat", "occurrences", "first_doc", "doc_id", "start", "end")
 
     def without_repeats(self) -> DataFrame:
@@ -146,8 +162,8 @@ class RepeatIndex:
         One row per input row: `doc_id`, `n_bytes`, `n_removed`, the maximal removed `spans` (`start`, `end`), and
         the `kept` bytes, which may end within a character. Repeats are judged on the input, not on what is left.
         """
-        covered = self._scanned(covered_spans, "start long, end long, first_doc long")
-        longest = covered.groupBy("stretch", "first_doc", "end").agg(F.min("start").alias("start"))
+        covered = stored(self._scanned(covered_spans, "first_doc long"))
+        longest = covered.groupBy("core", "first_doc", "end").agg(F.min("start").alias("start"))
         spans = self._in_documents(longest).where(F.col("first_doc") < F.col("doc_id"))
         return join_blocks(
             self._blocks,
