@@ -133,16 +133,15 @@ def dealt(block: Block, buckets: np.ndarray, *columns: Values) -> list[list]:
     return [[block.number] * len(cells), buckets[order[starts]].tolist() or [0], cells]
 
 
-def reduce_buckets(packs: DataFrame, buckets: int, work: Callable[..., Sequence], schema: str) -> DataFrame:
-    """One row per bucket: `work(bucket, *columns)` over all that was sent to it. With nothing sent, no columns."""
+def reduce_buckets(packs: DataFrame, buckets: DataFrame, work: Callable[..., Sequence], schema: str) -> DataFrame:
+    """One row per `id` of `buckets`: `work(bucket, *columns)` over all it was sent. With nothing sent, no columns."""
     fields = arrow_schema(schema)
 
     def run(bucket: pa.Table, own: pa.Table) -> pa.Table:
         columns = concatenated([unpack(cell.as_py())[1:] for cell in own["cell"]])
         return _rows([[value] for value in work(bucket["id"][0].as_py(), *columns)], fields)
 
-    every_bucket = packs.sparkSession.range(buckets, numPartitions=1)
-    return every_bucket.groupBy("id").cogroup(packs.groupBy("bucket")).applyInArrow(run, schema)
+    return buckets.groupBy("id").cogroup(packs.groupBy("bucket")).applyInArrow(run, schema)
 
 
 def answered(packs: DataFrame, answer: Callable[..., Sequence[Values]]) -> DataFrame:

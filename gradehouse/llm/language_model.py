@@ -12,6 +12,7 @@ broadcast: each block of text sends its distinct trigrams to the shards, whose t
 
 import json
 import math
+from collections.abc import Iterable
 from functools import partial
 from typing import NamedTuple
 
@@ -32,8 +33,8 @@ from gradehouse.llm.blocks import (
     store_blocks,
     with_answers,
 )
-from gradehouse.llm.frames import total
-from gradehouse.llm.ngram_trie import MISSING, Level, NgramTrie, distinct_prefixes
+from gradehouse.llm.frames import stored, total
+from gradehouse.llm.ngram_trie import MISSING, Level, NgramTrie, Prefixes, distinct_prefixes
 from gradehouse.llm.vocabulary import BETWEEN_TEXTS, END, Vocabulary, build_vocabulary, with_word_ids
 from gradehouse.llm.words import WORD_PARTS, word_parts
 from gradehouse.storage.files import Location
@@ -44,6 +45,7 @@ UNIGRAM_PSEUDOCOUNT = 0.1
 
 _HEAPS_EXPONENT = 0.75
 _DESCRIPTION = "model.json"
+_SCORES = "doc_id long, n_tokens long, n_known long, unigram_score double, score double"
 _BLOCKS_PER_VOCABULARY_SHARD = 8
 _NO_NUMBERS = np.zeros(0, np.int64)
 
@@ -72,22 +74,24 @@ class _Trigrams:
         self.stream = np.full(self.gaps[-1] + 1, END)
         self.stream[self.gaps] = BETWEEN_TEXTS
         self.stream[np.arange(len(codes)) + 3 * owners(self.lengths) + 2] = codes + 2
-        self._shards = model.shards
-
-    def distinct(self) -> tuple[Groups, np.ndarray, list[np.ndarray]]:
-        """The stream's trigrams grouped; and of each group the shard, and the three words as places in `ids`."""
-        bits = len(self.ids).bit_length()
-        last = (1 << bits) - 1
-        pairs = Groups(self.stream[:-2] << bits | self.stream[1:-1])
-        hashes = scrambled(self.ids).astype(np.uint32)
-        shards = (hashes[pairs.keys >> bits] * 31 + hashes[pairs.keys & last]) % self._shards
-        by_shard = np.argsort(narrowed(shards), kind="stable")
-        renumbered = np.empty(len(by_shard), np.int32)
-        renumbered[by_shard] = np.arange(len(by_shard), dtype=np.int32)
-        triples = Groups(pairs.spread(renumbered).astype(np.int64) << bits | self.stream[2:])
-        pair = by_shard[triples.keys >> bits]
-        leading = pairs.keys[pair]
-        return triples, shards[pair], [leading >> bits, leading & last, triples.keys & last]
+
+        # Words are places in `ids`, and a trigram's key is its pair's place in shard order, then its last word.
+        self._bits = bits = len(self.ids).bit_length()
+        pairs, hashes = Groups(self.stream[:-2] << bits | self.stream[1:-1]), scrambled(self.ids).astype(np.uint32)
+        self._shards = narrowed((hashes[pairs.keys >> bits] * 31 + hashes[self._last(pairs.keys)]) % model.shards)
+        self._pairs, self._by_shard = pairs.keys, np.argsort(self._shards, kind="stable")
+        renumbered = np.empty(len(self._pairs), np.int32)
+        renumbered[self._by_shard] = np.arange(len(self._pairs), dtype=np.int32)
+        self.groups = Groups(pairs.spread(renumbered).astype(np.int64) << bits | self.stream[2:])
+
+    def _last(self, keys: np.ndarray) -> np.ndarray:
+        return keys & ((1 << self._bits) - 1)
+
+    def distinct(self) -> tuple[np.ndarray, list[np.ndarray]]:
+        """The shard and the three words of each of the `groups`."""
+        pair = self._by_shard[self.groups.keys >> self._bits]
+        leading = self._pairs[pair]
+        return self._shards[pair], [leading >> self._bits, self._last(leading), self._last(self.groups.keys)]
 
 
 class LanguageModel(NamedTuple):
@@ -109,8 +113,8 @@ class LanguageModel(NamedTuple):
     def _prior(self, context_counts: np.ndarray) -> np.ndarray:
         return self.smoothing * np.exp(_HEAPS_EXPONENT * np.log(np.maximum(context_counts, 1), dtype=np.float32))
 
-    def write_shard(self, shard: int, *columns: np.ndarray) -> tuple[int]:
-        """Sum the counted trigrams that blocks sent to a shard, write its trie and tell how many it holds."""
+    def write_shard(self, shard: int, *columns: np.ndarray) -> list[Prefixes]:
+        """Sum the counted trigrams that blocks sent to a shard and write its trie. Returns their prefixes."""
         *trigrams, counts, first_word_counts = columns or [_NO_NUMBERS] * 5
         words, pairs, triples = distinct_prefixes(trigrams)
         word_counts = words.ngrams.firsts(first_word_counts)
@@ -123,9 +127,9 @@ class LanguageModel(NamedTuple):
             "trigram_share": _quantised(triple_counts / (pair_counts + pair_priors)[triples.parents]),
         }
         NgramTrie([Level.of(level) for level in (words, pairs, triples)], values).write(self._shard_uri(shard))
-        return (len(triples.words),)
+        return [words, pairs, triples]
 
-    def look_up(self, shard: int, *trigrams: np.ndarray) -> list[np.ndarray]:
+    def look_up(self, shard: int, trigrams: Iterable[Prefixes]) -> list[np.ndarray]:
         """For each trigram u v w of a shard, the codes of the share of u v, its back-off and the share of u v w."""
         trie = NgramTrie.mapped(self._shard_uri(shard))
         _, pairs, triples = trie.find(trigrams)
@@ -140,7 +144,7 @@ class LanguageModel(NamedTuple):
     def score_block(self, block: Block, *codes: np.ndarray) -> list:
         """Interpolate the shards' answers at every token of a block, and sum by text."""
         text = _Trigrams(block, self)
-        bigram_share, backoff, trigram_share = map(_DEQUANTISED.take, map(text.distinct()[0].spread, codes))
+        bigram_share, backoff, trigram_share = map(_DEQUANTISED.take, map(text.groups.spread, codes))
         types = self.vocabulary.words + (self.texts > 0)
         unigrams = (text.counts + UNIGRAM_PSEUDOCOUNT) / (self.tokens + UNIGRAM_PSEUDOCOUNT * (types + 1))
         word_backoffs = self._prior(text.counts) / (text.counts + self._prior(text.counts))
@@ -154,6 +158,39 @@ class LanguageModel(NamedTuple):
         return [block.doc_ids, text.lengths + 1, *(np.add.reduceat(term, bounds)[::2] for term in terms)]
 
 
+def _trigram_packs(model: LanguageModel, counted: bool, block: Block) -> list[list]:
+    """A block's distinct trigrams dealt to their shards; if `counted`, with their own and their first word's count."""
+    text = _Trigrams(block, model)
+    shards, words = text.distinct()
+    counts = [narrowed(text.groups.sizes), narrowed(text.counts)[words[0]]] if counted else []
+    return dealt(block, shards, *(text.ids[word] for word in words), *counts)
+
+
+def _with_vocabulary(docs: DataFrame, folder: str | None, smoothing: float, block_bytes: int) -> tuple[LanguageModel, DataFrame]:
+    """A model that lacks only its tries, and the stored blocks of its training texts."""
+    spark = docs.sparkSession
+    folder = folder or scratch_folder(spark, "language-model")
+    if (Location(spark, folder) / _DESCRIPTION).exists():
+        raise FileExistsError(f"{folder} already holds a model")
+    with transient_folder(spark, "words") as space:
+        words = store_blocks(docs.select("doc_id", "text"), word_parts, WORD_PARTS, space, block_bytes)
+        shards = bucket_count(words, block_bytes)
+        vocabulary = build_vocabulary(words, folder, shards // _BLOCKS_PER_VOCABULARY_SHARD + 1)
+        model = LanguageModel(vocabulary, shards, total(words, F.size("doc_ids")), smoothing)
+        return model, with_word_ids(words, vocabulary)
+
+
+def _complete(model: LanguageModel, counted: DataFrame, shards: DataFrame) -> None:
+    """Write the tries of these shards, and then the description that marks the model as whole."""
+
+    def write(shard: int, *columns: np.ndarray) -> list[int]:
+        return [len(model.write_shard(shard, *columns))]
+
+    reduce_buckets(counted, shards, write, "levels int").write.format("noop").mode("append").save()
+    description = json.dumps(model._asdict() | {"vocabulary": model.vocabulary._asdict()})
+    (Location(shards.sparkSession, model.vocabulary.folder) / _DESCRIPTION).create_text(description)
+
+
 def train_model(
     docs: DataFrame, folder: str | None = None, smoothing: float = SMOOTHING, block_bytes: int = BLOCK_BYTES
 ) -> LanguageModel:
@@ -162,24 +199,26 @@ def train_model(
     Words lie between ASCII white space, with A-Z in lower case, and each text has one end token; a null text is
     empty. The folder must be one that pyarrow reaches from all executors. By default it is shared scratch space.
     """
-    spark = docs.sparkSession
-    folder = folder or scratch_folder(spark, "language-model")
-    description = Location(spark, folder) / _DESCRIPTION
-    if description.exists():
-        raise FileExistsError(f"{folder} already holds a model")
-    with transient_folder(spark, "training") as space:
-        with transient_folder(spark, "words") as word_space:
-            blocks = store_blocks(docs.select("doc_id", "text"), word_parts, WORD_PARTS, word_space, block_bytes)
-            shards = bucket_count(blocks, block_bytes)
-            vocabulary = build_vocabulary(blocks, folder, shards // _BLOCKS_PER_VOCABULARY_SHARD + 1)
-            model = LanguageModel(vocabulary, shards, total(blocks, F.size("doc_ids")), smoothing)
-            blocks = with_word_ids(blocks, vocabulary, space)
-        counted = map_blocks(blocks, partial(_trigram_packs, model, True), PACKS)
-        trigrams = total(reduce_buckets(counted, shards, model.write_shard, "trigrams long"), "trigrams")
-    description.create_text(json.dumps(model._asdict() | {"vocabulary": vocabulary._asdict(), "trigrams": trigrams}))
+    model, blocks = _with_vocabulary(docs, folder, smoothing, block_bytes)
+    counted = map_blocks(blocks, partial(_trigram_packs, model, True), PACKS)
+    _complete(model, counted, docs.sparkSession.range(model.shards))
     return model
 
 
+def train_and_score(
+    docs: DataFrame, folder: str | None = None, smoothing: float = SMOOTHING, block_bytes: int = BLOCK_BYTES
+) -> tuple[LanguageModel, DataFrame]:
+    """`train_model`, and `score_texts` on the same rows, whose trigrams then travel to the shards only once."""
+    model, blocks = _with_vocabulary(docs, folder, smoothing, block_bytes)
+
+    def write_and_look_up(shard: int, *columns: np.ndarray) -> list[np.ndarray]:
+        return model.look_up(shard, model.write_shard(shard, *columns))
+
+    answers = stored(answered(map_blocks(blocks, partial(_trigram_packs, model, True), PACKS), write_and_look_up))
+    _complete(model, answers.limit(0), docs.sparkSession.range(model.shards).subtract(answers.select("bucket")))
+    return model, with_answers(blocks, answers, model.score_block, _SCORES)
+
+
 def open_model(spark: SparkSession, folder: str) -> LanguageModel:
     """The model that `train_model` wrote into a folder."""
     saved = json.loads((Location(spark, folder) / _DESCRIPTION).read_text())
@@ -187,14 +226,6 @@ def open_model(spark: SparkSession, folder: str) -> LanguageModel:
     return LanguageModel(vocabulary, saved["shards"], saved["texts"], saved["smoothing"])
 
 
-def _trigram_packs(model: LanguageModel, counted: bool, block: Block) -> list[list]:
-    """A block's distinct trigrams dealt to their shards; if `counted`, with their own and their first word's count."""
-    text = _Trigrams(block, model)
-    groups, shards, words = text.distinct()
-    counts = [narrowed(groups.sizes), narrowed(text.counts)[words[0]]] if counted else []
-    return dealt(block, shards, *(text.ids[word] for word in words), *counts)
-
-
 def score_texts(docs: DataFrame, model: LanguageModel, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """One row per input row: `doc_id`, `n_tokens`, `n_known`, and log10 probabilities `unigram_score` and `score`.
 
@@ -204,6 +235,9 @@ def score_texts(docs: DataFrame, model: LanguageModel, block_bytes: int = BLOCK_
     with transient_folder(docs.sparkSession, "words") as space:
         words = store_blocks(docs.select("doc_id", "text"), word_parts, WORD_PARTS, space, block_bytes)
         blocks = with_word_ids(words, model.vocabulary)
-    answers = answered(map_blocks(blocks, partial(_trigram_packs, model, False), PACKS), model.look_up)
-    schema = "doc_id long, n_tokens long, n_known long, unigram_score double, score double"
-    return with_answers(blocks, answers, model.score_block, schema)
+
+    def look_up(shard: int, *trigrams: np.ndarray) -> list[np.ndarray]:
+        return model.look_up(shard, distinct_prefixes(trigrams))
+
+    answers = answered(map_blocks(blocks, partial(_trigram_packs, model, False), PACKS), look_up)
+    return with_answers(blocks, answers, model.score_block, _SCORES)

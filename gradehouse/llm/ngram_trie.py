@@ -5,7 +5,7 @@ each raised by the last value before its range, which makes the whole level one
 found by a successor search for its word relative to that base.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -73,10 +73,10 @@ class NgramTrie(NamedTuple):
     levels: list[Level]
     values: dict[str, np.ndarray]
 
-    def find(self, ngrams: Sequence[np.ndarray]) -> Iterator[tuple[np.ndarray, Groups]]:
+    def find(self, wanted: Iterable[Prefixes]) -> Iterator[tuple[np.ndarray, Groups]]:
         """For each length from 1: the node of every distinct prefix or MISSING, and the n-grams grouped by prefix."""
         nodes = np.zeros(1, np.int64)
-        for level, prefixes in zip(self.levels, distinct_prefixes(ngrams)):
+        for level, prefixes in zip(self.levels, wanted):
             cuts = range(_SEARCHES_AT_ONCE, len(prefixes.words), _SEARCHES_AT_ONCE)
             parents, words = np.split(nodes[prefixes.parents], cuts), np.split(prefixes.words, cuts)
             nodes = np.concatenate(list(map(level.children, parents, words)))

@@ -18,7 +18,7 @@ _BINARY = b"y"
 
 def _section(code: bytes, values: np.ndarray) -> bytes:
     """Integers are compressed by byte plane, which makes their unused high bytes free."""
-    planes = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+    planes = np.concatenate([(values >> 8 * plane).astype(np.uint8) for plane in range(values.itemsize)])
     compressed = pa.compress(planes, "zstd", asbytes=True)
     return struct.pack(_HEADER, code, len(values), len(compressed)) + compressed
 

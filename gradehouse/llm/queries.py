@@ -7,7 +7,7 @@ from gradehouse.llm.boilerplate import drop_boilerplate
 from gradehouse.llm.decontamination import contamination
 from gradehouse.llm.jaccard_join import JaccardJoin
 from gradehouse.llm.language_id import identify_language, train_identifier
-from gradehouse.llm.language_model import score_texts, train_model
+from gradehouse.llm.language_model import score_texts, train_and_score
 from gradehouse.llm.neighbours import nearest_neighbours
 from gradehouse.llm.personal_data import DETECTORS
 from gradehouse.llm.pieces import encode, load_model
@@ -25,8 +25,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def in_fold(fold: int, folds: int) -> Column:
-    """Whether a document falls into this fold, by a checksum of its id."""
-    return F.crc32(F.col("doc_id").cast("string")) % folds == fold
+    """Whether a document falls into this fold, by a checksum of its id. One without an id falls into none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
 def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,8 +55,8 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Unigram and trigram log probabilities of every document, learned from nine tenths of them."""
     docs, held_out = read_table(spark, folder, "documents"), in_fold(0, 10)
-    model = train_model(docs.where(~held_out))
-    return score_texts(docs, model).select(
+    model, training_scores = train_and_score(docs.where(~held_out))
+    return training_scores.union(score_texts(docs.where(held_out), model)).select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",

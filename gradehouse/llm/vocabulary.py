@@ -12,7 +12,6 @@ from gradehouse.llm.blocks import PACKS, Block, answered, block_schema, dealt, m
 from gradehouse.llm.frames import stored_in_buckets
 from gradehouse.llm.mapped_files import map_arrays, write_arrays
 from gradehouse.llm.words import word_hashes
-from gradehouse.storage.files import Location
 
 BETWEEN_TEXTS, END, UNKNOWN, FIRST_WORD = range(4)
 
@@ -54,11 +53,12 @@ def build_vocabulary(word_blocks: DataFrame, folder: str, shards: int) -> Vocabu
         write_arrays(vocabulary.shard_uri(shard), arrays)
         return len(ranked), int(counts.sum())
 
-    written = reduce_buckets(map_blocks(word_blocks, count, PACKS), shards, write, "words long, occurrences long")
+    every_shard = word_blocks.sparkSession.range(shards, numPartitions=1)
+    written = reduce_buckets(map_blocks(word_blocks, count, PACKS), every_shard, write, "words long, occurrences long")
     return Vocabulary(folder, shards, *written.agg(F.sum("words"), F.sum("occurrences")).first())
 
 
-def with_word_ids(word_blocks: DataFrame, vocabulary: Vocabulary, folder: Location | None = None) -> DataFrame:
+def with_word_ids(word_blocks: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Store the blocks with `entries`, the ids and training counts of their dictionary, in place of its `words`."""
 
     def ask(block: Block) -> list[list]:
@@ -70,4 +70,4 @@ def with_word_ids(word_blocks: DataFrame, vocabulary: Vocabulary, folder: Locati
 
     answers = answered(map_blocks(word_blocks.drop("codes"), ask, PACKS), vocabulary.look_up)
     blocks = with_answers(word_blocks.drop("words"), answers, replace_words, block_schema(["codes", "entries"]))
-    return stored_in_buckets(blocks, "block", 2 * word_blocks.count() + 1, folder)
+    return stored_in_buckets(blocks, "block", 2 * word_blocks.count() + 1)

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from gradehouse.llm.elias_fano import EliasFano
-from gradehouse.llm.language_model import SMOOTHING, open_model, score_texts, train_model
+from gradehouse.llm.language_model import SMOOTHING, open_model, score_texts, train_and_score, train_model
 from gradehouse.llm.ngram_trie import MISSING, Level, NgramTrie, distinct_prefixes
 from tests.llm import brute_force
 from tests.llm.support import ODD_TEXTS, documents, prose
@@ -40,7 +40,7 @@ def test_a_mapped_trie_is_compact_and_finds_exactly_its_ngrams(tmp_path):
     assert (tmp_path / "trie").stat().st_size < 2 * 30_000 and not trie.levels[2].ids.low.flags.owndata
 
     for asked in (np.hstack([stored, others]), others[:, :20]):
-        for length, (nodes, askers) in enumerate(trie.find(asked), 1):
+        for length, (nodes, askers) in enumerate(trie.find(distinct_prefixes(asked)), 1):
             known = {prefix: node for node, prefix in enumerate(sorted(set(zip(*stored[:length].tolist()))))}
             assert askers.spread(nodes).tolist() == [known.get(prefix, MISSING) for prefix in zip(*asked[:length].tolist())]
 
@@ -78,10 +78,10 @@ def test_a_stored_model_is_never_overwritten(spark, model):
 
 
 def test_a_model_of_nothing_knows_one_word_and_repeated_rows_are_scored_each(spark):
-    untaught = train_model(documents(spark, []))
+    untaught, scores = train_and_score(documents(spark, []))
     assert values(score_texts(documents(spark, [(1, "a b")] * 2 + [(2, None)]), untaught)) == [
         (1, 3, 0, 0, 0),
         (1, 3, 0, 0, 0),
         (2, 1, 0, 0, 0),
     ]
-    assert score_texts(documents(spark, []), untaught).isEmpty()
+    assert scores.isEmpty()
