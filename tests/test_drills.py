@@ -186,8 +186,27 @@ def test_the_detection_report_gives_each_of_the_twenty_faults_an_outcome(spark):
     caught = [row for row in report if row.caught]
 
     assert len(report) == len(outcomes) == 20
-    assert outcomes[schemas.FINANCE, "term"] == ("caught", "TC-05")
-    assert outcomes[schemas.GRADES, "pass"] == ("mended", None)
-    assert outcomes[schemas.CONDUCT, "text_score"] == ("unnoticed", "CTSV-06")
+    assert outcomes == {
+        (schemas.STUDENTS, "email"): ("tolerated", "SV-07"),
+        (schemas.STUDENTS, "status"): ("caught", "SV-06"),
+        (schemas.GRADES, "no_total"): ("caught", "GR-03"),
+        (schemas.GRADES, "letter"): ("mended", "GR-05"),
+        (schemas.GRADES, "pass"): ("mended", None),
+        (schemas.GRADES, "no_points"): ("mended", None),
+        (schemas.GRADES, "exam"): ("caught", "GR-04d"),
+        (schemas.CONDUCT, "no_score"): ("unnoticed", "CTSV-06"),
+        (schemas.CONDUCT, "text_score"): ("unnoticed", "CTSV-06"),
+        (schemas.CONDUCT, "label"): ("unnoticed", "CTSV-07"),
+        (schemas.CONDUCT, "id"): ("mended", "CTSV-03"),
+        (schemas.CONDUCT, "term"): ("caught", "CTSV-04"),
+        (schemas.CONDUCT, "repeat"): ("mended", "CTSV-05"),
+        (schemas.CONDUCT, "amount"): ("tolerated", "CTSV-08"),
+        (schemas.FINANCE, "balance"): ("unnoticed", "TC-09"),
+        (schemas.FINANCE, "day_format"): ("unnoticed", None),
+        (schemas.FINANCE, "term"): ("caught", "TC-05"),
+        (schemas.FINANCE, "no_day"): ("unnoticed", None),
+        (schemas.FINANCE, "overpaid"): ("unnoticed", None),
+        (schemas.FINANCE, "waiver"): ("tolerated", "TC-10"),
+    }
     assert all(row.unexpected > max(row.unexpected_before, row.checked * (1 - row.minimum)) for row in caught)
     assert {row.detection_pct for row in report} == {5 * len(caught)}
