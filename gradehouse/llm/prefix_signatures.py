@@ -18,22 +18,39 @@ from gradehouse.llm.arrays import owners, places_within, scrambled, starts_run
 # The corpus frequencies, powers of two, from which tokens are combined in pairs and in triples.
 CLASS_FREQUENCIES = (32, 1024)
 
+_COMBINATIONS_PER_TOKEN = 32
+
 
 def frequency_levels(counts: np.ndarray) -> np.ndarray:
     """The whole binary logarithm of token frequencies, so 0 for a token that only one set has."""
     return np.frexp(counts)[1] - 1
 
 
+def _groups_per_token(threshold: Fraction, combined_classes: int) -> float:
+    """About as many groups as covering tokens, so that the combinations grow only linearly with a set.
+
+    But tokens can lie idle in groups that they don't fill, and similar sets must have more in common than that.
+    """
+    return min(1 - float(threshold), float(threshold) / (math.comb(combined_classes + 1, 2) + 1))
+
+
+def _affordable(class_frequencies: Sequence[int], threshold: Fraction) -> Sequence[int]:
+    """At a low threshold the groups are crowded, so the last classes join the one before and use its combinations."""
+    for classes in range(len(class_frequencies), 0, -1):
+        crowd = math.ceil(2 * (1 - threshold) / threshold / (_groups_per_token(threshold, classes) or 1))
+        if math.comb(crowd + classes, classes) <= _COMBINATIONS_PER_TOKEN:
+            return class_frequencies[:classes]
+    return ()
+
+
 def _band_signatures(
     tokens: np.ndarray, levels: np.ndarray, band: int, threshold: Fraction, class_levels: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The signatures for pairs whose smaller set has a size in [band, 2 * band), each with what is covered before it."""
+    """Signatures for pairs whose smaller set has a size in [band, 2 * band), each with the coverage before it."""
     shared, whole = threshold.as_integer_ratio()
     may_lack = len(tokens) * (whole - shared) // whole
-    # With about as many groups as covering tokens, the combinations grow only linearly with the set.
-    idle_per_group = math.comb(len(class_levels) + 1, 2)
-    groups = max(band * min(whole - shared, shared // (idle_per_group + 1)) // whole, 1)
-    idle = groups * idle_per_group
+    groups = max(int(band * _groups_per_token(threshold, len(class_levels))), 1)
+    idle = groups * math.comb(len(class_levels) + 1, 2)
     tokens, levels = tokens[: may_lack + idle + 1], levels[: may_lack + idle + 1]
     # Tiny sets could be similar without filling any group, so all their tokens stand alone.
     needed = np.searchsorted(class_levels, levels, side="right") * (idle * whole < band * shared)
@@ -69,7 +86,7 @@ def prefix_signatures(
     """
     rare_first = np.argsort(levels, kind="stable")
     tokens, levels, size = tokens[rare_first], levels[rare_first], len(tokens)
-    class_levels = frequency_levels(np.array(class_frequencies))
+    class_levels = frequency_levels(np.array(_affordable(class_frequencies, threshold)))
     bands = range(math.ceil(threshold * size).bit_length() - 1, size.bit_length())
     found = [part for band in bands for part in _band_signatures(tokens, levels, 1 << band, threshold, class_levels)]
     signatures, covered = map(np.concatenate, zip(*found))
