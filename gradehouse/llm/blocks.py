@@ -112,7 +112,9 @@ def map_blocks(blocks: DataFrame, work: Callable[[Block], Sequence], schema: str
     return blocks.mapInArrow(run, schema)
 
 
-def join_blocks(blocks: DataFrame, rows: DataFrame, work: Callable[[Block, pa.Table], Sequence], schema: str) -> DataFrame:
+def join_blocks(
+    blocks: DataFrame, rows: DataFrame, work: Callable[[Block, pa.Table], Sequence], schema: str
+) -> DataFrame:
     """The rows whose columns `work` makes of each block and of those `rows` that name it in `block`."""
     fields = arrow_schema(schema)
 
@@ -154,7 +156,8 @@ def answered(packs: DataFrame, answer: Callable[..., Sequence[Values]]) -> DataF
         received = concatenated(received)
         answers = answer(own["bucket"][0].as_py(), *received)
         ends = np.cumsum([len(steps) for steps in slots]).tolist()
-        cells = [pack([steps, *(column[end - len(steps) : end] for column in answers)]) for steps, end in zip(slots, ends)]
+        shares = (slice(end - len(steps), end) for steps, end in zip(slots, ends))
+        cells = [pack([steps, *(column[share] for column in answers)]) for steps, share in zip(slots, shares)]
         return _rows([own["block"], own["bucket"], cells], fields)
 
     return packs.groupBy("bucket").applyInArrow(run, PACKS)

@@ -85,15 +85,17 @@ def _occurrences(docs: DataFrame, windows: DataFrame, span: int, broadcast: bool
 
     # A window is shorter than two spans and starts less than one before its fingerprint.
     context_start = F.greatest(F.col("place") - span, F.lit(1))
-    training = _fingerprints(docs.select(evaluated_once(document_key()).alias("doc"), "text").select("doc", _words()), span)
-    training = training.select("doc", "fingerprint", "place", F.slice("words", context_start, 3 * span).alias("context"))
+    context = F.slice("words", context_start, 3 * span).alias("context")
+    split = docs.select(evaluated_once(document_key()).alias("doc"), "text").select("doc", _words())
+    training = _fingerprints(split, span).select("doc", "fingerprint", "place", context)
 
     start = F.col("place") - F.col("lead")
+    hit = F.struct(start.alias("first"), (start + F.col("length") - 1).alias("last"))
     extended = F.when(start >= 1, F.array_join(F.slice("context", start - context_start + 1, F.col("length")), " "))
     return (
         training.join(F.broadcast(tests) if broadcast else tests, "fingerprint")
         .where(extended == F.col("window"))
-        .select("doc", "window", F.struct(start.alias("first"), (start + F.col("length") - 1).alias("last")).alias("hit"))
+        .select("doc", "window", hit.alias("hit"))
     )
 
 
@@ -116,17 +118,17 @@ def contamination(
     """
     windows = stored(_item_windows(benchmark, window_words))
     sizes = dict(windows.groupBy("span").agg(F.sum(F.octet_length("window") + _ROW_OVERHEAD_BYTES)).collect())
-    found = union_all(
-        _occurrences(docs, windows, span, size <= broadcast_bytes) for span, size in (sizes or {window_words: 0}).items()
-    )
+    sizes = sizes or {window_words: 0}
+    found = union_all(_occurrences(docs, windows, span, size <= broadcast_bytes) for span, size in sizes.items())
     by_window = stored(found.groupBy("doc", "window").agg(F.collect_set("hit").alias("hits")))
     places = F.flatten(F.transform("hits", lambda hit: F.sequence(hit["first"], hit["last"])))
     words = by_window.select("doc", F.explode(places).alias("place")).groupBy("doc")
     items = by_window.join(windows, "window").groupBy("doc")
 
+    word_count = F.regexp_count(text_or_empty(), F.lit(_WORD)).cast("long")
     n_words, n_hit = F.col("n_words"), F.size("hit_words").cast("long")
     return (
-        docs.select(document_key().alias("doc"), F.regexp_count(text_or_empty(), F.lit(_WORD)).cast("long").alias("n_words"))
+        docs.select(document_key().alias("doc"), word_count.alias("n_words"))
         .join(words.agg(F.collect_set("place").alias("hit_words")), "doc", "left")
         .join(items.agg(F.collect_set("item_id").alias("item_ids")), "doc", "left")
         .withColumns({name: F.sort_array(F.coalesce(name, F.array())) for name in ("hit_words", "item_ids")})

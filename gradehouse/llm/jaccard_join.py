@@ -33,7 +33,8 @@ _POSTING = ("node", "group", "size", "reach")
 
 def _intersections(pairs: pa.Table, sets: pa.Table) -> pa.Table:
     """The pairs of one tile with the sizes of their intersection and union."""
-    shingles = {node: np.frombuffer(cell.as_py(), np.uint64) for node, cell in zip(sets["node"].to_pylist(), sets["shingles"])}
+    cells = zip(sets["node"].to_pylist(), sets["shingles"].to_pylist())
+    shingles = {node: np.frombuffer(cell, np.uint64) for node, cell in cells}
     common, either = np.zeros((2, len(pairs)), np.int64)
     for index, (a, b) in enumerate(zip(pairs["a"].to_numpy().tolist(), pairs["b"].to_numpy().tolist())):
         ours, theirs = shingles[a], shingles[b]
@@ -44,7 +45,8 @@ def _intersections(pairs: pa.Table, sets: pa.Table) -> pa.Table:
 
 def _regrouped(rows: DataFrame, roots: DataFrame) -> DataFrame:
     """The rows with the `group` that their `node` belongs to."""
-    return rows.join(broadcast_if_few(roots), "node", "left").withColumn("group", F.coalesce("root", "node")).drop("root")
+    rooted = rows.join(broadcast_if_few(roots), "node", "left")
+    return rooted.withColumn("group", F.coalesce("root", "node")).drop("root")
 
 
 def _pivots(postings: DataFrame, min_postings: int) -> DataFrame:
@@ -113,7 +115,8 @@ class JaccardJoin:
         return (
             postings.join(broadcast_if_few(others), "signature")
             .where((F.col("group") != F.col("other_group")) & self._is_enough(F.least("reach", "other_reach"), sizes))
-            .select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b"), sizes.alias("sizes"))
+            .select(F.least("node", "other_node"), F.greatest("node", "other_node"), sizes)
+            .toDF("a", "b", "sizes")
             .distinct()
         )
 

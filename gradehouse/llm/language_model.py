@@ -56,7 +56,8 @@ _DEQUANTISED = np.append(2.0 ** (-np.arange(_ZERO) / _CODES_PER_HALVING), 0.0)
 
 
 def _quantised(probabilities: np.ndarray) -> np.ndarray:
-    return np.clip(np.rint(np.log(probabilities, dtype=np.float32) * (-_CODES_PER_HALVING / math.log(2))), 0, _ZERO - 1).astype(np.uint8)
+    halvings = np.log(probabilities, dtype=np.float32) / -math.log(2)
+    return np.clip(np.rint(halvings * _CODES_PER_HALVING), 0, _ZERO - 1).astype(np.uint8)
 
 
 class _Trigrams:
@@ -139,7 +140,11 @@ class LanguageModel(NamedTuple):
             found[nodes != MISSING] = trie.values[name][nodes[nodes != MISSING]]
             return askers.spread(found)
 
-        return [codes("bigram_share", _ZERO, *pairs), codes("backoff", 0, *pairs), codes("trigram_share", _ZERO, *triples)]
+        return [
+            codes("bigram_share", _ZERO, *pairs),
+            codes("backoff", 0, *pairs),
+            codes("trigram_share", _ZERO, *triples),
+        ]
 
     def score_block(self, block: Block, *codes: np.ndarray) -> list:
         """Interpolate the shards' answers at every token of a block, and sum by text."""
@@ -166,7 +171,9 @@ def _trigram_packs(model: LanguageModel, counted: bool, block: Block) -> list[li
     return dealt(block, shards, *(text.ids[word] for word in words), *counts)
 
 
-def _with_vocabulary(docs: DataFrame, folder: str | None, smoothing: float, block_bytes: int) -> tuple[LanguageModel, DataFrame]:
+def _with_vocabulary(
+    docs: DataFrame, folder: str | None, smoothing: float, block_bytes: int
+) -> tuple[LanguageModel, DataFrame]:
     """A model that lacks only its tries, and the stored blocks of its training texts."""
     spark = docs.sparkSession
     folder = folder or scratch_folder(spark, "language-model")

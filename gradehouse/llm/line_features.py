@@ -19,10 +19,8 @@ _CLASSES = (
     _SENTENCE_MARKS,
     "".join(sorted(set(string.punctuation) - set(_SENTENCE_MARKS))),
 )
-_CLASS_OF_BYTE = np.array(
-    [next((index for index, members in enumerate(_CLASSES) if chr(byte) in members), len(_CLASSES)) for byte in range(256)],
-    np.uint8,
-)
+_CLASS_OF_CHARACTER = {character: index for index, members in enumerate(_CLASSES) for character in members}
+_CLASS_OF_BYTE = np.array([_CLASS_OF_CHARACTER.get(chr(byte), len(_CLASSES)) for byte in range(256)], np.uint8)
 _SHORT_WORD_BYTES = 3
 
 

@@ -59,7 +59,8 @@ def _nearest(
     pair, ids = owners(np.asarray(pc.list_value_length(members))), np.asarray(pc.list_flatten(members))
     best = np.lexsort((ids, scores[pair], query[pair]))[places_within(np.bincount(query[pair])) < count]
     pair = pair[best]
-    return query[pair], point[pair], {"query": queries["point"].take(query[pair]), "score": scores[pair], "vec_id": ids[best]}
+    found = {"query": queries["point"].take(query[pair]), "score": scores[pair], "vec_id": ids[best]}
+    return query[pair], point[pair], found
 
 
 def _first(rows: DataFrame, group: str, order: list[str], count: int) -> DataFrame:

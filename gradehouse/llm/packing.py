@@ -50,4 +50,6 @@ def unpack(cell: bytes) -> list[Values]:
 
 def concatenated(packs: Sequence[Sequence[Values]]) -> list[Values]:
     """The columns of several unpacked cells, each joined end to end."""
-    return [np.concatenate(parts) if isinstance(parts[0], np.ndarray) else pa.concat_arrays(parts) for parts in zip(*packs)]
+    return [
+        np.concatenate(parts) if isinstance(parts[0], np.ndarray) else pa.concat_arrays(parts) for parts in zip(*packs)
+    ]

@@ -79,9 +79,11 @@ def find_identifiers(texts: DataFrame, detectors: tuple[Detector, ...] = DETECTO
 
     Kinds are matched independently and may overlap. A match that fails its check is dropped without a retry.
     """
-    searches = [
-        F.struct(F.lit(kind).alias("kind"), F.when(F.col("text").rlike(clue), matches_with_gaps(pattern)).alias("matches"))
-        for kind, clue, pattern, _ in detectors
-    ]
-    accepted = F.coalesce(*(F.when(F.col("kind") == kind, accepts(F.col("value"))) for kind, _, _, accepts in detectors))
+
+    def search(detector: Detector) -> Column:
+        matches = F.when(F.col("text").rlike(detector.clue), matches_with_gaps(detector.pattern))
+        return F.struct(F.lit(detector.kind).alias("kind"), matches.alias("matches"))
+
+    searches = map(search, detectors)
+    accepted = F.coalesce(*(F.when(F.col("kind") == each.kind, each.accepts(F.col("value"))) for each in detectors))
     return located(texts.select("doc", F.inline(F.array(*searches))), "doc").where(accepted)

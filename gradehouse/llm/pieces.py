@@ -19,7 +19,17 @@ from sentencepiece import SentencePieceProcessor
 
 from gradehouse.llm.arrays import binary_array, flat_bytes, offsets_of
 from gradehouse.llm.batches import annotate
-from gradehouse.llm.blocks import PACKS, Block, Parts, answered, bucket_count, dealt, map_blocks, store_blocks, with_answers
+from gradehouse.llm.blocks import (
+    PACKS,
+    Block,
+    Parts,
+    answered,
+    bucket_count,
+    dealt,
+    map_blocks,
+    store_blocks,
+    with_answers,
+)
 from gradehouse.llm.words import WORD_PARTS, dictionary_coded, word_hashes
 
 BLOCK_BYTES = 16 << 20

@@ -70,6 +70,7 @@ def score_quality(docs: DataFrame, model: ChainCrf, keep: Sequence[str] = ("doc_
     def scores(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
         lines = describe_lines(texts)
         good, bounds = model.marginals(lines.features, Chains(lines.counts))[:, GOOD], offsets_of(lines.counts)
-        return np.minimum(np.add.reduceat(good * lines.shares, bounds[:-1]), 1.0), pa.ListArray.from_arrays(bounds, good)
+        weighted = np.minimum(np.add.reduceat(good * lines.shares, bounds[:-1]), 1.0)
+        return weighted, pa.ListArray.from_arrays(bounds, good)
 
     return annotate(docs, scores, "score double, line_scores array<double>", keep)

@@ -71,7 +71,7 @@ def _minimisers(window: int, block: Block) -> Sightings:
 
 
 def _stretches(window: int, max_length: int, block: Block, seen: Sightings, repeats: np.ndarray) -> list:
-    """Join neighbouring runs whose minimisers repeat, and cut the result into pieces that overlap by all but a window."""
+    """Join neighbouring runs whose minimisers repeat, and cut long results into pieces that lose no window."""
     data, offsets = flat_bytes(*block["text"])
     texts, firsts, ends = (column[repeats > 0] for column in seen.notes)
     is_first = firsts != np.append(-1, ends)[:-1]

@@ -56,6 +56,10 @@ def _byte_before(offset: Column, at_start: Column | int) -> Column:
     return F.when(offset > 0, F.conv(F.hex(F.substring("text", offset, 1)), 16, 10).cast("int")).otherwise(at_start)
 
 
+def _tuples(batch: pa.RecordBatch) -> Iterator[tuple]:
+    return zip(*(np.asarray(column).tolist() for column in batch.columns))
+
+
 def _without_spans(block: Block, spans: pa.Table) -> list:
     """Merge the spans of each document of a block, and cut them out of its text."""
     data, offsets = flat_bytes(*block["text"])
@@ -87,7 +91,11 @@ class RepeatIndex:
     """
 
     def __init__(
-        self, docs: DataFrame, min_length: int = MIN_LENGTH, max_length: int = MAX_LENGTH, block_bytes: int = BLOCK_BYTES
+        self,
+        docs: DataFrame,
+        min_length: int = MIN_LENGTH,
+        max_length: int = MAX_LENGTH,
+        block_bytes: int = BLOCK_BYTES,
     ):
         if not SHORTEST_WINDOW <= min_length <= max_length:
             raise ValueError(f"min_length must lie between {SHORTEST_WINDOW} and max_length")
@@ -97,7 +105,8 @@ class RepeatIndex:
         )
         stretches = candidate_stretches(self._blocks, min_length, max_length, block_bytes)
         stretches = stored(stretches.withColumn("stretch", _digest("text")))
-        distinct = stretches.groupBy("stretch", "text").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+        first_doc, copies = F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
+        distinct = stretches.groupBy("stretch", "text").agg(first_doc, copies)
         with transient_folder(docs.sparkSession, "stretches") as space:
             self._cores = stored(_cores(seeded_stretches(distinct, min_length, block_bytes, space)))
         origin = (F.col("start") + F.col("shift")).alias("origin")
@@ -121,7 +130,7 @@ class RepeatIndex:
         fields = arrow_schema(schema)
 
         def findings(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-            rows = chain.from_iterable(zip(*(np.asarray(column).tolist() for column in batch.columns)) for batch in batches)
+            rows = chain.from_iterable(map(_tuples, batches))
             for seed, part in groupby(rows, lambda row: row[2][:min_length]):
                 cores, offsets, *columns = zip(*part)
                 excerpts = list(map(Excerpt, *columns))

@@ -86,7 +86,8 @@ def _term_spans(holders: DataFrame, disclosing: DataFrame, generalise: Generalis
     affected = holders.join(disclosing, "content", "left_semi")
     terms = located(affected.withColumns({"kind": F.lit(TERM_KIND), "matches": matches_with_gaps(_TERM)}), "content")
     terms = terms.select("content", "kind", "start", "end", F.lower("value").alias("form"))
-    spans = stored(terms.join(disclosing, ["content", "form"], "left_semi").withColumn("form", generalise(F.col("form"))))
+    spans = terms.join(disclosing, ["content", "form"], "left_semi")
+    spans = stored(spans.withColumn("form", generalise(F.col("form"))))
     generalised = spans.join(disclosing, ["content", "form"], "left_anti").fillna("", "form")
     removed = spans.join(disclosing, ["content", "form"], "left_semi").withColumn("form", F.lit(""))
     return stored(generalised.unionByName(removed).withColumnRenamed("form", "replacement"))
@@ -129,7 +130,8 @@ def sanitise(
     term_spans = broadcast_if_few(_term_spans(holders, disclosing, generalise))
     terms = identifiers.select("doc").distinct().select("doc", "doc.content").join(term_spans, "content")
     masks = identifiers.withColumn("replacement", F.format_string("[%s]", F.upper("kind")))
-    earlier = Window.partitionBy("doc").orderBy("start", F.desc("end"), "kind").rowsBetween(Window.unboundedPreceding, -1)
+    in_text_order = Window.partitionBy("doc").orderBy("start", F.desc("end"), "kind")
+    earlier = in_text_order.rowsBetween(Window.unboundedPreceding, -1)
     edits = (
         masks.drop("value", "copies")
         .unionByName(terms.drop("content"))

@@ -53,7 +53,9 @@ def _signed(threshold: Fraction, classes: Sequence[int], block: Block, seen: Sig
     return [block.row_keys(), block.doc_ids, sizes, *map(list, zip(*details))]
 
 
-def signed_sets(docs: DataFrame, width: int, threshold: Fraction, classes: Sequence[int], block_bytes: int) -> DataFrame:
+def signed_sets(
+    docs: DataFrame, width: int, threshold: Fraction, classes: Sequence[int], block_bytes: int
+) -> DataFrame:
     """A stored table with one row per input row: a unique `row` key, `doc_id` and the `size` of its shingle set.
 
     A set that shares enough with the rest of the corpus to have a partner also has its `digest`, its sorted hashes

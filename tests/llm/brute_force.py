@@ -59,7 +59,7 @@ def maximal_repeats(texts: dict, length: int) -> dict:
         around = [(doc_id, start + shift) for doc_id, start in found]
         return len({data[doc_id][at] if 0 <= at < len(data[doc_id]) else (doc_id,) for doc_id, at in around}) > 1
 
-    return {repeat: found for repeat, found in places.items() if is_diverse(found, -1) and is_diverse(found, len(repeat))}
+    return {text: found for text, found in places.items() if is_diverse(found, -1) and is_diverse(found, len(text))}
 
 
 def language_model_scores(training: list, texts: dict, smoothing: float) -> dict:

@@ -40,7 +40,8 @@ def edited(dice: random.Random, text: str, edits: int) -> str:
 
 def table(spark: SparkSession, schema: pa.Schema, rows: Iterable[tuple]) -> DataFrame:
     """A frame in two partitions."""
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)).coalesce(2)
+    named = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, schema)).coalesce(2)
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:

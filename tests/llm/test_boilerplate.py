@@ -6,7 +6,8 @@ from tests.support import by_key, values
 
 
 def cleaned(spark, pages, **options):
-    return drop_boilerplate(documents(spark, [(doc_id, text, None, host) for doc_id, text, host in pages]), "source", **options)
+    docs = documents(spark, [(doc_id, text, None, host) for doc_id, text, host in pages])
+    return drop_boilerplate(docs, "source", **options)
 
 
 def test_a_line_goes_only_where_its_share_of_the_host_exceeds_the_ratio(spark):

@@ -20,7 +20,8 @@ def test_every_occurrence_of_every_window_is_found(spark, broadcast_bytes):
         return "".join(dice.choice(["a", "B", "É", "é"]) + dice.choice([" ", ", ", "_\n"]) for _ in range(count))
 
     passages = [prose(dice, size) for size in (12, 13, 14, 40)] + [few_words(size) for size in (5, 7, 8, 11, 300)]
-    items = [*enumerate([*passages, passages[1], "ha " * 20, "lonely", "two words", None, "?!"], 5), (5, passages[0]), (None, "no id")]
+    odd_items = [passages[1], "ha " * 20, "lonely", "two words", None, "?!"]
+    items = [*enumerate(passages + odd_items, 5), (5, passages[0]), (None, "no id")]
     texts = [
         *ODD_TEXTS,
         *(few_words(dice.randint(1, 400)) for _ in range(40)),

@@ -40,7 +40,8 @@ def texts():
 def test_sets_at_the_threshold_share_a_signature_that_reaches_their_overlap(threshold):
     dice = np.random.default_rng(1)
     for union in [*range(1, 120), 1000, 5000]:
-        tokens, levels = np.sort(dice.integers(2**64, size=union, dtype=np.uint64)), dice.integers(dice.integers(1, 13), 14, union)
+        tokens = np.sort(dice.integers(2**64, size=union, dtype=np.uint64))
+        levels = dice.integers(dice.integers(1, 13), 14, union)
         apart = dice.permutation(union)[: int(union * (1 - threshold))]
         sets = [np.delete(np.arange(union), lacking) for lacking in np.split(apart, [dice.integers(len(apart) + 1)])]
         signed = [prefix_signatures(tokens[own], levels[own], threshold) for own in sets]
@@ -53,7 +54,8 @@ def test_frequent_tokens_are_indexed_only_in_combinations():
     sharing_the_first = tokens[::2], np.append(tokens[0], tokens[1::2])
 
     def shared_signatures(level):
-        return len(np.intersect1d(*(prefix_signatures(own, np.full(100, level), Fraction(9, 10))[0] for own in sharing_the_first)))
+        ours, theirs = (prefix_signatures(own, np.full(100, level), Fraction(9, 10))[0] for own in sharing_the_first)
+        return len(np.intersect1d(ours, theirs))
 
     assert [shared_signatures(level) for level in (1, 6, 12)] == [1, 0, 0]
 
@@ -78,7 +80,8 @@ def test_groups_classes_and_links_equal_those_of_comparing_all_pairs(spark, text
     join = JaccardJoin(documents(spark, texts.items()), width, threshold, classes, block_bytes=20_000)
     assert values(join.groups()) == [(doc_id, len(own), groups[doc_id]) for doc_id, own in sets.items()]
     assert by_key(join.classes(), "doc_id", "class_id") == firsts
-    assert values(join.links()) == [(a, b, *sizes) for (a, b), sizes in links.items() if (a, b) == (firsts[a], firsts[b])]
+    between_classes = [(a, b, *sizes) for (a, b), sizes in links.items() if (a, b) == (firsts[a], firsts[b])]
+    assert values(join.links()) == between_classes
 
 
 def test_a_large_group_of_near_copies_is_not_verified_pair_by_pair(spark, monkeypatch):

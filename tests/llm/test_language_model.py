@@ -42,7 +42,8 @@ def test_a_mapped_trie_is_compact_and_finds_exactly_its_ngrams(tmp_path):
     for asked in (np.hstack([stored, others]), others[:, :20]):
         for length, (nodes, askers) in enumerate(trie.find(distinct_prefixes(asked)), 1):
             known = {prefix: node for node, prefix in enumerate(sorted(set(zip(*stored[:length].tolist()))))}
-            assert askers.spread(nodes).tolist() == [known.get(prefix, MISSING) for prefix in zip(*asked[:length].tolist())]
+            expected = [known.get(prefix, MISSING) for prefix in zip(*asked[:length].tolist())]
+            assert askers.spread(nodes).tolist() == expected
 
 
 @pytest.fixture(scope="module")
@@ -66,7 +67,8 @@ def test_scores_equal_those_of_counting_by_hand(spark, training, model):
 
     assert model.shards > 10 and model.vocabulary.shards > 1
     assert model.tokens == sum(len(brute_force.words(text)) + 1 for text in training)
-    for doc_id, (tokens, known, unigram, trigram) in brute_force.language_model_scores(training, texts, SMOOTHING).items():
+    expected = brute_force.language_model_scores(training, texts, SMOOTHING)
+    for doc_id, (tokens, known, unigram, trigram) in expected.items():
         assert found[doc_id][:3] == (tokens, known, pytest.approx(unigram, rel=1e-12))
         assert found[doc_id][3] == pytest.approx(trigram, abs=QUANTISATION_ERROR * tokens)
     assert found[0][2] == pytest.approx(found[1][2]) and found[0][3] > found[1][3] + 10

@@ -36,7 +36,12 @@ def test_each_stage_removes_its_own_cases_and_clean_documents_reach_the_end(spar
         assert kept.dtypes == docs.dtypes
         docs, dropped[name] = kept, set(values(docs, "doc_id")) - set(values(kept, "doc_id"))
 
-    assert dropped == {"language_id": {100, 101, 102}, "line_dedup": set(), "jaccard_join": {200, 201}, "decontamination": {300}}
+    assert dropped == {
+        "language_id": {100, 101, 102},
+        "line_dedup": set(),
+        "jaccard_join": {200, 201},
+        "decontamination": {300},
+    }
     assert by_key(docs, "doc_id", "text", "n_chars") == {doc_id: (text, len(text)) for doc_id, text in clean.items()}
     assert set(values(docs, *CLASHING)) == {("own",) * len(CLASHING)}
     library = SentencePieceProcessor(model_proto=load_model(PIECE_MODEL))

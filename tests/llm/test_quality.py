@@ -1,4 +1,4 @@
-"""The CRF against enumerating all labellings, and quality scores on held-out texts. The junk is made up for the tests."""
+"""The CRF against enumerating all labellings, and its scores on held-out texts. The junk is made up for the tests."""
 
 import random
 from itertools import pairwise, product

@@ -41,7 +41,11 @@ def fold(doc_id, folds):
 
 @pytest.mark.parametrize(
     ("query", "is_native"),
-    [(queries.texts_without_boilerplate, True), (queries.benchmark_overlap, True), (queries.near_duplicate_groups, False)],
+    [
+        (queries.texts_without_boilerplate, True),
+        (queries.benchmark_overlap, True),
+        (queries.near_duplicate_groups, False),
+    ],
 )
 def test_query_matches_its_definition(spark, tables, query, is_native):
     with executed_plans(spark) as plans:

@@ -51,7 +51,8 @@ def test_exactly_the_bytes_of_earlier_documents_are_removed(spark, options):
 
 def test_repeated_rows_are_one_document_and_a_null_id_matches_nothing(spark):
     first, second = (prose(random.Random(seed), 30) for seed in (3, 4))
-    found = values(removals(spark, [(1, first), (1, first), (2, first), (None, second), (3, second)]), "doc_id", "n_removed")
+    rows = [(1, first), (1, first), (2, first), (None, second), (3, second)]
+    found = values(removals(spark, rows), "doc_id", "n_removed")
     assert found == [(None, 0), (1, 0), (1, 0), (2, len(first)), (3, 0)]
 
 

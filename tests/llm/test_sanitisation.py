@@ -15,10 +15,13 @@ CARD = "4111 1111-1111 1111"
 
 def disclosing_terms(texts):
     """For each text, the spans of the terms that disclose one of its identifiers, by the definition."""
-    entities = {text: {text[start:end].lower() for _, start, end in brute_force.identifier_spans(text)} for text in texts}
+    spans = {text: brute_force.identifier_spans(text) for text in texts}
+    entities = {text: {text[start:end].lower() for _, start, end in spans[text]} for text in texts}
     terms = {text: set(re.findall(r"[^\W_]+", text.lower())) for text in texts}
     pairs = {text: {(entity, term) for entity in entities[text] for term in terms[text]} for text in texts}
-    of_entity, of_term, together = (Counter(item for text in texts for item in own[text]) for own in (entities, terms, pairs))
+    of_entity, of_term, together = (
+        Counter(item for text in texts for item in own[text]) for own in (entities, terms, pairs)
+    )
     support, n = Counter(pair for own in pairs.values() for pair in own), len(texts)
 
     def discloses(entity, term):
@@ -37,15 +40,17 @@ def disclosing_terms(texts):
 
 def test_identifiers_are_found_as_by_the_plain_patterns(spark):
     dice = random.Random(1)
-    pieces = [CARD, "a@b.c", "@", ".", "-", " ", "+", "(", "1", "25", "256", "007", "1.2.3", "+49 30 1234", "x", "😀", "\n"]
-    texts = [*ODD_TEXTS, *("".join(dice.choices(pieces, k=dice.randint(1, 14))) for _ in range(1500)), "1.2.3.4 " * 3000]
+    pieces = [CARD, "a@b.c", "25", "256", "007", "1.2.3", "+49 30 1234", *"@.- +(1x😀\n"]
+    jumbles = ["".join(dice.choices(pieces, k=dice.randint(1, 14))) for _ in range(1500)]
+    texts = [*ODD_TEXTS, *jumbles, "1.2.3.4 " * 3000]
     expected = {doc_id: sorted(brute_force.identifier_spans(text)) for doc_id, text in enumerate(texts)}
     # The plain patterns would take quadratic time or overflow the stack on these.
     runs = ["7" * 300_000 + ".1 @", "a@b" + ".c" * 100_000]
     expected |= {len(texts): [], len(texts) + 1: [("email", 0, len(runs[1]))]}
 
     found = sanitise(documents(spark, enumerate(texts + runs))).collect()
-    assert {row.doc_id: sorted((s.kind, s.start, s.end) for s in row.spans if s.kind != "term") for row in found} == expected
+    spans = {row.doc_id: sorted((span.kind, span.start, span.end) for span in row.spans) for row in found}
+    assert {doc_id: [span for span in own if span[0] != "term"] for doc_id, own in spans.items()} == expected
     assert all(row.text == ((texts + runs)[row.doc_id] or "") for row in found if not row.spans)
 
 
@@ -53,7 +58,8 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark):
     dice = random.Random(2)
     rows = [(doc_id, f"{prose(dice, 12)} the ward {doc_id} at example org cardigan") for doc_id in range(200)]
     rows += [(200 + visit, f"😀 Zzyzx the cardiology {visit} ward: k9@example.org") for visit in range(4)]
-    rows += [(210, "the cardiology ward"), *[(211, "copied quux 10.0.0.1")] * 5, (None, f"+1 {CARD}@a.b, +49 30 123456")]
+    rows += [(210, "the cardiology ward"), *[(211, "copied quux 10.0.0.1")] * 5]
+    rows += [(None, f"+1 {CARD}@a.b, +49 30 123456")]
     found = sanitise(documents(spark, rows)).collect()
 
     texts, expected = dict(rows), disclosing_terms([text for _, text in rows])
