@@ -47,14 +47,16 @@ def _edited_responses(responses: DataFrame, edits: DataFrame) -> DataFrame:
         text = _with_fields(F.try_parse_json(element.cast("string")).cast(_OBJECT), edit["changes"])
         encoded_twice = F.schema_of_variant(element) == "STRING"
         record = F.when(encoded_twice, text.cast("variant")).otherwise(F.parse_json(text))
-        return F.when(edit.isNull(), F.array(element)).otherwise(F.array_repeat(F.coalesce(record, element), edit["copies"]))
+        copies = F.array_repeat(F.coalesce(record, element), edit["copies"])
+        return F.when(edit.isNull(), F.array(element)).otherwise(copies)
 
     by_position = F.map_from_entries(F.collect_list(F.struct("position", F.struct("changes", "copies"))))
     elements = F.flatten(F.transform("elements", edited))
-    envelope = _with_fields(F.try_parse_json("body").try_cast(_OBJECT), F.create_map(F.lit("data"), elements.cast("variant")))
+    data = F.create_map(F.lit("data"), elements.cast("variant"))
+    enveloped_or_bare = F.coalesce(_with_fields(F.try_parse_json("body").try_cast(_OBJECT), data), F.to_json(elements))
     return (
         finance.parse_responses(responses)
         .join(edits.groupBy("payload_id").agg(by_position.alias("edits")), "payload_id", "left")
-        .withColumn("body", F.when(F.isnull("edits"), F.col("body")).otherwise(F.coalesce(envelope, F.to_json(elements))))
+        .withColumn("body", F.when(F.isnull("edits"), F.col("body")).otherwise(enveloped_or_bare))
         .select(*responses.columns)
     )

@@ -32,7 +32,8 @@ def inject(sources: Sources, drills: Sequence[Drill], seed: int = DEFAULT_SEED)
 
 def write_damaged(injections: Sequence[Injection], sources: Sources, zone: Zone, run_id: str) -> dict[str, int]:
     """Write the damaged copies as a run of delivered tables, which any job accepts as sources; count their rows."""
-    return zone.write(run_id, {delivered_as(each.drill.dataset): damaged_delivery(each, sources) for each in injections})
+    copies = {delivered_as(injection.drill.dataset): damaged_delivery(injection, sources) for injection in injections}
+    return zone.write(run_id, copies)
 
 
 def combined_report(injections: Sequence[Injection]) -> DataFrame:
@@ -66,7 +67,8 @@ def _gate_response(injection: Injection, sources: Sources, suite: Suite) -> Data
     ]
     delivery = materialise(damaged_delivery(injection, sources), "delivery")
     landed = materialise(as_landed(dataset, Sources.from_delivered(lambda _: delivery)[dataset]), "landed")
-    sound, damaged = as_landed(dataset, injection.rows).withColumn("sign", F.lit(-1)), landed.withColumn("sign", F.lit(1))
+    sound = as_landed(dataset, injection.rows).withColumn("sign", F.lit(-1))
+    damaged = landed.withColumn("sign", F.lit(1))
     both = sound.unionByName(damaged).join(injection.report(), list(injection.drill.key))
     by_fault = materialise(evaluate(both, suite, by=["sign", "fault"]), "by-fault")
 
@@ -95,7 +97,8 @@ def detection_report(sources: Sources, seed: int = DEFAULT_SEED, suite_folder: s
     def respond(drill: Drill) -> DataFrame:
         rows = _rows_for(drill, sources)
         rows = rows if drill.dataset in schemas.REGISTRAR else materialise(rows, drill.dataset)
-        return materialise(_gate_response(Injection(drill, rows, seed), sources, suites[drill.dataset]), "gate-response")
+        response = _gate_response(Injection(drill, rows, seed), sources, suites[drill.dataset])
+        return materialise(response, "gate-response")
 
     responses = concurrently(sources[schemas.STUDENTS].sparkSession, respond, GATE_DRILLS)
     noticed = or_false(F.col("own_rise") > 0)

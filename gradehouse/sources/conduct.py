@@ -85,10 +85,11 @@ def read_conduct_terms(spark: SparkSession, folder: str, terms: Iterable[str]) -
     """All records of each term's own files, under that term's code, whichever term the records themselves name."""
     location = Location(spark, folder)
     names = _counted_files(location)
-    owned = [{TERM: term, "file_name": name} for term in terms if term for name in _files_of_term(location, names, term)]
+    chosen = {term: _files_of_term(location, names, term) for term in terms if term}
+    owned = [{TERM: term, "file_name": name} for term, files in chosen.items() for name in files]
     records = conduct_records(_read_files(location, sorted({file["file_name"] for file in owned})))
     owners = F.broadcast(literal_frame(spark, owned, f"{TERM} string, file_name string"))
-    return records.join(owners, "file_name").select(TERM, "file_name", F.col("line_no").alias("position"), *CONDUCT_CELLS)
+    return records.join(owners, "file_name").selectExpr(TERM, "file_name", "line_no AS position", *CONDUCT_CELLS)
 
 
 def _read_files(folder: Location, names: Sequence[str]) -> DataFrame:
@@ -105,7 +106,8 @@ def _read_files(folder: Location, names: Sequence[str]) -> DataFrame:
         for separator, files in by_separator.items()
     ]
     records = whole_records(union_all(scans)).where("record_no > 0")
-    return union_all(_cells(records.where(F.col("file_name").isin(files)), header) for header, files in by_header.items())
+    file_name = F.col("file_name")
+    return union_all(_cells(records.where(file_name.isin(files)), header) for header, files in by_header.items())
 
 
 def _cells(records: DataFrame, header: str) -> DataFrame:

@@ -74,18 +74,19 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     return spread_if_small(responses, "payload_id").withColumn("elements", elements)
 
 
-def record_in(element: Column, schema: str) -> Column:
-    """An element that is an object, or a string whose text is one, in that schema; null for any other element."""
+def _record_in(element: Column) -> Column:
+    """The fields of an element that is an object, or a string whose text is one; null for any other element."""
     text = element.try_cast("string")
-    return F.coalesce(element.try_cast(schema), F.when(_opens_with(text, "{"), _parse_as(text, schema)))
+    return F.coalesce(element.try_cast(_RECORD_SCHEMA), F.when(_opens_with(text, "{"), _parse_as(text, _RECORD_SCHEMA)))
 
 
 def records_of(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The records in parsed responses, after their columns `keep`. `position` counts all elements from 1, junk too."""
     position = (F.col("pos") + 1).cast("bigint").alias("position")
+    parsed_once = F.explode(F.array(_record_in(F.col("col"))))
     return (
         parsed.select(*keep, "payload_id", F.posexplode_outer("elements"))
-        .select(*keep, "payload_id", position, F.explode(F.array(record_in(F.col("col"), _RECORD_SCHEMA))).alias("record"))
+        .select(*keep, "payload_id", position, parsed_once.alias("record"))
         .where(F.isnotnull("record"))
         .select(*keep, *FINANCE_ORDER, *[_typed(name, kind) for name, kind in FINANCE_FIELDS.items()])
     )

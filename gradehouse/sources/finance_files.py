@@ -68,7 +68,9 @@ class FinanceFolder:
     def responses(self) -> DataFrame:
         """The unparsed files of the all-terms set, or without one, of all the others."""
         names = self._files(ALL_TERMS) or list(self._numbers)
-        return self._responses({None: names}) if names else empty_frame(self._folder.spark, "payload_id long, body string")
+        if not names:
+            return empty_frame(self._folder.spark, "payload_id bigint, body string")
+        return self._responses({None: names})
 
     def read_sets(self, terms: Iterable[str]) -> DataFrame:
         """Records with their `file_set`: the all-terms set alone if it gives any, and else each term's own set."""

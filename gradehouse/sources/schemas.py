@@ -10,7 +10,7 @@ STUDENTS = "sinh_vien"
 ENROLMENTS = "dang_ky_hoc_phan"
 GRADES = "diem_hoc_phan"
 
-# The registrar's own GPA table. It is optional, and is landed with whatever columns it has, since the gate checks those.
+# The registrar's own GPA table is optional. It is landed with whatever columns it has, since the gate checks those.
 REGISTRAR_GPA = "tong_hop_ket_qua"
 
 STUDENT_EXTRACTS = "sinh_vien_runs"

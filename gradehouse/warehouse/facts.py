@@ -101,7 +101,8 @@ def _apply_changes(warehouse: Warehouse, fact: Fact, changes: DataFrame) -> None
     """
     table, changes = warehouse.tables[fact.name], materialise(changes, "changes")
     if per_folder := dict(changes.withColumn(BUCKET, table.bucket()).groupBy(table.folder()).count().collect()):
-        changed_keys = changes.select(fact.key).hint("broadcast" if sum(per_folder.values()) <= FEW_CHANGES else "merge")
+        are_few = sum(per_folder.values()) <= FEW_CHANGES
+        changed_keys = changes.select(fact.key).hint("broadcast" if are_few else "merge")
         touched = table.read_with_bucket().where(table.folder().isin(*per_folder))
         others = touched.drop(BUCKET).join(changed_keys, fact.key, "left_anti")
         table.replace_folders(_keyed(warehouse, fact, others.unionByName(changes)), per_folder)

@@ -32,11 +32,12 @@ def in_order(records, *columns):
 def test_cells_and_order_survive_any_line_ends_and_block_boundaries(spark, tmp_path, block_bytes):
     dice, cells = random.Random(4), [*AWKWARD, "lone\rreturn", "\r", "long\n" * 300]
     rows = [(f"S{number}", dice.choice(AWKWARD), dice.choice(cells)) for number in range(60)]
-    line_ends = {"cr": ["\r"], "cr_mixed": ["\r", "\r\n", "\n"], "crlf": ["\r\n"], "lf": ["\n"], "mixed": ["\n", "\r\n", "\r"]}
-    for name, ends in line_ends.items():
+    line_ends = [["\r"], ["\r\n"], ["\n"], ["\r", "\r\n", "\n"], ["\n", "\r\n", "\r"]]
+    for name, ends in enumerate(line_ends):
         with (tmp_path / f"ctsv_{name}.csv").open("w", encoding="utf-8", newline="") as file:
             for row, end in zip([("ma_sinh_vien", "hoc_ky", REASON), *rows], cycle(ends)):
-                csv.writer(file, lineterminator=end, quoting=csv.QUOTE_ALL if "\r" in row[2] else csv.QUOTE_MINIMAL).writerow(row)
+                quoting = csv.QUOTE_ALL if {"\r", "\n"} & set("".join(row)) else csv.QUOTE_MINIMAL
+                csv.writer(file, lineterminator=end, quoting=quoting).writerow(row)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": block_bytes}):
         records = read_conduct_folder(spark, str(tmp_path))
     numbered = [(line_no, *row) for line_no, row in enumerate(rows, 1)]
@@ -57,7 +58,8 @@ def test_a_stray_quote_an_empty_line_or_a_ragged_line_spoils_no_other(spark, tmp
     (tmp_path / "ctsv_a.csv").write_text("\n".join(lines))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": block_bytes}):
         records = read_conduct_folder(spark, str(tmp_path))
-    assert in_order(records, "ma_sinh_vien", REASON) == [("S1", 'a 5" nail'), ("S2", None), ("S3", "x\ny"), ("S4", "last")]
+    expected = [("S1", 'a 5" nail'), ("S2", None), ("S3", "x\ny"), ("S4", "last")]
+    assert in_order(records, "ma_sinh_vien", REASON) == expected
 
 
 def test_each_file_is_read_by_its_own_header(spark, tmp_path, caplog):
