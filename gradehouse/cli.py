@@ -107,7 +107,7 @@ def weekly(lake: Lake, args: Arguments) -> DataFrame:
 
 def stream(lake: Lake, args: Arguments) -> DataFrame:
     """Bring a streamed table up to date with the files in an inbox."""
-    job = STREAMS[args.name](lake.spark, f"{lake.path}/streams/{args.name}", _sources(lake, args))
+    job = STREAMS[args.name](lake.spark, f"{lake.path}/streams/{args.name}", _sources(lake, args), args.buckets)
     job.start(args.inbox, args.every, args.files_per_batch).awaitTermination()
     return job.result()
 
