@@ -168,11 +168,11 @@ class JaccardJoin:
 
     def links(self) -> DataFrame:
         """Every link between different classes, once: `class_a` < `class_b`, `intersection` and `union`."""
-        postings = self._contested(self._postings())
+        postings, names = self._contested(self._postings()), self._classes.select("node", "class_id")
         return (
             self._verified(self._candidates(postings, postings))
-            .join(self._classes.toDF("a", "ours"), "a")
-            .join(self._classes.toDF("b", "theirs"), "b")
+            .join(names.toDF("a", "ours"), "a")
+            .join(names.toDF("b", "theirs"), "b")
             .select(
                 F.least("ours", "theirs").alias("class_a"),
                 F.greatest("ours", "theirs").alias("class_b"),
