@@ -13,6 +13,7 @@ from gradehouse.llm.frames import stored
 from gradehouse.llm.jaccard_join import JaccardJoin
 from gradehouse.llm.language_id import UNDETERMINED, identify_language, train_identifier
 from gradehouse.llm.queries import piece_round_trip, read_table
+from gradehouse.operators.joins import broadcast_if_few
 
 MIN_LANGUAGE_SCORE = 0.5
 
@@ -42,19 +43,24 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that are boilerplate in a document's source, and bring `n_chars` up to date.
 
-    Every document stays, even if nothing is left of its text.
+    A document goes if that leaves it nothing but white space. One that loses no line stays, even if null or empty.
     """
-    cleaned = _unwrapped(drop_boilerplate(_wrapped(docs, "doc_id", "source"), host="source"))
-    return cleaned.withColumn("n_chars", F.length("text").cast("long"))
+    cleaned = drop_boilerplate(_wrapped(docs, "doc_id", "source"), host="source")
+    kept = cleaned.where((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S"))
+    return _unwrapped(kept).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each group that shares 80% of its five-word shingles.
 
-    Of several rows with one id, one stays. A document without words is a group of its own.
+    Of several rows with one id, one stays; only their texts are sorted to pick it. A document without words is a
+    group of its own, and one without an id always stays.
     """
-    later = JaccardJoin(docs).groups().where(F.col("doc_id") != F.col("component_id"))
-    return docs.join(stored(later.select("doc_id")), "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    is_later = F.bool_or(F.col("doc_id") != F.col("component_id")).alias("is_later")
+    ids = JaccardJoin(docs).groups().groupBy("doc_id").agg(is_later, F.count("*").alias("n_rows"))
+    affected = stored(ids.where("is_later OR n_rows > 1"))
+    repeated = docs.join(broadcast_if_few(affected.where("NOT is_later")), "doc_id", "left_semi")
+    return docs.join(broadcast_if_few(affected), "doc_id", "left_anti").union(repeated.dropDuplicates(["doc_id"]))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -27,6 +27,7 @@ def test_each_stage_removes_its_own_cases_and_clean_documents_reach_the_end(spar
     rows = [
         *((doc_id, f"the stone\n{text}", "bb" if doc_id % 2 else "aa", "site") for doc_id, text in clean.items()),
         *[(100, None, "aa", "site"), (101, "", None, None), (102, "123 456", "aa", "site")],
+        (150, "the stone\n\nthe stone", "aa", "site"),
         *[(200, clean[2], "aa", "mirror"), (201, edited(dice, clean[4], 1), None, None)],
         (300, f"{prose(dice, 50)} {question}", "aa", "site"),
     ]
@@ -38,7 +39,7 @@ def test_each_stage_removes_its_own_cases_and_clean_documents_reach_the_end(spar
 
     assert dropped == {
         "language_id": {100, 101, 102},
-        "line_dedup": set(),
+        "line_dedup": {150},
         "jaccard_join": {200, 201},
         "decontamination": {300},
     }
@@ -49,6 +50,12 @@ def test_each_stage_removes_its_own_cases_and_clean_documents_reach_the_end(spar
     assert encoded == {doc_id: library.encode(text) for doc_id, text in clean.items()}
 
 
+def test_different_documents_without_an_id_all_outlast_near_duplicate_removal(spark):
+    rows = [(None, "one text"), (None, "another text"), (1, "a third"), (1, "a third"), (2, "a third"), (2, "a third")]
+    kept = corpus_pipeline.drop_near_duplicates(spark, documents(spark, rows), "")
+    assert values(kept, "doc_id", "text") == [(None, "another text"), (None, "one text"), (1, "a third")]
+
+
 @pytest.mark.parametrize("rows", [[], [(None, None), (1, "unlabelled")]], ids=["empty", "unlabelled"])
 def test_a_table_without_labels_passes_through(spark, tmp_path, rows):
     write_tables(spark, tmp_path, rows)
