@@ -1,6 +1,7 @@
 """Runs vectorised functions over Arrow batches of bounded size."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -9,8 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from gradehouse.llm.arrays import offsets_of, starts_run
+
 BATCH_BYTES = 4 << 20
 BATCH_ROWS = 1 << 16
+# Arrow batches of this size fit the JVM's pooled buffers. Larger ones each take fresh memory outside the heap.
+TRANSFER_BYTES = 1 << 20
 
 
 def arrow_schema(schema: str) -> pa.Schema:
@@ -24,6 +29,18 @@ def release_memory() -> None:
     pa.system_memory_pool().release_unused()
 
 
+def in_small_batches(rows: pa.Table) -> pa.Table:
+    """The same rows, without a copy, in batches that average at most about TRANSFER_BYTES or hold one row."""
+    rows_per_batch = len(rows) * TRANSFER_BYTES // (rows.nbytes + 1) + 1
+    return pa.Table.from_batches(rows.to_batches(rows_per_batch), rows.schema) if len(rows) else rows
+
+
+def bounded_slices(sizes: np.ndarray, max_size: int) -> list[slice]:
+    """Consecutive runs of rows whose sizes, apart from the last row's, add up to less than `max_size`."""
+    starts = np.flatnonzero(starts_run(offsets_of(sizes)[:-1] // max_size))
+    return [slice(start, end) for start, end in pairwise([*starts.tolist(), len(sizes)])]
+
+
 def bounded_batches(
     batches: Iterable[pa.RecordBatch], max_size: int = BATCH_BYTES, source: str = "text"
 ) -> Iterator[pa.RecordBatch]:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradehouse.llm.arrays import narrowed, starts_run
-from gradehouse.llm.batches import BATCH_ROWS, arrow_schema, bounded_batches, release_memory
+from gradehouse.llm.batches import BATCH_ROWS, arrow_schema, bounded_batches, in_small_batches, release_memory
 from gradehouse.llm.frames import stored_in_buckets, total
 from gradehouse.llm.packing import Values, concatenated, pack, unpack
 from gradehouse.storage.files import Location
@@ -67,7 +67,7 @@ def _rows(columns: Iterable, fields: pa.Schema) -> pa.Table:
     """The result of the work on one block or bucket, whose working memory is now free."""
     rows = pa.table(list(columns), schema=fields)
     release_memory()
-    return rows
+    return in_small_batches(rows)
 
 
 def store_blocks(

@@ -5,12 +5,16 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gradehouse.llm.batches import TRANSFER_BYTES
 from gradehouse.operators.joins import broadcast_if_few
 from gradehouse.session import default_settings
 from gradehouse.storage.files import Location
 from gradehouse.storage.scratch import scratch_folder
 
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_WRITE_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(TRANSFER_BYTES),
+}
 
 # Rows may be megabytes long, so the writer has to look at its buffer after each one.
 _PARQUET_OPTIONS = {
@@ -30,7 +34,7 @@ def stored(rows: DataFrame, folder: Location | None = None) -> DataFrame:
     The table outlives any executor. It lasts as long as `folder`, or else until the application ends.
     """
     spark, path = rows.sparkSession, _new_path(rows.sparkSession, folder)
-    with default_settings(spark, _RELEASE_SHUFFLES):
+    with default_settings(spark, _WRITE_SETTINGS):
         rows.write.options(**_PARQUET_OPTIONS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -43,7 +47,7 @@ def stored_in_buckets(rows: DataFrame, key: str, buckets: int, folder: Location
     spark, name = rows.sparkSession, f"bucketed_{uuid.uuid4().hex}"
     buckets = min(buckets, int(spark.conf.get("spark.sql.shuffle.partitions")))
     writer = rows.write.format("parquet").options(**_PARQUET_OPTIONS, path=_new_path(spark, folder))
-    with default_settings(spark, _RELEASE_SHUFFLES):
+    with default_settings(spark, _WRITE_SETTINGS):
         writer.bucketBy(buckets, key).saveAsTable(name)
     try:
         return spark.table(name)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
 from gradehouse.llm.arrays import binary_array, flat_bytes, offsets_of
-from gradehouse.llm.batches import annotate
+from gradehouse.llm.batches import annotate, bounded_slices
 from gradehouse.llm.blocks import (
     PACKS,
     Block,
@@ -30,12 +30,15 @@ from gradehouse.llm.blocks import (
     store_blocks,
     with_answers,
 )
-from gradehouse.llm.words import WORD_PARTS, dictionary_coded, word_hashes
+from gradehouse.llm.words import WORD_PARTS, dictionary_coded, string_lists, word_hashes
 
 BLOCK_BYTES = 16 << 20
 
 _MARKER = "▁"
 _BLOCKS_PER_BUCKET = 2
+# A large block shares its dictionary among many texts, but is worked through in slices to keep temporaries small.
+_SLICE_BYTES = 1 << 20
+_SLICE_CHUNKS = 1 << 17
 # Protocol buffers merge when concatenated. These bytes turn off the normaliser's add_dummy_prefix and
 # remove_extra_whitespaces, which have done their work on the whole text before it was cut into chunks.
 _KEEP_MARKERS_AS_THEY_ARE = b"\x1a\x04\x18\x00\x20\x00"
@@ -66,8 +69,15 @@ def _chunks(marked: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return binary_array(data, bounds), np.diff(np.searchsorted(bounds, offsets))
 
 
-def _decoded(model: bytes, ids: pa.Array) -> pa.Array:
-    processor, ends = SentencePieceProcessor(model_proto=model), np.cumsum(ids.value_lengths().fill_null(0))
+def _segmented(segmenter: SentencePieceProcessor, chunks: list[bytes], id_type: np.dtype) -> pa.Array:
+    """The ids of each chunk, as the bytes of an array of `id_type`."""
+    ids = segmenter.encode(chunks, num_threads=1)
+    flat = np.fromiter(chain.from_iterable(ids), id_type)
+    return binary_array(flat.view(np.uint8), offsets_of(list(map(len, ids))) * flat.itemsize)
+
+
+def _decoded(processor: SentencePieceProcessor, ids: pa.Array) -> pa.Array:
+    ends = np.cumsum(ids.value_lengths().fill_null(0))
     rows = np.split(ids.flatten().to_numpy(), ends[:-1])
     return pa.array([processor.decode(row).encode() if len(row) else b"" for row in rows], pa.string())
 
@@ -84,8 +94,13 @@ def encode(docs: DataFrame, model: bytes, round_trip: bool = False, block_bytes:
 
     def split(batch: pa.RecordBatch) -> Parts:
         normalise = SentencePieceProcessor(model_proto=model).normalize
-        marked = (normalise(text.as_py() or b"") for text in batch["text"].cast(pa.large_binary()))
-        return dictionary_coded(*_chunks(pa.array(marked, pa.large_binary())))
+        texts = batch["text"].cast(pa.large_binary())
+        marked = (
+            pa.array([normalise(text or b"") for text in texts[some].to_pylist()], pa.large_binary())
+            for some in bounded_slices(pc.binary_length(texts).fill_null(0).to_numpy(), _SLICE_BYTES)
+        )
+        chunks, lengths = zip(*map(_chunks, marked))
+        return dictionary_coded(chunks, np.concatenate(lengths))
 
     blocks = store_blocks(docs.select("doc_id", "text"), split, WORD_PARTS, block_bytes=block_bytes)
     buckets = bucket_count(blocks, _BLOCKS_PER_BUCKET * block_bytes)
@@ -97,20 +112,26 @@ def encode(docs: DataFrame, model: bytes, round_trip: bool = False, block_bytes:
     def segment(bucket: int, chunks: pa.Array) -> list[pa.Array]:
         segmenter = SentencePieceProcessor(model_proto=model + _KEEP_MARKERS_AS_THEY_ARE)
         distinct = chunks.dictionary_encode()
-        ids = segmenter.encode(distinct.dictionary.to_numpy(zero_copy_only=False).tolist(), num_threads=1)
-        flat = np.fromiter(chain.from_iterable(ids), id_type)
-        table = binary_array(flat.view(np.uint8), offsets_of(list(map(len, ids))) * flat.itemsize)
+        table = pa.concat_arrays([_segmented(segmenter, some, id_type) for some in string_lists(distinct.dictionary)])
         return [table.take(distinct.indices)]
 
-    def joined_ids(block: Block, chunk_ids: pa.Array) -> pa.Array:
-        lengths, codes = block["codes"]
-        by_text = pa.ListArray.from_arrays(offsets_of(lengths), chunk_ids.cast(pa.binary()).take(codes))
+    def joined_ids(lengths: np.ndarray, chunk_ids: pa.Array) -> pa.Array:
+        by_text = pa.ListArray.from_arrays(offsets_of(lengths), chunk_ids.cast(pa.binary()))
         data, offsets = flat_bytes(pc.binary_join(by_text, b""))
         return pa.ListArray.from_arrays(offsets // id_type.itemsize, data.view(id_type).astype(np.int32))
 
-    def assemble(block: Block, chunk_ids: pa.Array) -> list[pa.Array]:
-        ids = joined_ids(block, chunk_ids)
-        return [block.doc_ids, ids, _decoded(model, ids)] if round_trip else [block.doc_ids, ids]
+    def assemble(block: Block, chunk_ids: pa.Array) -> list[pa.Array | pa.ChunkedArray]:
+        lengths, codes = block["codes"]
+        offsets = offsets_of(lengths)
+        ids = [
+            joined_ids(lengths[some], chunk_ids.take(codes[offsets[some.start] : offsets[some.stop]]))
+            for some in bounded_slices(lengths, _SLICE_CHUNKS)
+        ]
+        columns = [block.doc_ids, pa.chunked_array(ids)]
+        if round_trip:
+            decoder = SentencePieceProcessor(model_proto=model)
+            columns.append(pa.chunked_array([_decoded(decoder, some) for some in ids]))
+        return columns
 
     segmented = answered(map_blocks(blocks.drop("codes"), ask, PACKS), segment)
     schema = "doc_id long, ids array<int>" + (", decoded string" if round_trip else "")
@@ -119,4 +140,8 @@ def encode(docs: DataFrame, model: bytes, round_trip: bool = False, block_bytes:
 
 def decode(encoded: DataFrame, model: bytes, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """One row per input row: the columns `keep` and the `text` that its `ids` stand for; empty for null or no ids."""
-    return annotate(encoded, lambda ids: [_decoded(model, ids)], "text string", keep, source="ids")
+
+    def texts(ids: pa.Array) -> list[pa.Array]:
+        return [_decoded(SentencePieceProcessor(model_proto=model), ids)]
+
+    return annotate(encoded, texts, "text string", keep, source="ids")

@@ -1,6 +1,8 @@
 """Splits batches of texts into words, and codes the words against a dictionary of the batch."""
 
 import string
+from collections.abc import Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +13,8 @@ from gradehouse.llm.blocks import Parts
 
 WORD_PARTS = ("codes", "words")
 
+_OBJECTS_AT_ONCE = 8192
+
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All words between ASCII white space, with A-Z in lower case, and the number of words in each text."""
@@ -24,12 +28,13 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return binary_array(letters, bounds), np.diff(np.searchsorted(bounds, offsets))
 
 
-def dictionary_coded(words: pa.Array, lengths: np.ndarray) -> Parts:
+def dictionary_coded(words: Sequence[pa.Array], lengths: np.ndarray) -> Parts:
     """The block parts `codes` (words per text, and each word's place in the dictionary) and `words` (the dictionary).
 
-    Frequent words come first, so that the codes compress well.
+    The `words` may come in several runs. Frequent words come first, so that the codes compress well.
     """
-    coded = words.dictionary_encode()
+    words = pa.chunked_array(words)
+    coded = words.dictionary_encode().combine_chunks() if len(words) else words.chunk(0).dictionary_encode()
     codes = coded.indices.to_numpy()
     order = np.argsort(-np.bincount(codes), kind="stable")
     ranks = np.empty(len(order), np.int32)
@@ -39,9 +44,16 @@ def dictionary_coded(words: pa.Array, lengths: np.ndarray) -> Parts:
 
 def word_parts(batch: pa.RecordBatch) -> Parts:
     """A batch of documents as a block of coded words."""
-    return dictionary_coded(*split_words(batch["text"]))
+    words, lengths = split_words(batch["text"])
+    return dictionary_coded([words], lengths)
+
+
+def string_lists(words: pa.Array) -> Iterator[list[bytes]]:
+    """The words in one or more short lists. As Python objects they take many times the memory that they do in Arrow."""
+    for start in range(0, len(words) or 1, _OBJECTS_AT_ONCE):
+        yield words.slice(start, _OBJECTS_AT_ONCE).to_numpy(zero_copy_only=False).tolist()
 
 
 def word_hashes(words: pa.Array) -> np.ndarray:
     """A 64-bit hash of each word."""
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, words.to_numpy(zero_copy_only=False)), np.uint64, len(words))
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, chain.from_iterable(string_lists(words))), np.uint64, len(words))

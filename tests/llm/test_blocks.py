@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from gradehouse.llm.arrays import Groups, offsets_of
-from gradehouse.llm.batches import bounded_batches
+from gradehouse.llm.batches import TRANSFER_BYTES, bounded_batches, bounded_slices, in_small_batches
 from gradehouse.llm.blocks import Block, store_blocks
 from gradehouse.llm.frames import stored
 from gradehouse.llm.packing import pack, unpack
@@ -73,3 +73,17 @@ def test_a_transient_table_lies_in_shared_storage_and_goes_with_its_folder(spark
         assert stored(spark.range(3), folder).count() == 3
         assert Path(folder.path).parent == Path(spark.conf.get("spark.checkpoint.dir"))
     assert not folder.exists()
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.integers(0, 30)), st.integers(1, 20))
+def test_slices_cover_every_row_once_and_stay_within_their_bound(sizes, max_size):
+    runs = [sizes[some] for some in bounded_slices(np.array(sizes, np.int64), max_size)]
+    assert sum(runs, []) == sizes
+    assert all(run and sum(run[:-1]) < max_size for run in runs)
+
+
+def test_a_large_result_leaves_in_small_batches():
+    rows = pa.table({"number": np.arange(TRANSFER_BYTES)})
+    assert in_small_batches(rows) == rows
+    assert max(batch.nbytes for batch in in_small_batches(rows).to_batches()) <= TRANSFER_BYTES

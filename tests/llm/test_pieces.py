@@ -31,6 +31,13 @@ def test_ids_and_decoded_texts_equal_the_librarys(spark, model):
     assert_same_rows(found.collect(), [(doc_id, ids, library.decode(ids)) for doc_id, ids in encoded])
 
 
+def test_a_block_of_many_slices_makes_the_round_trip(spark, model):
+    dice, library = random.Random(2), SentencePieceProcessor(model_proto=model)
+    texts = [" ".join(f"{dice.getrandbits(16):x}" for _ in range(words)) for words in [0, 150_000, 0, *[700] * 400, 0]]
+    found = encode(documents(spark, list(enumerate(texts))).coalesce(1), model, round_trip=True)
+    assert values(found) == [(doc_id, library.encode(text), text) for doc_id, text in enumerate(texts)]
+
+
 def test_any_ids_are_decoded_as_by_the_library(spark, model):
     library, special = SentencePieceProcessor(model_proto=model), [1, 0, 230, 264, 2]
     rows = frame(spark, "doc_id long, ids array<int>", (1, special), (2, None), (3, []))
