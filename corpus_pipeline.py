@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradehouse.llm.boilerplate import drop_boilerplate
-from gradehouse.llm.decontamination import contamination
+from gradehouse.llm.decontamination import without_contaminated
 from gradehouse.llm.frames import stored
 from gradehouse.llm.jaccard_join import JaccardJoin
 from gradehouse.llm.language_id import UNDETERMINED, identify_language, train_identifier
@@ -64,10 +64,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents in which at least 5% of the words are benchmark text."""
-    contaminated = contamination(docs, read_table(spark, sf_dir, "benchmark")).where("contaminated")
-    contaminated = stored(contaminated.select("doc_id"))
-    return docs.join(contaminated, docs["doc_id"].eqNullSafe(contaminated["doc_id"]), "left_anti")
+    """Drop the documents in which at least 5% of the words are benchmark text. Only a row's own text decides."""
+    return without_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,8 +10,8 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradehouse.llm.frames import document_key, evaluated_once, stored, text_or_empty
-from gradehouse.operators.joins import union_all
+from gradehouse.llm.frames import document_key, evaluated_once, stored, text_or_empty, unused_name
+from gradehouse.operators.joins import broadcast_if_few, union_all
 
 WINDOW_WORDS = 13
 CONTAMINATED_PERCENT = 5
@@ -99,23 +99,10 @@ def _occurrences(docs: DataFrame, windows: DataFrame, span: int, broadcast: bool
     )
 
 
-def contamination(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    window_words: int = WINDOW_WORDS,
-    contaminated_percent: int = CONTAMINATED_PERCENT,
-    broadcast_bytes: int = BROADCAST_BYTES,
+def _overlaps(
+    docs: DataFrame, benchmark: DataFrame, window_words: int, contaminated_percent: int, broadcast_bytes: int
 ) -> DataFrame:
-    """Find the words of each document that lie in a window of a benchmark item (`item_id`, `text`).
-
-    A window is `window_words` consecutive words, or the whole of a shorter item. Words are compared with A-Z in
-    lower case. The windows are broadcast if they measure at most `broadcast_bytes`, and shuffled otherwise.
-
-    Returns one row per input row: `doc_id`, `n_words`, `n_hit`, the sorted `hit_words` (places from 1), the
-    `item_ids` found (sorted strings), and whether it is `contaminated`: hit in at least `contaminated_percent` of
-    its words. Null and empty texts have no words and match nothing. Repeated items count once; an item with a null
-    id hits words but isn't listed. Repeated documents get the same answer each.
-    """
+    """The result of `contamination`, with each row's key `doc` in place of its id."""
     windows = stored(_item_windows(benchmark, window_words))
     sizes = dict(windows.groupBy("span").agg(F.sum(F.octet_length("window") + _ROW_OVERHEAD_BYTES)).collect())
     sizes = sizes or {window_words: 0}
@@ -133,7 +120,7 @@ def contamination(
         .join(items.agg(F.collect_set("item_id").alias("item_ids")), "doc", "left")
         .withColumns({name: F.sort_array(F.coalesce(name, F.array())) for name in ("hit_words", "item_ids")})
         .select(
-            "doc.doc_id",
+            "doc",
             "n_words",
             n_hit.alias("n_hit"),
             "hit_words",
@@ -141,3 +128,42 @@ def contamination(
             ((n_hit > 0) & (100 * n_hit >= contaminated_percent * n_words)).alias("contaminated"),
         )
     )
+
+
+def contamination(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window_words: int = WINDOW_WORDS,
+    contaminated_percent: int = CONTAMINATED_PERCENT,
+    broadcast_bytes: int = BROADCAST_BYTES,
+) -> DataFrame:
+    """Find the words of each document that lie in a window of a benchmark item (`item_id`, `text`).
+
+    A window is `window_words` consecutive words, or the whole of a shorter item. Words are compared with A-Z in
+    lower case. The windows are broadcast if they measure at most `broadcast_bytes`, and shuffled otherwise.
+
+    Returns one row per input row: `doc_id`, `n_words`, `n_hit`, the sorted `hit_words` (places from 1), the
+    `item_ids` found (sorted strings), and whether it is `contaminated`: hit in at least `contaminated_percent` of
+    its words. Null and empty texts have no words and match nothing. Repeated items count once; an item with a null
+    id hits words but isn't listed. Repeated documents get the same answer each.
+    """
+    overlaps = _overlaps(docs, benchmark, window_words, contaminated_percent, broadcast_bytes)
+    return overlaps.select("doc.doc_id", "*").drop("doc")
+
+
+def without_contaminated(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window_words: int = WINDOW_WORDS,
+    contaminated_percent: int = CONTAMINATED_PERCENT,
+    broadcast_bytes: int = BROADCAST_BYTES,
+) -> DataFrame:
+    """The rows, with all their columns, that `contamination` finds clean.
+
+    Each row is judged by its own text, so a clean one stays even if its id is null or that of a contaminated one.
+    Null and empty texts are clean, and repeated rows stay or go together.
+    """
+    key = unused_name(docs, "doc")
+    overlaps = _overlaps(docs, benchmark, window_words, contaminated_percent, broadcast_bytes)
+    contaminated = stored(overlaps.where("contaminated").select(F.col("doc").alias(key)).distinct())
+    return docs.withColumn(key, document_key()).join(broadcast_if_few(contaminated), key, "left_anti").drop(key)

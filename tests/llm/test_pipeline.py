@@ -56,6 +56,16 @@ def test_different_documents_without_an_id_all_outlast_near_duplicate_removal(sp
     assert values(kept, "doc_id", "text") == [(None, "another text"), (None, "one text"), (1, "a third")]
 
 
+def test_a_contaminated_row_takes_no_clean_row_with_the_same_or_no_id_along(spark, tmp_path):
+    question = prose(random.Random(2), 30)
+    clean = [(None, "one text"), (1, "another text"), (1, "another text"), (2, None), (3, "")]
+    docs = write_tables(spark, tmp_path, [*clean, (None, question), (1, question), (1, question)], question)
+    docs = docs.selectExpr("'own' AS doc", "*")
+    kept = corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path))
+    assert kept.dtypes == docs.dtypes
+    assert values(kept, "doc_id", "text") == clean
+
+
 @pytest.mark.parametrize("rows", [[], [(None, None), (1, "unlabelled")]], ids=["empty", "unlabelled"])
 def test_a_table_without_labels_passes_through(spark, tmp_path, rows):
     write_tables(spark, tmp_path, rows)
