@@ -1,8 +1,11 @@
 """Information-theoretic sanitisation (after Sánchez and Batet, 2016), in DataFrame functions only.
 
 Masking an identifier isn't enough if the words around it give it away. Over N documents an entity c carries
-IC(c) = log(N / n(c)) bits, of which a term t reveals PMI(c, t) = log(N n(c, t) / (n(c) n(t))). The term's
-disclosure is the share PMI / IC: 1 if it occurs only beside the entity, and 0 if it is independent of it.
+IC(c) = -log P(c) bits, where P(c) = n(c) / N. A term t reveals PMI(c, t) = log(P(c | t) / P(c)) of them. The term's
+disclosure is the share PMI / IC: near 1 if it occurs only beside the entity, and 0 if it is independent of it.
+
+A rare term may meet an entity by chance, so P(c | t) is estimated as (n(c, t) + s P(c)) / (n(t) + s): as if the term
+had been seen in s more documents, independently of the entity. The more often the term occurs, the less that weighs.
 """
 
 from collections.abc import Callable
@@ -15,7 +18,7 @@ from gradehouse.llm.personal_data import DETECTORS, Detector, find_identifiers,
 from gradehouse.operators.joins import broadcast_if_few
 
 MAX_DISCLOSURE = 0.9
-MIN_SUPPORT = 3
+SMOOTHING = 0.5
 TERM_KIND = "term"
 
 _TERM = r"[\p{L}\p{M}\p{N}]+"
@@ -39,32 +42,34 @@ def _forms(texts: DataFrame, generalise: Generaliser) -> DataFrame:
     )
 
 
-def _protected_entities(identifiers: DataFrame, min_support: int) -> DataFrame:
-    """The entities that at least `min_support` distinct texts hold, once per text (`content`) with its `copies`.
+def _protected_entities(identifiers: DataFrame) -> DataFrame:
+    """Every entity, once per text (`content`) with its `copies`. `entity_docs` counts all documents with the entity.
 
-    `entity_docs` counts all documents with the entity.
+    Identifiers that occur in just the same texts are disclosed by the same terms, so they share one `entity`. That
+    keeps a long list of addresses from pairing each of them with each of its terms.
     """
-    entity = F.xxhash64("kind", F.lower("value")).alias("entity")
-    # Copies of a text have the same spans, so any one place of the entity counts them.
-    places = identifiers.groupBy("doc.content", entity, "start").agg(F.sum("copies").alias("copies"))
+    identifier = F.xxhash64("kind", F.lower("value")).alias("identifier")
+    # Copies of a text have the same spans, so any one place of the identifier counts them.
+    places = identifiers.groupBy("doc.content", identifier, "start").agg(F.sum("copies").alias("copies"))
     mentions = stored(places.drop("start").distinct())
-    counts = mentions.groupBy("entity").agg(F.sum("copies").alias("entity_docs"), F.count("*").alias("support"))
-    supported = stored(counts.where(F.col("support") >= min_support).drop("support"))
-    return stored(mentions.join(broadcast_if_few(supported), "entity"))
+    entity, entity_docs = F.bit_xor("content").alias("entity"), F.sum("copies").alias("entity_docs")
+    entities = stored(mentions.groupBy("identifier").agg(entity, entity_docs))
+    return stored(mentions.join(broadcast_if_few(entities), "identifier").drop("identifier").distinct())
 
 
 def _disclosing_forms(
-    texts: DataFrame, holders: DataFrame, protected: DataFrame, generalise: Generaliser, limit: float, min_support: int
+    texts: DataFrame, holders: DataFrame, protected: DataFrame, generalise: Generaliser, limit: float, smoothing: float
 ) -> DataFrame:
     """The pairs of `content` and `form` where a form discloses more than `limit` of an entity in that text."""
-    n = float(texts.count())
+    prior = F.col("entity_docs") / float(texts.count())
 
     def discloses(together: Column) -> Column:
-        revealed = F.log(n * together / F.col("entity_docs") / F.col("form_docs"))
-        return revealed > limit * F.log(n / F.col("entity_docs"))
+        given_form = (together + smoothing * prior) / (F.col("form_docs") + smoothing)
+        return F.log(given_form / prior) > limit * F.log(1 / prior)
 
+    wanted = broadcast_if_few(stored(_forms(holders.select("text"), generalise).distinct()))
     frequencies = _forms(texts.select("text"), generalise).groupBy("form").agg(F.count("*").alias("form_docs"))
-    frequencies = stored(frequencies.where(F.col("form_docs") >= min_support))
+    frequencies = stored(frequencies.join(wanted, "form", "left_semi"))
     # A form meets an entity no more often than either occurs, which rules out common words before pairs are counted.
     meetings = stored(
         _forms(holders, generalise)
@@ -74,8 +79,8 @@ def _disclosing_forms(
     )
     risky = stored(
         meetings.groupBy("entity", "entity_docs", "form", "form_docs")
-        .agg(F.sum("copies").alias("together"), F.count("*").alias("support"))
-        .where((F.col("support") >= min_support) & discloses(F.col("together")))
+        .agg(F.sum("copies").alias("together"))
+        .where(discloses(F.col("together")))
     )
     return stored(meetings.join(broadcast_if_few(risky), ["entity", "form"], "left_semi").select("content", "form"))
 
@@ -94,11 +99,11 @@ def _term_spans(holders: DataFrame, disclosing: DataFrame, generalise: Generalis
 
 
 def _rewritten() -> Column:
-    """`text` with its ordered `edits` applied. Spans that overlap leave only the first one's replacement."""
+    """`text` with its ordered `edits` applied. A span that starts within an identifier leaves no replacement."""
 
     def up_to(edit: Column) -> Column:
         before = F.substring("text", (edit["covered"] + 1).cast("int"), (edit["start"] - edit["covered"]).cast("int"))
-        return F.when(edit["start"] >= edit["covered"], F.concat(before, edit["replacement"]))
+        return F.when(edit["start"] >= edit["masked"], F.concat(before, edit["replacement"]))
 
     rest = F.substr("text", (F.coalesce(F.array_max("edits.end"), F.lit(0)) + 1).cast("int"))
     return F.concat(F.array_join(F.transform("edits", up_to), ""), rest)
@@ -107,37 +112,43 @@ def _rewritten() -> Column:
 def sanitise(
     docs: DataFrame,
     max_disclosure: float = MAX_DISCLOSURE,
-    min_support: int = MIN_SUPPORT,
+    smoothing: float = SMOOTHING,
     generalise: Generaliser = leading_characters,
     detectors: tuple[Detector, ...] = DETECTORS,
 ) -> DataFrame:
     """Mask the identifiers in each text, and the terms beside them that would give them away.
 
-    Every identifier that the `detectors` find is a protected entity. A term of the same document is sanitised if its
-    disclosure exceeds `max_disclosure` and the two meet in at least `min_support` different texts. It gives way to
-    `generalise(term)`, or is removed if that is null or discloses too much itself. Counts cover all rows, repeated
-    ones included. Documents without identifiers stay as they are.
+    Every identifier that the `detectors` find is a protected entity, however rare. A term of the same document is
+    sanitised if its disclosure, estimated with `smoothing` imagined documents, exceeds `max_disclosure`. It gives way
+    to `generalise(term)`, or is removed if that is null or discloses too much itself, or if the term runs into an
+    identifier. Counts cover all rows, repeated ones included. Documents without identifiers stay as they are.
 
     Returns one row per input row: `doc_id`, the sanitised `text` (empty for null) and its `spans` in text order,
     each with `kind`, `start`, `end` (code points of the original, end exclusive) and `replacement`.
     """
     texts = docs.select(document_key().alias("doc"), text_or_empty().alias("text"))
     identifiers = stored(find_identifiers(texts, detectors))
-    protected = broadcast_if_few(_protected_entities(identifiers, min_support))
+    protected = broadcast_if_few(_protected_entities(identifiers))
     holders = stored(texts.select("doc.content", "text").join(protected, "content", "left_semi").distinct())
-    disclosing = _disclosing_forms(texts, holders, protected, generalise, max_disclosure, min_support)
+    disclosing = _disclosing_forms(texts, holders, protected, generalise, max_disclosure, smoothing)
 
     term_spans = broadcast_if_few(_term_spans(holders, disclosing, generalise))
     terms = identifiers.select("doc").distinct().select("doc", "doc.content").join(term_spans, "content")
     masks = identifiers.withColumn("replacement", F.format_string("[%s]", F.upper("kind")))
     in_text_order = Window.partitionBy("doc").orderBy("start", F.desc("end"), "kind")
     earlier = in_text_order.rowsBetween(Window.unboundedPreceding, -1)
+    is_term = F.col("kind") == TERM_KIND
+    # Terms never overlap each other. The generalisation of one that overlaps an identifier could show a part of that.
+    runs_into_identifier = is_term & (F.lead("start").over(in_text_order) < F.col("end"))
+    fields = F.struct("start", "covered", "masked", "end", "kind", "replacement")
     edits = (
         masks.drop("value", "copies")
         .unionByName(terms.drop("content"))
         .withColumn("covered", F.coalesce(F.max("end").over(earlier), F.lit(0)))
+        .withColumn("masked", F.coalesce(F.max(F.when(~is_term, F.col("end"))).over(earlier), F.lit(0)))
+        .withColumn("replacement", F.when(runs_into_identifier, "").otherwise(F.col("replacement")))
         .groupBy("doc")
-        .agg(F.sort_array(F.collect_list(F.struct("start", "covered", "end", "kind", "replacement"))).alias("edits"))
+        .agg(F.sort_array(F.collect_list(fields)).alias("edits"))
     )
     return (
         texts.join(edits, "doc", "left")
@@ -145,6 +156,6 @@ def sanitise(
         .select(
             "doc.doc_id",
             _rewritten().alias("text"),
-            F.transform("edits", lambda edit: edit.dropFields("covered")).alias("spans"),
+            F.transform("edits", lambda edit: edit.dropFields("covered", "masked")).alias("spans"),
         )
     )

@@ -5,7 +5,7 @@ import random
 import re
 from collections import Counter
 
-from gradehouse.llm.sanitisation import MAX_DISCLOSURE, MIN_SUPPORT, sanitise
+from gradehouse.llm.sanitisation import MAX_DISCLOSURE, SMOOTHING, sanitise
 from tests.llm import brute_force
 from tests.llm.support import ODD_TEXTS, documents, prose
 from tests.support import values
@@ -22,11 +22,11 @@ def disclosing_terms(texts):
     of_entity, of_term, together = (
         Counter(item for text in texts for item in own[text]) for own in (entities, terms, pairs)
     )
-    support, n = Counter(pair for own in pairs.values() for pair in own), len(texts)
 
     def discloses(entity, term):
-        revealed = math.log(n * together[entity, term] / of_entity[entity] / of_term[term])
-        return support[entity, term] >= MIN_SUPPORT and revealed > MAX_DISCLOSURE * math.log(n / of_entity[entity])
+        prior = of_entity[entity] / len(texts)
+        given_term = (together[entity, term] + SMOOTHING * prior) / (of_term[term] + SMOOTHING)
+        return math.log(given_term / prior) > MAX_DISCLOSURE * -math.log(prior)
 
     return {
         text: [
@@ -38,6 +38,12 @@ def disclosing_terms(texts):
     }
 
 
+def changed_texts(spark, texts, **options):
+    """What becomes of each text that sanitising changes."""
+    found = sanitise(documents(spark, enumerate(texts)), **options).collect()
+    return {texts[row.doc_id]: row.text for row in found if row.text != texts[row.doc_id]}
+
+
 def test_identifiers_are_found_as_by_the_plain_patterns(spark):
     dice = random.Random(1)
     pieces = [CARD, "a@b.c", "25", "256", "007", "1.2.3", "+49 30 1234", *"@.- +(1x😀\n"]
@@ -68,10 +74,33 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark):
         assert [(span.start, span.end) for span in row.spans if span.kind == "term"] == expected[texts[row.doc_id]]
     assert {row.doc_id: row.text for row in found if row.text != texts[row.doc_id]} == {
         **{200 + visit: f"😀  the car* {visit} ward: [EMAIL]" for visit in range(4)},
-        211: "copied quux [IP]",
-        None: "+1 4111 1111-1111 [EMAIL], [PHONE]",
+        211: "  [IP]",
+        None: "+1  - [EMAIL], [PHONE]",
+    }
+
+
+def test_an_entity_is_protected_however_few_different_texts_hold_it(spark):
+    # The names and addresses are made up for the test.
+    once, copied = "ask Ansgard at a@x.test", "ask Cyrilda at c@x.test"
+    twice = ["ask Brunhel at b@x.test", "call Brunhel at b@x.test"]
+    assert changed_texts(spark, [once, *twice, *[copied] * 2000, *["ask or call at noon"] * 500]) == {
+        **dict.fromkeys([once, twice[0], copied], "ask  at [EMAIL]"),
+        twice[1]: "call  at [EMAIL]",
     }
 
 
+def test_smoothing_doubts_one_meeting_more_than_many(spark):
+    # Made up for the test: each bird is beside its address in half of its documents.
+    texts = ["heron 10.0.0.1", "heron", *["stork 10.0.0.2", "stork"] * 3, *["sky"] * 7992]
+    assert changed_texts(spark, texts) == {"heron 10.0.0.1": "heron [IP]", "stork 10.0.0.2": " [IP]"}
+    assert changed_texts(spark, texts, smoothing=0)["heron 10.0.0.1"] == " [IP]"
+
+
+def test_a_term_that_runs_into_an_identifier_shows_nothing_of_it(spark):
+    # The card numbers are made up for the test. The last text makes "x41*" and "555*" harmless generalisations.
+    texts = ["pay x4111111111111111 now", "pay 5555555555554444x now", *["pay x41y 555y now"] * 200]
+    assert changed_texts(spark, texts) == dict.fromkeys(texts[:2], "pay [CARD] now")
+
+
 def test_an_empty_table_stays_empty(spark):
     assert values(sanitise(documents(spark, []))) == []
