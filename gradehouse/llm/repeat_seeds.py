@@ -70,14 +70,14 @@ def _minimisers(window: int, block: Block) -> Sightings:
     return Sightings(scrambled(hashes[inside]), (texts[inside], firsts[inside], ends[inside]))
 
 
-def _stretches(window: int, max_length: int, block: Block, seen: Sightings, repeats: np.ndarray) -> list:
+def _stretches(window: int, max_length: int | None, block: Block, seen: Sightings, repeats: np.ndarray) -> list:
     """Join neighbouring runs whose minimisers repeat, and cut long results into pieces that lose no window."""
     data, offsets = flat_bytes(*block["text"])
     texts, firsts, ends = (column[repeats > 0] for column in seen.notes)
     is_first = firsts != np.append(-1, ends)[:-1]
     texts, firsts, ends = texts[is_first], firsts[is_first], ends[np.roll(is_first, -1)]
 
-    step = max_length - window + 1
+    step = len(data) + 1 if max_length is None else max_length - window + 1
     piece_counts = -((firsts - ends) // step)
     stretch = owners(piece_counts)
     texts, starts = texts[stretch], firsts[stretch] + step * places_within(piece_counts)
@@ -87,8 +87,11 @@ def _stretches(window: int, max_length: int, block: Block, seen: Sightings, repe
     return [block.row_keys()[texts], block.doc_ids.take(texts), starts - offsets[texts], pieces]
 
 
-def candidate_stretches(text_blocks: DataFrame, window: int, max_length: int, block_bytes: int) -> DataFrame:
-    """Stretches of at most `max_length` bytes that hold every repeated window: `row`, `doc_id`, `start`, `text`."""
+def candidate_stretches(text_blocks: DataFrame, window: int, max_length: int | None, block_bytes: int) -> DataFrame:
+    """Stretches that hold every repeated window: `row`, `doc_id`, `start`, `text`.
+
+    They are cut into overlapping pieces of at most `max_length` bytes, or left whole if that is None.
+    """
     return take_census(
         text_blocks,
         bucket_count(text_blocks, 2 * block_bytes),

@@ -8,6 +8,7 @@ array once for each different repeated text around it.
 
 import hashlib
 from collections.abc import Callable, Iterable, Iterator
+from functools import cache, partial
 from itertools import chain, groupby, islice
 
 import numpy as np
@@ -81,33 +82,16 @@ def _without_spans(block: Block, spans: pa.Table) -> list:
     return [block.doc_ids, sizes, removed, by_text, kept]
 
 
-class RepeatIndex:
-    """The repeats of at least `min_length` UTF-8 bytes in a corpus. No repeat crosses from one row into another.
-
-    Repeated text longer than `max_length` is handled in overlapping pieces. That changes nothing in what is removed,
-    but `maximal_repeats` lists such a repeat piece by piece.
-
-    A null text is empty. A row with a null id matches nothing, and rows with the same id are one document.
-    """
+class _SuffixArray:
+    """The suffixes of a corpus's repeated stretches, which are cut into pieces unless `max_length` is None."""
 
-    def __init__(
-        self,
-        docs: DataFrame,
-        min_length: int = MIN_LENGTH,
-        max_length: int = MAX_LENGTH,
-        block_bytes: int = BLOCK_BYTES,
-    ):
-        if not SHORTEST_WINDOW <= min_length <= max_length:
-            raise ValueError(f"min_length must lie between {SHORTEST_WINDOW} and max_length")
+    def __init__(self, blocks: DataFrame, block_bytes: int, min_length: int, max_length: int | None):
         self._min_length = min_length
-        self._blocks = store_blocks(
-            docs.select("doc_id", "text"), lambda batch: {"text": [batch["text"]]}, ["text"], block_bytes=block_bytes
-        )
-        stretches = candidate_stretches(self._blocks, min_length, max_length, block_bytes)
+        stretches = candidate_stretches(blocks, min_length, max_length, block_bytes)
         stretches = stored(stretches.withColumn("stretch", _digest("text")))
         first_doc, copies = F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
         distinct = stretches.groupBy("stretch", "text").agg(first_doc, copies)
-        with transient_folder(docs.sparkSession, "stretches") as space:
+        with transient_folder(blocks.sparkSession, "stretches") as space:
             self._cores = stored(_cores(seeded_stretches(distinct, min_length, block_bytes, space)))
         origin = (F.col("start") + F.col("shift")).alias("origin")
         places = stretches.join(self._cores.select("stretch", "core", "shift"), "stretch")
@@ -124,7 +108,7 @@ class RepeatIndex:
             .select("core", "seed", *Excerpt._fields)
         )
 
-    def _scanned(self, report: Callable[[Excerpt, list], Iterable[tuple]], details: str) -> DataFrame:
+    def scanned(self, report: Callable[[Excerpt, list], Iterable[tuple]], details: str) -> DataFrame:
         """The spans that `report` finds in each excerpt: `core`, `start` and `end` in that core, and `details`."""
         min_length, schema = self._min_length, f"core binary, start long, end long, {details}"
         fields = arrow_schema(schema)
@@ -146,24 +130,52 @@ class RepeatIndex:
         seed = F.substring("text", 1, min_length)
         return self._suffixes().repartition(seed).sortWithinPartitions(F.xxhash64(seed), "text").mapInArrow(run, schema)
 
-    def _in_documents(self, spans: DataFrame) -> DataFrame:
+    def in_documents(self, spans: DataFrame) -> DataFrame:
+        """The spans of cores, once for every place where a document holds their core."""
         located = spans.join(self._places, "core")
         return located.withColumns({bound: F.col(bound) + F.col("origin") for bound in ("start", "end")})
 
+
+class RepeatIndex:
+    """The repeats of at least `min_length` UTF-8 bytes in a corpus. No repeat crosses from one row into another.
+
+    `without_repeats` handles repeated text longer than `max_length` in overlapping pieces, which is cheaper and
+    changes nothing in what is removed. `maximal_repeats` takes it whole, since a cut would split the repeats that
+    cross it. Each builds its suffix array on first use.
+
+    A null text is empty. A row with a null id matches nothing, and rows with the same id are one document.
+    """
+
+    def __init__(
+        self,
+        docs: DataFrame,
+        min_length: int = MIN_LENGTH,
+        max_length: int = MAX_LENGTH,
+        block_bytes: int = BLOCK_BYTES,
+    ):
+        if not SHORTEST_WINDOW <= min_length <= max_length:
+            raise ValueError(f"min_length must lie between {SHORTEST_WINDOW} and max_length")
+        self._max_length = max_length
+        self._blocks = store_blocks(
+            docs.select("doc_id", "text"), lambda batch: {"text": [batch["text"]]}, ["text"], block_bytes=block_bytes
+        )
+        self._suffix_array = cache(partial(_SuffixArray, self._blocks, block_bytes, min_length))
+
     def maximal_repeats(self) -> DataFrame:
-        """One row per occurrence of each maximal repeat, those within one document included.
+        """One row per occurrence of each maximal repeat, however long, those within one document included.
 
         Columns: `repeat` (the SHA-256 of its bytes), its number of `occurrences` and `first_doc`, and this
         occurrence's `doc_id`, `start` and exclusive `end` in bytes.
         """
 
         def report(excerpt: Excerpt, longest: list) -> Iterator[tuple]:
+            name = cache(lambda repeat: hashlib.sha256(repeat.suffix[: repeat.length]).hexdigest())
             for offset, repeat in all_repeats(longest):
-                name = hashlib.sha256(repeat.suffix[: repeat.length]).hexdigest()
-                yield offset, offset + repeat.length, name, repeat.occurrences, repeat.first_doc
+                yield offset, offset + repeat.length, name(repeat), repeat.occurrences, repeat.first_doc
 
-        found = self._scanned(report, "repeat string, occurrences long, first_doc long")
-        return self._in_documents(found).select("repeat", "occurrences", "first_doc", "doc_id", "start", "end")
+        whole = self._suffix_array(max_length=None)
+        found = whole.scanned(report, "repeat string, occurrences long, first_doc long")
+        return whole.in_documents(found).select("repeat", "occurrences", "first_doc", "doc_id", "start", "end")
 
     def without_repeats(self) -> DataFrame:
         """Remove from each document every repeat that also occurs in a document with a smaller id.
@@ -171,9 +183,10 @@ class RepeatIndex:
         One row per input row: `doc_id`, `n_bytes`, `n_removed`, the maximal removed `spans` (`start`, `end`), and
         the `kept` bytes, which may end within a character. Repeats are judged on the input, not on what is left.
         """
-        covered = stored(self._scanned(covered_spans, "first_doc long"))
+        pieces = self._suffix_array(max_length=self._max_length)
+        covered = stored(pieces.scanned(covered_spans, "first_doc long"))
         longest = covered.groupBy("core", "first_doc", "end").agg(F.min("start").alias("start"))
-        spans = self._in_documents(longest).where(F.col("first_doc") < F.col("doc_id"))
+        spans = pieces.in_documents(longest).where(F.col("first_doc") < F.col("doc_id"))
         return join_blocks(
             self._blocks,
             stored(spans.select(block_of("row"), "row", "start", "end")),

@@ -15,19 +15,33 @@ def removals(spark, rows, **options):
     return RepeatIndex(documents(spark, rows), **options).without_repeats()
 
 
-def test_every_maximal_repeat_is_listed_with_all_its_occurrences(spark):
+@pytest.mark.parametrize("options", [{}, {"max_length": 20}], ids=["long_pieces", "short_pieces"])
+def test_every_maximal_repeat_is_listed_with_all_its_occurrences(spark, options):
     dice = random.Random(1)
     parts = ["".join(dice.choices("abc", k=size)) for size in (3, 7, 12, 16, 25)]
     texts = ["".join(dice.choices(parts, k=6)) for _ in range(25)]
     texts = dict(enumerate([*texts, texts[0], "ab" * 30, "ab" * 20 + "c", "z" * 17, "é" * 9]))
-    found = values(RepeatIndex(documents(spark, texts.items()), min_length=16, block_bytes=400).maximal_repeats())
-    assert found == sorted(
+    index = RepeatIndex(documents(spark, texts.items()), min_length=16, block_bytes=400, **options)
+    assert values(index.maximal_repeats()) == sorted(
         (hashlib.sha256(repeat).hexdigest(), len(places), min(places)[0], doc_id, start, start + len(repeat))
         for repeat, places in brute_force.maximal_repeats(texts, 16).items()
         for doc_id, start in places
     )
 
 
+def test_a_long_copy_is_one_repeat_and_a_passage_in_it_keeps_all_occurrences(spark):
+    long = "".join(random.Random(5).choices("abcdefgh", k=20_000))
+    passage = long[8000:8300]
+    index = RepeatIndex(documents(spark, enumerate([long, long, f"<{passage}>", f"({passage})"])))
+    repeats = {long: [(0, 0), (1, 0)], passage: [(0, 8000), (1, 8000), (2, 1), (3, 1)]}
+    assert values(index.maximal_repeats()) == sorted(
+        (hashlib.sha256(repeat.encode()).hexdigest(), len(places), 0, doc_id, start, start + len(repeat))
+        for repeat, places in repeats.items()
+        for doc_id, start in places
+    )
+    assert values(index.without_repeats(), "doc_id", "n_removed") == [(0, 0), (1, 20_000), (2, 300), (3, 300)]
+
+
 @pytest.mark.parametrize("options", [{}, {"max_length": 70, "block_bytes": 20_000}], ids=["whole", "in_pieces"])
 def test_exactly_the_bytes_of_earlier_documents_are_removed(spark, options):
     dice = random.Random(2)
