@@ -95,6 +95,7 @@ class JaccardJoin:
 
         `is_outsider` marks those outside the largest group of their list, and `rivals` counts that list.
         """
+        postings = postings.select("signature", *_POSTING)
         groups = postings.groupBy("signature", "group").agg(F.count("*").alias("n"), F.min("size").alias("size"))
         lists = groups.groupBy("signature").agg(
             F.count("*").alias("groups"),

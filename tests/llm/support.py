@@ -38,6 +38,13 @@ def edited(dice: random.Random, text: str, edits: int) -> str:
     return " ".join(words)
 
 
+def form_letters(dice: random.Random, count: int) -> list[str]:
+    """Texts put together from a few stock passages, each with a near copy. Most pairs overlap, but too little."""
+    passages = [prose(dice, 30) for _ in range(11)]
+    letters = [" ".join(dice.sample(passages, 5)) for _ in range(count)]
+    return [*letters, *(f"{letter} regards" for letter in letters)]
+
+
 def table(spark: SparkSession, schema: pa.Schema, rows: Iterable[tuple]) -> DataFrame:
     """A frame in two partitions."""
     named = [dict(zip(schema.names, row)) for row in rows]
