@@ -10,7 +10,7 @@ from gradehouse.llm.components import connected_components
 from gradehouse.llm.jaccard_join import JaccardJoin
 from gradehouse.llm.prefix_signatures import prefix_signatures
 from tests.llm import brute_force
-from tests.llm.support import ODD_TEXTS, documents, edited, prose
+from tests.llm.support import ODD_TEXTS, documents, edited, form_letters, prose
 from tests.support import by_key, frame, values
 
 
@@ -98,6 +98,20 @@ def test_a_large_group_of_near_copies_is_not_verified_pair_by_pair(spark, monkey
     assert sum(verified) < 30 * 1500
 
 
+def test_groups_are_exact_when_one_set_of_pivots_is_not_enough(spark, monkeypatch):
+    letters, passes, contested = form_letters(random.Random(5), 400), [], JaccardJoin._contested
+    sets = {doc_id: brute_force.shingle_set(text, 3) for doc_id, text in enumerate(letters)}
+
+    def counting(join, postings):
+        passes.append(postings)
+        return contested(join, postings)
+
+    monkeypatch.setattr(JaccardJoin, "_contested", counting)
+    groups = by_key(JaccardJoin(documents(spark, enumerate(letters)), 3, 0.9).groups(), "doc_id", "component_id")
+    assert groups == brute_force.components(sets, brute_force.jaccard_links(sets, 0.9))
+    assert len(passes) > 1
+
+
 def test_null_and_repeated_ids_are_rows_like_any_other(spark):
     rows = [(None, "a b"), (5, "a b"), (5, "a b"), (7, "A  b"), (None, "alone"), (8, None), (9, None)]
     assert values(JaccardJoin(documents(spark, rows)).groups(), "doc_id", "component_id") == [
