@@ -150,3 +150,19 @@ def shuffled_whole(plans: Iterable[str], table: str) -> bool:
             if step := re.search(r"\bExchange|Join\b", line):
                 above[depth] = step[0]
     return False
+
+
+def shuffles_rows_of(plans: Iterable[str], table: str) -> bool:
+    """Whether some plan deals out a table's rows by hash before it has aggregated them. The table must be scanned."""
+    nearest = []
+    for plan in plans:
+        above: dict[int, str] = {}
+        for line in plan.splitlines():
+            depth = len(line) - len(line.lstrip(" :+-"))
+            above = {level: step for level, step in above.items() if level < depth}
+            if "FileScan" in line and table in line:
+                nearest.append(list(above.values())[-1:])
+            elif step := re.search(r"\bExchange hash|BroadcastExchange|Aggregate", line):
+                above[depth] = step[0]
+    assert nearest, f"no plan scans {table}"
+    return ["Exchange hash"] in nearest
