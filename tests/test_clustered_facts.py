@@ -62,3 +62,11 @@ def test_the_repeats_of_a_hot_student_are_dropped_before_they_are_dealt(spark, c
     with executed_plans(spark) as plans:
         assert values(rows, STUDENT, "ma_dang_ky") == [("S1", 0)]
     assert "partial_min_by" in plans[-1].rsplit("Exchange hash", 1)[1]
+
+
+def test_a_term_is_reloaded_within_buckets(spark, lake, campus):
+    campus.rows[schemas.GRADES][1][TOTAL] = 9
+    with executed_plans(spark) as plans:
+        jobs.run_load(lake, campus.sources(), jobs.INCREMENTAL, SPRING)
+    assert values(lake.warehouse.read(GRADES.name), TOTAL) == [5, 7, 9]
+    assert not shuffles_rows_of(plans, "/fact_")
