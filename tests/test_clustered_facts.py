@@ -70,3 +70,13 @@ def test_a_term_is_reloaded_within_buckets(spark, lake, campus):
         jobs.run_load(lake, campus.sources(), jobs.INCREMENTAL, SPRING)
     assert values(lake.warehouse.read(GRADES.name), TOTAL) == [5, 7, 9]
     assert not shuffles_rows_of(plans, "/fact_")
+
+
+def test_late_grades_are_listed_within_buckets(spark, lake, campus):
+    before = lake.warehouse.read(GRADES.name)
+    campus.rows[schemas.GRADES][0][TOTAL] = 9
+    with executed_plans(spark) as plans:
+        facts.upsert_fact(lake.warehouse, GRADES, conform.conformed(campus.sources(), GRADES.name))
+        changes = by_key(controls.grade_changes(before, lake.warehouse.read(GRADES.name)), TOTAL, "action")
+    assert changes == {9: "updated", 6: "unchanged", 7: "unchanged"}
+    assert not shuffles_rows_of(plans, "/fact_")
