@@ -80,3 +80,10 @@ def test_late_grades_are_listed_within_buckets(spark, lake, campus):
         changes = by_key(controls.grade_changes(before, lake.warehouse.read(GRADES.name)), TOTAL, "action")
     assert changes == {9: "updated", 6: "unchanged", 7: "unchanged"}
     assert not shuffles_rows_of(plans, "/fact_")
+
+
+def test_the_star_is_audited_within_buckets(spark, lake):
+    with executed_plans(spark) as plans:
+        findings = audit_star(lake.warehouse, lake.star_findings)
+    assert values(findings.where(f"table_name = '{GRADES.name}'"), "checked", "violations") == [(3, 0)] * 3
+    assert not shuffles_rows_of(plans, "/fact_")
