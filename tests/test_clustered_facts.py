@@ -87,3 +87,13 @@ def test_the_star_is_audited_within_buckets(spark, lake):
         findings = audit_star(lake.warehouse, lake.star_findings)
     assert values(findings.where(f"table_name = '{GRADES.name}'"), "checked", "violations") == [(3, 0)] * 3
     assert not shuffles_rows_of(plans, "/fact_")
+
+
+def test_the_weekly_job_works_within_buckets(spark, lake, campus):
+    campus.students(*(f"N{number}" for number in range(100)))
+    merge_dimensions(lake.warehouse, campus.sources(), [model.STUDENT_DIMENSION])
+    campus.rows[schemas.STUDENTS][0][STATUS] = GRADUATED
+    with executed_plans(spark) as plans:
+        report = jobs.run_weekly(lake, campus.table(schemas.STUDENTS))
+    assert values(report, "synced", "ty_le_dat") == [(1, 100)]
+    assert not shuffles_rows_of(plans, "/fact_")
