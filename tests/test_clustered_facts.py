@@ -97,3 +97,12 @@ def test_the_weekly_job_works_within_buckets(spark, lake, campus):
         report = jobs.run_weekly(lake, campus.table(schemas.STUDENTS))
     assert values(report, "synced", "ty_le_dat") == [(1, 100)]
     assert not shuffles_rows_of(plans, "/fact_")
+
+
+def test_facts_are_repointed_within_buckets_even_if_many_students_move(spark, lake, campus, monkeypatch):
+    monkeypatch.setattr("gradehouse.operators.joins.FEW_ROWS", 0)
+    campus.rows[schemas.STUDENTS][0][STATUS] = GRADUATED
+    merge_dimensions(lake.warehouse, campus.sources(), [model.STUDENT_DIMENSION])
+    with executed_plans(spark) as plans:
+        assert facts.repoint_facts(lake.warehouse)[GRADES.name] == 2
+    assert not shuffles_rows_of(plans, "/fact_")
