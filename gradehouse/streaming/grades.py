@@ -1,6 +1,7 @@
 """Keeping marking figures, overdue grades and academic warnings current as grades are entered."""
 
 from datetime import date
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from gradehouse.sources import schemas
 from gradehouse.storage.scratch import materialise
 from gradehouse.storage.table import Table
 from gradehouse.streaming.runtime import KeyedTable, StreamJob, has_batch
-from gradehouse.warehouse.model import GRADE_FACT
+from gradehouse.warehouse.model import GRADE_FACT, buckets_for
 from gradehouse.warehouse.star import SourceStar
 from gradehouse.warehouse.summary import best_attempt_totals
 
@@ -118,6 +119,7 @@ class WarningStream(StreamJob):
     """Each student's cumulative GPA and warning, worked out anew for the students that a batch touches.
 
     All attempts are kept, not just each course's best: a grade entered again may lower or blank the one before.
+    They are clustered by student, so only a batch's own attempts are ever shuffled.
     """
 
     inputs = (schemas.GRADES,)
@@ -129,17 +131,21 @@ class WarningStream(StreamJob):
         standings = """
             ma_sinh_vien string, graded_credits bigint, gpa_he_4 decimal(3,2), canh_bao_hoc_vu boolean,
             graded boolean"""
+        buckets = cache(lambda: self.chosen_buckets or buckets_for(self.registrar[schemas.STUDENTS].count()))
         self.attempts = KeyedTable(
-            spark, f"{path}/attempts", attempts, GRADE_FACT.grain, ["ma_diem"], buckets=self.buckets
+            spark, f"{path}/attempts", attempts, GRADE_FACT.grain, ["ma_diem"], buckets=buckets, clustered=True
         )
         self.standings = KeyedTable(spark, f"{path}/standings", standings, [STUDENT], listed="graded")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        enrolments = materialise(_enrolments_of(batch, self.registrar[schemas.ENROLMENTS]), "enrolments")
+        enrolments = self.registrar[schemas.ENROLMENTS].select(ENROLMENT, *GRADE_FACT.grain)
+        enrolments = materialise(_enrolments_of(batch, enrolments), "enrolments")
+        enrolments = enrolments.withColumn(INSTRUCTOR, F.lit(None).cast("string"))
         touched = measured(enrolments.select(STUDENT).distinct(), "students")
         students = narrowed_to(self.registrar[schemas.STUDENTS], touched)
         concerned = {schemas.GRADES: batch, schemas.ENROLMENTS: enrolments, schemas.STUDENTS: students}
-        self.attempts.upsert(SourceStar(self.registrar.replacing(concerned)).grades, batch_id)
+        star = SourceStar(self.registrar.replacing(concerned), self.attempts.table.buckets())
+        self.attempts.upsert(star.grades, batch_id)
         totals = best_attempt_totals(self.attempts.read(only=touched)).fillna(0, [GPA])
         graded = F.col("so_mon_dat") + F.col("so_mon_khong_dat") > 0
         self.standings.upsert(totals.withColumns({"canh_bao_hoc_vu": is_warned(GPA), "graded": graded}), batch_id)

@@ -15,7 +15,16 @@ from gradehouse.streaming.feeds import ConductStream, DebtStream, StatusStream
 from gradehouse.streaming.grades import OverdueGradesStream, WarningStream, WeeklyMarkingStream
 from gradehouse.streaming.runtime import STATE_ON_DISK, KeyedTable
 from tests.campus import AUTUMN, SPRING, SPRING_2
-from tests.support import by_key, executed_plans, frame, sample_folder, settings, shuffled_whole, values
+from tests.support import (
+    by_key,
+    executed_plans,
+    frame,
+    sample_folder,
+    settings,
+    shuffled_whole,
+    shuffles_rows_of,
+    values,
+)
 
 
 @pytest.fixture
@@ -144,3 +153,14 @@ def test_a_gpa_rises_with_a_retake_and_vanishes_with_a_blanked_grade(campus, del
     late = [campus.attempt("S1", "C1", SPRING, 7), campus.attempt("S2", "C1", AUTUMN, None)]
     assert values(deliver(WarningStream, early).result()) == [("S1", 3, 1, True), ("S2", 3, 4, False)]
     assert values(deliver(WarningStream, late, crash=True).result()) == [("S1", 3, 3, False)]
+
+
+def test_stored_attempts_are_not_shuffled_even_if_a_batch_touches_many_students(spark, campus, deliver, monkeypatch):
+    monkeypatch.setattr("gradehouse.operators.joins.FEW_ROWS", 0)
+    campus.student("S1")
+    campus.course("C1")
+    grades = [campus.attempt("S1", "C1", AUTUMN, 4), campus.attempt("S1", "C1", SPRING, 7)]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), executed_plans(spark) as plans:
+        job = deliver(WarningStream, grades)
+    assert values(job.result()) == [("S1", 3, 3, False)]
+    assert not shuffles_rows_of(plans, "attempts/data")
