@@ -11,6 +11,7 @@ from gradehouse.functions.scales import PASS_MARK, is_warned
 from gradehouse.functions.statuses import WITHDRAWN
 from gradehouse.names import COURSE, ENROLMENT, GPA, INSTRUCTOR, STUDENT, TERM, TOTAL
 from gradehouse.operators.joins import broadcast_if_small, measured, narrowed_to
+from gradehouse.operators.sizing import in_bounded_tasks
 from gradehouse.sources import schemas
 from gradehouse.storage.scratch import materialise
 from gradehouse.storage.table import Table
@@ -104,7 +105,7 @@ class OverdueGradesStream(StreamJob):
     def result(self, today: date | None = None) -> DataFrame:
         """The list as of `today`. An unmarked enrolment becomes overdue by waiting, without any new row."""
         until = F.coalesce("marked_on", F.lit(today or date.today()))
-        return (
+        overdue = (
             self.watched.read()
             .select(
                 ENROLMENT, TERM, INSTRUCTOR, "marked_on",
@@ -113,6 +114,7 @@ class OverdueGradesStream(StreamJob):
             )
             .where(F.col("days_waited") > MARKING_DAYS)
         )
+        return in_bounded_tasks(overdue, self.watched.table.read(), "overdue")
 
 
 class WarningStream(StreamJob):

@@ -164,3 +164,11 @@ def test_stored_attempts_are_not_shuffled_even_if_a_batch_touches_many_students(
         job = deliver(WarningStream, grades)
     assert values(job.result()) == [("S1", 3, 3, False)]
     assert not shuffles_rows_of(plans, "attempts/data")
+
+
+def test_the_state_gets_more_partitions_with_more_rows_in_the_inbox(campus, deliver, monkeypatch):
+    monkeypatch.setattr("gradehouse.operators.sizing.ROWS_PER_TASK", 2)
+    enrolments = [campus.enrol(f"S{number}", "C1", AUTUMN) for number in range(20)]
+    job = deliver(OverdueGradesStream, campus.rows[schemas.ENROLMENTS], [])
+    assert values(job.result(today=date(2024, 3, 4)), ENROLMENT) == enrolments
+    assert len(list(Path(job.path).glob("checkpoint/state/0/[0-9]*"))) == 11
