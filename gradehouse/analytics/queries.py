@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gradehouse.analytics import money, progress, results, retakes, standing, students
 from gradehouse.names import COHORT, MAJOR
+from gradehouse.operators.sizing import in_bounded_tasks
 from gradehouse.quality.gate import GPA_SUITE, check
 from gradehouse.quality.rules import load_suite
 from gradehouse.sources import schemas
@@ -149,7 +150,8 @@ def gpa_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tuition_billing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each student's tuition per term from enrolled credits, against the fee portal's bill."""
-    return money.tuition_billing(SourceStar.from_folder(spark, data_dir))
+    star = SourceStar.from_folder(spark, data_dir)
+    return in_bounded_tasks(money.tuition_billing(star), star.sources[schemas.ENROLMENTS], "bills")
 
 
 def scholarship_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
