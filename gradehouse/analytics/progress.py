@@ -10,6 +10,7 @@ from gradehouse.functions.columns import or_false, translate_value
 from gradehouse.functions.numbers import rounded_mean, rounded_ratio, sum_where
 from gradehouse.names import COURSE, CREDITS, ENROLMENT, FACULTY, GPA, MAJOR, PASSED, POINTS, STATUS, STUDENT, TERM
 from gradehouse.operators.joins import broadcast_if_small, shuffle_if_large
+from gradehouse.operators.sizing import in_bounded_tasks
 from gradehouse.sources import schemas
 from gradehouse.warehouse.conform import Datasets
 from gradehouse.warehouse.star import Star
@@ -92,7 +93,7 @@ def registrar_gpa(sources: Datasets, enrolled_grades: DataFrame | None = None) -
     )
     gpa = F.when(F.col("mean") > 0, F.col("mean")).otherwise(REGISTRAR_LOWEST_GPA)
     programme = F.coalesce(translate_value(MAJOR, scales.PROGRAMME_CREDITS), F.lit(DEFAULT_PROGRAMME_CREDITS))
-    return (
+    table = (
         totals.where("credits > 0")
         .join(sources[schemas.STUDENTS], STUDENT)
         .select(
@@ -105,6 +106,7 @@ def registrar_gpa(sources: Datasets, enrolled_grades: DataFrame | None = None) -
             STATUS,
         )
     )
+    return in_bounded_tasks(table, sources[schemas.GRADES], "registrar-gpa")
 
 
 def gpa_by_status(registrar_gpas: DataFrame) -> DataFrame:

@@ -33,3 +33,9 @@ def test_the_bills_take_more_tasks_and_leave_the_session_as_it_was(spark, source
         assert values(queries.tuition_billing(spark, ""), "credits") == [3] * 20
         assert spark.conf.getAll == before
     assert shuffle_widths(plans) == {11}
+
+
+def test_the_gpa_table_for_the_gate_takes_more_tasks(spark, sources):
+    with executed_plans(spark) as plans:
+        assert values(progress.registrar_gpa(sources), "gpa_he_4") == [3] * 20
+    assert shuffle_widths(plans) == {11}
