@@ -39,3 +39,9 @@ def test_the_gpa_table_for_the_gate_takes_more_tasks(spark, sources):
     with executed_plans(spark) as plans:
         assert values(progress.registrar_gpa(sources), "gpa_he_4") == [3] * 20
     assert shuffle_widths(plans) == {11}
+
+
+def test_the_stored_gpa_table_takes_more_tasks(spark, sources):
+    with executed_plans(spark) as plans:
+        assert values(queries.registrar_gpa_summary(spark, ""), "gpa_he_4") == [3] * 20
+    assert 11 in shuffle_widths(plans)
