@@ -2,6 +2,7 @@
 
 import os
 import re
+import uuid
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -138,6 +139,20 @@ def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
     plans += [plan.rsplit("== Initial Plan ==", 1)[0] for plan in described]
 
 
+def rows_shuffled(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many rows the jobs of `work` write into shuffles."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        work()
+    finally:
+        context.removeJobTag(tag)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, context._jsc.sc().statusTracker().getJobIdsForTag(tag))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(context._jsc.sc().statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
 def shuffled_whole(plans: Iterable[str], table: str) -> bool:
     """Whether some plan sends a scan of the table into a shuffle before any join has narrowed it."""
     for plan in plans:
