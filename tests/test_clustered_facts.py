@@ -106,3 +106,15 @@ def test_facts_are_repointed_within_buckets_even_if_many_students_move(spark, la
     with executed_plans(spark) as plans:
         assert facts.repoint_facts(lake.warehouse)[GRADES.name] == 2
     assert not shuffles_rows_of(plans, "/fact_")
+
+
+@pytest.mark.parametrize("few_changes", [0, facts.FEW_CHANGES])
+def test_the_rows_that_a_half_loaded_fact_lacks_stay_in_their_buckets(spark, lake, campus, monkeypatch, few_changes):
+    monkeypatch.setattr(facts, "FEW_CHANGES", few_changes)
+    before = by_key(lake.warehouse.read(GRADES.name), GRADES.key, TOTAL)
+    campus.attempt("S2", "C1", AUTUMN, 8)
+    with executed_plans(spark) as plans:
+        facts.upsert_fact(lake.warehouse, GRADES, conform.conformed(campus.sources(), GRADES.name))
+    after = by_key(lake.warehouse.read(GRADES.name), GRADES.key, TOTAL)
+    assert sorted(after.values()) == [5, 6, 7, 8] and before.items() < after.items()
+    assert not shuffles_rows_of(plans, "/gradehouse-changes-")
