@@ -6,6 +6,7 @@ from gradehouse.names import ENROLMENT, TERM
 from gradehouse.operators import joins
 from gradehouse.sources import schemas
 from gradehouse.sources.bundle import Sources
+from gradehouse.storage.table import Table
 from tests.campus import AUTUMN, SPRING
 from tests.support import frame, rows_shuffled, settings, values
 
@@ -32,3 +33,14 @@ def test_ids_match_exactly_however_far_apart_they_lie(spark, wanted):
     ids = [None, -(2**63), -4, -3, 0, 5, 5, 6, 2**63 - 2, 2**63 - 1]
     found = joins.with_id_among(frame(spark, "id bigint", *zip(ids)), frame(spark, "id bigint", *zip(wanted)), "id")
     assert values(found, "id") == [each for each in ids if each is not None and each in wanted]
+
+
+def parquet_bytes(folder):
+    return sum(file.stat().st_size for file in folder.rglob("*.parquet"))
+
+
+def test_a_table_stores_serial_keys_in_less_than_a_bit_each(spark, tmp_path):
+    table = Table(spark, str(tmp_path), "id bigint")
+    table.replace(spark.range(0, 100_000, 1, 1))
+    assert values(table.read(), "id") == list(range(100_000))
+    assert parquet_bytes(tmp_path) < 100_000 / 8
