@@ -139,8 +139,7 @@ def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
     plans += [plan.rsplit("== Initial Plan ==", 1)[0] for plan in described]
 
 
-def rows_shuffled(spark: SparkSession, work: Callable[[], object]) -> int:
-    """How many rows the jobs of `work` write into shuffles."""
+def _stages_of(spark: SparkSession, work: Callable[[], object]) -> list:
     context, tag = spark.sparkContext, uuid.uuid4().hex
     context.addJobTag(tag)
     try:
@@ -150,7 +149,17 @@ def rows_shuffled(spark: SparkSession, work: Callable[[], object]) -> int:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     jobs = map(context.statusTracker().getJobInfo, context._jsc.sc().statusTracker().getJobIdsForTag(tag))
     stages = {stage for job in jobs for stage in job.stageIds}
-    return sum(context._jsc.sc().statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    return [context._jsc.sc().statusStore().lastStageAttempt(stage) for stage in stages]
+
+
+def rows_shuffled(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many rows the jobs of `work` write into shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages_of(spark, work))
+
+
+def bytes_shuffled(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many bytes the jobs of `work` write into shuffles."""
+    return sum(stage.shuffleWriteBytes() for stage in _stages_of(spark, work))
 
 
 def shuffled_whole(plans: Iterable[str], table: str) -> bool:

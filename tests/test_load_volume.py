@@ -2,13 +2,15 @@
 
 import pytest
 
-from gradehouse.names import ENROLMENT, TERM
+from gradehouse.names import COMPONENTS, COURSE, ENROLMENT, INSTRUCTOR, RETAKE, STUDENT, TERM, TOTAL
 from gradehouse.operators import joins
+from gradehouse.operators.compact import pack_scores, unpack_scores
 from gradehouse.sources import schemas
 from gradehouse.sources.bundle import Sources
 from gradehouse.storage.table import Table
+from gradehouse.warehouse import conform
 from tests.campus import AUTUMN, SPRING
-from tests.support import frame, rows_shuffled, settings, values
+from tests.support import bytes_shuffled, frame, rows_shuffled, settings, values
 
 
 @pytest.fixture(autouse=True)
@@ -44,3 +46,20 @@ def test_a_table_stores_serial_keys_in_less_than_a_bit_each(spark, tmp_path):
     table.replace(spark.range(0, 100_000, 1, 1))
     assert values(table.read(), "id") == list(range(100_000))
     assert parquet_bytes(tmp_path) < 100_000 / 8
+
+
+def test_every_score_that_a_column_can_hold_survives_packing(spark):
+    scores = [f"CAST(NULLIF((id + {n * 77}) % 20000 - 10000, -10000) * 0.01 AS decimal(4,2)) s{n}" for n in range(7)]
+    rows = spark.range(20_000).selectExpr("id / 7 AS ratio", *scores)
+    restored = unpack_scores(pack_scores(rows, rows.columns).repartition(3), rows.columns)
+    assert restored.dtypes == rows.dtypes and values(restored) == values(rows)
+
+
+def test_a_load_shuffles_its_grades_in_fewer_bytes_than_plain_rows_take(spark):
+    scores = [f"CAST(pmod(hash(id, '{name}'), 1001) * 0.01 AS decimal(4,2)) {name}" for name in (*COMPONENTS, TOTAL)]
+    keys = [f"string(id DIV 10) {STUDENT}", f"string(id % 10) {COURSE}", f"'{AUTUMN}' {TERM}", f"'T1' {INSTRUCTOR}"]
+    entered = spark.range(20_000).selectExpr("id ma_diem", f"id {ENROLMENT}", f"false {RETAKE}", *scores)
+    enrolments = spark.range(20_000).selectExpr(f"id {ENROLMENT}", *keys)
+    plain, dealt = entered.join(enrolments, ENROLMENT).repartition(4, STUDENT), conform.grades(entered, enrolments, 4)
+    assert bytes_shuffled(spark, dealt.collect) < 0.9 * bytes_shuffled(spark, plain.collect)
+    assert values(dealt) == values(conform.grades(entered, enrolments))
