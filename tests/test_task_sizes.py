@@ -5,6 +5,11 @@ import re
 import pytest
 
 from gradehouse.analytics import progress, queries
+from gradehouse.plans import stages
+from gradehouse.plans.lake import Lake
+from gradehouse.quality.metrics import recorded_run
+from gradehouse.session import default_settings
+from gradehouse.sources import schemas
 from gradehouse.sources.bundle import Sources
 from tests.campus import AUTUMN
 from tests.support import executed_plans, values
@@ -45,3 +50,13 @@ def test_the_stored_gpa_table_takes_more_tasks(spark, sources):
     with executed_plans(spark) as plans:
         assert values(queries.registrar_gpa_summary(spark, ""), "gpa_he_4") == [3] * 20
     assert 11 in shuffle_widths(plans)
+
+
+def test_a_large_delivery_is_landed_in_several_tasks_even_on_one_core(spark, campus, tmp_path):
+    delivery, lake = str(tmp_path / "grades"), Lake(spark, str(tmp_path / "lake"))
+    spark.range(0, 600_000, 1, 2).selectExpr("xxhash64(id) ma_diem", "xxhash64(-id) ma_dang_ky").write.parquet(delivery)
+    sources = campus.sources().replacing({schemas.GRADES: spark.read.parquet(delivery)})
+    one_core = {"spark.sql.files.openCostInBytes": "0", "spark.sql.files.minPartitionNum": "1"}
+    with default_settings(spark, one_core), recorded_run(lake.metrics, "night-1") as metrics:
+        landed = stages.extract(lake, sources, "night-1", metrics)[schemas.GRADES]
+    assert (landed.count(), len(landed.inputFiles())) == (600_000, 2)
