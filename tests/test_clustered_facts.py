@@ -1,5 +1,7 @@
 """Facts stay in their buckets of students from the staging zone on: no later step shuffles them."""
 
+import re
+
 import pytest
 
 from gradehouse.functions.statuses import GRADUATED
@@ -118,3 +120,10 @@ def test_the_rows_that_a_half_loaded_fact_lacks_stay_in_their_buckets(spark, lak
     after = by_key(lake.warehouse.read(GRADES.name), GRADES.key, TOTAL)
     assert sorted(after.values()) == [5, 6, 7, 8] and before.items() < after.items()
     assert not shuffles_rows_of(plans, "/gradehouse-changes-")
+
+
+def test_the_students_of_a_term_are_counted_within_buckets(spark, lake):
+    with executed_plans(spark) as plans:
+        totals = values(controls.term_totals(lake.warehouse), "row_count", "students", "control_total")
+    assert [row for row in totals if any(row)] == [(1, 1, 5), (2, 2, 13)]
+    assert not re.search(rf"Exchange hashpartitioning\(.*{model.STUDENT_KEY}", "\n".join(plans))
