@@ -12,7 +12,7 @@ from gradehouse.session import default_settings
 from gradehouse.sources import schemas
 from gradehouse.sources.bundle import Sources
 from tests.campus import AUTUMN
-from tests.support import executed_plans, values
+from tests.support import executed_plans, settings, values
 
 
 @pytest.fixture
@@ -60,3 +60,13 @@ def test_a_large_delivery_is_landed_in_several_tasks_even_on_one_core(spark, cam
     with default_settings(spark, one_core), recorded_run(lake.metrics, "night-1") as metrics:
         landed = stages.extract(lake, sources, "night-1", metrics)[schemas.GRADES]
     assert (landed.count(), len(landed.inputFiles())) == (600_000, 2)
+
+
+def test_staging_joins_grades_and_enrolments_in_more_tasks(spark, sources, tmp_path):
+    lake = Lake(spark, str(tmp_path), buckets=3)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), recorded_run(lake.metrics, "n1") as metrics:
+        landed = stages.extract(lake, sources, "n1", metrics)
+        with executed_plans(spark) as plans:
+            staged = stages.transform(lake, landed, metrics)
+    assert values(staged["fact_hoc_tap"], "diem_tong_ket") == [7] * 20
+    assert set(re.findall(r"Exchange hashpartitioning\(ma_dang_ky#\w+, (\d+)\)", "".join(plans))) == {"11"}
