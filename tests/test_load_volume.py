@@ -8,6 +8,7 @@ from gradehouse.operators.compact import pack_scores, unpack_scores
 from gradehouse.sources import schemas
 from gradehouse.sources.bundle import Sources
 from gradehouse.storage.table import Table
+from gradehouse.storage.zone import Zone
 from gradehouse.warehouse import conform
 from tests.campus import AUTUMN, SPRING
 from tests.support import bytes_shuffled, frame, rows_shuffled, settings, values
@@ -63,3 +64,10 @@ def test_a_load_shuffles_its_grades_in_fewer_bytes_than_plain_rows_take(spark):
     plain, dealt = entered.join(enrolments, ENROLMENT).repartition(4, STUDENT), conform.grades(entered, enrolments, 4)
     assert bytes_shuffled(spark, dealt.collect) < 0.9 * bytes_shuffled(spark, plain.collect)
     assert values(dealt) == values(conform.grades(entered, enrolments))
+
+
+def test_archived_runs_are_stored_as_compactly_as_landed_ones(spark, tmp_path):
+    zone = Zone(spark, str(tmp_path), {"extract": "id bigint"})
+    assert zone.write_archive("extract", spark.range(0, 100_000, 1, 1).selectExpr("'n1' run_id", "id")) == ["n1"]
+    assert values(zone.open()["extract"], "id") == list(range(100_000))
+    assert parquet_bytes(tmp_path) < 100_000 / 8
