@@ -124,16 +124,20 @@ class JaccardJoin:
     def _verified(self, candidates: DataFrame) -> DataFrame:
         """The candidates that link, with `intersection` and `union`.
 
-        Pairs are laid out on a square grid of tiles, and a set is sent once to each tile that needs it.
+        Pairs are laid out on a square grid of tiles, and a set is sent once to each tile that needs it. Later passes
+        concern few of the sets, and leave the others where they are stored.
         """
         candidates = stored(candidates)
         side = math.isqrt(total(candidates, "sizes") // _SHINGLES_PER_TILE) + 1
         row, column = (F.pmod(F.xxhash64(node), F.lit(side)) for node in "ab")
         pairs = candidates.select((row * side + column).alias("tile"), "a", "b")
-        needed = pairs.withColumn("node", F.explode(F.array("a", "b"))).groupBy("node")
+        needed = pairs.withColumn("node", F.explode(F.array("a", "b")))
+        nodes = broadcast_if_few(stored(needed.select("node").distinct()))
+        shingles = self._sets.select(F.col("row").alias("node"), "shingles").dropna().join(nodes, "node", "left_semi")
         sets = (
-            needed.agg(F.collect_set("tile").alias("tiles"))
-            .join(self._sets.select(F.col("row").alias("node"), "shingles").dropna(), "node")
+            needed.groupBy("node")
+            .agg(F.collect_set("tile").alias("tiles"))
+            .join(shingles, "node")
             .select("node", "shingles", F.explode("tiles").alias("to_tile"))
         )
         measured = pairs.groupBy("tile").cogroup(sets.groupBy("to_tile"))

@@ -11,7 +11,7 @@ from gradehouse.llm.jaccard_join import JaccardJoin
 from gradehouse.llm.prefix_signatures import prefix_signatures
 from tests.llm import brute_force
 from tests.llm.support import ODD_TEXTS, documents, edited, form_letters, prose
-from tests.support import by_key, frame, values
+from tests.support import by_key, bytes_shuffled, frame, settings, values
 
 
 @pytest.fixture(scope="module")
@@ -112,6 +112,16 @@ def test_groups_are_exact_when_one_set_of_pivots_is_not_enough(spark, monkeypatc
     assert len(passes) > 1
 
 
+def test_only_the_sets_of_candidates_are_shuffled_for_verification(spark):
+    dice = random.Random(6)
+    copied, base = [prose(dice, 2000) for _ in range(10)], prose(dice, 200)
+    join = JaccardJoin(documents(spark, enumerate([*copied * 10, base, edited(dice, base, 1)])), 3, 0.9)
+    all_sets = 8 * sum(values(join.classes(), "n_shingles"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert bytes_shuffled(spark, lambda: join.links().collect()) < all_sets / 2
+    assert values(join.links(), "class_a", "class_b") == [(100, 101)]
+
+
 def test_null_and_repeated_ids_are_rows_like_any_other(spark):
     rows = [(None, "a b"), (5, "a b"), (5, "a b"), (7, "A  b"), (None, "alone"), (8, None), (9, None)]
     assert values(JaccardJoin(documents(spark, rows)).groups(), "doc_id", "component_id") == [
